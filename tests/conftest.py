@@ -19,13 +19,22 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sample(data_root: Path, name: str) -> str:
+    if name == "odd" and not (data_root / name).is_dir():
+        pytest.skip("the sample with extra nulls and repeats is optional")
+    return str(data_root / name)
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
 def sample_dir(request, data_root) -> str:
-    """Each folder of sample tables in turn; the one with extra nulls and repeats is optional."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.is_dir():
-        pytest.skip("there is no sample with odd rows")
-    return str(folder)
+    """Each folder of sample tables in turn."""
+    return sample(data_root, request.param)
+
+
+@pytest.fixture(params=["sf0.01", "odd", "awkward"])
+def data_dir(request, data_root) -> str:
+    """Each folder of sample tables, and the rows that the test module builds in its ``awkward_dir``."""
+    return request.getfixturevalue("awkward_dir") if request.param == "awkward" else sample(data_root, request.param)
 
 
 @pytest.fixture

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from visatide.functions.names import folder_label
 from visatide.functions.text import is_filled
 from visatide.operators.ordered import OrderedGroups
-from visatide.sources.sinks import counting, gathered, write_table
+from visatide.sources.sinks import gathered, write_table
 
 log = logging.getLogger(__name__)
 
@@ -46,10 +46,9 @@ def write_by_state(rows: DataFrame, path: str, row_limit: int) -> DataFrame:
     Folders carry a safe label; the state's name stays in the files, so any name survives the round trip.
     """
     has_state = is_filled("state_name")
-    counted, count_of = counting(rows, dropped=F.count_if(~has_state.eqNullSafe(True)))
-    labelled = gathered(counted.where(has_state), *_STATE_FILE).withColumn("state", folder_label(F.col("state_name")))
+    labelled = gathered(rows.where(has_state), *_STATE_FILE).withColumn("state", folder_label(F.col("state_name")))
     stored = write_table(labelled, path, ["release_month", "state"], max_rows_per_file=row_limit)
-    if dropped := count_of("dropped"):
+    if dropped := rows.where(F.isnull("state_name") | ~has_state).count():
         log.warning("Dropped %d rows that have no state", dropped)
     return stored.drop("state")
 

@@ -51,7 +51,7 @@ def typed_records(blocks: DataFrame) -> DataFrame:
 
     extra = F.transform("unknown", lambda position: entry(F.get("names", position), _value(F.get("fields", position))))
     misfits = F.array(*(entry(F.lit(name), F.when(F.isnull(name), F.col(f"{name}_text"))) for name in _TYPED_COLUMNS))
-    others = F.concat(extra, F.filter(misfits, lambda misfit: misfit["value"].isNotNull()))
+    others = F.filter(F.concat(extra, misfits), lambda other: other["value"].isNotNull())
     return typed.select(*carried, "record_no", *RECORD_COLUMNS, others.alias("other_fields"))
 
 

@@ -95,7 +95,10 @@ def write_report(findings: DataFrame, path: str, subject: str) -> DataFrame:
 
 
 def counting(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Callable[[str], Any]]:
-    """Have aggregates computed alongside a write of ``rows``; afterwards the function gives them by name."""
+    """Have aggregates computed alongside a write of ``rows``; afterwards the function gives them by name.
+
+    This must be the last step before the write, or Spark may optimise the measuring away with an empty stage.
+    """
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
     return observed, lambda name: observation.get.get(name)

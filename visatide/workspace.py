@@ -12,11 +12,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from visatide.sources.sinks import write_table
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder named in ``spark.checkpoint.dir`` and make sure that checkpoints use it.
+    """Return the folder named in ``spark.checkpoint.dir``.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
@@ -26,7 +28,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="visatide-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -37,9 +38,12 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, for results that are costly and read several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, for results that are costly and read several times.
+
+    This writes a table instead of a checkpoint. A table can be read column by column, and it has its true size,
+    whereas a checkpoint inherits an estimate that every join of a loop multiplies until planning stalls.
+    """
+    return write_table(rows, output_folder(rows.sparkSession, None, "step"))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
