@@ -152,7 +152,8 @@ def csv_members(archive: dict) -> list[tuple[str, list[str], list[dict]]]:
     members = []
     for name, content in unzip(archive) or []:
         try:
-            header, *records = filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True))
+            text = io.StringIO(content.decode("utf-8-sig"), newline="")
+            header, *records = filter(None, csv.reader(text, strict=True))
         except (ValueError, csv.Error):
             continue
         if name.lower().endswith(".csv"):

@@ -3,6 +3,7 @@
 import io
 import math
 import zipfile
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -88,6 +89,17 @@ def zipped(members: dict[str, str | bytes]) -> bytes:
     return buffer.getvalue()
 
 
+@contextmanager
+def setting(spark, name: str, value):
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def tuples(frame) -> list[tuple]:
     """Fetch a DataFrame as plain tuples."""
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))

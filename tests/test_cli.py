@@ -18,6 +18,12 @@ def test_options_are_typed_like_the_parameters():
         parse(["latest_release", "d", "--run-date", "soon"])
 
 
+def test_a_command_selects_nothing_and_runs_as_of_today():
+    options = build_parser().parse_args(["eoi_export", "d"])
+    assert (options.occupation, options.point, options.nominated_state, options.visa_type) == (None,) * 4
+    assert (date.today() - build_parser().parse_args(["release_ingest", "d"]).run_date).days in (0, -1)
+
+
 def test_a_job_runs_from_the_command_line(spark, tables, out):
     tables.put("eoi_records", [{"points": "80"}, {"points": "85"}])
     options = ["--point", "80", "--occupation", "", "--months", "01/2026", "--run-date", "2026-03-15"]

@@ -24,17 +24,32 @@ def named(*names):
 
 @pytest.fixture(scope="module")
 def awkward_dir(tmp_path_factory):
-    matrix = [[{"qText": "a", "qElemNumber": 1}], [], [{"qText": "", "qElemNumber": -2}], [{"qText": "a", "qElemNumber": 3}], [{"qText": "a"}]]
+    matrix = [
+        [{"qText": "a", "qElemNumber": 1}],
+        [],
+        [{"qText": "", "qElemNumber": -2}],
+        [{"qText": "a", "qElemNumber": 3}],
+        [{"qText": "a"}],
+    ]
     dimensions = [
         {"qDef": {"qFieldLabels": [""], "qFieldDefs": ["x"]}, "qFallbackTitle": "As At Month"},
-        {"qDef": {"qFieldLabels": [], "qFieldDefs": ["y"]}, "qFallbackTitle": "Points", "qCalcCondition": {"qCond": {"qv": "1"}}},
+        {
+            "qDef": {"qFieldLabels": [], "qFieldDefs": ["y"]},
+            "qFallbackTitle": "Points",
+            "qCalcCondition": {"qCond": {"qv": "1"}},
+        },
         {},
     ]
-    objects = [{"qInfo": {"qId": "first"}}, {"qMeta": {"title": "RESULTS"}}, {"qInfo": {"qId": "t"}, "qData": {"visualization": "table"}}]
+    cube = {"qDimensions": dimensions, "qMeasures": [{}, {"qDef": {"qLabel": "n"}}]}
+    objects = [
+        {"qInfo": {"qId": "first"}},
+        {"qMeta": {"title": "RESULTS"}},
+        {"qInfo": {"qId": "t"}, "qData": {"visualization": "table"}},
+    ]
     sound = [
         reply("month_list", "qLayout.qListObject.qDataPages", [{"qMatrix": matrix}, {"qMatrix": matrix[:1]}]),
         reply("month_list", "qLayout.qListObject.qDataPages", []),
-        reply("cube_def", "qProp.qHyperCubeDef", {"qDimensions": dimensions, "qMeasures": [{}, {"qDef": {"qLabel": "n"}}]}),
+        reply("cube_def", "qProp.qHyperCubeDef", cube),
         reply("cube_def", "qProp.qHyperCubeDef", {}),
         *(reply("cube_size", "qLayout.qHyperCube.qSize", size) for size in ({}, {"qcx": 7}, {"qcy": 2**40})),
         reply("object_list", "qAppObjectList.qItems", objects),
@@ -45,9 +60,11 @@ def awkward_dir(tmp_path_factory):
         reply("export_link", "qUrl", "", session_id=2),
     ]
     # Deliberately broken bodies, made up for these tests.
-    bodies = [None, "", "[]", "{}", "{'result': {}}", '{"result": null}', '{"error": {"message": " no "}}', '{"error": null}']
+    bodies = [None, "", "[]", "{}", "{'result': {}}", '{"result": null}']
+    bodies += ['{"error": {"message": " no "}}', '{"error": null}']
     broken = [{"kind": kind, "body": body, "received_at": at(1)} for kind in KINDS for body in bodies]
-    broken += [{**row, "body": body, "session_id": 3} for row in sound for body in (row["body"][:-1], row["body"] + "}")]
+    for row in sound:
+        broken += [{**row, "body": body, "session_id": 3} for body in (row["body"][:-1], row["body"] + "}")]
     return Tables(tmp_path_factory.mktemp("dashboard") / "tables").put("engine_replies", sound + broken)
 
 

@@ -18,9 +18,10 @@ from visatide.sources.tables import read_table
 RELEASES = [date(2025, 11, 1), date(2026, 1, 1), date(2026, 2, 1)]
 
 # Deliberately awkward values, made up for these tests.
+ODD_STATES = ["nsw", "NSW ", "007", "a/b=c%20", "\xcele" * 99, "__HIVE_DEFAULT_PARTITION__", "", None]
 VALUES = {
     "release_month": RELEASES,
-    "state_name": ["NSW"] * 9 + ["nsw", "NSW ", "007", "a/b=c%20", "\xcele" * 99, "__HIVE_DEFAULT_PARTITION__", "", None],
+    "state_name": ["NSW"] * 9 + ODD_STATES,
     "region_id": [*range(40), None],
     "occupation_group": ["9101", "", None],
     "obs_month": [date(2024, 2, 1), date(2025, 1, 1), date(2025, 2, 1), date(2026, 2, 1), None],
@@ -73,13 +74,15 @@ def test_releases_may_repeat_and_come_in_any_order(spark, awkward_dir, out):
         table = figures.apply_release(rows.where(F.col("release_month") == month), out, str(month))
     assert_same_rows(table, run_sql(awkward_dir, sql_statement("nowcast_upsert"))[1])
     applied = rows.where(F.col("release_month").isin(RELEASES))
-    assert spark.read.parquet(f"{out}/null_key").count() == applied.count() - applied.dropna(subset=list(figures.FIGURE)).count()
+    identified = applied.dropna(subset=list(figures.FIGURE))
+    assert spark.read.parquet(f"{out}/null_key").count() == applied.count() - identified.count()
 
 
 def test_quantiles_are_within_one_percent_of_rank(spark, data_dir):
     _, groups = run_sql(
         data_dir,
-        "SELECT release_month, state_name, list_sort(list(employed)) FROM employment_rows WHERE employed NOT NULL GROUP BY ALL",
+        """SELECT release_month, state_name, list_sort(list(employed))
+           FROM employment_rows WHERE employed NOT NULL GROUP BY ALL""",
     )
     values_of = {(release, state): values for release, state, values in groups}
     estimates = tuples(queries.approx_employment_quantiles(spark, data_dir))

@@ -12,11 +12,13 @@ from visatide.catalog import jobs, sql_statement
 from visatide.plans.eoi import batch_export, cube, queries, store
 from visatide.plans.eoi.export import export_counts
 from visatide.plans.eoi.records import Selection
+from visatide.plans.pool.queries import time_to_invitation
 from visatide.sources.tables import read_table
 
 # Deliberately dirty values, made up for these tests.
+BAD_MONTHS = ["13/2025", "2026-04", "04/2026\n", " 04/2026", "", None]
 VALUES = {
-    "as_at_month": ["11/2025", "12/2025", "01/2026", "03/2026"] * 4 + ["13/2025", "2026-04", "04/2026\n", " 04/2026", "", None],
+    "as_at_month": ["11/2025", "12/2025", "01/2026", "03/2026"] * 4 + BAD_MONTHS,
     "visa_type": ["Subclass 190 State Backed", "SUBCLASS 190 ", "Subclass 491", "", None],
     "occupation_group": ["9101", "9102", "", None],
     "occupation": [
@@ -54,7 +56,8 @@ def awkward_dir(tmp_path_factory):
     draw = random.Random(7)
     ids = [-(2**63), -65, -1, 0, 63, 64, 2**63 - 1, *range(100, 220)]
     records = [
-        {"record_id": n, "eoi_id": draw.choice(ids) if n % 3 else 1, **{name: draw.choice(v) for name, v in VALUES.items()}}
+        {"record_id": n, "eoi_id": draw.choice(ids) if n % 3 else 1}
+        | {name: draw.choice(values) for name, values in VALUES.items()}
         for n in range(1200)
     ]
     tables = Tables(tmp_path_factory.mktemp("eoi") / "tables")
@@ -87,6 +90,28 @@ def test_export_names_stay_inside_the_output_folder(spark, tables, out, occupati
     assert export.rows.count() == 1
 
 
+def test_too_many_requests_to_broadcast_get_the_same_answers(spark, awkward_dir):
+    requests, records = (read_table(spark, awkward_dir, name) for name in ("export_requests", "eoi_records"))
+    answers = batch_export.answer_requests(requests, records, most_broadcast_pairs=0)
+    assert_same_rows(answers, run_sql(awkward_dir, sql_statement("eoi_batch_export"))[1])
+
+
+def test_an_export_counts_empty_text_as_null(spark, tables):
+    tables.put("eoi_records", [{"eoi_status": ""}, {"eoi_status": None}, {"eoi_status": "", "eoi_id": 2}])
+    assert tuples(queries.eoi_export(spark, tables.path).select("eoi_status", "eoi_count")) == [(None, 2)]
+
+
+def test_eois_count_towards_the_wait_only_while_they_are_seen(spark, tables):
+    lives = [["INVITED"], ["CLOSED", "INVITED"], ["SUBMITTED"], ["HOLD", "LODGED"], []]
+    rows = [
+        {"eoi_id": eoi_id, "as_at_month": f"0{month}/2025", "eoi_status": status}
+        for eoi_id, later in enumerate(lives)
+        for month, status in enumerate(["SUBMITTED", *later], 1)
+    ]
+    curve = time_to_invitation(spark, tables.put("eoi_records", rows)).drop("visa_type", "points")
+    assert_same_rows(curve, [(0, 5, 0, 0, 0.0), (1, 4, 1, 1, 0.25), (2, 1, 1, 0, 0.75)])
+
+
 def test_a_stopped_batch_is_completed_without_doubling(spark, tables, out, monkeypatch):
     def stop(*_):
         raise OSError("stopped")
@@ -123,7 +148,8 @@ def test_rejected_records_keep_their_raw_values(spark, tables, out):
     tables.put("eoi_records", [{"as_at_month": "\t01/2026"}, {"points": " 75+"}, {"as_at_month": None}])
     queries.validate_eoi_records(spark, tables.path, out)
     quarantine = spark.read.parquet(f"{out}/typed_records/verdict=quarantined")
-    assert_same_rows(quarantine.select("record_id", "reject_reason", "raw.points"), [(2, "bad_points", " 75+"), (3, "bad_month", "75")])
+    rejects = quarantine.select("record_id", "reject_reason", "raw.points")
+    assert_same_rows(rejects, [(2, "bad_points", " 75+"), (3, "bad_month", "75")])
 
 
 def test_loads_may_repeat_and_come_in_any_order(spark, awkward_dir, out):
@@ -144,4 +170,5 @@ def test_a_refresh_leaves_other_months_alone(spark, tables, out):
     for _ in range(2):
         table = store.refresh_monthly_counts(records, late, out, "second")
     assert set(Path(out, "month=2025-12").iterdir()) == december
-    assert_same_rows(table.select("as_at_month", "eoi_count", "written_by"), [("12/2025", 1, "first"), ("01/2026", 2, "second")])
+    counts = table.select("as_at_month", "eoi_count", "written_by")
+    assert_same_rows(counts, [("12/2025", 1, "first"), ("01/2026", 2, "second")])

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import Tables, assert_matches_sql, assert_same_rows, at, tuples
+from tests.support import Tables, assert_matches_sql, assert_same_rows, at, run_sql, tuples
 from visatide.catalog import jobs, sql_statement
 from visatide.plans.extracts import queries
 from visatide.plans.extracts.lines import TITLES
@@ -25,13 +25,16 @@ def payload(*lines):
 def awkward_dir(tmp_path_factory):
     # Deliberately damaged downloads, made up for these tests.
     first = payload(line('"1,204"', '"A, ""B"""'), "", line("<20"), line(30), line("", " x "), line(1, month="13/2026"))
+    second = payload(line("<20"), line("n/a", " x "), line(5, '5" pipe'), line('"1,2'))
+    ragged = payload(line(1) + ",wide", "01/2026,cut", line(2, "a\rb"))
+    reversed_header = ",".join(f'"{title}"' for title in TITLES[::-1])
     extracts = [
         {"payload": "\N{BYTE ORDER MARK}" + first.replace("\n", "\r\n"), "download_uri": "/anonap/a/B.CSV?x=/y"},
-        {"payload": payload(line("<20"), line("n/a", " x "), line(5, '5" pipe'), line('"1,2')), "download_uri": "/ANONAP/a.txt"},
+        {"payload": second, "download_uri": "/ANONAP/a.txt"},
         {"payload": HEADER, "fetched_at": at(-1), "occupation": "a/b\\c d\t", "download_uri": ""},
         {"payload": "<html>", "fetched_at": at(1)},
-        {"payload": ",".join(f'"{title}"' for title in TITLES[::-1]) + "\n1234567890,,75,,Cook,190,02/2026", "fetched_at": at(2)},
-        {"payload": payload(line(1) + ",wide", "01/2026,cut", line(2, "a\rb")) + "\n", "export_id": 2, "occupation": None},
+        {"payload": f"{reversed_header}\n1234567890,,75,,Cook,190,02/2026", "fetched_at": at(2)},
+        {"payload": ragged + "\n", "export_id": 2, "occupation": None},
         {"payload": payload(line(9)), "export_id": 2, "as_at_month": "02/2026", "http_status": 500},
         {"payload": "\n", "export_id": 3, "occupation": ""},
         {"payload": f"{HEADER},Points\n{line(1)}", "export_id": 3, "as_at_month": "03/2026"},
@@ -51,8 +54,9 @@ def test_rejects_are_quarantined_with_source_and_reason(spark, tables, out):
     bad_lines = payload(line(1), "", "cut", line(1, month="2026-01"), line('"1'))
     tables.put("eoi_extracts", [{"payload": bad_lines}, {"payload": "<html>\nsign in"}, {"payload": None}])
     assert queries.read_extracts(spark, tables.path, out).count() == 1
+    quarantine = spark.read.parquet(f"{out}/extract_lines/verdict=quarantined")
     assert_same_rows(
-        spark.read.parquet(f"{out}/extract_lines/verdict=quarantined").select("extract_id", "line_no", "reject_reason", "raw"),
+        quarantine.select("extract_id", "line_no", "reject_reason", "raw"),
         [
             (1, 3, "blank_line", ""),
             (1, 4, "wrong_field_count", "cut"),
@@ -77,7 +81,8 @@ def test_a_folder_of_files_reads_like_the_table(spark, tables, tmp_path):
 
 def test_merged_text_is_in_order_and_never_appended_to(spark, tables, out):
     def merged(export_id):
-        return "".join(file.read_text() for file in sorted(Path(out, "merged_exports", f"export_id={export_id}").glob("part-*")))
+        folder = Path(out, "merged_exports", f"export_id={export_id}")
+        return "".join(file.read_text() for file in sorted(folder.glob("part-*")))
 
     tables.put("eoi_extracts", [{"payload": "h\nstale"}, {"payload": "h\nother", "export_id": 2}])
     queries.merge_periods(spark, tables.path, out)
@@ -85,3 +90,33 @@ def test_merged_text_is_in_order_and_never_appended_to(spark, tables, out):
     queries.merge_periods(spark, tables.path, out)
     assert merged(1) == "h\n" + "".join(f"{n}\n\n" for n in range(300))
     assert merged(2) == "h\nother\n"
+
+
+def test_a_month_is_judged_by_its_newest_download_with_lines(spark, tables):
+    attempts = [
+        {"export_id": 1, "payload": payload(line(1), "cut")},
+        {"export_id": 1, "payload": payload(line(1), "", line(2))},
+        {"export_id": 1, "http_status": 500},
+        {"export_id": 1, "http_status": 500, "extract_id": 3},
+        {"export_id": 2, "payload": payload(line(1), "cut")},
+        {"export_id": 3, "payload": payload()},
+        {"export_id": 4, "payload": "<html>"},
+        {"export_id": 5, "http_status": None},
+    ]
+    assert_same_rows(
+        queries.export_month_outcomes(spark, tables.put("eoi_extracts", attempts)).drop("as_at_month"),
+        [
+            (1, 3, 2, 2, 0, "complete", False),
+            (2, 1, 5, 1, 1, "partial", True),
+            (3, 1, 6, 0, 0, "empty", False),
+            (4, 1, 7, 0, 1, "unreadable", True),
+            (5, 1, 8, 0, 0, "failed", True),
+        ],
+    )
+
+
+def test_judged_months_hold_the_lines_that_the_totals_use(spark, data_dir):
+    bounds = sql_statement("extract_count_bounds")
+    _, expected = run_sql(data_dir, f"SELECT export_id, as_at_month, sum(line_count) FROM ({bounds}) GROUP BY ALL")
+    usable = queries.export_month_outcomes(spark, data_dir).where("outcome IN ('complete', 'partial')")
+    assert_same_rows(usable.select("export_id", "as_at_month", "accepted_lines"), expected)

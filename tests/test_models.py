@@ -29,11 +29,13 @@ def test_pool_sizes_come_close_from_sketches_alone(spark, sample_dir, out):
 
     check(
         approx_pool_size(spark, sample_dir, out),
-        f"SELECT occupation_group, year(period) AS y, count(DISTINCT eoi_id) FROM {DATED} GROUP BY occupation_group, ROLLUP (y)",
+        f"""SELECT occupation_group, year(period) AS y, count(DISTINCT eoi_id)
+            FROM {DATED} GROUP BY occupation_group, ROLLUP (y)""",
     )
     check(
         sketches.pool_size_between(spark.read.parquet(f"{out}/pool_sketches"), date(2024, 7, 1), date(2025, 6, 1)),
-        f"SELECT occupation_group, count(DISTINCT eoi_id) FROM {DATED} WHERE period BETWEEN '2024-07-01' AND '2025-06-01' GROUP BY 1",
+        f"""SELECT occupation_group, count(DISTINCT eoi_id)
+            FROM {DATED} WHERE period BETWEEN '2024-07-01' AND '2025-06-01' GROUP BY 1""",
     )
 
 
@@ -65,12 +67,14 @@ def test_invitations_are_ranked_and_calibrated_on_later_months(spark, sample_dir
 
     frame = scored.toArrow().to_pandas()
     invited, others = frame["invited"].sum(), (~frame["invited"]).sum()
-    area_under_roc = (frame["probability"].rank()[frame["invited"]].sum() - invited * (invited + 1) / 2) / (invited * others)
+    rank_sum = frame["probability"].rank()[frame["invited"]].sum()
+    area_under_roc = (rank_sum - invited * (invited + 1) / 2) / (invited * others)
     assert area_under_roc >= 0.7
     assert frame["probability"].mean() == pytest.approx(frame["invited"].mean(), rel=0.25)
 
-    unseen = spark.createDataFrame([("n/a", None, "0000"), ("110", "new visa", None)], ", ".join(f"{p} string" for p in invitations.PREDICTORS))
-    typical, strong = (row[-1] for row in tuples(invitations.score(PipelineModel.load(f"{out}/invitation_model"), unseen)))
+    unseen = spark.createDataFrame([("n/a", None, "0000"), ("110", "new visa", None)], invitations.PREDICTORS)
+    saved = PipelineModel.load(f"{out}/invitation_model")
+    typical, strong = (row[-1] for row in tuples(invitations.score(saved, unseen)))
     assert 0 < typical < strong < 1
 
 
@@ -82,7 +86,8 @@ def test_forecasts_beat_repeating_the_last_figure(spark, sample_dir):
                WHERE release_month = (SELECT max(release_month) FROM employment_rows)
                  AND region_id NOT NULL AND occupation_group NOT NULL AND obs_month NOT NULL AND employed NOT NULL
                QUALIFY row_id = max(row_id) OVER (PARTITION BY region_id, occupation_group, obs_month))
-           SELECT region_id, occupation_group, obs_month, employed, arg_max(employed, obs_month) FILTER (known) OVER series
+           SELECT region_id, occupation_group, obs_month, employed,
+                  arg_max(employed, obs_month) FILTER (known) OVER series
            FROM figures WINDOW series AS (PARTITION BY region_id, occupation_group)
            QUALIFY NOT known AND count(*) FILTER (known) OVER series >= 12""",
     )
@@ -98,19 +103,27 @@ def test_forecasts_beat_repeating_the_last_figure(spark, sample_dir):
 def test_forecasts_do_not_see_the_held_out_months(spark, tables):
     months = [date(2024 + n // 12, n % 12 + 1, 1) for n in range(26)]
     series = {1: [100] * 23 + [9000] * 3, 2: [0] * 26, 3: [-5] * 22 + [2**62] * 4}
-    rows = [{"region_id": region, "obs_month": m, "employed": v} for region, values in series.items() for m, v in zip(months, values)]
-    forecasts = {row[0]: row[-1] for row in tuples(queries.employment_forecast(spark, tables.put("employment_rows", rows)))}
+    rows = [
+        {"region_id": region, "obs_month": month, "employed": value}
+        for region, values in series.items()
+        for month, value in zip(months, values)
+    ]
+    tables.put("employment_rows", rows)
+    forecasts = {row[0]: row[-1] for row in tuples(queries.employment_forecast(spark, tables.path))}
     assert forecasts[1] == pytest.approx(100) and forecasts[2] == 0 and 0 <= forecasts[3] < math.inf
 
 
 def test_page_status_is_learned_from_earlier_pages(spark, sample_dir, out):
     predictions = tuples(queries.status_text_model(spark, sample_dir, out))
-    _, later = run_sql(sample_dir, "FROM program_pages WHERE http_status = 200 AND html NOT NULL AND fetched_at >= '2026-01-01'")
+    _, later = run_sql(
+        sample_dir, "FROM program_pages WHERE http_status = 200 AND html NOT NULL AND fetched_at >= '2026-01-01'"
+    )
     assert len(predictions) == len(later)
-    assert all(predicted in ("open", "closed", "paused") and 0 <= confidence <= 1 for *_, predicted, confidence in predictions)
+    for *_, predicted, confidence in predictions:
+        assert predicted in ("open", "closed", "paused") and 0 <= confidence <= 1
     assert np.mean([label == predicted for _, label, predicted, _ in predictions if label]) >= 0.8
 
-    new_pages = page_status.with_words(spark.createDataFrame([("",), ("<p>unheard of</p>",)], "html string"))
+    new_pages = page_status.with_words(spark.createDataFrame([("",), ("<p>unheard kangaroos</p>",)], "html string"))
     assert page_status.predict(PipelineModel.load(f"{out}/page_status_model"), new_pages).distinct().count() == 1
 
 
@@ -147,13 +160,18 @@ def test_withheld_counts_are_estimated_better_than_by_the_midpoint(spark, tables
         for points in range(12):
             level = draw.gauss(typical, 0.7)
             for month in range(1, 7):
-                truth[f"0{month}/2025", f"job {occupation}", str(points)] = max(1, round(math.exp(draw.gauss(level, 0.2))))
-    lines = [line(count if count >= 20 else "<20", job, month).replace(",75,", f",{points},", 1) for (month, job, points), count in truth.items()]
+                count = max(1, round(math.exp(draw.gauss(level, 0.2))))
+                truth[f"0{month}/2025", f"job {occupation}", str(points)] = count
+    lines = [
+        line(count if count >= 20 else "<20", job, month).replace(",75,", f",{points},", 1)
+        for (month, job, points), count in truth.items()
+    ]
 
     estimates = queries.suppressed_count_estimates(spark, tables.put("eoi_extracts", [{"payload": payload(*lines)}]))
     rows = tuples(estimates.select("as_at_month", "occupation", "points", "estimated_count", "published_neighbours"))
     assert sorted(row[:3] for row in rows) == sorted(cell for cell, count in truth.items() if count < 20)
     assert all(1 <= row[3] <= 19 for row in rows)
     for subset, gain in ((rows, 0.8), ([row for row in rows if row[4]], 0.5)):
-        error, midpoint_error = (np.mean([abs((guess or row[3]) - truth[row[:3]]) for row in subset]) for guess in (None, 10))
+        error = np.mean([abs(row[3] - truth[row[:3]]) for row in subset])
+        midpoint_error = np.mean([abs(10 - truth[row[:3]]) for row in subset])
         assert error < gain * midpoint_error

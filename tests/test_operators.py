@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, setting, tuples
+from visatide.operators import ordered
 from visatide.operators.components import connected_components
 from visatide.operators.joins import lookup_join, salt_of, with_group_totals
 from visatide.operators.latest import latest_per_key
@@ -15,8 +16,8 @@ from visatide.operators.ordered import OrderedGroups, as_of_join
 from visatide.operators.raking import rake
 
 CUTS = {
-    "by_sample": lambda rows: OrderedGroups.by_sample(rows, ["key"], ["id"]),
-    "by_unrelated_sample": lambda rows: OrderedGroups.by_sample(rows, ["key"], ["id"], rows.withColumn("id", F.col("id") * 3)),
+    "by_sorting": lambda rows: OrderedGroups.by_sorting(rows, ["key"], ["id"], width=31),
+    "by_sorting_into_wide_blocks": lambda rows: OrderedGroups.by_sorting(rows, ["key"], ["id"]),
     "by_position": lambda rows: OrderedGroups.by_position(rows, ["key"], "id", width=7),
 }
 
@@ -27,7 +28,8 @@ def rows(spark):
     while len(values) < 2000:
         values += [draw.choice([None, None, 1, 2])] * draw.choice([1, 1, 2, 90])
     keys = ["hot"] * 6 + ["a", "b", None]
-    return spark.createDataFrame([(draw.choice(keys), n - 50, v) for n, v in enumerate(values)], "key string, id long, value long")
+    keyed = [(draw.choice(keys), n - 50, value) for n, value in enumerate(values)]
+    return spark.createDataFrame(keyed, "key string, id long, value long")
 
 
 @pytest.mark.parametrize("cut", CUTS.values(), ids=CUTS)
@@ -35,7 +37,8 @@ def test_prefixes_agree_with_a_plain_window(rows, cut):
     before = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     value = F.col("value")
     assert_same_rows(cut(rows).with_sum_before("x", value), tuples(rows.withColumn("x", F.sum(value).over(before))))
-    assert_same_rows(cut(rows).with_last_before("x", value), tuples(rows.withColumn("x", F.last(value, True).over(before))))
+    last_before = F.last(value, ignorenulls=True).over(before)
+    assert_same_rows(cut(rows).with_last_before("x", value), tuples(rows.withColumn("x", last_before)))
 
 
 @pytest.mark.parametrize("cut", CUTS.values(), ids=CUTS)
@@ -44,31 +47,38 @@ def test_runs_are_joined_across_blocks(rows, cut):
     for key in ("hot", "a", "b", None):
         runs = [list(run) for _, run in groupby((row for row in tuples(rows) if row[0] == key), lambda row: row[2])]
         starts = [{"id": run[0][1]} for run in runs] + [None]
-        expected += [(key, run[0][2], n + 1, len(run), starts[n], {"id": run[-1][1]}, starts[n + 1]) for n, run in enumerate(runs)]
+        for n, run in enumerate(runs):
+            expected.append((key, run[0][2], n + 1, len(run), starts[n], {"id": run[-1][1]}, starts[n + 1]))
     assert_same_rows(cut(rows).runs("value"), expected)
 
 
-def test_sampled_blocks_split_a_group_whose_rows_share_one_time(spark):
+def test_sorted_blocks_split_a_group_whose_rows_share_one_time(spark):
     rows = spark.range(50_000).withColumns({"key": F.lit("hot"), "time": F.lit(0)})
-    sizes = OrderedGroups.by_sample(rows, ["key"], ["time", "id"]).rows.groupBy("_block").count()
-    assert sizes.select(F.max("count")).first()[0] < 10_000
+    sizes = OrderedGroups.by_sorting(rows, ["key"], ["time", "id"], width=1000).rows.groupBy("_block").count()
+    assert sizes.select(F.max("count")).first()[0] == 1000
 
 
-def test_as_of_join_takes_the_newest_change_at_or_before(spark):
+@pytest.mark.parametrize("most_broadcast_moments", [0, 1000])
+def test_as_of_join_takes_the_newest_change_at_or_before(spark, monkeypatch, most_broadcast_moments):
+    monkeypatch.setattr(ordered, "MOST_BROADCAST_MOMENTS", most_broadcast_moments)
     draw = random.Random(2)
     changes = [(draw.choice("aab"), draw.randrange(5, 40), n, draw.choice(["x", "y", None])) for n in range(60)]
     events = [(draw.choice("aaabc"), draw.randrange(45), n) for n in range(900)]
     expected = [
-        (key, time, n, max((c for c in changes if c[0] == key and c[1] <= time), default=[None])[-1]) for key, time, n in events
+        (key, time, n, max((c for c in changes if c[0] == key and c[1] <= time), default=[None])[-1])
+        for key, time, n in events
     ]
     schema = "key string, time int, id int"
     timeline = spark.createDataFrame(changes, f"{schema}, state string")
-    assert_same_rows(as_of_join(spark.createDataFrame(events, schema), timeline, ["key"], "time", "id"), expected)
+    joined = as_of_join(spark.createDataFrame(events, schema), timeline, ["key"], "time", "id", salt_of("id"))
+    assert_same_rows(joined, expected)
 
 
 def test_the_latest_row_wins_even_with_nulls(spark):
-    rows = spark.createDataFrame([(None, 1, "old"), (None, 2, None), ("k", 1, "only")], "key string, time int, value string")
-    assert_same_rows(latest_per_key(rows, ["key"], ["time"], seen=F.count("*")), [(None, 2, None, 2), ("k", 1, "only", 1)])
+    versions = [(None, 1, "old"), (None, 2, None), ("k", 1, "only")]
+    rows = spark.createDataFrame(versions, "key string, time int, value string")
+    latest = latest_per_key(rows, ["key"], ["time"], seen=F.count("*"))
+    assert_same_rows(latest, [(None, 2, None, 2), ("k", 1, "only", 1)])
 
 
 def test_group_totals_agree_with_a_plain_window(rows):
@@ -80,21 +90,24 @@ def test_group_totals_agree_with_a_plain_window(rows):
 @pytest.mark.parametrize("most_broadcast_rows", [1, 100])
 def test_a_lookup_is_the_same_with_and_without_broadcast(spark, rows, how, most_broadcast_rows):
     table = spark.createDataFrame([("hot", 1), ("a", None), ("unused", 3)], "key string, extra int")
-    assert_same_rows(lookup_join(rows, table, "key", salt_of("id"), how, most_broadcast_rows), tuples(rows.join(table, "key", how)))
+    joined = lookup_join(rows, table, ["key"], salt_of("id"), how, most_broadcast_rows)
+    assert_same_rows(joined, tuples(rows.join(table, "key", how)))
 
 
-@pytest.mark.parametrize("most_edges_per_task", [0, 40, 10_000])
-def test_components_of_a_chain_a_star_and_pairs(spark, most_edges_per_task):
+@pytest.mark.parametrize("edges_per_batch", [1, 40, 10_000])
+def test_components_of_a_chain_a_star_and_pairs(spark, edges_per_batch):
     chain = random.Random(1).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((1000, n) for n in range(1001, 1100)), (2000, 2001), (2001, 2000), (3000, 3000)]
-    labels = connected_components(spark.createDataFrame(edges, "src long, dst long"), most_edges_per_task)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch):
+        labels = connected_components(spark.createDataFrame(edges, "src long, dst long"))
     components = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes")).select("nodes")
     assert_same_rows(components, [(list(range(200)),), (list(range(1000, 1100)),), ([2000, 2001],)])
 
 
-def test_raking_is_the_same_in_one_task_and_in_many(spark):
+def test_raking_is_the_same_by_factors_and_by_joins(spark):
     draw = random.Random(4)
-    rows = [(a, b, 0 if a == 0 else draw.randrange(9), draw.randrange(1, 9)) for a in range(4) for b in range(9) if a != b]
+    pairs = [(a, b) for a in range(4) for b in range(9) if a != b]
+    rows = [(a, b, 0 if a == 0 else draw.randrange(9), draw.randrange(1, 9)) for a, b in pairs]
     cells = spark.createDataFrame(rows, "a int, b int, target long, fitted long")
-    in_one_task = tuples(rake(cells, ("a", "b"), "target", "fitted", 3))
-    assert_same_rows(rake(cells, ("a", "b"), "target", "fitted", 3, most_cells_per_task=0), in_one_task)
+    by_factors = tuples(rake(cells, ("a", "b"), "target", "fitted", 3))
+    assert_same_rows(rake(cells, ("a", "b"), "target", "fitted", 3, most_factors=0), by_factors)

@@ -13,7 +13,14 @@ from visatide.plans.programs import queries
 from visatide.streaming.queries import stream_status_board
 
 PROGRAMS = [
-    {"state": state, "program": f"{state} desk", "link": state, "fallback_link": spare, "default_status": "Check", "visas": "190"}
+    {
+        "state": state,
+        "program": f"{state} desk",
+        "link": state,
+        "fallback_link": spare,
+        "default_status": "Check",
+        "visas": "190",
+    }
     for state, spare in (("NSW", "spare"), ("VIC", None), ("ACT", None))
 ]
 RULES = [
@@ -145,7 +152,8 @@ def test_equal_statuses_form_spells(spark, data_dir):
     for state, pages in timelines(data_dir).items():
         spells = [list(run) for _, run in groupby(pages, itemgetter("status"))]
         starts = [spell[0]["fetched_at"] for spell in spells] + [None]
-        expected += [(state, n + 1, spell[0]["status"], len(spell), *starts[n : n + 2]) for n, spell in enumerate(spells)]
+        for n, spell in enumerate(spells):
+            expected.append((state, n + 1, spell[0]["status"], len(spell), starts[n], starts[n + 1]))
     assert_same_rows(queries.status_changes(spark, data_dir), expected)
 
 

@@ -27,12 +27,13 @@ def state(markup, **page):
 @pytest.fixture(scope="module")
 def awkward_dir(tmp_path_factory):
     # Deliberately broken pages, made up for these tests.
+    bad_json = ("", "[]", "{} and more", "{&quot;content&quot;: [")
     fields = [
         f"<INPUT ID={CONTENT_FIELD_ID} VALUE='{{\"content\": [{{}}]}}'>",
         f'<!-- <input id="{CONTENT_FIELD_ID}" value="{{}}"> --><input data-id="{CONTENT_FIELD_ID}" value="{{}}">',
         f'<input id="{CONTENT_FIELD_ID}" data-value="{{}}"><input id="{CONTENT_FIELD_ID}" value="{{}}">',
         f'<input title="a > b" id="{CONTENT_FIELD_ID}x" value="["><input id="{CONTENT_FIELD_ID}" value = " {{}} ">',
-        *(f'<input id="{CONTENT_FIELD_ID}" value="{text}">' for text in ("", "[]", "{} and more", "{&quot;content&quot;: [")),
+        *(f'<input id="{CONTENT_FIELD_ID}" value="{text}">' for text in bad_json),
         None,
     ]
     pages = [
@@ -40,7 +41,8 @@ def awkward_dir(tmp_path_factory):
         national(
             "<table><tr><th colspan=5>Top<tr><th>Visa Stream<th>x<th>x<th>y.1<th><tr><td><td>0<tr><td row",
             None,
-            "span=2>A&amp;lt;B<td>1\xa02<tr><td>3<tr><td>&#8203;<tr><td>Kin<td><td><td><td><td>far</table><table><tr><td>no",
+            "span=2>A&amp;lt;B<td>1\xa02<tr><td>3<tr><td>&#8203;<tr><td>Kin<td><td><td><td><td>far</table>"
+            "<table><tr><td>no",
         ),
         national("<table></table>", run_id=3),
         national("<table><tr><td>refused", http_status=403, run_id=4),
@@ -53,7 +55,8 @@ def awkward_dir(tmp_path_factory):
         {"page_kind": "other", "html": STATE_HEADER, "run_id": 5},
     ]
     tables = Tables(tmp_path_factory.mktemp("quotas") / "tables")
-    tables.put("eoi_records", [{}, {}, {"eoi_id": 2, "visa_type": "190 or 491"}, {"eoi_id": 3, "as_at_month": "12/2025"}])
+    records = [{}, {}, {"eoi_id": 2, "visa_type": "190 or 491"}, {"eoi_id": 3, "as_at_month": "12/2025"}]
+    tables.put("eoi_records", records)
     return tables.put("quota_pages", pages)
 
 
@@ -81,7 +84,8 @@ def figure_histories(data_dir):
 
 def test_hidden_content_is_recovered(spark, data_dir):
     pages = [page for page in stored_rows(data_dir, "quota_pages") if page["page_kind"] == "national"]
-    expected = [(page["page_id"], *by_hand.hidden_content(page["html"])) for page in pages if by_hand.is_reachable(page)]
+    reachable = filter(by_hand.is_reachable, pages)
+    expected = [(page["page_id"], *by_hand.hidden_content(page["html"])) for page in reachable]
     assert_same_rows(queries.hidden_json_blocks(spark, data_dir), expected)
 
 
@@ -144,13 +148,15 @@ def test_demand_is_set_against_the_newest_places(spark, data_dir):
     )
     expected = []
     for (name, subclass), history in figure_histories(data_dir).items():
-        places, count = history[-1][-1], len({eoi for eoi, where, visa in waiting if where == name and subclass in visa})
+        places = history[-1][-1]
+        count = len({eoi for eoi, where, visa in waiting if where == name and subclass in visa})
         expected.append((name, subclass, places, count, count / places if places else None))
     assert_same_rows(demand_vs_allocation(spark, data_dir), expected)
 
 
 def test_failed_pages_and_runs_are_recorded(spark, tables, out):
-    pages = [national("<p>"), national("<table>", http_status=None), national("x", html="<p>"), state(None), state("<table>")]
+    pages = [national("<p>"), national("<table>", http_status=None), national("x", html="<p>")]
+    pages += [state(None), state("<table>")]
     queries.quota_run_summary(spark, tables.put("quota_pages", pages), out)
 
     def failures(name):
@@ -175,10 +181,12 @@ def test_changing_layouts_make_one_series(spark, tables):
     pages = [
         national(
             "<table><tr><th>Visa Stream<th>Visa Category<th>2024&ndash;25 places<th>2025&ndash;26 places"
-            "<tr><td>Kin<td>Elder<td>1,000<td>2,000<tr><td><td>Ward<td>30<td>40<tr><td colspan=2>All streams<td>1,030<td>TBC"
+            "<tr><td>Kin<td>Elder<td>1,000<td>2,000<tr><td><td>Ward<td>30<td>40"
+            "<tr><td colspan=2>All streams<td>1,030<td>TBC"
         ),
         national(
-            "<table><tr><th colspan=4>Planned<tr><th>Places 2025/2026<th>Visa&nbsp;Category<th>Visa&nbsp;Stream<th>Notes"
+            "<table><tr><th colspan=4>Planned"
+            "<tr><th>Places 2025/2026<th>Visa&nbsp;Category<th>Visa&nbsp;Stream<th>Notes"
             "<tr><td>2,500*<td>Elder<td>Kin<td>7<tr><td>TBC<td>Ward",
             fetched_at=at(5),
         ),

@@ -33,7 +33,10 @@ def download(url, members, **others):
 def awkward_dir(tmp_path_factory):
     # Deliberately damaged archives and files, made up for these tests.
     members = {
-        "a.CSV": '\N{BYTE ORDER MARK}employed,"state_name",region_name,note\r\n5,NSW,"x, ""y""\r\nz",n\r\n\r\n1.5,NA, 5" pipe\r\n7',
+        "a.CSV": (
+            '\N{BYTE ORDER MARK}employed,"state_name",region_name,note\r\n'
+            '5,NSW,"x, ""y""\r\nz",n\r\n\r\n1.5,NA, 5" pipe\r\n7'
+        ),
         "extra/": "",
         "extra/b.csv": 'obs_month,share,employed\n2026-02-30,abc,99999999999999999999\n2026-01-01,-0.25,-3,wide\n""\n',
         "header_only.csv": "state_name,employed\n",
@@ -71,7 +74,8 @@ def newest_offers(data_dir):
             for ending in FILE_ENDINGS:
                 if archive["url"].endswith(f"/{folder}/{release}{ending}"):
                     offers[archive["feed_id"]][release][ending] = archive
-    return [(feed, release := max(found, default=None), list(found[release].values())) for feed, found in offers.items()]
+    newest = {feed: max(found, default=None) for feed, found in offers.items()}
+    return [(feed, release, list(offers[feed][release].values())) for feed, release in newest.items()]
 
 
 def parsed(convert, text):
@@ -87,7 +91,10 @@ def test_archives_are_unpacked_or_reported(spark, data_dir):
     for archive in in_order(data_dir):
         if archive["http_status"] == 200 and archive["body"] is not None:
             files = by_hand.unzip(archive)
-            rows = [(i, name, len(data), hashlib.sha256(data).hexdigest(), "ok") for i, (name, data) in enumerate(files or [])]
+            rows = [
+                (i, name, len(data), hashlib.sha256(data).hexdigest(), "ok")
+                for i, (name, data) in enumerate(files or [])
+            ]
             nothing = (None, None, None, None, "bad_zip" if files is None else "empty")
             expected += [(archive["archive_id"], *row) for row in rows or [nothing]]
     assert_same_rows(queries.unpack_archives(spark, data_dir), expected)
@@ -122,6 +129,27 @@ def test_column_types_fit_all_values(spark, data_dir):
     assert_same_rows(queries.release_column_types(spark, data_dir), expected)
 
 
+def test_headers_are_compared_with_the_previous_file_of_their_kind(spark, data_dir):
+    latest, expected = {}, []
+    for archive in in_order(data_dir):
+        for member, new, _ in sorted(by_hand.csv_members(archive), key=itemgetter(0)):
+            key = (archive["feed_id"], re.sub(r"\d{4}-\d\d", "YYYY-MM", member.lower()))
+            previous_id, old = latest.get(key, (None, new))
+            if old != new:
+                added, removed = [name for name in new if name not in old], [name for name in old if name not in new]
+                reordered = [name for name in new if name in old] != [name for name in old if name in new]
+                expected.append((*key, archive["archive_id"], member, previous_id, added, removed, reordered))
+            latest[key] = (archive["archive_id"], new)
+    assert_same_rows(queries.release_schema_drift(spark, data_dir), expected)
+
+
+def test_renamed_and_reordered_columns_are_drift(spark, tables):
+    files = [("2026-01_a.csv", "x,y"), ("2026-02_A.CSV", '"x",z'), ("2026-02_b.csv", "q"), ("2026-03_a.csv", "z,x")]
+    tables.put("release_archives", [download(JANUARY, {name: header}) for name, header in files])
+    changes = queries.release_schema_drift(spark, tables.path).drop("feed_id", "file_kind", "member")
+    assert_same_rows(changes, [(2, 1, ["z"], ["y"], False), (4, 2, [], [], True)])
+
+
 def test_a_damaged_archive_does_not_end_the_search(spark, data_dir):
     expected = [
         (feed, release, release is not None, len(archives), sum(len(by_hand.unzip(archive)) for archive in archives))
@@ -138,7 +166,10 @@ def test_the_latest_release_is_stored_whole(spark, data_dir):
                 for record in records:
                     key = (feed, release, archive["archive_id"], member, record.get("state_name"))
                     groups[key].append(parsed(int, record.get("employed")))
-    expected = [(*key, len(values), None if set(values) == {None} else sum(filter(None, values))) for key, values in groups.items()]
+    expected = [
+        (*key, len(values), None if set(values) == {None} else sum(filter(None, values)))
+        for key, values in groups.items()
+    ]
     assert_same_rows(queries.release_ingest(spark, data_dir), expected)
 
 
@@ -146,7 +177,8 @@ def test_the_stream_keeps_each_newest_sound_download(spark, data_dir):
     newest = {(archive["feed_id"], archive["url"]): archive for archive in filter(by_hand.unzip, in_order(data_dir))}
     members = {key: by_hand.csv_members(archive) for key, archive in newest.items()}
     expected = [
-        (*key, newest[key]["archive_id"], len(found), sum(len(records) for *_, records in found)) for key, found in members.items()
+        (*key, newest[key]["archive_id"], len(found), sum(len(records) for *_, records in found))
+        for key, found in members.items()
     ]
     assert_same_rows(stream_release_ingest(spark, data_dir), expected)
 

@@ -1,21 +1,33 @@
 """Scraping HTML tables and repairing ragged rows."""
 
+import csv
+import io
+from itertools import chain, zip_longest
+from pathlib import Path
+
 import pytest
 
 from tests import by_hand
 from tests.support import Tables, assert_matches_sql, assert_same_rows, stored_rows, tuples
+from visatide.catalog import jobs, sql_statement
 from visatide.functions.text import WHITE_SPACE, ZERO_WIDTH_SPACE
+from visatide.operators.ordered import ROWS_PER_BLOCK
 from visatide.plans.scrape import queries, ragged
+from visatide.plans.scrape.export import SOURCE_COLUMN
 from visatide.plans.scrape.pages import NO_DATA_NOTE
 from visatide.sources.tables import read_table
 
 # Deliberately broken markup, made up for these tests.
+INNER_TABLE = "<table><tr><td>i</td></tr><tr><td>in</td></tr></table>"
 AWKWARD_PAGES = [
     "<TABLE><TR><TH>a<TH>a<TH><TR><TD> 1 <b> x </b>&nbsp;<TR><TD>2<TD>&lt;td&gt;<TD>4<TD>5</TABLE>",
-    "<table><tr><td>h</td></tr><tr><td>out <table><tr><td>i</td></tr><tr><td>in</td></tr></table> side</td></tr></table>",
+    f"<table><tr><td>h</td></tr><tr><td>out {INNER_TABLE} side</td></tr></table>",
     "<!-- <table><tr><td>no --><script>'<table><tr><td>no'</script><table></table><table><tr><tr><td>late",
     "<a title='<table>'>x</a><table><tr><th>h<tr><td> <td>&#160;<tr><td>&#8203;</table></table><tr><td>stray",
-    "<table><tr><td>a<td rowspan=3>b<tr><td colspan='3' rowspan=\"9\">c<td>d<tr><tr><td colspan=0>e<td rowspan=x>f</table>",
+    (
+        "<table><tr><td>a<td rowspan=3>b<tr><td colspan='3' rowspan=\"9\">c<td>d"
+        "<tr><tr><td colspan=0>e<td rowspan=x>f</table>"
+    ),
     '<table><tr><th>q<tr><td>say "a,b"\r\nnext\rline\\<td><td>null</table>',
     "<table><tr><th>header only</th></tr></table>",
     "no tables",
@@ -89,6 +101,28 @@ def test_rows_are_tagged_with_their_search(spark, data_dir):
     assert_same_rows(queries.tagged_table_scrape(spark, data_dir), expected)
 
 
+def test_a_spreadsheet_matches_its_columns_by_name(spark, data_dir):
+    expected = []
+    for page, tables in parsed_pages(data_dir):
+        rows = [{**dict(zip_longest(names, cells)), SOURCE_COLUMN: t} for t, names, cells in data_rows(tables)]
+        if rows:
+            text = io.StringIO()
+            writer = csv.DictWriter(text, list(dict.fromkeys(chain(*rows))), lineterminator="\n")
+            writer.writeheader()
+            writer.writerows(rows)
+            expected.append((page["page_id"], len(rows), len(writer.fieldnames), text.getvalue().removesuffix("\n")))
+    assert_same_rows(queries.page_spreadsheets(spark, data_dir), expected)
+
+
+def test_each_spreadsheet_is_one_file(spark, tables, out):
+    html = "<table><tr><th>a<th>b<tr><td>1<td>2</table><table><tr><th>c<th>a<tr><td>3,0<td>4</table>"
+    tables.put("result_pages", [{"html": html}, {"html": "<p>loading"}])
+    for _ in range(2):
+        queries.page_spreadsheets(spark, tables.path, out)
+    files = {file.parent.name: file.read_text() for file in Path(out).rglob("part-*")}
+    assert files == {"page_id=1": 'a,b,_source_table_idx,c\n1,2,0,\n4,,1,"3,0"\n'}
+
+
 def test_pages_without_data_point_to_their_saved_html(spark, tables, out):
     tables.put("result_pages", [{"html": "<p>loading"}, {"html": "<table><tr><th>a<th>b<tr><td>1</table>"}])
     queries.table_scrape(spark, tables.path, out)
@@ -107,17 +141,22 @@ def test_absurd_spans_do_not_stop_the_job(spark, tables):
 
 
 def table(table_id, *rows, headers=1, step=1):
-    return [{"table_id": table_id, "row_idx": i * step, "is_header": i < headers, "cells": cells} for i, cells in enumerate(rows)]
+    return [
+        {"table_id": table_id, "row_idx": i * step, "is_header": i < headers, "cells": cells}
+        for i, cells in enumerate(rows)
+    ]
 
 
-@pytest.mark.parametrize("name", ["clean_text", "align_rows", "flatten_headers", "forward_fill", "outer_concat", "table_shape"])
+@pytest.mark.parametrize("name", [name for name in jobs() if "scraped_rows" in (sql_statement(name) or "")])
 def test_ragged_rows_are_repaired(spark, tables, name):
+    odd_names = [f" Visa\xa0Stream{ZERO_WIDTH_SPACE}", None, "", "State", "state", "State.1"]
+    blank_rows = [None, [" ", "\xa0"], [ZERO_WIDTH_SPACE]]
     rows = [
-        *table(1, ["wide", "top", "", "", "", "", ""], [f" Visa\xa0Stream{ZERO_WIDTH_SPACE}", None, "", "State", "state", "State.1"], headers=2),
-        *table(2, ["Points", "Visa Stream", "Points"], ["1"], ["2", "Kin", "3", "4"], None, [" ", "\xa0"], [ZERO_WIDTH_SPACE]),
+        *table(1, ["wide", "top", "", "", "", "", ""], odd_names, headers=2),
+        *table(2, ["Points", "Visa Stream", "Points"], ["1"], ["2", "Kin", "3", "4"], *blank_rows),
         *table(3, ["a", None], [], headers=0),
         *table(4, None, ["x"]),
-        *table(5, ["Visa Stream"], ["Trade"], *[[""]] * 5, ["Kin"], [None], step=3000),
+        *table(5, ["Visa Stream"], ["Trade"], *[[""]] * 5, ["Kin"], [None], step=ROWS_PER_BLOCK * 3 // 4),
         {"table_id": 1, "row_idx": 7, "cells": ["Trade", "b", "c", "VIC", "vic"]},
     ]
     assert_matches_sql(spark, tables.put("scraped_rows", rows[::-1]), name)

@@ -13,7 +13,6 @@ from tests.test_programs import page, with_programs
 from tests.test_releases import FEBRUARY, JANUARY
 from visatide.catalog import sql_statement
 from visatide.sources.tables import read_table
-from visatide.sources.versioned import VersionedTable
 from visatide.streaming import eoi_counts, extracts, fetch_health, outages, queries, releases, runner, status_board
 
 
@@ -48,7 +47,8 @@ def test_extracts_are_stored_once(spark, landing, out):
     land(landing, "eoi_extracts", [first, {"extract_id": 2, "payload": payload(line(22))}])
     with stopping(extracts):
         run()
-    assert_same_rows(run(), [(1, 21, "accepted", "2026-01"), (1, None, "quarantined", "none"), (2, 22, "accepted", "2026-01")])
+    stored = [(1, 21, "accepted", "2026-01"), (1, None, "quarantined", "none"), (2, 22, "accepted", "2026-01")]
+    assert_same_rows(run(), stored)
 
     files = set(Path(out, "lines").rglob("*"))
     run()
@@ -87,10 +87,11 @@ def test_neither_failures_nor_late_pages_change_the_board(spark, tables, landing
 def test_only_a_newer_sound_download_replaces_records(spark, landing, out):
     def run():
         catalog = releases.ingest_releases(spark, str(landing), out).select("archive_id", "record_count")
-        return catalog, VersionedTable(spark, f"{out}/records").read().select("archive_id", "employed")
+        return catalog, releases.record_table(spark, out).read().select("archive_id", "employed")
 
     def download(archive_id, url, minutes, text):
-        return {"archive_id": archive_id, "url": url, "fetched_at": at(minutes), "body": zipped({"a.csv": f"employed\n{text}"})}
+        body = zipped({"a.csv": f"employed\n{text}"})
+        return {"archive_id": archive_id, "url": url, "fetched_at": at(minutes), "body": body}
 
     land(landing, "release_archives", [download(1, JANUARY, 0, "10\n11"), download(2, FEBRUARY, 0, "20")])
     run()
@@ -98,13 +99,24 @@ def test_only_a_newer_sound_download_replaces_records(spark, landing, out):
     with stopping(releases):
         run()
     run()
-    land(landing, "release_archives", [download(5, JANUARY, -1, "50"), {**download(6, JANUARY, 2, ""), "body": b"<html>"}])
+    late, damaged = download(5, JANUARY, -1, "50"), {**download(6, JANUARY, 2, ""), "body": b"<html>"}
+    land(landing, "release_archives", [late, damaged])
     catalog, records = run()
     assert_same_rows(catalog, [(3, 1), (4, 0)])
     assert_same_rows(records, [(3, 30)])
     assert_same_rows(spark.read.parquet(f"{out}/quarantine").select("archive_id", "problem"), [(6, "bad_zip")])
 
 
+def test_a_new_file_leaves_the_stored_records_alone(spark, landing, out):
+    for archive_id, url in enumerate([JANUARY, FEBRUARY, FEBRUARY]):
+        body = zipped({"a.csv": f"employed\n{archive_id}"})
+        land(landing, "release_archives", [{"archive_id": archive_id, "url": url, "body": body}])
+        queries.stream_release_ingest(spark, "", out, landing_dir=str(landing))
+    table = releases.record_table(spark, f"{out}/store")
+    assert_same_rows(table.read().select("employed"), [(0,), (2,)])
+    assert table.superseded_folders() == [f"{out}/store/records/v2/part=1"]
+
+
 def test_daily_health_counts_each_fetch_once(spark, landing, out):
     def run():
         return fetch_health.update_health(spark, str(landing), out).drop("fetch_day")
@@ -121,8 +133,9 @@ def test_daily_health_counts_each_fetch_once(spark, landing, out):
 @pytest.mark.parametrize("lateness", [8, 1000])
 def test_late_fetches_extend_and_split_outages(spark, tables, landing, out, lateness):
     draw = random.Random(lateness)
+    answers = [200, 500, None, 403]
     fetches = [
-        page("NSW", "", page_id=n, url=draw.choice("aab"), fetched_at=at(n // 3), http_status=draw.choice([200, 500, None, 403]))
+        page("NSW", "", page_id=n, url=draw.choice("aab"), fetched_at=at(n // 3), http_status=draw.choice(answers))
         for n in range(160)
     ]
     fetches.sort(key=lambda fetch: fetch["page_id"] + draw.uniform(0, lateness))

@@ -42,5 +42,6 @@ def sql_statement(name: str) -> str | None:
     for module in _MODULES:
         source = files(module.__package__) / "sql" / f"{name}.sql"
         if source.is_file():
-            return re.sub(r"\$\{(\w+)}", lambda used: f"(\n{sql_statement(used[1])})", source.read_text(encoding="utf-8"))
+            statement = source.read_text(encoding="utf-8")
+            return re.sub(r"\$\{(\w+)}", lambda used: f"(\n{sql_statement(used[1])})", statement)
     return None

@@ -6,10 +6,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date
 from typing import Any, get_type_hints
 
 from visatide.catalog import jobs
+from visatide.plans.eoi.records import Selection
+from visatide.plans.releases.ingest import ROW_LIMIT
 from visatide.session import build_session
 
 _OPTION_STYLES: dict[Any, dict[str, Any]] = {
@@ -52,7 +55,12 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("data_dir", help="folder of collected tables")
     command.add_argument("--result", help="new folder for the result as Parquet; without it the first rows are shown")
-    types = get_type_hints(job)
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        flag, style = f"--{parameter.name.replace('_', '-')}", _OPTION_STYLES[types[parameter.name]]
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **style)
+    types, everyday = get_type_hints(job), _everyday_defaults()
+    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+        flag, default = f"--{name.replace('_', '-')}", everyday.get(name, parameter.default)
+        command.add_argument(flag, default=default, help="default: %(default)s", **_OPTION_STYLES[types[name]])
+
+
+def _everyday_defaults() -> dict[str, Any]:
+    """The functions default to worked examples. A command selects nothing, runs as of today and fills whole files."""
+    return {**asdict(Selection()), "run_date": date.today(), "row_limit": ROW_LIMIT}

@@ -49,10 +49,12 @@ def fill_forward(items: Column) -> Column:
     def fill(whole: Column) -> Column:
         def stretch(starts: Column) -> Column:
             def run(start: Column, k: Column) -> Column:
-                return F.array_repeat(F.get(whole, start), F.coalesce(F.get(starts, k + 1), F.array_size(whole)) - start)
+                end = F.coalesce(F.get(starts, k + 1), F.array_size(whole))
+                return F.array_repeat(F.get(whole, start), end - start)
 
             return F.flatten(F.transform(starts, run))
 
-        return bind(F.array_compact(F.transform(whole, lambda item, i: F.when(item.isNotNull() | (i == 0), i))), stretch)
+        run_starts = F.transform(whole, lambda item, i: F.when(item.isNotNull() | (i == 0), i))
+        return bind(F.array_compact(run_starts), stretch)
 
     return bind(items, fill)

@@ -1,4 +1,4 @@
-"""Splitting CSV records whose width and column order vary from file to file, which ``from_csv`` cannot do."""
+"""CSV records whose width and column order vary from file to file, which ``from_csv`` and ``to_csv`` cannot handle."""
 
 from __future__ import annotations
 
@@ -10,19 +10,22 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 
 
 def split_record(record: Column) -> Column:
-    """Split a record at the commas outside quotes, leaving the quotes on. Null if a quote is never closed."""
+    """List the texts of a record's fields; null if a quote is never closed."""
     marked = F.concat(F.lit(","), record)
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        marked.rlike(rf"\A(?:,{_FIELD})*+\z"), F.regexp_extract_all(marked, F.lit(f",({_FIELD})"))
-    )
+    fields = F.transform(F.regexp_extract_all(marked, F.lit(f",({_FIELD})")), _unquote)
+    return F.when(~record.contains('"'), F.split(record, ",")).when(marked.rlike(rf"\A(?:,{_FIELD})*+\z"), fields)
 
 
-def unquote(field: Column) -> Column:
-    """Return the text that a field of ``split_record`` stands for."""
+def join_record(texts: Column | str) -> Column:
+    """Write the texts as one record, quoting only where that is needed; null becomes an empty field."""
+    return F.array_join(F.transform(texts, _quote), ",", "")
+
+
+def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def header_names(line: Column) -> Column:
-    """List the column names of a header line."""
-    return F.transform(split_record(line), unquote)
+def _quote(text: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)

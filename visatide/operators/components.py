@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -10,55 +12,52 @@ from pyspark.sql import functions as F
 from visatide.operators.joins import salt_of, salted_join
 from visatide.workspace import settle
 
-MOST_EDGES_PER_TASK = 200_000
-
 
-def connected_components(edges: DataFrame, most_edges_per_task: int = MOST_EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Label each ``node`` that an edge (``src``, ``dst``) links to another with an arbitrary ``component`` id.
 
-    Each step merges every node into the neighbour with the least hash. That removes a constant share of the
-    nodes whatever the graph's shape, so even a long chain takes a logarithmic number of steps. Once at most
-    ``most_edges_per_task`` edges are left, one task finishes them.
+    Each step merges every node into the least-hashed node that it is seen to reach, and goes on with the graph
+    of merged nodes. That removes a constant share of the nodes whatever the graph's shape, so even a long chain
+    takes a logarithmic number of steps.
     """
-    merges = []
-    edges = _settled_edges(edges)
-    while edges.count() > most_edges_per_task:
-        merge = settle(_nearest_leaders(edges, seed=len(merges)))
-        for end, other in (("src", "dst"), ("dst", "src")):
-            moved = salted_join(edges, merge.withColumnRenamed("node", end), end, salt_of(other))
-            edges = moved.select(F.col("component").alias(end), other).distinct()
-        edges = _settled_edges(edges)
-        merges.append(merge)
-
-    labels = _finish_in_one_task(edges)
-    for merge in reversed(merges):
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        resolved = salted_join(merge, later, "component", salt_of("node"))
-        # A leader without later edges is a finished component. Its id is taken from one of its own nodes.
-        labels = settle(resolved.select("node", F.coalesce("final", "component").alias("component")))
-    return labels
-
-
-def _settled_edges(edges: DataFrame) -> DataFrame:
     undirected = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    return settle(undirected.where("src <> dst").distinct())
-
-
-def _nearest_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ("src", "dst")]
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ranked).alias("leader"))
-    return offers.groupBy("node").agg(F.min("leader")["node"].alias("component"))
-
-
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(frame: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([frame["src"], frame["dst"]]), sort=True)
-        src, dst = np.split(ends, 2)
-        root = np.arange(len(nodes))
-        while (root[src] != root[dst]).any():
-            np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-            while (root[root] != root).any():
-                root = root[root]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    return edges.groupBy().applyInPandas(label, edges.toDF("node", "component").schema)
+    edges = settle(undirected.where("src <> dst").distinct())
+    merges = settle(_choose_leaders(edges, seed))
+    labels = merges.select("node", "component")
+    if merges.where("contested").isEmpty():
+        return labels
+
+    later = connected_components(_contract(edges, labels), seed + 1).toDF("component", "final")
+    resolved = salted_join(labels, later, ["component"], salt_of("node"))
+    return settle(resolved.select("node", F.coalesce("final", "component").alias("component")))
+
+
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each batch of edges offers its nodes a leader. Unless some node gets two, the components are complete."""
+
+    def offer_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends = pd.concat([batch["src"], batch["dst"]])
+            by_rank = np.argsort(np.concatenate([batch["src_rank"], batch["dst_rank"]]))
+            nodes = pd.Index(ends.iloc[by_rank].unique())
+            src, dst = np.split(nodes.get_indexer(ends), 2)
+            root = np.arange(len(nodes))
+            while (root[src] != root[dst]).any():
+                np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pd.DataFrame({"node": nodes, "leader": nodes[root]})
+
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")})
+    offers = ranked.mapInPandas(offer_leaders, edges.toDF("node", "leader").schema)
+    return offers.groupBy("node").agg(
+        F.min(F.struct(F.xxhash64(F.lit(seed), "leader"), "leader"))["leader"].alias("component"),
+        (F.min("leader") != F.max("leader")).alias("contested"),
+    )
+
+
+def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    for end, other in (("src", "dst"), ("dst", "src")):
+        moved = salted_join(edges, labels.withColumnRenamed("node", end), [end], salt_of(other))
+        edges = moved.select(F.col("component").alias(end), other).distinct()
+    return edges

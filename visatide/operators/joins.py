@@ -24,11 +24,19 @@ def salt_of_id(unique_id: str) -> Column:
     return salt_of(F.floor(F.col(unique_id) / _IDS_PER_SHARE))
 
 
+def has_at_most(rows: DataFrame, count: int) -> bool:
+    """Check that there are no more than ``count`` rows, without reading all of a larger table."""
+    return rows.limit(count + 1).count() <= count
+
+
 def join_nullable(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with null equal to null, keeping the left side's key columns."""
+    """Join on ``keys`` with null equal to null, keeping the left side's key columns.
+
+    Neither side is broadcast. Spark judges that by file size, and these tables compress a hundredfold.
+    """
     renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
     condition = [F.equal_null(key, f"_right_{key}") for key in keys]
-    return left.join(renamed, condition, how).drop(*(f"_right_{key}" for key in keys))
+    return left.join(renamed.hint("merge"), condition, how).drop(*(f"_right_{key}" for key in keys))
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], salt: Column, **totals: Column) -> DataFrame:
@@ -44,22 +52,22 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], salt: Column, **tota
     return join_nullable(salted, summary.withColumn(SALT, F.explode(SALT)), [*keys, SALT]).drop(SALT)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, salt: Column, how: str = "left") -> DataFrame:
-    """Join a table with one row per ``key`` to rows in which some keys may be very frequent."""
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Column, how: str = "left") -> DataFrame:
+    """Join a table with one row per key to rows in which some keys may be very frequent."""
     salted = rows.withColumn(SALT, salt)
-    copies = salted.select(key, SALT).distinct().join(table, key)
-    return salted.join(copies, [key, SALT], how).drop(SALT)
+    copies = salted.select(*keys, SALT).distinct().join(table, list(keys))
+    return salted.join(copies.hint("merge"), [*keys, SALT], how).drop(SALT)
 
 
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    keys: Sequence[str],
     salt: Column,
     how: str = "left",
     most_broadcast_rows: int = MOST_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join a table that is usually small: broadcast it if a count confirms that, else use ``salted_join``."""
-    if table.limit(most_broadcast_rows + 1).count() <= most_broadcast_rows:
-        return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, salt, how)
+    if has_at_most(table, most_broadcast_rows):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, salt, how)

@@ -14,12 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from visatide.functions.arrays import bind
+from visatide.operators.joins import lookup_join
+from visatide.workspace import settle
 
-ROWS_PER_BLOCK = 4096
+ROWS_PER_BLOCK = 1 << 15
+
+# A moment is a key, a time and a few short values, so this many take some tens of megabytes.
+MOST_BROADCAST_MOMENTS = 500_000
 
-_CUTS_PER_PARTITION = 8
-_MOST_CUTS = 32_768
 _BLOCK, _PLACE = "_block", "_place"
 
 
@@ -34,28 +36,18 @@ class OrderedGroups:
         cls, rows: DataFrame, keys: Sequence[str], position: str, width: int = ROWS_PER_BLOCK
     ) -> OrderedGroups:
         """Order by an integer column, which bounds every block to ``width`` rows without a look at the data."""
-        return cls._from_blocks(rows, keys, [position], F.floor(F.col(position) / width))
+        return cls(_with_blocks(rows, keys, [position], position, width))
 
     @classmethod
-    def by_sample(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], outline: DataFrame | None = None
+    def by_sorting(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: int = ROWS_PER_BLOCK
     ) -> OrderedGroups:
-        """Order by any columns, cutting at sampled rows so that blocks are even however the values bunch up.
+        """Order by any columns. A distributed sort numbers the rows, so blocks are even however values bunch up.
 
-        ``outline`` may stand in for ``rows`` when sampling if it is cheaper to read. The sample only decides
-        where blocks begin; it has no effect on any result.
+        The numbers depend on how Spark split the sort, so they are stored before anything relies on them.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = min(partitions * _CUTS_PER_PARTITION, _MOST_CUTS)
-        spot = F.struct(*keys, *order)
-        cuts = _sample_cuts((rows if outline is None else outline).select(spot.alias("spot")), wanted)
-        number = bind("_cuts", lambda sorted_cuts: _count_not_above(sorted_cuts, spot, 2 * wanted))
-        return cls._from_blocks(rows.withColumn("_cuts", cuts), keys, order, number)
-
-    @classmethod
-    def _from_blocks(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], number: Column) -> OrderedGroups:
-        block = F.struct(F.struct(*keys).alias("group"), number.alias("number"))
-        return cls(rows.withColumns({_BLOCK: block, _PLACE: F.struct(*order)}).drop("_cuts"))
+        in_order = rows.orderBy(*keys, *order).withColumn("_position", F.monotonically_increasing_id())
+        return cls(_with_blocks(settle(in_order), keys, order, "_position", width).drop("_position"))
 
     def with_sum_before(self, name: str, value: Column) -> DataFrame:
         """Add the sum of ``value`` over the group's earlier rows; null for its first row."""
@@ -134,30 +126,31 @@ class OrderedGroups:
 
 
 def as_of_join(
-    rows: DataFrame,
-    timeline: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    identity: str,
-    outline: DataFrame | None = None,
+    rows: DataFrame, timeline: DataFrame, keys: Sequence[str], time: str, tiebreak: str, salt: Column
 ) -> DataFrame:
     """Give each row the other columns of the newest ``timeline`` row of its key at or before its ``time``.
 
-    Both sides have the columns ``keys``, ``time`` and ``identity``, which is unique on each side; of timeline
-    rows with equal times the greatest identity wins. Rows without an earlier timeline row get nulls. The sides
-    are merged in one sort, so the cost does not depend on how often the timeline changes. ``outline`` may be a
-    cheaper stand-in for ``rows``, as in ``OrderedGroups.by_sample``.
+    Of timeline rows with equal times, the greatest in their unique column ``tiebreak`` wins. Rows without an
+    earlier timeline row get nulls. Only the distinct moments that the rows ask for are sorted into the timeline;
+    the rows themselves then look their moment up, spread by ``salt`` if there are too many to broadcast.
     """
-    shared = [*keys, time, identity]
-    state = F.struct(*(name for name in timeline.columns if name not in shared))
-    changes = timeline.select(*shared, state.alias("_state"), F.lit(0).alias("_side"))
+    moment = [*keys, time]
+    state = F.struct(*(name for name in timeline.columns if name not in (*moment, tiebreak)))
+    changes = timeline.select(*moment, F.lit(False).alias("_asked"), tiebreak, state.alias("_state"))
+    asked = rows.select(*moment).distinct().withColumn("_asked", F.lit(True))
+    merged = settle(changes.unionByName(asked, allowMissingColumns=True))
+    answers = (
+        OrderedGroups.by_sorting(merged, keys, [time, "_asked", tiebreak])
+        .with_last_before("_current", F.col("_state"))
+        .where("_asked AND _current IS NOT NULL")
+        .select(*moment, "_current.*")
+    )
+    return lookup_join(rows, settle(answers), moment, salt, most_broadcast_rows=MOST_BROADCAST_MOMENTS)
 
-    def merged(side: DataFrame) -> DataFrame:
-        return side.withColumn("_side", F.lit(1)).unionByName(changes, allowMissingColumns=True)
 
-    sampled = merged(rows if outline is None else outline)
-    groups = OrderedGroups.by_sample(merged(rows), keys, [time, "_side", identity], sampled)
-    return groups.with_last_before("_current", F.col("_state")).where("_side = 1").select(*rows.columns, "_current.*")
+def _with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], position: str, width: int) -> DataFrame:
+    block = F.struct(F.struct(*keys).alias("group"), F.floor(F.col(position) / width).alias("number"))
+    return rows.withColumns({_BLOCK: block, _PLACE: F.struct(*order)})
 
 
 def _within_block() -> WindowSpec:
@@ -170,21 +163,3 @@ def _across_blocks() -> WindowSpec:
 
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _sample_cuts(spots: DataFrame, wanted: int) -> Column:
-    """Pick about ``wanted`` and at most twice as many spots by hash, so that every evaluation picks the same."""
-    stride = spots.select(F.greatest(F.floor(F.count("*") / wanted), F.lit(1))).scalar()
-    draw = F.xxhash64("spot")
-    picked = spots.where(F.pmod(draw, stride) == 0).orderBy(draw, "spot").limit(2 * wanted)
-    return picked.select(F.sort_array(F.collect_list("spot"))).scalar()
-
-
-def _count_not_above(sorted_items: Column, value: Column, most_items: int) -> Column:
-    """Binary search: count the items that are less than or equal to ``value``."""
-    steps = F.lit([1 << power for power in reversed(range(most_items.bit_length()))])
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(sorted_items, found + step) <= value, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)

@@ -2,48 +2,57 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visatide.operators.joins import salt_of, with_group_totals
+from visatide.operators.joins import has_at_most, salt_of, with_group_totals
 from visatide.workspace import settle
 
-MOST_CELLS_PER_TASK = 200_000
+MOST_FACTORS = 1000
 
 
 def rake(
-    cells: DataFrame,
-    margins: tuple[str, str],
-    target: str,
-    fitted: str,
-    sweeps: int,
-    most_cells_per_task: int = MOST_CELLS_PER_TASK,
+    cells: DataFrame, margins: tuple[str, str], target: str, fitted: str, sweeps: int, most_factors: int = MOST_FACTORS
 ) -> DataFrame:
     """Scale the column ``fitted`` so that its totals approach those of ``target`` along both margins.
 
-    Each sweep matches the first margin, then the second; cells that add up to 0 stay 0. A table of at most
-    ``most_cells_per_task`` cells is fitted in one task, a larger one with one aggregation and join per scaling.
+    ``cells`` has one row per pair of non-null margin values. Each sweep matches the first margin, then the second;
+    cells that add up to 0 stay 0. If the first margin has at most ``most_factors`` values, only their scaling
+    factors change from sweep to sweep. Otherwise every scaling is an aggregation and a join.
     """
     cells = settle(cells.withColumn(fitted, F.col(fitted).cast("double")))
-    if cells.count() <= most_cells_per_task:
-        return _rake_in_one_task(cells, margins, target, fitted, sweeps)
+    if has_at_most(cells.select(margins[0]).distinct(), most_factors):
+        return _rake_by_factors(cells, margins, target, fitted, sweeps)
 
     columns = cells.columns
-    factor = F.coalesce(F.try_divide(F.sum(target), F.sum(fitted)), F.lit(0.0))
     for margin in margins * sweeps:
-        scaled = with_group_totals(cells, [margin], salt_of(*margins), _factor=factor)
+        scaled = with_group_totals(cells, [margin], salt_of(*margins), _factor=_ratio(F.sum(target), F.sum(fitted)))
         cells = settle(scaled.withColumn(fitted, F.col(fitted) * F.col("_factor")).select(*columns))
     return cells
 
 
-def _rake_in_one_task(cells: DataFrame, margins: tuple[str, str], target: str, fitted: str, sweeps: int) -> DataFrame:
-    def fit(frame: pd.DataFrame) -> pd.DataFrame:
-        values = frame[fitted].to_numpy()
-        for line in [pd.factorize(frame[margin], use_na_sentinel=False)[0] for margin in margins] * sweeps:
-            wanted, current = np.bincount(line, frame[target]), np.bincount(line, values)
-            values = values * np.divide(wanted, current, out=np.zeros_like(current), where=current != 0)[line]
-        return frame.assign(**{fitted: values})
+def _rake_by_factors(cells: DataFrame, margins: tuple[str, str], target: str, fitted: str, sweeps: int) -> DataFrame:
+    """A line of the second margin has at most one cell per factor, so it fits in a row and is scaled in there."""
+    first, second = margins
+    scaled = cells.withColumn("_key", F.col(first).cast("string"))
+    line_cells = F.collect_list(F.struct(*scaled.columns)).alias("_cells")
+    lines = settle(scaled.groupBy(second).agg(line_cells, F.sum(target).alias("_wanted")))
+
+    def scaled_by(factors: dict[str, float]) -> DataFrame:
+        by_key = F.from_json(F.lit(json.dumps(factors)), "map<string, double>")
+        total = F.aggregate("_cells", F.lit(0.0), lambda so_far, cell: so_far + cell[fitted] * by_key[cell["_key"]])
+        flat = lines.withColumn("_factor", _ratio(F.col("_wanted"), total)).select("_factor", F.inline("_cells"))
+        return flat.withColumn(fitted, F.col(fitted) * by_key[F.col("_key")] * F.col("_factor"))
+
+    factors: dict[str, float] = {}
+    correction = _ratio(F.sum(target), F.sum(fitted))
+    for _ in range(sweeps):
+        factors = {key: factors.get(key, 1.0) * step for key, step in scaled.groupBy("_key").agg(correction).collect()}
+        scaled = scaled_by(factors)
+    return scaled.select(*cells.columns)
+
 
-    return cells.groupBy().applyInPandas(fit, cells.schema)
+def _ratio(wanted: Column, current: Column) -> Column:
+    return F.coalesce(F.try_divide(wanted, current), F.lit(0.0))

@@ -49,7 +49,9 @@ def object_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.object_catalog(_replies(spark, data_dir))
 
 
-def match_any_keyword(spark: SparkSession, data_dir: str, keywords: Sequence[str] = replies.SWITCH_KEYWORDS) -> DataFrame:
+def match_any_keyword(
+    spark: SparkSession, data_dir: str, keywords: Sequence[str] = replies.SWITCH_KEYWORDS
+) -> DataFrame:
     """Find the variables whose names suggest that they switch dimensions on or off."""
     return replies.variables_named_like(_replies(spark, data_dir), keywords)
 

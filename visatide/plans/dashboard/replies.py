@@ -29,7 +29,10 @@ _CUBE_ENTRIES = """array<struct<
     qDef: struct<qFieldLabels: array<string>, qFieldDefs: array<string>, qLabel: string>,
     qFallbackTitle: string,
     qCalcCondition: struct<qCond: struct<qv: string>>>>"""
-_OBJECTS = "array<struct<qInfo: struct<qId: string>, qMeta: struct<title: string>, qData: struct<visualization: string>>>"
+_OBJECTS = """array<struct<
+    qInfo: struct<qId: string>,
+    qMeta: struct<title: string>,
+    qData: struct<visualization: string>>>"""
 
 
 def parsed(replies: DataFrame, kind: str) -> DataFrame:
@@ -81,7 +84,8 @@ def cube_entries(replies: DataFrame) -> DataFrame:
         F.lit("measure"),
         member("document", f"{_CUBE}.qMeasures", _CUBE_ENTRIES),
     )
-    dimension_title = F.coalesce(F.get("entry.qDef.qFieldLabels", 0), F.get("entry.qDef.qFieldDefs", 0), F.lit("Unknown"))
+    label, definition = F.get("entry.qDef.qFieldLabels", 0), F.get("entry.qDef.qFieldDefs", 0)
+    dimension_title = F.coalesce(label, definition, F.lit("Unknown"))
     measure_title = F.coalesce("entry.qDef.qLabel", F.lit(""))
     return (
         parsed(replies, "cube_def")
@@ -122,7 +126,8 @@ def dimension_drift(replies: DataFrame, expected: Mapping[str, int] = EXPECTED_D
 def cube_sizes(replies: DataFrame) -> DataFrame:
     """Read each table's size and tell ready tables from empty, disabled, failed and unreadable ones."""
     size = "result.qLayout.qHyperCube.qSize"
-    failure = F.when(F.isnull("document"), "unreadable").when(F.isnotnull(member("document", "error", "variant")), "error")
+    has_error = F.isnotnull(member("document", "error", "variant"))
+    failure = F.when(F.isnull("document"), "unreadable").when(has_error, "error")
     state = F.when(F.col("row_count") != 0, "ready").when(F.col("column_count") != 0, "empty").otherwise("disabled")
 
     def count(name: str, as_type: str) -> Column:

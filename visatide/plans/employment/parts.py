@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from visatide.functions.names import folder_label
 from visatide.functions.text import is_filled
 from visatide.operators.ordered import OrderedGroups
+from visatide.plans.releases.ingest import ROW_LIMIT
 from visatide.sources.sinks import gathered, write_table
 
 log = logging.getLogger(__name__)
 
 _STATE_FILE = ("release_month", "state_name")
-_IDS_PER_BLOCK = 1 << 15
 
 
-def plan_parts(rows: DataFrame, row_limit: int) -> DataFrame:
+def plan_parts(rows: DataFrame, row_limit: int = ROW_LIMIT) -> DataFrame:
     """Name and size the parts of each release: one if it fits the limit, else each state's in file order."""
     sizes = rows.groupBy("release_month").count()
     too_large = sizes.where(F.col("count") > row_limit).select(F.collect_list("release_month")).scalar()
@@ -28,10 +28,12 @@ def plan_parts(rows: DataFrame, row_limit: int) -> DataFrame:
         .select("release_month", F.when(F.col("is_split"), F.col("state_name")).alias("state_name"), "row_id")
     )
     parts = (
-        OrderedGroups.by_position(kept, _STATE_FILE, "row_id", _IDS_PER_BLOCK)
+        OrderedGroups.by_position(kept, _STATE_FILE, "row_id")
         .with_sum_before("rows_before", F.lit(1))
         .groupBy(*_STATE_FILE, (F.floor(F.zeroifnull("rows_before") / row_limit) + 1).alias("part_no"))
-        .agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id"))
+        .agg(
+            F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id")
+        )
     )
     # Part 1 only needs to see whether part 2 exists, so parts are windowed in pairs and not by state.
     pair = Window.partitionBy(*_STATE_FILE, F.ceil(F.col("part_no") / 2))
@@ -40,7 +42,7 @@ def plan_parts(rows: DataFrame, row_limit: int) -> DataFrame:
     return parts.select(*_STATE_FILE, "part_no", name.alias("part_name"), "row_count", "first_row_id", "last_row_id")
 
 
-def write_by_state(rows: DataFrame, path: str, row_limit: int) -> DataFrame:
+def write_by_state(rows: DataFrame, path: str, row_limit: int = ROW_LIMIT) -> DataFrame:
     """Write one folder per release and state, log how many rows have no state, and return the rows read back.
 
     Folders carry a safe label; the state's name stays in the files, so any name survives the round trip.

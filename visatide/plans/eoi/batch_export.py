@@ -2,45 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visatide.functions.arrays import length_of
 from visatide.functions.months import month_number
 from visatide.functions.search import matches, search_term, term_fragment, value_fragments
 from visatide.functions.text import blank_to_null
-from visatide.operators.joins import join_nullable
+from visatide.operators.joins import has_at_most
 from visatide.plans.eoi.cube import count_eois
 from visatide.plans.eoi.records import CELL_DIMENSIONS, EXPORT_DIMENSIONS, dated
 from visatide.sources.sinks import gathered, write_csv, write_report
 from visatide.sources.versioned import VersionedTable
+from visatide.workspace import settle
 
+# The most pairs of a request and an occupation that are broadcast, at some hundred bytes each.
+MOST_BROADCAST_PAIRS = 200_000
 
-def answer_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
+
+def answer_requests(
+    requests: DataFrame, records: DataFrame, most_broadcast_pairs: int = MOST_BROADCAST_PAIRS
+) -> DataFrame:
     """Give each request's rows of six-dimension counts.
 
     Terms only test exported dimensions, so a count is the same for every request that selects it, and requests
-    are joined to the counts instead of the records. The join key is the occupation: each term finds its
-    occupations among the distinct ones through a fragment of text that they share.
+    are joined to the counts instead of the records. If the requests are few enough to broadcast, the records that
+    none of them selects are also dropped before the shuffle.
     """
-    terms = requests.select(
-        "request_id",
-        "as_at_months",
-        blank_to_null("point").alias("point"),
-        *(search_term(name).alias(f"{name}_term") for name in ("occupation", "nominated_state", "visa_type")),
-    )
-    occupations = records.select("occupation").distinct().withColumn("fragment", F.explode(value_fragments("occupation")))
-    by_occupation = occupations.join(terms.withColumn("fragment", term_fragment("occupation_term")), "fragment").where(
-        matches("occupation", F.col("occupation_term"))
-    )
-    return (
-        join_nullable(count_eois(dated(records), EXPORT_DIMENSIONS), by_occupation, ["occupation"])
-        .where(F.isnull("point") | (F.col("points") == F.col("point")))
-        .where((length_of("as_at_months") == 0) | F.array_contains("as_at_months", F.col("as_at_month")))
-        .where(matches("nominated_state", F.col("nominated_state_term")))
-        .where(matches("visa_type", F.col("visa_type_term")))
-        .select("request_id", *EXPORT_DIMENSIONS, "eoi_count")
-    )
+    asked, selected = settle(_by_occupation(requests, records)), dated(records)
+    if has_at_most(asked, most_broadcast_pairs):
+        asked = F.broadcast(asked)
+        selected = selected.join(asked, _is_selected(), "left_semi")
+    else:
+        asked = asked.hint("merge")
+    counts = count_eois(selected, EXPORT_DIMENSIONS)
+    return counts.join(asked, _is_selected()).select("request_id", *EXPORT_DIMENSIONS, "eoi_count")
 
 
 def export_requests(requests: DataFrame, records: DataFrame, batch_dir: str) -> DataFrame:
@@ -60,3 +56,30 @@ def export_requests(requests: DataFrame, records: DataFrame, batch_dir: str) ->
     write_report(unmatched, f"{batch_dir}/unmatched_requests", "requests that match nothing")
     ledger.merge(pending.select("request_id"), DataFrame.distinct)
     return exports
+
+
+def _by_occupation(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """Pair each request with the occupations that its term matches, found through a fragment of text they share."""
+    terms = requests.select(
+        "request_id",
+        "as_at_months",
+        blank_to_null("point").alias("point"),
+        *(search_term(name).alias(f"{name}_term") for name in ("occupation", "nominated_state", "visa_type")),
+    )
+    occupations = records.select(F.col("occupation").alias("asked_occupation")).distinct()
+    return (
+        occupations.withColumn("fragment", F.explode(value_fragments("asked_occupation")))
+        .join(terms.withColumn("fragment", term_fragment("occupation_term")), "fragment")
+        .where(matches("asked_occupation", F.col("occupation_term")))
+        .drop("fragment", "occupation_term")
+    )
+
+
+def _is_selected() -> Column:
+    return (
+        F.equal_null("occupation", "asked_occupation")
+        & (F.isnull("point") | (F.col("points") == F.col("point")))
+        & ((length_of("as_at_months") == 0) | F.array_contains("as_at_months", F.col("as_at_month")))
+        & matches("nominated_state", F.col("nominated_state_term"))
+        & matches("visa_type", F.col("visa_type_term"))
+    )

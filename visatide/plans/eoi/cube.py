@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visatide.plans.eoi.records import CELL_DIMENSIONS, DIMENSIONS, Selection, dated
@@ -17,10 +17,13 @@ ALWAYS_SHOWN = ("as_at_month", "visa_type", "eoi_status")
 OPTIONAL = ("occupation", "points", "nominated_state")
 
 
-def count_eois(records: DataFrame, dimensions: Sequence[str], with_row_count: bool = False) -> DataFrame:
-    """Count distinct EOIs. Spark shuffles by group and EOI first, so a large group does not fall to one task."""
-    row_count = [F.count("*").alias("row_count")] if with_row_count else []
-    return records.groupBy(*dimensions).agg(*row_count, F.count_distinct("eoi_id").alias("eoi_count"))
+def count_eois(records: DataFrame, dimensions: Sequence[str], **measures: Column) -> DataFrame:
+    """Compute any further ``measures`` and count distinct EOIs.
+
+    Spark shuffles by group and EOI first, so a large group does not fall to one task.
+    """
+    further = (measure.alias(name) for name, measure in measures.items())
+    return records.groupBy(*dimensions).agg(*further, F.count_distinct("eoi_id").alias("eoi_count"))
 
 
 def visible_dimensions(show_occupation: bool, show_points: bool, show_state: bool) -> list[str]:
@@ -32,7 +35,7 @@ def visible_dimensions(show_occupation: bool, show_points: bool, show_state: boo
 def resolve_dimensions(chosen: Sequence[int | str]) -> list[str]:
     """Find dimensions by position, column name or title (``Visa Type``), and log those that do not exist."""
     known = dict(enumerate(DIMENSIONS)) | {name: name for name in DIMENSIONS}
-    found = {item: known.get(item.strip().lower().replace(" ", "_") if isinstance(item, str) else item) for item in chosen}
+    found = {item: known.get(_column_name(item) if isinstance(item, str) else item) for item in chosen}
     if missing := [item for item, name in found.items() if name is None]:
         log.warning("Skipping dimensions that do not exist: %s", missing)
     return list(dict.fromkeys(name for name in found.values() if name))
@@ -76,3 +79,7 @@ def field_values(records: DataFrame, selection: Selection, fields: Sequence[str]
         .otherwise("excluded")
     )
     return counts.withColumns(as_record).select(*counts.columns, state.alias("selection_state"))
+
+
+def _column_name(title: str) -> str:
+    return title.strip().lower().replace(" ", "_")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from visatide.functions.months import month_number
 from visatide.functions.names import export_name, folder_label, safe_name
-from visatide.functions.text import blank_to_null
+from visatide.functions.text import blank_to_null, empty_to_null
 from visatide.plans.eoi.cube import count_eois
 from visatide.plans.eoi.periods import month_list
 from visatide.plans.eoi.records import CELL_DIMENSIONS, EXPORT_DIMENSIONS, Selection, dated
@@ -37,12 +37,14 @@ def export_counts(
 ) -> Export:
     """Export the selection's counts for ``months``, or for all months, newest first.
 
-    The export is a folder named by month, occupation and run date. Running it again replaces that folder.
+    Empty text counts as null, since readers of CSV do not tell the two apart. The export is a folder named by
+    month, occupation and run date. Running it again replaces that folder.
     """
     spark = records.sparkSession
     wanted = list(dict.fromkeys(months or ()))
     in_scope = dated(records.where(F.col("as_at_month").isin(wanted)) if wanted else records)
-    counts = count_eois(in_scope.where(selection.condition()), EXPORT_DIMENSIONS)
+    as_exported = {name: empty_to_null(name) for name in CELL_DIMENSIONS}
+    counts = count_eois(in_scope.where(selection.condition()).withColumns(as_exported), EXPORT_DIMENSIONS)
     ordered, seen = counting(
         counts.orderBy(month_number("as_at_month").desc(), *CELL_DIMENSIONS), months=F.collect_set("as_at_month")
     )

@@ -41,7 +41,7 @@ def eoi_batch_export(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def eoi_hypercube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows and distinct EOIs for every combination of the six exported dimensions."""
-    return cube.count_eois(read_table(spark, data_dir, "eoi_records"), EXPORT_DIMENSIONS, with_row_count=True)
+    return cube.count_eois(read_table(spark, data_dir, "eoi_records"), EXPORT_DIMENSIONS, row_count=F.count("*"))
 
 
 def hypercube_visible_dims(

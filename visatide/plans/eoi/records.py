@@ -54,7 +54,8 @@ class Selection:
         """Map each column that has a non-blank term to its test."""
         searched = {"occupation": self.occupation, "nominated_state": self.nominated_state, "visa_type": self.visa_type}
         tests = {"points": F.col("points") == _trimmed(self.point)} if _trimmed(self.point) else {}
-        return tests | {name: matches(name, search_term(F.lit(term))) for name, term in searched.items() if _trimmed(term)}
+        terms = {name: search_term(F.lit(typed)) for name, typed in searched.items() if _trimmed(typed)}
+        return tests | {name: matches(name, term) for name, term in terms.items()}
 
     def condition(self) -> Column:
         """Test a record against all terms."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,13 @@ from visatide.sources.sinks import gathered, write_report, write_table
 from visatide.sources.versioned import VersionedTable
 from visatide.workspace import run_together
 
+SNAPSHOT_COLUMNS = ("eoi_id", "as_at_month", "record_id", *CELL_DIMENSIONS, "loaded_at")
+
 
 def typed_records(records: DataFrame) -> DataFrame:
     """Clean and type each record once. A rejected record gets a ``reject_reason`` and keeps its ``raw`` values."""
-    cleaned = records.select(
+    unique = records.select("record_id", "eoi_id", *EXPORT_DIMENSIONS, "loaded_at").distinct()
+    cleaned = unique.select(
         "record_id",
         "eoi_id",
         F.struct(*EXPORT_DIMENSIONS, "loaded_at").alias("raw"),
@@ -38,7 +41,7 @@ def typed_records(records: DataFrame) -> DataFrame:
         "nominated_state",
         reason.alias("reject_reason"),
         F.when(reason.isNotNull(), F.col("raw")).alias("raw"),
-    ).distinct()
+    )
 
 
 def snapshot_table(spark: SparkSession, store_dir: str) -> VersionedTable:
@@ -46,16 +49,18 @@ def snapshot_table(spark: SparkSession, store_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{store_dir}/snapshots", partition="month")
 
 
-def snapshot_rows(records: DataFrame) -> DataFrame:
-    """Bring the records with a valid month into the shape of the snapshot table."""
-    return dated(records).select(
-        "eoi_id", "as_at_month", "record_id", *CELL_DIMENSIONS, "loaded_at", month_folder("as_at_month").alias("month")
-    )
+def snapshot_rows(records: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMNS) -> DataFrame:
+    """Bring the records with a valid month into the shape of a snapshot table with these ``columns``."""
+    return dated(records).select(*columns, month_folder("as_at_month").alias("month"))
 
 
 def merge_snapshots(table: VersionedTable, rows: DataFrame, months: Collection[str] | None = None) -> DataFrame:
     """Merge ``snapshot_rows``. The newest arrival wins, so loads may repeat and come in any order."""
-    return table.merge(rows, lambda both: latest_per_key(both, ["eoi_id", "month"], ARRIVAL_ORDER), months)
+
+    def combine(both: DataFrame) -> DataFrame:
+        return gathered(latest_per_key(both, ["eoi_id", "month"], ARRIVAL_ORDER), "month")
+
+    return table.merge(rows, combine, months)
 
 
 def apply_load(load: DataFrame, store_dir: str, load_name: str) -> DataFrame:

@@ -58,9 +58,9 @@ def count_bounds(extracts: DataFrame) -> DataFrame:
 def revisions(extracts: DataFrame) -> DataFrame:
     """List the cells that were added, removed or changed since the previous download of the same export month."""
     lines = settle(accepted_lines(_downloaded_again(extracts)).drop("as_at_month"))
-    versions = settle(lines.select(*_ASKED_FOR, *DOWNLOAD_ORDER).distinct())
+    versions = lines.select(*_ASKED_FOR, *DOWNLOAD_ORDER).distinct()
     pairs = (
-        OrderedGroups.by_sample(versions, _ASKED_FOR, DOWNLOAD_ORDER)
+        OrderedGroups.by_sorting(versions, _ASKED_FOR, DOWNLOAD_ORDER)
         .with_last_before("old_id", F.col("extract_id"))
         .where(F.isnotnull("old_id"))
         .select(F.col("extract_id").alias("new_id"), "old_id")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visatide.functions.arrays import computed_once, drop_first, index_of
-from visatide.functions.delimited import header_names, split_record, unquote
+from visatide.functions.delimited import split_record
 from visatide.functions.fetches import succeeded
 from visatide.functions.months import is_month
 from visatide.functions.text import empty_to_null, grouped_number
@@ -36,11 +36,8 @@ def checked_lines(downloads: DataFrame) -> DataFrame:
     """
     carried = [name for name in downloads.columns if name != "payload"]
     lines = _payload_lines(downloads, carried).withColumn("fields", computed_once(split_record(F.col("raw"))))
-
-    def field(title_no: int) -> Column:
-        return unquote(F.get("fields", F.get("positions", title_no)))
-
-    texts = lines.withColumns({name: field(i) for i, name in enumerate([*EXPORT_DIMENSIONS, "count_text"])})
+    names = [*EXPORT_DIMENSIONS, "count_text"]
+    texts = lines.withColumns({name: F.get("fields", F.get("positions", i)) for i, name in enumerate(names)})
     reason = (
         F.when(F.isnull("positions"), F.when(F.col("raw") != "", "bad_header").otherwise("empty_payload"))
         .when(F.col("raw") == "", "blank_line")
@@ -68,11 +65,12 @@ def _payload_lines(downloads: DataFrame, carried: list[str]) -> DataFrame:
     """Explode to ``raw`` data lines with the ``positions`` of the titles, which are null under a bad header."""
     text = F.regexp_replace("payload", r"\A\x{FEFF}", "")
     split = downloads.withColumn("lines", computed_once(split_lines(F.replace(text, F.lit("\r\n"), F.lit("\n")))))
-    headed = split.withColumn("header", computed_once(header_names(F.get("lines", 0))))
+    headed = split.withColumn("header", computed_once(split_record(F.get("lines", 0))))
     sound = F.sort_array("header") == F.lit(sorted(TITLES))
     positions = F.when(sound, F.transform(F.lit(list(TITLES)), lambda title: index_of("header", title)))
     data = F.when(sound, drop_first("lines")).otherwise(F.array("payload"))
-    return headed.withColumn("positions", positions).select(*carried, "positions", F.posexplode(data).alias("pos", "raw"))
+    located = headed.withColumn("positions", positions)
+    return located.select(*carried, "positions", F.posexplode(data).alias("pos", "raw"))
 
 
 def split_lines(text: Column) -> Column:

@@ -10,6 +10,7 @@ from visatide.functions.fetches import succeeded
 from visatide.functions.text import is_filled
 from visatide.operators.ordered import OrderedGroups
 from visatide.plans.extracts.lines import DOWNLOAD_ORDER, split_lines, successful_downloads
+from visatide.sources.sinks import write_texts
 from visatide.workspace import settle
 
 
@@ -23,7 +24,7 @@ def place_downloads(extracts: DataFrame) -> DataFrame:
     lines = split_lines(F.regexp_replace("payload", r"\r\n?", "\n"))
     sizes = filled.select("export_id", *DOWNLOAD_ORDER, (F.array_size(lines) - 1).alias("data_lines")).distinct()
     offsets = (
-        OrderedGroups.by_sample(settle(sizes), ["export_id"], DOWNLOAD_ORDER)
+        OrderedGroups.by_sorting(sizes, ["export_id"], DOWNLOAD_ORDER)
         .with_sum_before("data_before", F.col("data_lines"))
         .select("export_id", "extract_id", F.expr("coalesce(data_before + 1, 0)").alias("lines_before"))
     )
@@ -44,11 +45,4 @@ def write_merged(placed: DataFrame, path: str) -> None:
     A large export is spread over several files, which follow each other in order of name.
     """
     texts = placed.where(F.array_size("lines") > 0).withColumn("text", F.array_join("lines", "\n")).drop("lines")
-    (
-        texts.orderBy("export_id", "lines_before")
-        .select("export_id", "text")
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", lineSep="\n")
-        .partitionBy("export_id")
-        .text(path)
-    )
+    write_texts(texts.orderBy("export_id", "lines_before"), path, "export_id", "text")

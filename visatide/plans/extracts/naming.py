@@ -19,11 +19,12 @@ def download_links(extracts: DataFrame, site: str) -> DataFrame:
     """Complete each download's relative link, and derive the names of the file and of a workbook made from it."""
     links = extracts.where(is_filled("download_uri")).select("extract_id", "download_uri").distinct()
     prefix = F.when(F.col("download_uri").startswith(f"{PROXY_PATH}/"), site).otherwise(site + PROXY_PATH)
-    file_name = F.col("file_name")
+    is_csv = F.col("file_name").rlike(_CSV_ENDING)
+    workbook_name = F.when(is_csv, F.regexp_replace("file_name", _CSV_ENDING, ".xlsx"))
     return (
         links.select("extract_id", F.concat(prefix, "download_uri").alias("download_url"))
         .withColumn("file_name", F.substring_index(F.substring_index("download_url", "?", 1), "/", -1))
-        .withColumn("workbook_name", F.when(file_name.rlike(_CSV_ENDING), F.regexp_replace(file_name, _CSV_ENDING, ".xlsx")))
+        .withColumn("workbook_name", workbook_name)
     )
 
 

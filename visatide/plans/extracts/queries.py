@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from visatide.plans.dashboard.queries import DEFAULT_SITE
-from visatide.plans.extracts import figures, lines, merge, naming
+from visatide.plans.extracts import figures, lines, merge, naming, outcomes
 from visatide.sources.landed import read_extract_files
 from visatide.sources.sinks import accepted, write_with_quarantine
 from visatide.sources.tables import read_table
@@ -21,7 +21,8 @@ def read_extracts(
     else:
         downloads = lines.successful_downloads(_extracts(spark, data_dir))
     path = f"{output_folder(spark, output_dir, 'extract-lines')}/extract_lines"
-    return accepted(write_with_quarantine(lines.checked_lines(downloads), path, "reject_reason")).select(*lines.LINE_COLUMNS)
+    stored = write_with_quarantine(lines.checked_lines(downloads), path, "reject_reason")
+    return accepted(stored).select(*lines.LINE_COLUMNS)
 
 
 def merge_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,6 +42,11 @@ def extract_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.revisions(_extracts(spark, data_dir))
 
 
+def export_month_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each month of each export whether it arrived whole or has to be downloaded again."""
+    return outcomes.month_outcomes(_extracts(spark, data_dir))
+
+
 def download_links(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
     """Complete relative download links and derive the file names that they lead to."""
     return naming.download_links(_extracts(spark, data_dir), site)

@@ -15,7 +15,8 @@ _MARGINS = ("nominated_state", "occupation_group")
 
 def expected_demand(records: DataFrame, sweeps: int) -> DataFrame:
     """Scale each cell's EOIs over all months to the newest month's state and group totals."""
-    named = dated(records).where(is_filled(_MARGINS[0]) & is_filled(_MARGINS[1])).withColumn("month", month_number("as_at_month"))
+    has_margins = is_filled("nominated_state") & is_filled("occupation_group")
+    named = dated(records).where(has_margins).withColumn("month", month_number("as_at_month"))
     cells = (
         named.groupBy(*_MARGINS, "eoi_id")
         .agg(F.max("month").alias("last_month"))

@@ -31,12 +31,13 @@ def examples(records: DataFrame) -> DataFrame:
 
 
 def train(known: DataFrame, model_path: str) -> PipelineModel:
-    """Fit a logistic regression to ``examples``, save it, and return it as later runs will load it.
+    """Fit a logistic regression to ``examples`` and save it, so that later months can be scored without training.
 
     Equal examples are counted and fitted as one weighted row, so the iterations do not grow with the pool. The
     penalty pulls rarely seen categories towards the average.
     """
-    counted = known.groupBy(*PREDICTORS, F.col("invited").cast("double").alias("label")).agg(F.count("*").alias("weight"))
+    label = F.col("invited").cast("double").alias("label")
+    counted = known.groupBy(*PREDICTORS, label).agg(F.count("*").alias("weight"))
     # Half an example of each outcome keeps the odds finite when there is little or nothing to learn from.
     prior = known.sparkSession.sql("SELECT * FROM VALUES (0D, 0.5D), (1D, 0.5D) AS prior(label, weight)")
     weighted = settle(_with_inputs(counted.unionByName(prior, allowMissingColumns=True)).hint("rebalance"))
@@ -47,6 +48,7 @@ def train(known: DataFrame, model_path: str) -> PipelineModel:
         weightCol="weight", regParam=_RIDGE_PENALTY / total_weight, standardization=False, maxIter=40, tol=1e-5
     )
     Pipeline(stages=[hasher, regression]).fit(weighted).write().overwrite().save(model_path)
+    # A fitted regression refers to the session through its training summary, and that cannot be sent to executors.
     return PipelineModel.load(model_path)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visatide.functions.text import is_filled
@@ -29,29 +29,37 @@ def status_outlook(records: DataFrame, months: int) -> DataFrame:
     The records shrink to one 5 by 5 matrix per group, which is then applied within that group's row. Final
     statuses, and those never seen to be left, keep their EOIs.
     """
-    moves = (
+    matrix = F.array(*map(_chances_from, STATUSES))
+    chains = _moves(records).withColumns({"matrix": matrix, "start": _certainly(SUBMITTED)})
+    path = F.expr(_PATH.format(months=int(months)))
+    by_status = F.map_from_arrays(F.lit(list(STATUSES)), "chances")
+    return (
+        chains.select("occupation_group", F.posexplode(path).alias("months_ahead", "chances"))
+        .where(F.col("months_ahead").between(1, months))
+        .select("occupation_group", "months_ahead", F.explode(by_status).alias("eoi_status", "probability"))
+    )
+
+
+def _moves(records: DataFrame) -> DataFrame:
+    """Give each group's ``moves``, a map from ``FROM>TO`` to the number of such steps."""
+    is_known = F.col("eoi_status").isin(*STATUSES) & F.col("next_status").isin(*STATUSES)
+    return (
         monthly_steps(records, "occupation_group")
-        .where(is_filled("occupation_group") & F.col("eoi_status").isin(*STATUSES) & F.col("next_status").isin(*STATUSES))
+        .where(is_filled("occupation_group") & is_known)
         .groupBy("occupation_group", F.concat_ws(">", "eoi_status", "next_status").alias("move"))
         .count()
         .groupBy("occupation_group")
         .agg(F.map_from_entries(F.collect_list(F.struct("move", "count"))).alias("moves"))
     )
-    statuses = F.lit(list(STATUSES))
 
-    def certainly(status: str):
-        return F.lit([float(other == status) for other in STATUSES])
 
-    def chances_from(status: str):
-        if status in _FINAL:
-            return certainly(status)
-        counts = F.transform(statuses, lambda to: F.zeroifnull(F.try_element_at("moves", F.concat(F.lit(f"{status}>"), to))))
-        total = F.aggregate(counts, F.lit(0.0), lambda so_far, count: so_far + count)
-        return F.when(total > 0, F.transform(counts, lambda count: count / total)).otherwise(certainly(status))
+def _chances_from(status: str) -> Column:
+    if status in _FINAL:
+        return _certainly(status)
+    counts = [F.zeroifnull(F.try_element_at("moves", F.lit(f"{status}>{to}"))) for to in STATUSES]
+    total = sum(counts)
+    return F.when(total > 0, F.transform(F.array(*counts), lambda count: count / total)).otherwise(_certainly(status))
 
-    chains = moves.withColumns({"matrix": F.array(*map(chances_from, STATUSES)), "start": certainly(SUBMITTED)})
-    return (
-        chains.select("occupation_group", F.posexplode(F.expr(_PATH.format(months=int(months)))).alias("months_ahead", "chances"))
-        .where(F.col("months_ahead").between(1, months))
-        .select("occupation_group", "months_ahead", F.explode(F.map_from_arrays(statuses, "chances")).alias("eoi_status", "probability"))
-    )
+
+def _certainly(status: str) -> Column:
+    return F.lit([float(other == status) for other in STATUSES])

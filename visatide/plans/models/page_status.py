@@ -31,7 +31,9 @@ def train(labelled: DataFrame, model_path: str) -> PipelineModel:
         raise ValueError("There are no labelled pages to learn from")
     stages = [
         StringIndexer(inputCol="reviewed_status", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", minDF=_LEAST_PAGE_SHARE, vocabSize=_MOST_WORDS, binary=True),
+        CountVectorizer(
+            inputCol="words", outputCol="features", minDF=_LEAST_PAGE_SHARE, vocabSize=_MOST_WORDS, binary=True
+        ),
         NaiveBayes(modelType="bernoulli"),
     ]
     model = Pipeline(stages=stages).fit(labelled)

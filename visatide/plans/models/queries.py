@@ -47,7 +47,8 @@ def status_text_model(
     pages = read_documents(spark, data_dir, "program_pages").where(delivered("html"))
     needed = pages.where(~is_earlier | F.isnotnull("reviewed_status"))
     worded = settle(page_status.with_words(needed.select("page_id", "fetched_at", "reviewed_status", "html")))
-    model = page_status.train(worded.where(is_earlier), f"{output_folder(spark, output_dir, 'models')}/page_status_model")
+    path = f"{output_folder(spark, output_dir, 'models')}/page_status_model"
+    model = page_status.train(worded.where(is_earlier), path)
     return page_status.predict(model, worded.where(~is_earlier).drop("fetched_at"))
 
 

@@ -28,7 +28,7 @@ def label_families(records: DataFrame) -> DataFrame:
 
     salt = salt_of("label")
     links = with_group_totals(labels, ["title"], salt, dst=F.min("node")).select(F.col("node").alias("src"), "dst")
-    placed = salted_join(labels, connected_components(links), "node", salt)
+    placed = salted_join(labels, connected_components(links), ["node"], salt)
     members = placed.select("label", "eoi_count", F.coalesce("component", "node").alias("component"))
     families = with_group_totals(settle(members), ["component"], salt, family=F.min("label"), family_size=F.count("*"))
     return families.select("label", "family", "family_size", "eoi_count")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visatide.plans.pool import demand, labels, movement, sketches, standing
+from visatide.plans.pool import demand, labels, movement, sketches, standing, waiting
 from visatide.plans.quotas.allocations import allocation_figures
 from visatide.sources.sinks import write_table
 from visatide.sources.tables import read_documents, read_table
@@ -57,6 +57,11 @@ def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.cohort_funnel(_records(spark, data_dir))
 
 
+def time_to_invitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate by visa type and points the chance of an invitation within each number of months."""
+    return waiting.invitation_curves(_records(spark, data_dir))
+
+
 def approx_pool_size(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store monthly sketches of each occupation group's EOIs and estimate yearly pool sizes from them alone."""
     path = f"{output_folder(spark, output_dir, 'pool-sketches')}/pool_sketches"

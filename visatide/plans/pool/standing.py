@@ -23,7 +23,8 @@ def status_crosstab(records: DataFrame) -> DataFrame:
         F.count("*").alias("total"),
     )
     other = F.col("total") - sum(map(F.col, _STATUS_COLUMNS))
-    return table.select(first_day("month").alias("period"), "visa_type", *_STATUS_COLUMNS, other.alias("other"), "total")
+    completed = table.withColumns({"period": first_day("month"), "other": other})
+    return completed.select("period", "visa_type", *_STATUS_COLUMNS, "other", "total")
 
 
 def points_cutoffs(records: DataFrame) -> DataFrame:
@@ -48,14 +49,13 @@ def queue_positions(records: DataFrame) -> DataFrame:
     """
     queue = ["month", "visa_type", "occupation"]
     waiting = _scored_snapshots(records, SUBMITTED, "visa_type", "occupation").withColumn(SALT, salt_of_id("eoi_id"))
-    histogram = waiting.groupBy(*queue, "points").agg(F.count("*").alias("eois"), F.collect_set(SALT).alias("salts"))
+    histogram = waiting.groupBy(*queue, "points", SALT).count()
 
     best_first = Window.partitionBy(*queue).orderBy(F.desc("points"))
-    down_to_here = F.sum("eois").over(best_first.rowsBetween(Window.unboundedPreceding, 0))
-    everyone = F.sum("eois").over(best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    places = histogram.withColumns(
-        {"ahead": down_to_here - F.col("eois"), "tied": F.col("eois") - 1, "queue_size": everyone}
-    ).withColumn(SALT, F.explode("salts"))
+    ahead = F.sum("count").over(best_first.rangeBetween(Window.unboundedPreceding, -1))
+    equal = F.sum("count").over(best_first.rangeBetween(Window.currentRow, Window.currentRow))
+    everyone = F.sum("count").over(best_first.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    places = histogram.withColumns({"ahead": F.zeroifnull(ahead), "tied": equal - 1, "queue_size": everyone})
 
     return join_nullable(waiting, places, [*queue, "points", SALT]).select(
         "eoi_id", first_day("month").alias("period"), "visa_type", "occupation", "points", "ahead", "tied", "queue_size"

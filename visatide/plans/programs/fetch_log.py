@@ -18,11 +18,13 @@ SOURCES = {
     "program": ("program_pages", "page_id"),
 }
 
+_FETCH_COLUMNS = ("url", "fetched_at", "http_status", "error")
+
 
 def all_fetches(read: Callable[[str], DataFrame]) -> DataFrame:
     """Stack the fetches of all sources; ``read`` opens a table by name, as a batch or as a stream."""
     frames = (
-        read(table).select(F.lit(source).alias("source"), F.col(key).alias("fetch_id"), "url", "fetched_at", "http_status", "error")
+        read(table).select(F.lit(source).alias("source"), F.col(key).alias("fetch_id"), *_FETCH_COLUMNS)
         for source, (table, key) in SOURCES.items()
     )
     return reduce(DataFrame.unionByName, frames)
@@ -40,7 +42,8 @@ def error_log(fetches: DataFrame) -> DataFrame:
         .otherwise("ERROR")
     )
     text = F.coalesce("error", F.concat(F.lit("HTTP "), "http_status"))
-    message = F.when(is_release, ascii_only(text, "")).when(F.col("source") == "quota", ascii_only(text, "?")).otherwise(text)
+    is_quota = F.col("source") == "quota"
+    message = F.when(is_release, ascii_only(text, "")).when(is_quota, ascii_only(text, "?")).otherwise(text)
     return fetches.where(~succeeded()).select(
         "source", "fetch_id", "url", "fetched_at", severity.alias("severity"), message.alias("message")
     )

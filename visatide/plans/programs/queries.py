@@ -27,7 +27,8 @@ def classify_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the keyword rules: how often does each match, decide, or lose to an earlier rule?"""
-    return rules.rule_coverage(read_documents(spark, data_dir, "program_pages"), read_table(spark, data_dir, "status_rules"))
+    pages = read_documents(spark, data_dir, "program_pages")
+    return rules.rule_coverage(pages, read_table(spark, data_dir, "status_rules"))
 
 
 def status_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,4 +55,5 @@ def fetch_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _classified(spark: SparkSession, data_dir: str, keep_unwatched: bool = False) -> DataFrame:
     programs, keyword_rules = read_table(spark, data_dir, "state_programs"), read_table(spark, data_dir, "status_rules")
-    return rules.classify_pages(read_documents(spark, data_dir, "program_pages"), programs, keyword_rules, keep_unwatched)
+    pages = read_documents(spark, data_dir, "program_pages")
+    return rules.classify_pages(pages, programs, keyword_rules, keep_unwatched)

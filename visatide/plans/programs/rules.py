@@ -60,7 +60,7 @@ def _with_matches(pages: DataFrame, rulebooks: DataFrame, how: str) -> DataFrame
 
     texts = pages.withColumn("reachable", delivered("html")).withColumn("text", page_text("html")).drop("html")
     return (
-        lookup_join(texts, rulebooks, "state", salt_of("page_id"), how)
+        lookup_join(texts, rulebooks, ["state"], salt_of("page_id"), how)
         .withColumns({"tested": F.col("rules.rule_id"), "matches": F.filter("rules", fits)})
         .drop("text", "rules")
     )

@@ -65,7 +65,7 @@ def publish_snapshot(classified: DataFrame, programs: DataFrame, output_dir: str
 
 def status_spells(classified: DataFrame) -> DataFrame:
     """Give each state's spells of unchanged status; failed fetches neither start nor end one."""
-    runs = OrderedGroups.by_sample(_timeline(classified), ["state"], FETCH_ORDER).runs("status")
+    runs = OrderedGroups.by_sorting(settle(_timeline(classified)), ["state"], FETCH_ORDER).runs("status")
     return runs.selectExpr(
         "state",
         "run_no AS spell_no",
@@ -78,16 +78,16 @@ def status_spells(classified: DataFrame) -> DataFrame:
 
 def pool_by_status(records: DataFrame, classified: DataFrame, programs: DataFrame) -> DataFrame:
     """Count records and EOIs by the status that their state's program showed when the record was loaded."""
-    arrivals = records.selectExpr("nominated_state AS state", "loaded_at AS at", "record_id AS id", "eoi_id", "eoi_status")
-    watched = lookup_join(arrivals, programs.select("state"), "state", salt_of("id"), "inner")
-    timeline = _timeline(classified).selectExpr("state", "fetched_at AS at", "page_id AS id", "status AS program_status")
-    keys = ["state", "program_status", "eoi_status"]
+    salt = salt_of("record_id")
+    arrivals = records.selectExpr("nominated_state AS state", "loaded_at AS at", "record_id", "eoi_id", "eoi_status")
+    watched = lookup_join(arrivals, programs.select("state"), ["state"], salt, "inner")
+    timeline = _timeline(classified).withColumnsRenamed({"fetched_at": "at", "status": "program_status"})
     return (
-        as_of_join(watched.distinct(), timeline, ["state"], "at", "id", outline=watched)
-        .groupBy(*keys)
+        as_of_join(watched.distinct(), timeline, ["state"], "at", "page_id", salt)
+        .groupBy("state", "program_status", "eoi_status")
         .agg(F.count("*").alias("record_count"), F.count_distinct("eoi_id").alias("eoi_count"))
     )
 
 
 def _timeline(classified: DataFrame) -> DataFrame:
-    return settle(classified.where("reachable").select("state", *FETCH_ORDER, "status"))
+    return classified.where("reachable").select("state", *FETCH_ORDER, "status")

@@ -31,7 +31,7 @@ def allocation_figures(pages: DataFrame) -> DataFrame:
 
 def allocation_changes(figures: DataFrame) -> DataFrame:
     """Keep the first figure of each state and subclass and every one that differs from the one before it."""
-    history = OrderedGroups.by_sample(settle(figures), ["state", "subclass"], FETCH_ORDER)
+    history = OrderedGroups.by_sorting(settle(figures), ["state", "subclass"], FETCH_ORDER)
     return history.with_last_before("previous_places", F.col("places")).where("NOT previous_places <=> places")
 
 
@@ -64,7 +64,8 @@ def _subclass_columns(pages: DataFrame) -> DataFrame:
     """Give one row per page and subclass column, with the ``lines`` of its table as ``struct(state, places)``."""
 
     def line(row: Column) -> Column:
-        return F.struct(F.get(row, "state_idx").alias("state"), grouped_number(F.get(row, "places_idx")).alias("places"))
+        places = grouped_number(F.get(row, "places_idx"))
+        return F.struct(F.get(row, "state_idx").alias("state"), places.alias("places"))
 
     return (
         state_tables(pages)

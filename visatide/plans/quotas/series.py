@@ -39,10 +39,12 @@ def _figures(pages: DataFrame) -> DataFrame:
     def label(title: str) -> Column:
         return F.regexp_replace(F.get("row", index_of("names", title)), r"\s+", " ")
 
-    years = F.transform("names", lambda name: F.when(name.rlike(_PROGRAM_YEAR), F.regexp_replace(name, _PROGRAM_YEAR, "$1-$2")))
+    def year_of(title: Column) -> Column:
+        return F.when(title.rlike(_PROGRAM_YEAR), F.regexp_replace(title, _PROGRAM_YEAR, "$1-$2"))
+
     return (
         national_tables(pages, clean=scrub)
-        .withColumn("years", computed_once(years))
+        .withColumn("years", computed_once(F.transform("names", year_of)))
         .withColumn("row", F.explode_outer("body"))
         .withColumns({"visa_stream": label(STREAM_COLUMN), "visa_category": label(CATEGORY_COLUMN)})
         .select("*", F.posexplode("years").alias("col_idx", "program_year"))

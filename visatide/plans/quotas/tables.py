@@ -89,7 +89,7 @@ def _fetch_failure() -> Column:
 def _first_tables(pages: DataFrame, html: str, clean: Callable[[Column], Column]) -> DataFrame:
     """Leading rows of only ``th`` cells are headers, and the last of them names the columns."""
     grid = F.get(table_grids(F.when(F.isnull("failure"), F.col(html))), 0)
-    values = F.transform("grid.positions", lambda row: F.transform(row["value"], lambda value: empty_to_null(clean(value))))
+    values = F.transform("grid.positions", lambda row: F.transform(F.transform(row["value"], clean), empty_to_null))
     header_count = F.coalesce(index_of("grid.only_th", F.lit(False)), F.array_size("grid"))
     width = F.array_max(F.transform("values", F.array_size))
     parts = F.struct(

@@ -36,7 +36,8 @@ def expected_files(newest: date, months: int) -> dict[str, str]:
 
 def calendar(archives: DataFrame, newest: date, months: int) -> DataFrame:
     """Say for each feed and expected file how often it was asked for and what came of it."""
-    expected = _feeds(archives).select("feed_id", F.explode(_releases(newest, months)).alias("expected_path", "release"))
+    files = F.explode(_releases(newest, months)).alias("expected_path", "release")
+    expected = _feeds(archives).select("feed_id", files)
     outcome = (
         F.when(F.bool_or(succeeded()), "downloaded")
         .when(F.bool_or(F.col("http_status") == 404), "not_found")
@@ -55,7 +56,8 @@ def calendar(archives: DataFrame, newest: date, months: int) -> DataFrame:
 def candidate_downloads(archives: DataFrame, run_date: date, months: int) -> DataFrame:
     """Keep the successful downloads of the files expected on ``run_date``, adding ``release`` and ``file_path``."""
     located = archives.where(succeeded()).withColumn("file_path", _file_path())
-    return located.withColumn("release", F.try_element_at(_releases(run_date, months), "file_path")).dropna(subset="release")
+    release = F.try_element_at(_releases(run_date, months), "file_path")
+    return located.withColumn("release", release).dropna(subset="release")
 
 
 def verify(candidates: DataFrame) -> DataFrame:

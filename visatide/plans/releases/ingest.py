@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visatide.functions.delimited import header_names
+from visatide.functions.delimited import split_record
 from visatide.functions.names import folder_label
 from visatide.plans.releases import discovery
 from visatide.plans.releases.records import typed_records
@@ -31,7 +31,7 @@ def ingest_latest(
     verified = settle(discovery.verify(candidates))
     # Once stored, the choice has a known size, and Spark can join it to the archives without shuffling their bodies.
     chosen = write_table(discovery.newest_offers(verified), f"{output_dir}/chosen_archives")
-    bodies = candidates.join(chosen.select("archive_id"), "archive_id").select("feed_id", "release", "archive_id", "body")
+    bodies = candidates.join(chosen, "archive_id", "left_semi").select("feed_id", "release", "archive_id", "body")
 
     unreadable = verified.where("file_count IS NULL OR file_count = 0")
     without_release = discovery.release_per_feed(archives, chosen).where("NOT found").select("feed_id")
@@ -50,7 +50,7 @@ def write_records(blocks: DataFrame, path: str, row_limit: int) -> DataFrame:
     A member above the limit that has a ``state_name`` column gets one folder per state; all other members share
     the folder ``part=unsplit``. No task parses or writes more than about ``row_limit`` records of one member.
     """
-    has_states = F.array_contains(header_names(F.col("header")), "state_name")
+    has_states = F.array_contains(split_record(F.col("header")), "state_name")
     split_name = F.when((F.col("record_count") > row_limit) & has_states, F.concat_ws("_", "archive_id", "member"))
     planned = blocks.withColumns({"split_name": split_name, "stretch": F.floor(F.col("records_before") / row_limit)})
     records = typed_records(gathered(planned, "archive_id", "member", "stretch"))

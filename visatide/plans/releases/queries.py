@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visatide.functions.fetches import delivered
-from visatide.plans.releases import discovery, ingest, records
+from visatide.plans.releases import discovery, drift, ingest, records
 from visatide.sources.archives import member_chunks, record_blocks
 from visatide.sources.landed import read_archive_files
 from visatide.sources.sinks import accepted, write_with_quarantine
@@ -36,10 +36,10 @@ def release_ingest(
 
 
 def release_calendar(
-    spark: SparkSession, data_dir: str, newest: date = date(2026, 2, 1), months_to_check: int = 3
+    spark: SparkSession, data_dir: str, run_date: date = date(2026, 2, 1), months_to_check: int = 3
 ) -> DataFrame:
     """List the files that each feed should have for the last months, and what came of asking for them."""
-    return discovery.calendar(read_table(spark, data_dir, "release_archives"), newest, months_to_check)
+    return discovery.calendar(read_table(spark, data_dir, "release_archives"), run_date, months_to_check)
 
 
 def latest_release(
@@ -57,9 +57,9 @@ def unpack_archives(
     """Store the files of all archives, from the table or from ``zip_folder``, and quarantine bad archives."""
     chunks = member_chunks(_downloads(spark, data_dir, zip_folder).select("archive_id", "url", "body"))
     stored = write_with_quarantine(chunks, f"{output_folder(spark, output_dir, 'members')}/members", "problem")
-    return stored.where("chunk_no = 0 OR problem IS NOT NULL").select(
-        "archive_id", "member_idx", "member", "size_bytes", "sha256", F.coalesce("problem", F.lit("ok")).alias("outcome")
-    )
+    listing = stored.where("chunk_no = 0 OR problem IS NOT NULL")
+    outcome = F.coalesce("problem", F.lit("ok")).alias("outcome")
+    return listing.select("archive_id", "member_idx", "member", "size_bytes", "sha256", outcome)
 
 
 def read_release(
@@ -77,13 +77,17 @@ def release_column_types(spark: SparkSession, data_dir: str, zip_folder: str | N
     return records.column_types(_spread_blocks(spark, data_dir, zip_folder))
 
 
-def _downloads(spark: SparkSession, data_dir: str, zip_folder: str | None) -> DataFrame:
+def release_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where a feed added, removed or reordered the columns of a file between two downloads."""
+    downloads = _downloads(spark, data_dir).select("feed_id", *discovery.DOWNLOAD_ORDER, "body")
+    return drift.header_changes(record_blocks(downloads))
+
+
+def _downloads(spark: SparkSession, data_dir: str, zip_folder: str | None = None) -> DataFrame:
     if zip_folder:
         return read_archive_files(spark, zip_folder)
     return read_documents(spark, data_dir, "release_archives").where(delivered("body"))
 
 
 def _spread_blocks(spark: SparkSession, data_dir: str, zip_folder: str | None) -> DataFrame:
-    """One member can dwarf all others, so blocks are dealt out again before they are parsed."""
-    blocks = record_blocks(_downloads(spark, data_dir, zip_folder).select("archive_id", "body"))
-    return blocks.hint("rebalance", "archive_id", "member", "records_before")
+    return records.spread(record_blocks(_downloads(spark, data_dir, zip_folder).select("archive_id", "body")))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visatide.functions.arrays import computed_once, index_of
-from visatide.functions.delimited import header_names, split_record, unquote
+from visatide.functions.delimited import split_record
 
 # The ways in which releases write a missing value.
 NULL_SPELLINGS = ("", "NA", "N/A", "NaN", "null", "NULL")
@@ -25,6 +25,11 @@ _BLOCK_COLUMNS = ("header", "records_before", "records")
 _TYPES_BY_WIDTH = ["empty", "integer", "decimal", "text"]
 
 
+def spread(blocks: DataFrame) -> DataFrame:
+    """Deal ``record_blocks`` out again before they are parsed, since one member can dwarf all others."""
+    return blocks.hint("rebalance", "archive_id", "member", "records_before")
+
+
 def typed_records(blocks: DataFrame) -> DataFrame:
     """Parse ``record_blocks`` into ``record_no`` and ``RECORD_COLUMNS``, finding columns by header name.
 
@@ -38,21 +43,8 @@ def typed_records(blocks: DataFrame) -> DataFrame:
     texts = _with_fields(located).withColumns(
         {f"{name}_text": _value(F.get("fields", F.get("known", i))) for i, name in enumerate(RECORD_COLUMNS)}
     )
-    typed = texts.withColumns(
-        {name: F.col(f"{name}_text") for name in TEXT_COLUMNS}
-        | {
-            name: F.when(F.col(f"{name}_text").rlike(rf"\A{form}\z"), F.col(f"{name}_text").try_cast(as_type))
-            for name, (as_type, form) in _TYPED_COLUMNS.items()
-        }
-    )
-
-    def entry(name: Column, value: Column) -> Column:
-        return F.struct(name.alias("name"), value.alias("value"))
-
-    extra = F.transform("unknown", lambda position: entry(F.get("names", position), _value(F.get("fields", position))))
-    misfits = F.array(*(entry(F.lit(name), F.when(F.isnull(name), F.col(f"{name}_text"))) for name in _TYPED_COLUMNS))
-    others = F.filter(F.concat(extra, misfits), lambda other: other["value"].isNotNull())
-    return typed.select(*carried, "record_no", *RECORD_COLUMNS, others.alias("other_fields"))
+    typed = texts.withColumns({name: _typed(name, F.col(f"{name}_text")) for name in RECORD_COLUMNS})
+    return typed.select(*carried, "record_no", *RECORD_COLUMNS, _other_fields().alias("other_fields"))
 
 
 def column_types(blocks: DataFrame) -> DataFrame:
@@ -75,15 +67,35 @@ def column_types(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _typed(name: str, text: Column) -> Column:
+    if name not in _TYPED_COLUMNS:
+        return text
+    as_type, form = _TYPED_COLUMNS[name]
+    return F.when(text.rlike(rf"\A{form}\z"), text.try_cast(as_type))
+
+
+def _other_fields() -> Column:
+    """List the values that found no place in a typed column. Few records can have any, and only those are searched."""
+
+    def entry(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("name"), value.alias("value"))
+
+    misfits = {name: F.when(F.isnull(name), F.col(f"{name}_text")) for name in _TYPED_COLUMNS}
+    extra = F.transform("unknown", lambda position: entry(F.get("names", position), _value(F.get("fields", position))))
+    candidates = F.concat(extra, F.array(*(entry(F.lit(name), text) for name, text in misfits.items())))
+    is_unusual = (F.array_size("unknown") > 0) | F.coalesce(*misfits.values()).isNotNull()
+    return F.when(is_unusual, F.filter(candidates, lambda other: other["value"].isNotNull())).otherwise(F.array())
+
+
 def _with_names(blocks: DataFrame) -> DataFrame:
-    return blocks.withColumn("names", computed_once(header_names(F.col("header"))))
+    return blocks.withColumn("names", computed_once(split_record(F.col("header"))))
 
 
 def _with_fields(blocks: DataFrame) -> DataFrame:
     records = blocks.select("*", F.posexplode_outer("records").alias("pos", "record")).drop("records")
-    return records.withColumns({"record_no": F.expr("records_before + pos + 1"), "fields": split_record(F.col("record"))})
+    numbered = records.withColumn("record_no", F.expr("records_before + pos + 1"))
+    return numbered.withColumn("fields", split_record(F.col("record")))
 
 
 def _value(field: Column) -> Column:
-    text = unquote(field)
-    return F.when(~text.isin(*NULL_SPELLINGS), text)
+    return F.when(~field.isin(*NULL_SPELLINGS), field)

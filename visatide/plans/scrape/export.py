@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visatide.functions.arrays import bind, computed_once, index_of
+from visatide.functions.delimited import join_record
 from visatide.plans.scrape.pages import NO_DATA_NOTE, stacked_cells, with_data_tables
 from visatide.sources.sinks import counting, write_csv, write_table
 from visatide.workspace import run_together, settle
 
 log = logging.getLogger(__name__)
 
+# The column of a page's spreadsheet that tells which table a row came from.
+SOURCE_COLUMN = "_source_table_idx"
+
 
 def export_tables(pages: DataFrame, output_dir: str) -> DataFrame:
     """Write the stacked rows of all pages as CSV under ``rows`` and return them, read back.
@@ -43,3 +48,36 @@ def export_tables(pages: DataFrame, output_dir: str) -> DataFrame:
     )
     log.info("Saved %s rows of up to %s columns; %s pages had none", total("rows"), total("columns"), total("empty"))
     return rows
+
+
+def spreadsheets(parsed: DataFrame) -> DataFrame:
+    """Give each page with data as one wide ``csv`` text, in which its tables share the columns of equal name.
+
+    Columns come in order of first appearance, and a row is empty under the names that its table lacks.
+    """
+
+    def records(table: Column) -> Column:
+        def with_positions(positions: Column) -> Column:
+            def record(cells: Column) -> Column:
+                def field(name: Column, position: Column) -> Column:
+                    source = table["source_table_idx"].cast("string")
+                    return F.when(name == SOURCE_COLUMN, source).otherwise(F.get(cells, position))
+
+                return join_record(F.zip_with("columns", positions, field))
+
+            return F.transform(table["rows"], record)
+
+        return bind(F.transform("columns", lambda name: index_of(table["names"], name)), with_positions)
+
+    names = F.transform("tables.names", lambda names: F.array_append(names, SOURCE_COLUMN))
+    lines = F.array_prepend(F.flatten(F.transform("tables", records)), join_record("columns"))
+    return (
+        parsed.where(F.array_size("tables") > 0)
+        .withColumn("columns", computed_once(F.array_distinct(F.flatten(names))))
+        .select(
+            "page_id",
+            F.array_size(F.flatten("tables.rows")).alias("row_count"),
+            F.array_size("columns").alias("column_count"),
+            F.array_join(lines, "\n").alias("csv"),
+        )
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visatide.plans.quotas.tables import STREAM_COLUMN
 from visatide.plans.scrape import export, pages, ragged
-from visatide.sources.sinks import VERDICT, write_table, write_with_quarantine
+from visatide.sources.sinks import VERDICT, write_table, write_texts, write_with_quarantine
 from visatide.sources.tables import read_documents, read_table
 from visatide.workspace import output_folder
 
@@ -32,6 +32,14 @@ def tagged_table_scrape(spark: SparkSession, data_dir: str, output_dir: str | No
     return write_with_quarantine(tagged, path, "note").drop("html", VERDICT)
 
 
+def page_spreadsheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Lay each result page's tables out as one wide CSV text; with an ``output_dir``, also as one file per page."""
+    sheets = export.spreadsheets(pages.with_data_tables(_pages(spark, data_dir)))
+    if output_dir:
+        write_texts(sheets, f"{output_dir}/page_spreadsheets", "page_id", "csv")
+    return sheets
+
+
 def html_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every table of every result page into rows of cell texts."""
     return pages.table_rows(_pages(spark, data_dir))

@@ -45,7 +45,8 @@ def flatten_headers(rows: DataFrame) -> DataFrame:
     """Name columns by the last header row and drop the doubled ones; tables without a header give nothing."""
 
     def layout(names: Column) -> Column:
-        return F.transform(undoubled_positions(names), lambda i: F.struct(i.alias("idx"), F.get(names, i).alias("name")))
+        kept = undoubled_positions(names)
+        return F.transform(kept, lambda i: F.struct(i.alias("idx"), F.get(names, i).alias("name")))
 
     names = F.transform(_header(), lambda cell: F.coalesce(scrub(cell), F.lit("")))
     body = _body_rows(_with_lists(rows), layout=bind(names, layout)).where(F.isnotnull("layout"))
@@ -58,7 +59,8 @@ def fill_down(rows: DataFrame, title: str, name: str) -> DataFrame:
     body = _body_rows(_with_lists(rows), idx=index_of(F.transform(_header(), _clean), title)).where(F.isnotnull("idx"))
     values = body.select(*_ROW, _clean(F.get("cells", "idx")).alias("own"))
     filled = OrderedGroups.by_position(values, ["table_id"], "row_idx").with_last_before("above", F.col("own"))
-    return filled.select(*_ROW, F.coalesce("own", "above").alias(name), (F.isnull("own") & F.isnotnull("above")).alias("was_filled"))
+    was_filled = F.isnull("own") & F.isnotnull("above")
+    return filled.select(*_ROW, F.coalesce("own", "above").alias(name), was_filled.alias("was_filled"))
 
 
 def shapes(rows: DataFrame) -> DataFrame:
@@ -67,7 +69,11 @@ def shapes(rows: DataFrame) -> DataFrame:
         _with_lists(rows)
         .withColumn("is_data", ~F.col("is_header") & _has_content())
         .groupBy("table_id", F.when(F.col("is_header") | F.col("is_data"), F.array_size("cells")).alias("length"))
-        .agg(F.count_if("is_header").alias("headers"), F.count_if("is_data").alias("data"), F.count("*").alias("all_rows"))
+        .agg(
+            F.count_if("is_header").alias("headers"),
+            F.count_if("is_data").alias("data"),
+            F.count("*").alias("all_rows"),
+        )
     )
     return by_length.groupBy("table_id").agg(
         F.sum("headers").alias("header_rows"),

@@ -16,11 +16,20 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# On one machine inputs are small, so splits and shuffle partitions must be small to reach every core.
 LOCAL_SETTINGS = {
+    # Inputs are small, so splits and shuffle partitions must be small to reach every core.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Without its native library, Hadoop starts a process for each checksum file and each rename of a checkpoint.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    # Many short jobs share one JVM, so they should share generated code and Python workers too.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -1,4 +1,4 @@
-"""Writers that can be run again without doubling anything. Each returns what it wrote, read back."""
+"""Writers that can be run again without doubling anything. Tables are returned as they were written, read back."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,7 +47,7 @@ def write_table(
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_table`` wrote; with the schema given, that also works if there were no rows."""
-    return spark.read.schema(schema).parquet(literal_path(path)).to(schema.toNullable())
+    return _in_order(spark.read.schema(schema).parquet(literal_path(path)), schema.names)
 
 
 def write_csv(
@@ -56,7 +56,15 @@ def write_csv(
     """Write CSV like ``write_table``; every file has its header in the first line and nowhere else."""
     _writer(rows, folders, keep_other_folders).options(**_CSV_FORMAT).csv(path)
     reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV_READING)
-    return reader.csv(literal_path(path)).to(rows.schema.toNullable())
+    return _in_order(reader.csv(literal_path(path)), rows.columns)
+
+
+def write_texts(rows: DataFrame, path: str, folder: str, text: Column | str) -> None:
+    """Write each row's ``text`` and a line break, with one folder per value of ``folder``.
+
+    Only the folders that there are rows for are replaced. Files follow the order of the rows in order of name.
+    """
+    _writer(rows.select(folder, text), [folder], keep_other_folders=True).text(path, lineSep="\n")
 
 
 def gathered(rows: DataFrame, *folders: str) -> DataFrame:
@@ -104,11 +112,17 @@ def counting(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Callabl
     return observed, lambda name: observation.get.get(name)
 
 
+def _in_order(stored: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Readers put the columns that became folders last; this puts them back."""
+    return stored.select(*(f"`{name.replace('`', '``')}`" for name in names))
+
+
 def _log_finding(count: int | None, subject: str, path: str) -> None:
     if count:
         log.warning("%s: %d, see %s", subject, count, path)
 
 
 def _writer(rows: DataFrame, folders: Sequence[str], keep_other_folders: bool) -> DataFrameWriter:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_other_folders else "static")
+    scope = "dynamic" if keep_other_folders else "static"
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
     return writer.partitionBy(*folders) if folders else writer

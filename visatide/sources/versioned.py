@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from visatide.sources.files import Folder, literal_path
-from visatide.sources.sinks import gathered
 
 _PART = "part"
 _WHOLE = ""
@@ -79,13 +78,11 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         target = f"{self._path}/{folder}"
-        if self._partition:
-            writer = gathered(rows.withColumn(_PART, rows[self._partition]), _PART).write.partitionBy(_PART)
-        else:
-            writer = rows.write
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
         if not self._partition:
+            rows.write.mode("overwrite").parquet(target)
             return {_WHOLE: folder}
+        writer = rows.withColumn(_PART, rows[self._partition]).write.partitionBy(_PART)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
         names = [name for name in Folder(self._spark, target).names() if name.startswith(f"{_PART}=")]
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
 

@@ -11,6 +11,7 @@ from visatide.sources.versioned import VersionedTable
 from visatide.streaming.runner import drain, read_landed
 
 _GROUP = ("as_at_month", "visa_type", "eoi_status")
+COUNTED_COLUMNS = ["eoi_id", *ARRIVAL_ORDER, *_GROUP]
 
 
 def update_counts(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
@@ -19,7 +20,7 @@ def update_counts(spark: SparkSession, landing_dir: str, store_dir: str) -> Data
     A batch is merged into the current snapshots, and the months that it touches are counted again from those.
     A corrected EOI thereby leaves its old group, and a group that becomes empty disappears.
     """
-    landed = snapshot_rows(read_landed(spark, landing_dir, "eoi_records")).select("eoi_id", "month", *ARRIVAL_ORDER, *_GROUP)
+    landed = snapshot_rows(read_landed(spark, landing_dir, "eoi_records"), COUNTED_COLUMNS)
     snapshots, counts = snapshot_table(spark, store_dir), VersionedTable(spark, f"{store_dir}/counts")
 
     def apply(batch: DataFrame, _: int) -> None:

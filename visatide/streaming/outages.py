@@ -12,7 +12,6 @@ from visatide.plans.programs.rules import FETCH_ORDER
 from visatide.sources.sinks import counting, write_table
 from visatide.sources.versioned import VersionedTable
 from visatide.streaming.runner import drain, read_landed
-from visatide.workspace import settle
 
 LEAST_FAILURES = 2
 
@@ -38,7 +37,7 @@ def update_outages(spark: SparkSession, landing_dir: str, store_dir: str) -> Dat
             is_final = (F.col("next.fetched_at") < earliest).eqNullSafe(True)
             under_way = stored.where(~is_final & (F.col("first.fetched_at") < earliest))
             lead_in = _failures_of(under_way, log.where(F.col("fetched_at") < earliest))
-            recent = settle(log.where(F.col("fetched_at") >= earliest).unionByName(lead_in))
+            recent = log.where(F.col("fetched_at") >= earliest).unionByName(lead_in)
             table.replace(stored.where(is_final).unionByName(_failure_runs(recent)).hint("rebalance"))
 
     drain(landed, store_dir, apply)
@@ -53,12 +52,13 @@ def update_outages(spark: SparkSession, landing_dir: str, store_dir: str) -> Dat
 
 
 def _failure_runs(fetches: DataFrame) -> DataFrame:
-    return OrderedGroups.by_sample(fetches, ["url"], FETCH_ORDER).runs("failed").where("failed").drop("failed", "run_no")
+    runs = OrderedGroups.by_sorting(fetches, ["url"], FETCH_ORDER).runs("failed")
+    return runs.where("failed").drop("failed", "run_no")
 
 
 def _failures_of(runs: DataFrame, fetches: DataFrame) -> DataFrame:
     """Keep the failed fetches from the start of their URL's run on; ``runs`` has at most one per URL."""
     since = runs.select(F.min("first.fetched_at")).scalar()
     failures = fetches.where(F.col("failed") & (F.col("fetched_at") >= since))
-    joined = lookup_join(failures, runs.select("url", "first"), "url", salt_of("page_id"), "inner")
+    joined = lookup_join(failures, runs.select("url", "first"), ["url"], salt_of("page_id"), "inner")
     return joined.where(F.struct(*FETCH_ORDER) >= F.col("first")).drop("first")

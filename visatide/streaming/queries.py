@@ -1,8 +1,12 @@
-"""The streaming jobs, backfilled from a folder of collected tables in several deliveries."""
+"""The streaming jobs by name.
+
+Given a ``landing_dir``, a job works off the files that have landed there since its last run with the same
+``output_dir``. Without one, it is backfilled from the collected tables in several deliveries.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +15,7 @@ from pyspark.sql import functions as F
 from visatide.plans.programs.fetch_log import SOURCES
 from visatide.sources.sinks import accepted
 from visatide.sources.tables import read_table
-from visatide.streaming.eoi_counts import update_counts
+from visatide.streaming.eoi_counts import COUNTED_COLUMNS, update_counts
 from visatide.streaming.extracts import ingest_extracts
 from visatide.streaming.fetch_health import update_health
 from visatide.streaming.outages import update_outages
@@ -23,10 +27,13 @@ from visatide.workspace import output_folder
 DELIVERIES = 3
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def incremental_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Ingest CSV extracts into a table by month over repeated runs, and summarise that table."""
-    lines = _backfill(spark, data_dir, output_dir, partial(ingest_extracts, spark), ["eoi_extracts"])
-    return accepted(lines).groupBy("as_at_month").agg(
+    lines = _run(spark, partial(ingest_extracts, spark), {"eoi_extracts": ["*"]}, data_dir, output_dir, landing_dir)
+    by_month = accepted(lines).groupBy("as_at_month")
+    return by_month.agg(
         F.count_distinct("extract_id").alias("extract_count"),
         F.count("*").alias("line_count"),
         F.count_if("suppressed").alias("suppressed_lines"),
@@ -34,41 +41,60 @@ def incremental_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-def stream_eoi_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_eoi_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Keep EOI counts by month, visa type and status current as records, repeats and corrections stream in."""
-    return _backfill(spark, data_dir, output_dir, partial(update_counts, spark), ["eoi_records"], arrival="loaded_at")
+    inputs = {"eoi_records": COUNTED_COLUMNS}
+    return _run(spark, partial(update_counts, spark), inputs, data_dir, output_dir, landing_dir, arrival="loaded_at")
 
 
-def stream_status_board(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_status_board(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Keep a board with each program's newest status as fetched pages stream in."""
-    job = partial(update_board, read_table(spark, data_dir, "state_programs"), read_table(spark, data_dir, "status_rules"))
-    return _backfill(spark, data_dir, output_dir, job, ["program_pages"])
+    programs, rules = read_table(spark, data_dir, "state_programs"), read_table(spark, data_dir, "status_rules")
+    job = partial(update_board, programs, rules)
+    return _run(spark, job, {"program_pages": ["*"]}, data_dir, output_dir, landing_dir)
 
 
-def stream_release_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_release_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Unpack archives as they land, replacing a file's records when a newer download of it arrives."""
-    catalog = _backfill(spark, data_dir, output_dir, partial(ingest_releases, spark), ["release_archives"])
+    job = partial(ingest_releases, spark)
+    catalog = _run(spark, job, {"release_archives": ["*"]}, data_dir, output_dir, landing_dir)
     return catalog.select("feed_id", "url", "archive_id", "csv_members", "record_count")
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Watch the daily failures of the release, quota and program collectors as their fetches stream in."""
-    return _backfill(spark, data_dir, output_dir, partial(update_health, spark), [table for table, _ in SOURCES.values()])
+    inputs = {table: [key, "fetched_at", "http_status"] for table, key in SOURCES.values()}
+    return _run(spark, partial(update_health, spark), inputs, data_dir, output_dir, landing_dir)
 
 
-def stream_outages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_outages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Detect outages of program sites, and their end, in the stream of fetches."""
-    return _backfill(spark, data_dir, output_dir, partial(update_outages, spark), ["program_pages"])
+    return _run(spark, partial(update_outages, spark), {"program_pages": ["*"]}, data_dir, output_dir, landing_dir)
 
 
-def _backfill(
+def _run(
     spark: SparkSession,
+    job: Callable[..., DataFrame],
+    inputs: Mapping[str, list[str]],
     data_dir: str,
     output_dir: str | None,
-    job: Callable[[str, str], DataFrame],
-    tables: Sequence[str],
+    landing_dir: str | None,
     arrival: str = "fetched_at",
 ) -> DataFrame:
+    """``inputs`` names the tables and columns that the job reads, so that a backfill copies no more than those."""
     folder = output_folder(spark, output_dir, "stream")
-    stored = {name: read_table(spark, data_dir, name) for name in tables}
-    return replay(stored, arrival, folder, lambda landing_dir: job(landing_dir, f"{folder}/store"), DELIVERIES)
+    work_off = partial(job, store_dir=f"{folder}/store")
+    if landing_dir:
+        return work_off(landing_dir)
+    stored = {name: read_table(spark, data_dir, name).select(*columns) for name, columns in inputs.items()}
+    return replay(stored, arrival, folder, work_off, DELIVERIES)

@@ -4,64 +4,77 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from visatide.functions.arrays import length_of
 from visatide.functions.fetches import succeeded
-from visatide.functions.text import empty_to_null
 from visatide.operators.latest import latest_per_key
 from visatide.plans.releases.discovery import DOWNLOAD_ORDER
-from visatide.plans.releases.records import typed_records
+from visatide.plans.releases.records import spread, typed_records
 from visatide.sources.archives import record_blocks
-from visatide.sources.sinks import write_report
+from visatide.sources.sinks import read_stored, write_report, write_table
 from visatide.sources.versioned import VersionedTable
 from visatide.streaming.runner import drain, read_landed
 from visatide.workspace import run_together, settle
 
 _FILE = ["feed_id", "url"]
+_STORED_ORDER = [*DOWNLOAD_ORDER, "batch"]
+_LOG_COLUMNS = """
+    feed_id long, url string, fetched_at timestamp_ntz, archive_id long, csv_members long, record_count long,
+    batch long"""
 
 
 def ingest_releases(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
     """Keep in ``records`` the records of each file's newest sound download, and return the catalog of those.
 
-    Records are partitioned by the release month in the file's name, so a batch rewrites only the releases that
-    it has a newer download for. Whatever cannot be read is listed under ``quarantine`` and replaces nothing.
+    Whatever cannot be read is listed under ``quarantine`` and replaces nothing.
     """
-    release = empty_to_null(F.regexp_extract("url", r"/(\d{4}-(?:0[1-9]|1[0-2]))[^/]*+\z", 1))
-    landed = (
-        read_landed(spark, landing_dir, "release_archives")
-        .where(succeeded())
-        .select(*_FILE, *DOWNLOAD_ORDER, F.coalesce(release, F.lit("unknown")).alias("release"), "body")
-    )
-    catalog = VersionedTable(spark, f"{store_dir}/catalog")
-    records = VersionedTable(spark, f"{store_dir}/records", partition="release")
-
-    def store_winners(blocks: DataFrame) -> None:
-        downloads = _sound_downloads(blocks)
-        current = catalog.merge(downloads, lambda both: latest_per_key(both, _FILE, DOWNLOAD_ORDER))
-        winners = settle(current.join(downloads, "archive_id", "left_semi"))
-        releases = records.partitions_of(winners)
-        readable = blocks.where(length_of("records") > 0).join(winners, "archive_id", "left_semi")
-        spread = readable.drop("problem", "record_count").hint("rebalance", "archive_id", "member", "records_before")
-        added = typed_records(spread)
-        kept = records.read_or_empty(added, releases).join(winners, _FILE, "left_anti")
-        records.replace(kept.unionByName(added), releases)
+    landed = read_landed(spark, landing_dir, "release_archives").where(succeeded())
+    log_path = f"{store_dir}/downloads"
+
+    def store(blocks: DataFrame, batch_id: int) -> None:
+        log = write_table(_sound_downloads(blocks, batch_id), log_path, ["batch"], keep_other_folders=True)
+        _replace_records(record_table(spark, store_dir), blocks, settle(_winners(log, batch_id)), batch_id)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         blocks = settle(record_blocks(batch))
         unreadable = blocks.where("problem <> 'no_csv'").select(*_FILE, *DOWNLOAD_ORDER, "member", "problem")
+        quarantine = f"{store_dir}/quarantine/batch={batch_id}"
         run_together(
             spark,
-            lambda: store_winners(blocks),
-            lambda: write_report(unreadable, f"{store_dir}/quarantine/batch={batch_id}", "unreadable archives and members"),
+            lambda: store(blocks, batch_id),
+            lambda: write_report(unreadable, quarantine, "unreadable archives and members"),
         )
 
-    drain(landed, store_dir, apply)
-    return catalog.read()
+    drain(landed.select(*_FILE, *DOWNLOAD_ORDER, "body"), store_dir, apply)
+    return latest_per_key(read_stored(spark, log_path, StructType.fromDDL(_LOG_COLUMNS)), _FILE, _STORED_ORDER)
+
+
+def record_table(spark: SparkSession, store_dir: str) -> VersionedTable:
+    """Open the table of records, which is partitioned by the ``batch`` that brought them."""
+    return VersionedTable(spark, f"{store_dir}/records", partition="batch")
 
 
-def _sound_downloads(blocks: DataFrame) -> DataFrame:
-    return (
-        blocks.where("problem IS NULL OR problem NOT IN ('bad_zip', 'empty')")
-        .groupBy(*_FILE, *DOWNLOAD_ORDER, "release")
-        .agg(F.count_if(F.col("records_before") == 0).alias("csv_members"), F.sum(length_of("records")).alias("record_count"))
+def _sound_downloads(blocks: DataFrame, batch_id: int) -> DataFrame:
+    sound = blocks.where("problem IS NULL OR problem NOT IN ('bad_zip', 'empty')")
+    return sound.groupBy(*_FILE, *DOWNLOAD_ORDER).agg(
+        F.count_if(F.col("records_before") == 0).alias("csv_members"),
+        F.sum(length_of("records")).alias("record_count"),
+        F.lit(batch_id).cast("long").alias("batch"),
     )
+
+
+def _winners(log: DataFrame, batch_id: int) -> DataFrame:
+    """Keep the batch's downloads that are now their file's newest, with the batch whose records each ``replaces``."""
+    newest_before = F.max(F.when(F.col("batch") < batch_id, F.struct(*_STORED_ORDER)))
+    newest = latest_per_key(log, _FILE, _STORED_ORDER, replaces=newest_before["batch"].cast("string"))
+    return newest.where(F.col("batch") == batch_id)
+
+
+def _replace_records(table: VersionedTable, blocks: DataFrame, winners: DataFrame, batch_id: int) -> None:
+    """Add the winners' records. Of the earlier batches, only those that hold a superseded file are rewritten."""
+    stale = [row[0] for row in winners.select("replaces").dropna().distinct().collect()]
+    readable = blocks.where(length_of("records") > 0).join(winners, "archive_id", "left_semi")
+    added = typed_records(spread(readable.drop("problem", "record_count"))).withColumn("batch", F.lit(str(batch_id)))
+    kept = table.read_or_empty(added, stale).join(winners, _FILE, "left_anti")
+    table.replace(kept.unionByName(added), [*stale, str(batch_id)])

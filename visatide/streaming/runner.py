@@ -21,7 +21,8 @@ def read_landed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """Stream a table's landed files under its declared schema; a large backlog is worked off in several batches."""
     folder = f"{landing_dir}/{table}"
     Folder(spark, folder).create()
-    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": BYTES_PER_BATCH}
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**options)
     # By default Spark ignores a file that is a week older than the newest one that it has seen.
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
