@@ -19,11 +19,15 @@ class Page(HTMLParser):
     def __init__(self, html: str | None):
         super().__init__()
         self.text, self.inputs, self.tables = "", [], []
-        self._open, self._hidden = [], 0
+        self._open, self._hidden, self._in_text = [], 0, False
         self.feed(html or "")
         self.close()
 
+    def handle_comment(self, data):
+        self._in_text = False
+
     def handle_starttag(self, tag, attrs):
+        self._in_text = False
         self._hidden += tag in ("script", "style", "template")
         if tag == "input":
             self.inputs.append(dict(attrs))
@@ -40,6 +44,7 @@ class Page(HTMLParser):
             self._open[-1]["row"].append(self._open[-1]["cell"])
 
     def handle_endtag(self, tag):
+        self._in_text = False
         if self._hidden:
             self._hidden -= tag in ("script", "style", "template")
         elif tag == "table" and self._open:
@@ -53,7 +58,9 @@ class Page(HTMLParser):
         if not self._hidden:
             self.text += data
             if self._open and self._open[-1]["cell"]:
-                self._open[-1]["cell"]["pieces"].append(data)
+                pieces = self._open[-1]["cell"]["pieces"]
+                pieces.append(pieces.pop() + data if self._in_text else data)
+        self._in_text = True
 
 
 def texts(table: list) -> list[list[str]]:

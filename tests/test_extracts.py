@@ -7,7 +7,7 @@ import pytest
 from tests.support import Tables, assert_matches_sql, assert_same_rows, at, run_sql, tuples
 from visatide.catalog import jobs, sql_statement
 from visatide.plans.extracts import queries
-from visatide.plans.extracts.lines import TITLES
+from visatide.plans.extracts.lines import LINES_PER_BLOCK, TITLES
 
 HEADER = ",".join(TITLES)
 ON_EXTRACTS = [name for name in jobs() if "eoi_extracts" in (sql_statement(name) or "")]
@@ -68,6 +68,14 @@ def test_rejects_are_quarantined_with_source_and_reason(spark, tables, out):
     )
 
 
+@pytest.mark.parametrize("length", [2 * LINES_PER_BLOCK, 2 * LINES_PER_BLOCK + 2])
+def test_a_long_extract_is_numbered_across_its_blocks(spark, tables, length):
+    lines = [line(n + 2) if n % LINES_PER_BLOCK else "" for n in range(length)]
+    tables.put("eoi_extracts", [{"extract_id": 1, "payload": payload(*lines)}] * 2)
+    numbered = queries.read_extracts(spark, tables.path).select("line_no", "eoi_count")
+    assert_same_rows(numbered, [(n, n) for n, text in enumerate(lines, 2) if text])
+
+
 def test_a_folder_of_files_reads_like_the_table(spark, tables, tmp_path):
     text = payload(line("<20", "Caf\xe9"), line(21))
     (tmp_path / "csv").mkdir()

@@ -7,7 +7,6 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from tests.support import assert_same_rows, run_sql, tuples
 from tests.test_extracts import line, payload
@@ -73,9 +72,10 @@ def test_invitations_are_ranked_and_calibrated_on_later_months(spark, sample_dir
     assert frame["probability"].mean() == pytest.approx(frame["invited"].mean(), rel=0.25)
 
     unseen = spark.createDataFrame([("n/a", None, "0000"), ("110", "new visa", None)], invitations.PREDICTORS)
-    saved = PipelineModel.load(f"{out}/invitation_model")
+    saved = f"{out}/invitation_model"
     typical, strong = (row[-1] for row in tuples(invitations.score(saved, unseen)))
     assert 0 < typical < strong < 1
+    assert_same_rows(queries.invitation_likelihood(spark, sample_dir, saved_model=saved), tuples(scored))
 
 
 def test_forecasts_beat_repeating_the_last_figure(spark, sample_dir):
@@ -123,8 +123,10 @@ def test_page_status_is_learned_from_earlier_pages(spark, sample_dir, out):
         assert predicted in ("open", "closed", "paused") and 0 <= confidence <= 1
     assert np.mean([label == predicted for _, label, predicted, _ in predictions if label]) >= 0.8
 
-    new_pages = page_status.with_words(spark.createDataFrame([("",), ("<p>unheard kangaroos</p>",)], "html string"))
-    assert page_status.predict(PipelineModel.load(f"{out}/page_status_model"), new_pages).distinct().count() == 1
+    saved = f"{out}/page_status_model"
+    new_pages = spark.createDataFrame([("",), ("<p>unheard kangaroos</p>",)], "html string")
+    assert page_status.predict(saved, new_pages).distinct().count() == 1
+    assert_same_rows(queries.status_text_model(spark, sample_dir, saved_model=saved), predictions)
 
 
 def test_page_status_needs_labelled_pages(spark, tables):

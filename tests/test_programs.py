@@ -99,6 +99,7 @@ def test_page_text_of_broken_markup(spark, tables):
         "cut <a href='off": "cut ",
         "cut <!-- off": "cut ",
         "<p " + "a='b' " * 20_000 + ">long" + "<" * 20_000: "long" + "<" * 20_000,
+        "a<template><b>x</b></template>" * 20_000: "a" * 20_000,
         "<p></p>": "",
         None: None,
     }

@@ -210,7 +210,8 @@ def test_only_large_members_with_states_are_split(spark, tables, out):
 
     files = {path: pq.ParquetFile(path).read() for path in Path(out, "records", "verdict=accepted").rglob("*.parquet")}
     assert max(table.num_rows for table in files.values()) <= 3
-    assert all(len(table["state_name"].unique()) == 1 for path, table in files.items() if "large" in path.parent.name)
+    split = [table for path, table in files.items() if path.parent.parent.name == "file=1_large.csv"]
+    assert len(split) == 4 and all(len(table["state_name"].unique()) == 1 for table in split)
     stored = spark.read.parquet(f"{out}/records")
     assert_same_rows(stored.selectExpr("inline(other_fields)"), [("note", "kept"), ("employed", "many")])
     assert Counter(tuples(stored.select("problem").dropna())) == {("null_state",): 2, ("not_utf8",): 1}

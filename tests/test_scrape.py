@@ -135,6 +135,13 @@ def test_pages_without_data_point_to_their_saved_html(spark, tables, out):
     assert tuples(quarantine.select("page_id", "html")) == [(1, "<p>loading")]
 
 
+def test_saved_pages_are_read_from_a_folder(spark, tmp_path):
+    (tmp_path / "search.HTML").write_text(INNER_TABLE, encoding="utf-8")
+    (tmp_path / "notes.txt").write_text(INNER_TABLE, encoding="utf-8")
+    cells = queries.table_scrape(spark, "", html_folder=str(tmp_path))
+    assert tuples(cells.select("column_name", "value")) == [("i", "in")]
+
+
 def test_absurd_spans_do_not_stop_the_job(spark, tables):
     tables.put("result_pages", [{"html": f"<table><tr><td colspan={'9' * 5000} rowspan={'9' * 30}>x</table>"}])
     assert queries.html_table_grid(spark, tables.path).count() == 1000

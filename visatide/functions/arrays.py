@@ -33,6 +33,18 @@ def first_where(items: Column | str, condition: Callable[[Column], Column]) -> C
     return F.get(F.filter(items, condition), 0)
 
 
+def first_per_key(structs: Column | str, key: str) -> Column:
+    """Keep the first struct for each non-null value of the field ``key``; sorting keeps long arrays cheap."""
+
+    def numbered(item: Column, position: Column) -> Column:
+        return F.struct(item[key].alias("key"), position.alias("position"), item.alias("item"))
+
+    def heads(by_key: Column) -> Column:
+        return F.filter(by_key, lambda entry, i: ~F.get(by_key, i - 1)["key"].eqNullSafe(entry["key"]))["item"]
+
+    return bind(F.sort_array(F.transform(structs, numbered)), heads)
+
+
 def index_of(items: Column | str, wanted: Column | str) -> Column:
     """Return the first position of the value ``wanted``, from 0, or null."""
     return F.nullifzero(F.array_position(items, wanted)).cast("int") - 1

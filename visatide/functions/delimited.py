@@ -22,8 +22,9 @@ def join_record(texts: Column | str) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    quoted_start = rf'\A"({_QUOTED_TEXT})"'
+    inside = F.replace(F.regexp_extract(field, quoted_start, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, quoted_start, ""))).otherwise(field)
 
 
 def _quote(text: Column) -> Column:

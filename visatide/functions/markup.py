@@ -53,7 +53,9 @@ def _outside_templates(html: Column | str) -> Column:
     """Drop markup and whatever lies inside templates; these nest, so their depth has to be counted."""
     # "<!" always starts markup, so afterwards it only occurs in the marks that are set here.
     marked = F.regexp_replace(html, f"(?i)<(?:(/?template){NAME_END}{ATTRIBUTE}*+>?|{MARKUP})", "<!$1>")
-    pieces = F.split(F.concat(F.lit("/>"), F.regexp_replace(marked, "(?<!<)<!>", "")), "<!")
+    # Counting copies the text at every mark, so templates with none inside them are dropped beforehand.
+    nested = F.regexp_replace(marked, "(?i)<!template>(?:[^<]++|<(?!![/t]))*+<!/template>", "<!>")
+    pieces = F.split(F.concat(F.lit("/>"), F.regexp_replace(nested, "(?<!<)<!>", "")), "<!")
 
     def step(state: Column, piece: Column) -> Column:
         change = F.when(piece.startswith("/"), -1).when(piece.startswith(">"), 0).otherwise(1)

@@ -49,6 +49,11 @@ def scrub(text: Column | str) -> Column:
     return drop_zero_width(F.replace(text, F.lit(NO_BREAK_SPACE), F.lit(" ")))
 
 
+def drop_final_break(text: Column | str) -> Column:
+    """Remove one LF from the end, since a final line break opens no further line."""
+    return F.left(text, F.length(text) - F.endswith(text, F.lit("\n")).cast("int"))
+
+
 def contains_any(text: Column | str, keywords: Iterable[str]) -> Column:
     """Test whether the text contains any of the keywords, ignoring case."""
     lowered = F.lower(text)

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-SALT_COUNT = 256
 MOST_BROADCAST_ROWS = 10_000
 
+# Enough shares to spread one key over the cores of a large cluster.
+SALT_COUNT = 4096
+
 _IDS_PER_SHARE = 4096
 
 
@@ -24,15 +26,10 @@ def salt_of_id(unique_id: str) -> Column:
     return salt_of(F.floor(F.col(unique_id) / _IDS_PER_SHARE))
 
 
-def has_at_most(rows: DataFrame, count: int) -> bool:
-    """Check that there are no more than ``count`` rows, without reading all of a larger table."""
-    return rows.limit(count + 1).count() <= count
-
-
 def join_nullable(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the left side's key columns.
 
-    Neither side is broadcast. Spark judges that by file size, and these tables compress a hundredfold.
+    Neither side is broadcast, since Spark would judge that by file size and collected text compresses very well.
     """
     renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
     condition = [F.equal_null(key, f"_right_{key}") for key in keys]
@@ -68,6 +65,6 @@ def lookup_join(
     most_broadcast_rows: int = MOST_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join a table that is usually small: broadcast it if a count confirms that, else use ``salted_join``."""
-    if has_at_most(table, most_broadcast_rows):
+    if table.count() <= most_broadcast_rows:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, salt, how)

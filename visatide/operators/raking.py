@@ -7,7 +7,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visatide.operators.joins import has_at_most, salt_of, with_group_totals
+from visatide.operators.joins import salt_of, with_group_totals
 from visatide.workspace import settle
 
 MOST_FACTORS = 1000
@@ -23,7 +23,7 @@ def rake(
     factors change from sweep to sweep. Otherwise every scaling is an aggregation and a join.
     """
     cells = settle(cells.withColumn(fitted, F.col(fitted).cast("double")))
-    if has_at_most(cells.select(margins[0]).distinct(), most_factors):
+    if cells.select(margins[0]).distinct().count() <= most_factors:
         return _rake_by_factors(cells, margins, target, fitted, sweeps)
 
     columns = cells.columns

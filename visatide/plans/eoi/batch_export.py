@@ -9,7 +9,6 @@ from visatide.functions.arrays import length_of
 from visatide.functions.months import month_number
 from visatide.functions.search import matches, search_term, term_fragment, value_fragments
 from visatide.functions.text import blank_to_null
-from visatide.operators.joins import has_at_most
 from visatide.plans.eoi.cube import count_eois
 from visatide.plans.eoi.records import CELL_DIMENSIONS, EXPORT_DIMENSIONS, dated
 from visatide.sources.sinks import gathered, write_csv, write_report
@@ -30,7 +29,7 @@ def answer_requests(
     none of them selects are also dropped before the shuffle.
     """
     asked, selected = settle(_by_occupation(requests, records)), dated(records)
-    if has_at_most(asked, most_broadcast_pairs):
+    if asked.count() <= most_broadcast_pairs:
         asked = F.broadcast(asked)
         selected = selected.join(asked, _is_selected(), "left_semi")
     else:

@@ -65,7 +65,8 @@ def revisions(extracts: DataFrame) -> DataFrame:
         .where(F.isnotnull("old_id"))
         .select(F.col("extract_id").alias("new_id"), "old_id")
     )
-    sides = lines.join(pairs.withColumn("extract_id", F.explode(F.array("new_id", "old_id"))), "extract_id")
+    compared = pairs.withColumn("extract_id", F.explode(F.array("new_id", "old_id")))
+    sides = lines.join(compared.hint("shuffle_hash"), "extract_id")
 
     def last_line(side: str):
         return F.max(F.when(F.col("extract_id") == F.col(side), F.struct("line_no", "eoi_count", "suppressed")))

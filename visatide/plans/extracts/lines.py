@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visatide.functions.arrays import computed_once, drop_first, index_of
+from visatide.functions.arrays import computed_once, index_of
 from visatide.functions.delimited import split_record
 from visatide.functions.fetches import succeeded
 from visatide.functions.months import is_month
-from visatide.functions.text import empty_to_null, grouped_number
+from visatide.functions.text import drop_final_break, empty_to_null, grouped_number
 from visatide.plans.eoi.records import EXPORT_DIMENSIONS
 
 # The titles of an extract's columns: the exported dimensions in their order, then the count.
@@ -21,15 +21,18 @@ LEAST_WITHHELD, GREATEST_WITHHELD = 1, 19
 
 LINE_COLUMNS = ("extract_id", "line_no", *EXPORT_DIMENSIONS, "eoi_count", "suppressed")
 DOWNLOAD_ORDER = ("fetched_at", "extract_id")
+LINES_PER_BLOCK = 4096
+
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def successful_downloads(extracts: DataFrame, *carried: Column | str) -> DataFrame:
-    """Give ``extract_id``, the ``carried`` columns and ``payload`` once per successful download."""
-    return extracts.where(succeeded()).select("extract_id", *carried, "payload").dropDuplicates(["extract_id"])
+    """Give ``extract_id``, the ``carried`` columns and ``payload`` of the successful downloads, copies included."""
+    return extracts.where(succeeded()).select("extract_id", *carried, "payload")
 
 
 def checked_lines(downloads: DataFrame) -> DataFrame:
-    """Parse every payload into ``LINE_COLUMNS``, keeping the downloads' other columns.
+    """Parse each ``extract_id`` once into ``LINE_COLUMNS``, keeping the downloads' other columns.
 
     A bad line gets a ``reject_reason`` and keeps its ``raw`` text. A payload without the expected header is
     rejected whole, as one row without a ``line_no``.
@@ -47,7 +50,7 @@ def checked_lines(downloads: DataFrame) -> DataFrame:
     )
     return texts.withColumn("reject_reason", reason).select(
         *carried,
-        F.when(F.isnotnull("positions"), F.col("pos") + 2).alias("line_no"),
+        "line_no",
         *(empty_to_null(name).alias(name) for name in EXPORT_DIMENSIONS),
         grouped_number("count_text").alias("eoi_count"),
         F.col("count_text").eqNullSafe(WITHHELD).alias("suppressed"),
@@ -61,18 +64,34 @@ def accepted_lines(downloads: DataFrame) -> DataFrame:
     return checked_lines(downloads).where(F.isnull("reject_reason")).drop("reject_reason", "raw")
 
 
-def _payload_lines(downloads: DataFrame, carried: list[str]) -> DataFrame:
-    """Explode to ``raw`` data lines with the ``positions`` of the titles, which are null under a bad header."""
-    text = F.regexp_replace("payload", r"\A\x{FEFF}", "")
-    split = downloads.withColumn("lines", computed_once(split_lines(F.replace(text, F.lit("\r\n"), F.lit("\n")))))
-    headed = split.withColumn("header", computed_once(split_record(F.get("lines", 0))))
+def _blocks(downloads: DataFrame, carried: list[str]) -> DataFrame:
+    """Cut each payload's data lines into numbered blocks, with the ``positions`` of the titles in its header.
+
+    Under a bad header the positions are null, and the whole payload is one block.
+    """
+    with_lf = F.replace("payload", F.lit("\r\n"), F.lit("\n"))
+    text = F.substr(with_lf, F.col("payload").startswith(_BYTE_ORDER_MARK).cast("int") + 1)
+    header = split_record(F.substring_index("text", "\n", 1))
     sound = F.sort_array("header") == F.lit(sorted(TITLES))
     positions = F.when(sound, F.transform(F.lit(list(TITLES)), lambda title: index_of("header", title)))
-    data = F.when(sound, drop_first("lines")).otherwise(F.array("payload"))
-    located = headed.withColumn("positions", positions)
-    return located.select(*carried, "positions", F.posexplode(data).alias("pos", "raw"))
+    block = rf"\n([^\n]*(?:\n[^\n]*){{0,{LINES_PER_BLOCK - 1}}}+)"
+    blocks = F.when(sound, F.regexp_extract_all(drop_final_break("text"), F.lit(block))).otherwise(F.array("payload"))
+    return (
+        downloads.withColumn("text", text)
+        .withColumn("header", computed_once(header))
+        .withColumn("positions", positions)
+        .select(*carried, "positions", F.posexplode(blocks).alias("block_no", "block"))
+    )
 
 
-def split_lines(text: Column) -> Column:
-    """Split text at LF; a final line break opens no further line."""
-    return F.split(F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text), "\n")
+def _payload_lines(downloads: DataFrame, carried: list[str]) -> DataFrame:
+    """Explode to ``raw`` lines. The shuffle that drops copies also deals the blocks of a long extract out."""
+    has_header = F.isnotnull("positions")
+    lines = F.when(has_header, F.split("block", "\n")).otherwise(F.array("block"))
+    line_no = F.when(has_header, F.col("block_no") * LINES_PER_BLOCK + F.col("pos") + 2)
+    return (
+        _blocks(downloads, carried)
+        .dropDuplicates(["extract_id", "block_no"])
+        .select("*", F.posexplode(lines).alias("pos", "raw"))
+        .select(*carried, "positions", line_no.alias("line_no"), "raw")
+    )

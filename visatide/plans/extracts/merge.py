@@ -5,37 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visatide.functions.arrays import drop_first
 from visatide.functions.fetches import succeeded
-from visatide.functions.text import is_filled
+from visatide.functions.text import drop_final_break, is_filled
 from visatide.operators.ordered import OrderedGroups
-from visatide.plans.extracts.lines import DOWNLOAD_ORDER, split_lines, successful_downloads
+from visatide.plans.extracts.lines import DOWNLOAD_ORDER, successful_downloads
 from visatide.sources.sinks import write_texts
 from visatide.workspace import settle
 
 
 def place_downloads(extracts: DataFrame) -> DataFrame:
-    """Give each download's ``lines`` that go into its export, and how many ``lines_before`` them there are.
+    """Give the ``text`` that each download adds to its export, and how many ``lines_before`` it there are.
 
     The first download keeps its header and the later ones lose theirs. Offsets come from line counts alone, so
     the text of an export never has to meet in one task.
     """
     filled = extracts.where(succeeded() & is_filled("payload"))
-    lines = split_lines(F.regexp_replace("payload", r"\r\n?", "\n"))
-    sizes = filled.select("export_id", *DOWNLOAD_ORDER, (F.array_size(lines) - 1).alias("data_lines")).distinct()
-    offsets = (
-        OrderedGroups.by_sorting(sizes, ["export_id"], DOWNLOAD_ORDER)
-        .with_sum_before("data_before", F.col("data_lines"))
-        .select("export_id", "extract_id", F.expr("coalesce(data_before + 1, 0)").alias("lines_before"))
-    )
-    placed = successful_downloads(filled).join(settle(offsets), "extract_id")
-    headers_to_drop = F.least("lines_before", F.lit(1))
-    return placed.select("export_id", "extract_id", "lines_before", drop_first(lines, headers_to_drop).alias("lines"))
+    unique = successful_downloads(filled).dropDuplicates(["extract_id"])
+    placed = _with_text(unique).join(settle(_offsets(filled)), "extract_id")
+    below_header = F.substr("text", F.instr("text", "\n") + 1)
+    text = F.when(F.col("lines_before") == 0, F.col("text")).otherwise(below_header)
+    return placed.select("export_id", "extract_id", "lines_before", text.alias("text"))
 
 
 def merged_lines(placed: DataFrame) -> DataFrame:
     """Number the lines of each merged export from 1."""
-    lines = placed.select("*", F.posexplode_outer("lines").alias("pos", "line")).where(F.isnotnull("pos"))
+    lines = placed.select("*", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     return lines.select("export_id", F.expr("lines_before + pos + 1").alias("line_no"), "extract_id", "line")
 
 
@@ -44,5 +38,22 @@ def write_merged(placed: DataFrame, path: str) -> None:
 
     A large export is spread over several files, which follow each other in order of name.
     """
-    texts = placed.where(F.array_size("lines") > 0).withColumn("text", F.array_join("lines", "\n")).drop("lines")
-    write_texts(texts.orderBy("export_id", "lines_before"), path, "export_id", "text")
+    write_texts(placed.orderBy("export_id", "lines_before"), path, "export_id", "text")
+
+
+def _with_text(downloads: DataFrame) -> DataFrame:
+    """Add the payload's lines as ``text``, with a single LF between them."""
+    with_lf = F.replace(F.replace("payload", F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    return downloads.withColumn("text", with_lf).withColumn("text", drop_final_break("text"))
+
+
+def _offsets(downloads: DataFrame) -> DataFrame:
+    """Place the downloads that add at least one line to their export."""
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    sizes = _with_text(downloads).select("export_id", *DOWNLOAD_ORDER, breaks.alias("data_lines")).distinct()
+    return (
+        OrderedGroups.by_sorting(sizes, ["export_id"], DOWNLOAD_ORDER)
+        .with_sum_before("data_before", F.col("data_lines"))
+        .where("data_before IS NULL OR data_lines > 0")
+        .select("export_id", "extract_id", F.expr("coalesce(data_before + 1, 0)").alias("lines_before"))
+    )

@@ -10,23 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visatide.functions.markup import page_text
+from visatide.workspace import settle
 
 # Status notices recur from page to page. Words on a smaller share of the pages are news and names.
 _LEAST_PAGE_SHARE = 0.02
 _MOST_WORDS = 20_000
 
 
-def with_words(pages: DataFrame) -> DataFrame:
-    """Replace each page's ``html`` by the distinct ``words`` of its visible text.
-
-    Every page has the empty word, so that the vocabulary is never empty.
-    """
-    words = F.regexp_extract_all(page_text("html"), F.lit(r"[\p{L}\p{N}]++"), 0)
-    return pages.withColumn("words", F.array_union(words, F.array(F.lit("")))).drop("html")
-
-
-def train(labelled: DataFrame, model_path: str) -> PipelineModel:
-    """Fit naive Bayes on the presence of ``words`` to the pages' ``reviewed_status``, and save it."""
+def train(pages: DataFrame, model_path: str) -> None:
+    """Fit naive Bayes on the presence of words to the pages that have a ``reviewed_status``, and save it."""
+    labelled = settle(_with_words(pages.select("reviewed_status", "html").dropna()))
     if labelled.isEmpty():
         raise ValueError("There are no labelled pages to learn from")
     stages = [
@@ -36,20 +29,21 @@ def train(labelled: DataFrame, model_path: str) -> PipelineModel:
         ),
         NaiveBayes(modelType="bernoulli"),
     ]
-    model = Pipeline(stages=stages).fit(labelled)
-    model.write().overwrite().save(model_path)
-    return model
-
-
-def predict(model: PipelineModel, pages: DataFrame) -> DataFrame:
-    """Replace the pages' ``words`` by ``predicted_status`` and its ``confidence``."""
-    indexer, *scoring = model.stages
-    return (
-        PipelineModel(scoring)
-        .transform(pages)
-        .select(
-            *pages.drop("words").columns,
-            F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int")).alias("predicted_status"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-        )
+    Pipeline(stages=stages).fit(labelled).write().overwrite().save(model_path)
+
+
+def predict(model_path: str, pages: DataFrame) -> DataFrame:
+    """Replace the pages' ``html`` by ``predicted_status`` and its ``confidence``."""
+    indexer, *scoring = PipelineModel.load(model_path).stages
+    scored = PipelineModel(scoring).transform(_with_words(pages))
+    return scored.select(
+        *pages.drop("html").columns,
+        F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int")).alias("predicted_status"),
+        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
+
+
+def _with_words(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` by its distinct visible ``words``. All pages have the empty word, so no vocabulary is empty."""
+    words = F.regexp_extract_all(page_text("html"), F.lit(r"[\p{L}\p{N}]++"), 0)
+    return pages.withColumn("words", F.array_union(words, F.array(F.lit("")))).drop("html")

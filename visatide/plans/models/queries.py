@@ -25,13 +25,18 @@ def pool_raking(spark: SparkSession, data_dir: str, sweeps: int = 20) -> DataFra
 
 
 def invitation_likelihood(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, score_from: date = date(2025, 3, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    score_from: date = date(2025, 3, 1),
+    saved_model: str | None = None,
 ) -> DataFrame:
-    """Learn the chance of an invitation from the months before ``score_from``, save the model and score the rest."""
+    """Learn the chance of an invitation from earlier months, or take a saved model, and score the later months."""
     examples = settle(invitations.examples(read_table(spark, data_dir, "eoi_records")))
-    path = f"{output_folder(spark, output_dir, 'models')}/invitation_model"
-    model = invitations.train(examples.where(F.col("period") < score_from), path)
-    return invitations.score(model, examples.where(F.col("period") >= score_from)).drop(*invitations.PREDICTORS)
+    if saved_model is None:
+        saved_model = f"{output_folder(spark, output_dir, 'models')}/invitation_model"
+        invitations.train(examples.where(F.col("period") < score_from), saved_model)
+    return invitations.score(saved_model, examples.where(F.col("period") >= score_from)).drop(*invitations.PREDICTORS)
 
 
 def employment_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
@@ -40,16 +45,19 @@ def employment_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) ->
 
 
 def status_text_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, score_from: date = date(2026, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    score_from: date = date(2026, 1, 1),
+    saved_model: str | None = None,
 ) -> DataFrame:
-    """Learn program status from the labelled pages before ``score_from``, save the model and score the later ones."""
+    """Learn program status from earlier labelled pages, or take a saved model, and score the later pages."""
     is_earlier = F.col("fetched_at") < F.lit(score_from).cast("timestamp_ntz")
     pages = read_documents(spark, data_dir, "program_pages").where(delivered("html"))
-    needed = pages.where(~is_earlier | F.isnotnull("reviewed_status"))
-    worded = settle(page_status.with_words(needed.select("page_id", "fetched_at", "reviewed_status", "html")))
-    path = f"{output_folder(spark, output_dir, 'models')}/page_status_model"
-    model = page_status.train(worded.where(is_earlier), path)
-    return page_status.predict(model, worded.where(~is_earlier).drop("fetched_at"))
+    if saved_model is None:
+        saved_model = f"{output_folder(spark, output_dir, 'models')}/page_status_model"
+        page_status.train(pages.where(is_earlier), saved_model)
+    return page_status.predict(saved_model, pages.where(~is_earlier).select("page_id", "reviewed_status", "html"))
 
 
 def occupation_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visatide.functions.text import is_filled
-from visatide.operators.joins import has_at_most
 from visatide.plans.eoi.records import points_score
 from visatide.workspace import settle
 
@@ -30,7 +29,7 @@ def segment(profiles: DataFrame, count: int) -> DataFrame:
     """Cluster the profiles by k-means. Segments are numbered from the least to the most competitive."""
     points = settle(profiles).withColumn("features", array_to_vector(F.array(*_BANDS)))
     # Spark's k-means needs two different points.
-    if has_at_most(points.select(*_BANDS).distinct(), 1):
+    if points.select(*_BANDS).distinct().count() < 2:
         return points.select(*profiles.columns, F.lit(0).alias("segment"))
     model = KMeans(k=count, seed=1, tol=1e-3).fit(points)
     toughness = [high - low for low, _, high in model.clusterCenters()]

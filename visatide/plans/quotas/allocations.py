@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visatide.functions.arrays import computed_once, first_where, index_of
+from visatide.functions.arrays import computed_once, first_per_key, first_where, index_of
 from visatide.functions.text import grouped_number
 from visatide.operators.ordered import OrderedGroups
 from visatide.plans.quotas.tables import state_tables
@@ -20,11 +20,10 @@ _TOTAL_ROW = "Total"
 
 def allocation_figures(pages: DataFrame) -> DataFrame:
     """Give the readable ``places`` per page, state and subclass, from the state's first row on the page."""
-    first_row = F.get("lines", index_of("lines.state", F.col("state")))
     return (
         _subclass_columns(pages)
-        .withColumn("state", F.explode(F.array_distinct("lines.state")))
-        .select("state", "subclass", "page_id", "fetched_at", first_row["places"].alias("places"))
+        .withColumn("line", F.explode(first_per_key("lines", "state")))
+        .select("line.state", "subclass", "page_id", "fetched_at", "line.places")
         .where((F.col("state") != _TOTAL_ROW) & F.isnotnull("places"))
     )
 

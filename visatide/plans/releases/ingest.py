@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from visatide.functions.delimited import split_record
 from visatide.functions.names import folder_label
 from visatide.plans.releases import discovery
-from visatide.plans.releases.records import typed_records
+from visatide.plans.releases.records import spread, typed_records
 from visatide.sources.archives import record_blocks
 from visatide.sources.sinks import accepted, gathered, write_report, write_table, write_with_quarantine
 from visatide.workspace import run_together, settle
@@ -47,20 +47,23 @@ def ingest_latest(
 def write_records(blocks: DataFrame, path: str, row_limit: int) -> DataFrame:
     """Write the records of ``record_blocks``, in files of at most ``row_limit`` rows.
 
-    A member above the limit that has a ``state_name`` column gets one folder per state; all other members share
-    the folder ``part=unsplit``. No task parses or writes more than about ``row_limit`` records of one member.
+    A member above the limit that has a ``state_name`` column gets a folder ``file=<member>/state=<state>`` per
+    state; all other members share ``file=unsplit/state=all``. Records are parsed block by block on all executors,
+    and only then brought together by folder.
     """
     has_states = F.array_contains(split_record(F.col("header")), "state_name")
-    split_name = F.when((F.col("record_count") > row_limit) & has_states, F.concat_ws("_", "archive_id", "member"))
-    planned = blocks.withColumns({"split_name": split_name, "stretch": F.floor(F.col("records_before") / row_limit)})
-    records = typed_records(gathered(planned, "archive_id", "member", "stretch"))
+    label = folder_label(F.concat_ws("_", "archive_id", "member"))
+    planned = spread(blocks).withColumn("split_label", F.when((F.col("record_count") > row_limit) & has_states, label))
+    records = typed_records(planned.drop("record_count")).where("record_no IS NOT NULL OR problem IS NOT NULL")
 
-    dropped = F.when(F.isnotnull("split_name") & F.isnull("state_name"), "null_state")
-    part = F.when(F.isnotnull("split_name"), folder_label(F.concat("split_name", F.lit("_"), "state_name")))
-    routed = (
-        records.where("record_no IS NOT NULL OR problem IS NOT NULL")
-        .withColumns({"problem": F.coalesce("problem", dropped), "part": F.coalesce(part, F.lit("unsplit"))})
-        .drop("split_name", "stretch", "record_count")
+    is_split = F.isnotnull("split_label")
+    routed = records.withColumns(
+        {
+            "problem": F.coalesce("problem", F.when(is_split & F.isnull("state_name"), "null_state")),
+            "file": F.coalesce("split_label", F.lit("unsplit")),
+            "state": F.coalesce(F.when(is_split, folder_label(F.col("state_name"))), F.lit("all")),
+        }
     )
-    stored = write_with_quarantine(routed, path, "problem", ["part"], max_rows_per_file=row_limit)
+    by_folder = gathered(routed.drop("split_label"), "archive_id", "member", "state")
+    stored = write_with_quarantine(by_folder, path, "problem", ["file", "state"], max_rows_per_file=row_limit)
     return accepted(stored).drop("problem")

@@ -25,12 +25,13 @@ def export_tables(pages: DataFrame, output_dir: str) -> DataFrame:
     A page's rows lie together and in order. ``pages`` lists the rows and columns saved for each page; where
     there are none, its record points to the page's HTML under ``raw_html`` instead.
     """
-    parsed = settle(with_data_tables(pages).select("page_id", "tables", "html"))
+    origin = [name for name in ("page_id", "path") if name in pages.columns]
+    parsed = settle(with_data_tables(pages).select(*origin, "tables", "html"))
     raw_html = f"{output_dir}/raw_html"
     is_empty = F.array_size("tables") == 0
     records, total = counting(
         parsed.select(
-            "page_id",
+            *origin,
             F.array_size(F.flatten("tables.rows")).alias("rows_saved"),
             F.array_size(F.array_distinct(F.flatten("tables.names"))).alias("columns_saved"),
             F.when(is_empty, raw_html).alias("html_saved_to"),

@@ -12,6 +12,8 @@ from visatide.functions.names import column_names, number_repeats, safe_name
 from visatide.functions.text import blank_to_null
 
 SEARCH_PARAMETERS = ("occupation", "point", "nominated_state")
+
+# The note in the record that stands in for a page without data rows.
 NO_DATA_NOTE = "No HTML tables found; saved raw HTML for inspection"
 
 

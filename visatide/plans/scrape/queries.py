@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from visatide.plans.quotas.tables import STREAM_COLUMN
 from visatide.plans.scrape import export, pages, ragged
+from visatide.sources.landed import read_page_files
 from visatide.sources.sinks import VERDICT, write_table, write_texts, write_with_quarantine
 from visatide.sources.tables import read_documents, read_table
 from visatide.workspace import output_folder
@@ -20,9 +21,12 @@ _MAIN_COLUMNS = {
 }
 
 
-def table_scrape(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stack all tables of each result page into CSV, and keep the HTML of pages without data."""
-    return export.export_tables(_pages(spark, data_dir), output_folder(spark, output_dir, "scrape"))
+def table_scrape(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, html_folder: str | None = None
+) -> DataFrame:
+    """Stack the tables of each result page, or file in ``html_folder``, into CSV; pages without data are kept."""
+    results = read_page_files(spark, html_folder) if html_folder else _pages(spark, data_dir)
+    return export.export_tables(results, output_folder(spark, output_dir, "scrape"))
 
 
 def tagged_table_scrape(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

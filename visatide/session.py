@@ -10,6 +10,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Collected text compresses well, so a file's size understates what broadcasting its rows would take.
+    "spark.sql.sources.fileCompressionFactor": "10",
+    # Pages and archives are large values, and the reader holds a whole batch of them.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column operation makes large expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -29,7 +33,12 @@ LOCAL_SETTINGS = {
     # Many short jobs share one JVM, so they should share generated code and Python workers too.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
+    "spark.buffer.pageSize": "4m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    ),
+    # Spark describes a plan anew after every stage, although nothing shows it here.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
 

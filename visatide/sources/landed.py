@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the ``*.csv`` files below ``folder`` as successful rows of ``eoi_extracts``, with their ``path``."""
-    files = _files(spark, folder, "*.[cC][sS][vV]", "extract_id")
-    return files.withColumn("payload", F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
+    return _as_text(_files(spark, folder, "*.[cC][sS][vV]", "extract_id"), "payload")
+
+
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the ``*.html`` files below ``folder`` as successful rows of a table of pages, with their ``path``."""
+    return _as_text(_files(spark, folder, "*.[hH][tT][mM][lL]", "page_id"), "html")
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +21,10 @@ def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     return _files(spark, folder, "*.[zZ][iI][pP]", "archive_id").withColumnsRenamed({"path": "url", "content": "body"})
 
 
+def _as_text(files: DataFrame, name: str) -> DataFrame:
+    return files.withColumn(name, F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
+
+
 def _files(spark: SparkSession, folder: str, pattern: str, id_name: str) -> DataFrame:
     """The id is a hash of the path, so a file keeps it from run to run."""
     files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)

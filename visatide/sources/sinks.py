@@ -97,8 +97,9 @@ def accepted(stored: DataFrame) -> DataFrame:
 
 def write_report(findings: DataFrame, path: str, subject: str) -> DataFrame:
     """Store findings as a table, since there may be any number of them, and log how many there are."""
-    stored = write_table(findings, path)
-    _log_finding(stored.count(), subject, path)
+    counted, count_of = counting(findings, findings=F.count("*"))
+    stored = write_table(counted, path)
+    _log_finding(count_of("findings"), subject, path)
     return stored
 
 

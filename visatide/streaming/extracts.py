@@ -25,7 +25,7 @@ def ingest_extracts(spark: SparkSession, landing_dir: str, store_dir: str) -> Da
         ids = batch.select("extract_id", F.lit(batch_id).cast("long").alias("batch"))
         ledger = write_table(ids, f"{store_dir}/ledger", ["batch"], keep_other_folders=True)
         known = ledger.where(F.col("batch") < batch_id).select("extract_id").distinct()
-        lines = _stored_lines(batch.dropDuplicates(["extract_id"]).join(known, "extract_id", "left_anti"), batch_id)
+        lines = _stored_lines(batch.join(known, "extract_id", "left_anti"), batch_id)
         write_table(gathered(lines, "month"), path, [VERDICT, "month", "batch"], keep_other_folders=True)
 
     drain(landed, store_dir, apply)
