@@ -78,6 +78,13 @@ def test_releases_may_repeat_and_come_in_any_order(spark, awkward_dir, out):
     assert spark.read.parquet(f"{out}/null_key").count() == applied.count() - identified.count()
 
 
+def test_a_later_run_applies_only_the_new_releases(spark, tables, out):
+    rows = [{"release_month": month, "region_id": n, "obs_month": RELEASES[0]} for n, month in enumerate(RELEASES)]
+    queries.nowcast_upsert(spark, tables.put("employment_rows", rows[:1]), out)
+    table = queries.nowcast_upsert(spark, tables.put("employment_rows", rows), out, since=RELEASES[2])
+    assert_same_rows(table.select("region_id"), [(0,), (2,)])
+
+
 def test_quantiles_are_within_one_percent_of_rank(spark, data_dir):
     _, groups = run_sql(
         data_dir,

@@ -172,3 +172,12 @@ def test_a_refresh_leaves_other_months_alone(spark, tables, out):
     assert set(Path(out, "month=2025-12").iterdir()) == december
     counts = table.select("as_at_month", "eoi_count", "written_by")
     assert_same_rows(counts, [("12/2025", 1, "first"), ("01/2026", 2, "second")])
+
+
+def test_a_later_run_reads_only_the_new_load(spark, tables, out):
+    old, new = {"loaded_at": datetime(2026, 1, 5)}, {"eoi_id": 2, "as_at_month": "02/2026"}
+    for job in (queries.eoi_upsert, queries.write_periods):
+        job(spark, tables.put("eoi_records", [old]), out)
+        tables.put("eoi_records", [{**old, "as_at_month": "12/2025"}, new])
+        table = job(spark, tables.path, out, since=date(2026, 2, 1), first_load=False)
+        assert_same_rows(table.select("as_at_month"), [("01/2026",), ("02/2026",)])

@@ -13,7 +13,7 @@ from typing import Any, get_type_hints
 from visatide.catalog import jobs
 from visatide.plans.eoi.records import Selection
 from visatide.plans.releases.ingest import ROW_LIMIT
-from visatide.session import build_session
+from visatide.session import build_session, local_session
 
 _OPTION_STYLES: dict[Any, dict[str, Any]] = {
     str: {},
@@ -35,8 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    job, result_path = jobs()[options.pop("job")], options.pop("result")
-    result = job(build_session(), **options)
+    job, result_path, cores = jobs()[options.pop("job")], options.pop("result"), options.pop("local_cores")
+    result = job(local_session(cores) if cores else build_session(), **options)
     if result_path:
         result.write.parquet(result_path)
     else:
@@ -48,13 +48,15 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="visatide", description="Run a job on a folder of collected tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
-        _add_options(commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__), job)
+        about = job.__doc__.replace("``", "")
+        _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
     return parser
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("data_dir", help="folder of collected tables")
     command.add_argument("--result", help="new folder for the result as Parquet; without it the first rows are shown")
+    command.add_argument("--local-cores", type=int, help="run on this many cores, with settings for one machine")
     types, everyday = get_type_hints(job), _everyday_defaults()
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         flag, default = f"--{name.replace('_', '-')}", everyday.get(name, parameter.default)

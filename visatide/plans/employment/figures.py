@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +21,14 @@ def newest_release(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("release_month") == rows.select(F.max("release_month")).scalar())
 
 
-def release_months(rows: DataFrame) -> list[date]:
-    """Fetch the release months, oldest first; the calendar bounds their number."""
-    return sorted(row[0] for row in rows.select("release_month").distinct().collect())
+def apply_releases(rows: DataFrame, store_dir: str) -> DataFrame:
+    """Apply the releases in ``rows``, oldest first, and return the table. The calendar bounds their number."""
+    months = sorted(row[0] for row in rows.select("release_month").distinct().collect())
+    if not months:
+        return apply_release(rows, store_dir, "none")
+    for month in months:
+        table = apply_release(rows.where(F.col("release_month") == month), store_dir, str(month))
+    return table
 
 
 def apply_release(release: DataFrame, store_dir: str, release_name: str) -> DataFrame:

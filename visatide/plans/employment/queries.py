@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,13 @@ def write_state_parts(
     return parts.summarise_files(parts.write_by_state(_rows(spark, data_dir), path, row_limit))
 
 
-def nowcast_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the releases, oldest first, into one table of the newest figure per region, group and month."""
-    rows, folder = _rows(spark, data_dir), output_folder(spark, output_dir, "employment-figures")
-    for month in figures.release_months(rows) or [None]:
-        table = figures.apply_release(rows.where(F.col("release_month") == month), folder, str(month))
-    return table
+def nowcast_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
+    """Merge all releases, or those ``since`` a month, into a table of the newest figure per region, group and month."""
+    rows = _rows(spark, data_dir)
+    due = rows.where(F.col("release_month") >= since) if since else rows
+    return figures.apply_releases(due, output_folder(spark, output_dir, "employment-figures"))
 
 
 def nowcast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

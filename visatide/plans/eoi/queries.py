@@ -114,23 +114,39 @@ def validate_eoi_records(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def eoi_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, second_load_from: date = date(2026, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: date = date(2026, 1, 1),
+    first_load: bool = True,
 ) -> DataFrame:
-    """Build the table of current monthly snapshots from a first load, then merge the later arrivals into it."""
-    earlier, later = _split_by_arrival(read_table(spark, data_dir, "eoi_records"), second_load_from)
+    """Merge the records loaded ``since`` a day into the table of current monthly snapshots.
+
+    With ``first_load``, the table is built from the earlier records beforehand.
+    """
+    earlier, later = _split_by_arrival(read_table(spark, data_dir, "eoi_records"), since)
     folder = output_folder(spark, output_dir, "eoi-snapshots")
-    store.apply_load(earlier, folder, f"before-{second_load_from}")
-    return store.apply_load(later, folder, f"from-{second_load_from}")
+    if first_load:
+        store.apply_load(earlier, folder, f"before-{since}")
+    return store.apply_load(later, folder, f"from-{since}")
 
 
 def write_periods(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, refresh_from: date = date(2026, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: date = date(2026, 1, 1),
+    first_load: bool = True,
 ) -> DataFrame:
-    """Store the six-dimension counts by month, then refresh only the months that later arrivals touch."""
+    """Refresh the stored six-dimension counts of only those months that have records loaded ``since`` a day.
+
+    With ``first_load``, the table is built from the earlier records beforehand.
+    """
     records = read_table(spark, data_dir, "eoi_records")
-    earlier, later = _split_by_arrival(records, refresh_from)
+    earlier, later = _split_by_arrival(records, since)
     path = f"{output_folder(spark, output_dir, 'eoi-counts')}/monthly_counts"
-    store.refresh_monthly_counts(earlier, earlier, path, "build")
+    if first_load:
+        store.refresh_monthly_counts(earlier, earlier, path, "build")
     stored = store.refresh_monthly_counts(records, later, path, "refresh")
     return stored.groupBy("as_at_month").agg(
         F.count("*").alias("cube_rows"),

@@ -34,6 +34,7 @@ LOCAL_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.buffer.pageSize": "4m",
+    "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
     ),
