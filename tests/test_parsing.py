@@ -1,4 +1,4 @@
-"""The expressions that read HTML and CSV, against the standard library on jumbled input."""
+"""The expressions that read text, HTML and CSV, against the standard library on jumbled input."""
 
 import csv
 import random
@@ -10,6 +10,7 @@ from tests.support import assert_same_rows
 from visatide.functions.delimited import join_record, split_record
 from visatide.functions.html_tables import table_cells
 from visatide.functions.markup import page_text
+from visatide.functions.text import WHITE_SPACE, ZERO_WIDTH_SPACE, strip, strip_column
 
 # Pieces of markup, made up for these tests, that are strung together in any order.
 MARKUP = [
@@ -55,3 +56,9 @@ def test_joined_fields_split_back(spark):
     texts = jumbles('a,"\r\n|', 1000, 12)
     again = F.array_join(split_record(join_record(F.split("text", r"\|"))), "|").alias("again")
     assert_same_rows(frame_of(spark, texts).select("text", again), zip(texts, texts))
+
+
+def test_both_ways_to_trim_agree_with_python(spark):
+    texts = ["", *jumbles([*"a!~\x7f\xe9\x00" * 4, *WHITE_SPACE, ZERO_WIDTH_SPACE], 2000, 4)]
+    trimmed = frame_of(spark, texts).select("text", strip("text").alias("any"), strip_column("text").alias("column"))
+    assert_same_rows(trimmed, [(text, text.strip(WHITE_SPACE), text.strip(WHITE_SPACE)) for text in texts])

@@ -18,7 +18,7 @@ def parts(spark, *rows):
 
 
 def test_any_text_survives_csv(spark, out):
-    texts = ["", None, " padded ", "a,b", '"', "back\\", 'x\\"y', "\n", "a\r\nb\r", "#comment", "null", "﻿", "\t"]
+    texts = ["", None, " padded ", "a,b", '"', "back\\", 'x\\"y', "\n", "a\r\nb\r", "#comment", "null", "\ufeff", "\t"]
     rows = [(text, n) for n, text in enumerate(texts)]
     assert_same_rows(write_csv(spark.createDataFrame(rows, "text string, n int"), f"{out}/[a]*"), rows)
 

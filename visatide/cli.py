@@ -28,6 +28,22 @@ _OPTION_STYLES: dict[Any, dict[str, Any]] = {
     Sequence[int | str]: {"nargs": "*", "type": lambda text: int(text) if text.isdecimal() else text},
 }
 
+# What the options that several jobs share mean; a job's description explains its own.
+_OPTION_HELP = {
+    "output_dir": "folder for what the job writes; without it, a new one in the shared folder",
+    "landing_dir": "folder with one subfolder of landed Parquet files per table",
+    "occupation": "search term for the occupation's code or name",
+    "point": "points, exactly as they are written",
+    "nominated_state": "search term for the state",
+    "visa_type": "search term for the visa",
+    "months": "months as MM/YYYY; all if none are given",
+    "run_date": "day of the run as YYYY-MM-DD",
+    "months_to_check": "number of release months to look back over",
+    "row_limit": "most rows per file",
+    "zip_folder": "folder of zip files to read instead of the table of archives",
+    "saved_model": "folder of a model to score with instead of training one",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names, and save its result or show the first rows."""
@@ -60,7 +76,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     types, everyday = get_type_hints(job), _everyday_defaults()
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         flag, default = f"--{name.replace('_', '-')}", everyday.get(name, parameter.default)
-        command.add_argument(flag, default=default, help="default: %(default)s", **_OPTION_STYLES[types[name]])
+        about = _OPTION_HELP.get(name, "") + ("" if default in (None, ()) else " (default: %(default)s)")
+        command.add_argument(flag, default=default, help=about, **_OPTION_STYLES[types[name]])
 
 
 def _everyday_defaults() -> dict[str, Any]:

@@ -24,6 +24,13 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def strip_column(name: str) -> Column:
+    """Do what ``strip`` does, but let values that begin and end in visible ASCII pass without its slow search."""
+    encoded = F.col(name).cast("binary")
+    first, last = (F.substring(encoded, position, 1).between(F.lit(b"!"), F.lit(b"~")) for position in (1, -1))
+    return F.when(first & last, F.col(name)).otherwise(strip(name))
+
+
 def empty_to_null(text: Column | str) -> Column:
     """Turn empty text into null."""
     return F.nullif(text, F.lit(""))

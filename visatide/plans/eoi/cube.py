@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visatide.plans.eoi.records import CELL_DIMENSIONS, DIMENSIONS, Selection, dated
@@ -44,20 +44,21 @@ def resolve_dimensions(chosen: Sequence[int | str]) -> list[str]:
 def subtotals(records: DataFrame) -> DataFrame:
     """Count distinct EOIs per month for every on/off setting of the optional dimensions.
 
-    Distinct counts cannot be summed from finer ones, so each level has to see the ids. They travel as 64-bit
-    masks of neighbouring ids, which shrinks the coarse levels before the shuffle and keeps the count exact.
+    Distinct counts cannot be summed from finer ones, but that only matters for the few EOIs that a correction
+    puts into several cells of a month. Those keep their id through all levels, and the others are simply added up.
+    The window sees each cell of an EOI once, however many records repeat it.
     """
-    masks = dated(records).selectExpr(
-        "as_at_month", *OPTIONAL, "shiftright(eoi_id, 6) AS word", "shiftleft(1L, int(eoi_id & 63)) AS bits"
-    )
-    fixed = ["as_at_month", "word"]
+    cells = dated(records).select("as_at_month", "eoi_id", *OPTIONAL).distinct()
+    has_several = F.count("*").over(Window.partitionBy("eoi_id", "as_at_month")) > 1
+    fixed = ["as_at_month", "kept_id"]
     levels = [[*fixed, *shown] for size in range(len(OPTIONAL) + 1) for shown in combinations(OPTIONAL, size)]
     shown = F.concat(*(F.when(F.grouping(name) == 0, "Y").otherwise("N") for name in OPTIONAL))
     return (
-        masks.groupingSets(levels, *fixed, *OPTIONAL)
-        .agg(shown.alias("shown"), F.bit_or("bits").alias("bits"))
+        cells.withColumn("kept_id", F.when(has_several, F.col("eoi_id")))
+        .groupingSets(levels, *fixed, *OPTIONAL)
+        .agg(shown.alias("shown"), F.count("*").alias("cells"))
         .groupBy("as_at_month", "shown", *OPTIONAL)
-        .agg(F.sum(F.bit_count("bits")).alias("eoi_count"))
+        .agg(F.sum(F.when(F.isnull("kept_id"), F.col("cells")).otherwise(1)).alias("eoi_count"))
     )
 
 

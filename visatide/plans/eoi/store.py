@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visatide.functions.months import is_month, month_folder, parse_month
-from visatide.functions.text import blank_to_null
+from visatide.functions.text import empty_to_null, strip_column
 from visatide.operators.latest import latest_per_key
 from visatide.plans.eoi.cube import count_eois
 from visatide.plans.eoi.periods import month_list
@@ -27,7 +27,7 @@ def typed_records(records: DataFrame) -> DataFrame:
         "record_id",
         "eoi_id",
         F.struct(*EXPORT_DIMENSIONS, "loaded_at").alias("raw"),
-        *(blank_to_null(name).alias(name) for name in EXPORT_DIMENSIONS),
+        *(empty_to_null(strip_column(name)).alias(name) for name in EXPORT_DIMENSIONS),
     ).withColumns({"period": parse_month("as_at_month"), "score": points_score()})
     reason = F.when(F.isnull("period"), "bad_month").when(F.isnotnull("points") & F.isnull("score"), "bad_points")
     return cleaned.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visatide.functions.text import strip
+from visatide.functions.text import strip_column
 from visatide.operators.components import connected_components
 from visatide.operators.joins import salt_of, salted_join, with_group_totals
 from visatide.plans.eoi.cube import count_eois
@@ -20,7 +20,7 @@ def label_families(records: DataFrame) -> DataFrame:
     Labels with one code are one node of the graph. Each title links its codes to the least of them, which
     connects the same nodes as linking every pair would.
     """
-    labelled = records.select("eoi_id", F.lower(strip("occupation")).alias("label"))
+    labelled = records.select("eoi_id", F.lower(strip_column("occupation")).alias("label"))
     counts = count_eois(labelled.where(F.col("label").rlike(rf"(?s)\A[0-9]{{{_CODE_DIGITS}}} .")), ["label"])
     labels = settle(counts).withColumns(
         {"node": F.substring("label", 1, _CODE_DIGITS), "title": F.substr("label", F.lit(_CODE_DIGITS + 2))}
