@@ -68,6 +68,12 @@ def test_states_survive_the_round_trip_in_small_files(spark, data_dir, out, capl
     assert f"Dropped {dropped} rows" in caplog.text
 
 
+def test_states_survive_as_csv_too(spark, awkward_dir, out):
+    as_csv = queries.write_state_parts(spark, awkward_dir, out, row_limit=50, as_csv=True)
+    assert_same_rows(as_csv, tuples(queries.write_state_parts(spark, awkward_dir, row_limit=50)))
+    assert max(len(file.read_bytes().splitlines()) for file in Path(out).rglob("*.csv")) == 1 + 50
+
+
 def test_releases_may_repeat_and_come_in_any_order(spark, awkward_dir, out):
     rows = read_table(spark, awkward_dir, "employment_rows")
     for month in [*RELEASES[::-1], RELEASES[1]]:

@@ -1,8 +1,11 @@
 """Extracting tables of visa places."""
 
+import csv
 import html
+import io
 import json
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -110,6 +113,20 @@ def test_state_tables_keep_every_column(spark, data_dir):
     assert_same_rows(queries.state_allocations(spark, data_dir), expected)
 
 
+def test_the_newest_tables_with_rows_become_spreadsheets(spark, data_dir, out):
+    sheets, expected = queries.quota_spreadsheets(spark, data_dir, out), []
+    for kind in ("national", "state"):
+        page = [page for page, _, body in tables_of(data_dir, kind) if body][-1]
+        extract = queries.national_quotas if kind == "national" else queries.state_allocations
+        cells = extract(spark, data_dir).where(f"page_id = {page['page_id']}").select("row_idx", "column_name", "value")
+        (file,) = Path(out, "spreadsheets", f"page_kind={kind}").glob("part-*")
+        text = file.read_text(encoding="utf-8")
+        rows = list(csv.DictReader(io.StringIO(text)))
+        assert_same_rows(cells, [(r, name, value or None) for r, row in enumerate(rows) for name, value in row.items()])
+        expected.append((kind, page["page_id"], page["fetched_at"], len(rows), len(rows[0]), text.removesuffix("\n")))
+    assert_same_rows(sheets, expected)
+
+
 def test_runs_are_judged_by_their_pages(spark, data_dir):
     runs = [page["run_id"] for page in stored_rows(data_dir, "quota_pages")]
     good = [{page["run_id"] for page, *_ in tables_of(data_dir, kind)} for kind in ("national", "state")]

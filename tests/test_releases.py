@@ -173,6 +173,12 @@ def test_the_latest_release_is_stored_whole(spark, data_dir):
     assert_same_rows(queries.release_ingest(spark, data_dir), expected)
 
 
+def test_a_release_reads_back_the_same_from_csv(spark, awkward_dir, out):
+    as_csv = queries.release_ingest(spark, awkward_dir, out, as_csv=True)
+    assert_same_rows(as_csv, tuples(queries.release_ingest(spark, awkward_dir)))
+    assert spark.read.csv(f"{out}/records", header=True).columns[-4] == "other_fields"
+
+
 def test_the_stream_keeps_each_newest_sound_download(spark, data_dir):
     newest = {(archive["feed_id"], archive["url"]): archive for archive in filter(by_hand.unzip, in_order(data_dir))}
     members = {key: by_hand.csv_members(archive) for key, archive in newest.items()}

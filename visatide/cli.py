@@ -40,6 +40,7 @@ _OPTION_HELP = {
     "run_date": "day of the run as YYYY-MM-DD",
     "months_to_check": "number of release months to look back over",
     "row_limit": "most rows per file",
+    "as_csv": "write CSV, which a spreadsheet can open, instead of Parquet",
     "zip_folder": "folder of zip files to read instead of the table of archives",
     "saved_model": "folder of a model to score with instead of training one",
 }

@@ -11,7 +11,7 @@ from visatide.functions.names import folder_label
 from visatide.functions.text import is_filled
 from visatide.operators.ordered import OrderedGroups
 from visatide.plans.releases.ingest import ROW_LIMIT
-from visatide.sources.sinks import gathered, write_table
+from visatide.sources.sinks import gathered, write_csv, write_table
 
 log = logging.getLogger(__name__)
 
@@ -42,14 +42,15 @@ def plan_parts(rows: DataFrame, row_limit: int = ROW_LIMIT) -> DataFrame:
     return parts.select(*_STATE_FILE, "part_no", name.alias("part_name"), "row_count", "first_row_id", "last_row_id")
 
 
-def write_by_state(rows: DataFrame, path: str, row_limit: int = ROW_LIMIT) -> DataFrame:
+def write_by_state(rows: DataFrame, path: str, row_limit: int = ROW_LIMIT, as_csv: bool = False) -> DataFrame:
     """Write one folder per release and state, log how many rows have no state, and return the rows read back.
 
     Folders carry a safe label; the state's name stays in the files, so any name survives the round trip.
     """
     has_state = is_filled("state_name")
     labelled = gathered(rows.where(has_state), *_STATE_FILE).withColumn("state", folder_label(F.col("state_name")))
-    stored = write_table(labelled, path, ["release_month", "state"], max_rows_per_file=row_limit)
+    write = write_csv if as_csv else write_table
+    stored = write(labelled, path, ["release_month", "state"], max_rows_per_file=row_limit)
     if dropped := rows.where(F.isnull("state_name") | ~has_state).count():
         log.warning("Dropped %d rows that have no state", dropped)
     return stored.drop("state")

@@ -20,11 +20,11 @@ def export_parts(spark: SparkSession, data_dir: str, row_limit: int = 100) -> Da
 
 
 def write_state_parts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, row_limit: int = ROW_LIMIT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, row_limit: int = ROW_LIMIT, as_csv: bool = False
 ) -> DataFrame:
     """Write the releases to folders by state, in files of limited size, and summarise what is read back."""
     path = f"{output_folder(spark, output_dir, 'state-parts')}/state_parts"
-    return parts.summarise_files(parts.write_by_state(_rows(spark, data_dir), path, row_limit))
+    return parts.summarise_files(parts.write_by_state(_rows(spark, data_dir), path, row_limit, as_csv))
 
 
 def nowcast_upsert(

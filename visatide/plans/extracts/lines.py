@@ -74,6 +74,7 @@ def _blocks(downloads: DataFrame, carried: list[str]) -> DataFrame:
     header = split_record(F.substring_index("text", "\n", 1))
     sound = F.sort_array("header") == F.lit(sorted(TITLES))
     positions = F.when(sound, F.transform(F.lit(list(TITLES)), lambda title: index_of("header", title)))
+    # Every block starts after a line break, so the header is in none of them.
     block = rf"\n([^\n]*(?:\n[^\n]*){{0,{LINES_PER_BLOCK - 1}}}+)"
     blocks = F.when(sound, F.regexp_extract_all(drop_final_break("text"), F.lit(block))).otherwise(F.array("payload"))
     return (

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visatide.functions.arrays import tabulate
+from visatide.functions.delimited import join_record
+from visatide.operators.latest import latest_per_key
+from visatide.plans.quotas.allocations import FETCH_ORDER
 from visatide.plans.quotas.tables import national_tables, state_tables, table_cells
 from visatide.sources.sinks import accepted, write_report, write_table, write_with_quarantine
 from visatide.workspace import run_together
@@ -50,3 +54,22 @@ def extract_both(pages: DataFrame, output_dir: str) -> DataFrame:
     runs = write_table(summary, f"{output_dir}/runs")
     write_report(runs.where("NOT all_ok"), f"{output_dir}/failed_runs", "runs in which an extraction failed")
     return runs
+
+
+def newest_sheets(pages: DataFrame) -> DataFrame:
+    """Give the newest table with rows of each kind of page as a ``csv`` text; a failed page never replaces it."""
+
+    def record(row: Column) -> Column:
+        return join_record(tabulate(F.array_size("names"), lambda i: F.get(row, i)))
+
+    national = national_tables(pages).withColumn("page_kind", F.lit("national"))
+    both = national.unionByName(state_tables(pages).withColumn("page_kind", F.lit("state")))
+    newest = latest_per_key(both.where(F.array_size("body") > 0), ["page_kind"], FETCH_ORDER)
+    return newest.select(
+        "page_kind",
+        "page_id",
+        "fetched_at",
+        F.array_size("body").alias("row_count"),
+        F.array_size("names").alias("column_count"),
+        F.concat_ws("\n", join_record("names"), F.transform("body", record)).alias("csv"),
+    )

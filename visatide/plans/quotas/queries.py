@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from visatide.functions.fetches import delivered
 from visatide.plans.quotas import allocations, extraction, series, tables
+from visatide.sources.sinks import write_texts
 from visatide.sources.tables import read_documents
-from visatide.workspace import output_folder
+from visatide.workspace import output_folder, settle
 
 
 def national_quotas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,6 +29,13 @@ def quota_run_summary(spark: SparkSession, data_dir: str, output_dir: str | None
     return extraction.extract_both(_pages(spark, data_dir), output_folder(spark, output_dir, "quotas"))
 
 
+def quota_spreadsheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Deliver the newest national table and the newest state table as one wide CSV file each."""
+    sheets = settle(extraction.newest_sheets(_pages(spark, data_dir)))
+    write_texts(sheets, f"{output_folder(spark, output_dir, 'quotas')}/spreadsheets", "page_kind", "csv")
+    return sheets
+
+
 def hidden_json_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the HTML that each national page hides in a form field, and say why if that fails."""
     national = _pages(spark, data_dir).where((F.col("page_kind") == "national") & delivered("html"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from visatide.functions.names import folder_label
 from visatide.plans.releases import discovery
 from visatide.plans.releases.records import spread, typed_records
 from visatide.sources.archives import record_blocks
-from visatide.sources.sinks import accepted, gathered, write_report, write_table, write_with_quarantine
+from visatide.sources.sinks import accepted, gathered, write_csv, write_report, write_table, write_with_quarantine
 from visatide.workspace import run_together, settle
 
 # The most rows that are put into one file, so that a spreadsheet can still open it.
@@ -20,7 +21,12 @@ ROW_LIMIT = 1_000_000
 
 
 def ingest_latest(
-    archives: DataFrame, output_dir: str, run_date: date, months_to_check: int = 3, row_limit: int = ROW_LIMIT
+    archives: DataFrame,
+    output_dir: str,
+    run_date: date,
+    months_to_check: int = 3,
+    row_limit: int = ROW_LIMIT,
+    as_csv: bool = False,
 ) -> DataFrame:
     """Store the records of each feed's latest sound release under ``records`` and return them, read back.
 
@@ -37,14 +43,14 @@ def ingest_latest(
     without_release = discovery.release_per_feed(archives, chosen).where("NOT found").select("feed_id")
     records, *_ = run_together(
         archives.sparkSession,
-        lambda: write_records(record_blocks(bodies), f"{output_dir}/records", row_limit),
+        lambda: write_records(record_blocks(bodies), f"{output_dir}/records", row_limit, as_csv),
         lambda: write_report(unreadable, f"{output_dir}/unreadable_archives", "unreadable archives"),
         lambda: write_report(without_release, f"{output_dir}/feeds_without_release", "feeds without a release"),
     )
     return records
 
 
-def write_records(blocks: DataFrame, path: str, row_limit: int) -> DataFrame:
+def write_records(blocks: DataFrame, path: str, row_limit: int, as_csv: bool = False) -> DataFrame:
     """Write the records of ``record_blocks``, in files of at most ``row_limit`` rows.
 
     A member above the limit that has a ``state_name`` column gets a folder ``file=<member>/state=<state>`` per
@@ -65,5 +71,7 @@ def write_records(blocks: DataFrame, path: str, row_limit: int) -> DataFrame:
         }
     )
     by_folder = gathered(routed.drop("split_label"), "archive_id", "member", "state")
-    stored = write_with_quarantine(by_folder, path, "problem", ["file", "state"], max_rows_per_file=row_limit)
-    return accepted(stored).drop("problem")
+    if as_csv:
+        by_folder = by_folder.withColumn("other_fields", F.to_json("other_fields"))
+    write = partial(write_csv if as_csv else write_table, max_rows_per_file=row_limit)
+    return accepted(write_with_quarantine(by_folder, path, "problem", ["file", "state"], write)).drop("problem")

@@ -25,11 +25,12 @@ def release_ingest(
     run_date: date = DEFAULT_RUN_DATE,
     months_to_check: int = 3,
     row_limit: int = ingest.ROW_LIMIT,
+    as_csv: bool = False,
 ) -> DataFrame:
     """Store each feed's latest release, split by state where it is too large, and total what was written."""
     folder = output_folder(spark, output_dir, "releases")
     archives = read_table(spark, data_dir, "release_archives")
-    written = ingest.ingest_latest(archives, folder, run_date, months_to_check, row_limit)
+    written = ingest.ingest_latest(archives, folder, run_date, months_to_check, row_limit, as_csv)
     return written.groupBy("feed_id", "release", "archive_id", "member", "state_name").agg(
         F.count("*").alias("row_count"), F.try_sum("employed").alias("employed_sum")
     )

@@ -14,6 +14,9 @@ from visatide.sources.files import literal_path
 
 log = logging.getLogger(__name__)
 
+# Either ``write_table`` or ``write_csv``.
+Writer = Callable[..., DataFrame]
+
 VERDICT = "verdict"
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
@@ -41,7 +44,7 @@ def write_table(
 
     The output replaces all earlier output, or with ``keep_other_folders`` only the folders that it has rows for.
     """
-    _writer(rows, folders, keep_other_folders).option("maxRecordsPerFile", max_rows_per_file).parquet(path)
+    _writer(rows, folders, keep_other_folders, max_rows_per_file).parquet(path)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
@@ -51,10 +54,15 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def write_csv(
-    rows: DataFrame, path: str, folders: Sequence[str] = (), *, keep_other_folders: bool = False
+    rows: DataFrame,
+    path: str,
+    folders: Sequence[str] = (),
+    *,
+    keep_other_folders: bool = False,
+    max_rows_per_file: int = 0,
 ) -> DataFrame:
     """Write CSV like ``write_table``; every file has its header in the first line and nowhere else."""
-    _writer(rows, folders, keep_other_folders).options(**_CSV_FORMAT).csv(path)
+    _writer(rows, folders, keep_other_folders, max_rows_per_file).options(**_CSV_FORMAT).csv(path)
     reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV_READING)
     return _in_order(reader.csv(literal_path(path)), rows.columns)
 
@@ -78,14 +86,14 @@ def with_verdict(rows: DataFrame, reason: str) -> DataFrame:
 
 
 def write_with_quarantine(
-    rows: DataFrame, path: str, reason: str, folders: Sequence[str] = (), *, max_rows_per_file: int = 0
+    rows: DataFrame, path: str, reason: str, folders: Sequence[str] = (), write: Writer = write_table
 ) -> DataFrame:
     """Write the rows without a ``reason`` to ``verdict=accepted`` and the others to ``verdict=quarantined``.
 
     Both sides come out of one pass and one commit, so they always agree. Returns both.
     """
     counted, count_of = counting(with_verdict(rows, reason), quarantined=F.count(reason))
-    stored = write_table(counted, path, [VERDICT, *folders], max_rows_per_file=max_rows_per_file)
+    stored = write(counted, path, [VERDICT, *folders])
     _log_finding(count_of("quarantined"), "quarantined rows", f"{path}/{VERDICT}={QUARANTINED}")
     return stored
 
@@ -123,7 +131,7 @@ def _log_finding(count: int | None, subject: str, path: str) -> None:
         log.warning("%s: %d, see %s", subject, count, path)
 
 
-def _writer(rows: DataFrame, folders: Sequence[str], keep_other_folders: bool) -> DataFrameWriter:
+def _writer(rows: DataFrame, folders: Sequence[str], keep_other_folders: bool, max_rows: int = 0) -> DataFrameWriter:
     scope = "dynamic" if keep_other_folders else "static"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode=scope, maxRecordsPerFile=max_rows)
     return writer.partitionBy(*folders) if folders else writer

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from visatide.functions.fetches import succeeded
 from visatide.functions.months import month_folder
@@ -11,6 +12,11 @@ from visatide.plans.extracts.lines import checked_lines
 from visatide.sources.sinks import VERDICT, gathered, read_stored, with_verdict, write_table
 from visatide.streaming.runner import drain, read_landed
 
+_STORED_COLUMNS = """
+    extract_id long, line_no int, as_at_month string, visa_type string, occupation string, eoi_status string,
+    points string, nominated_state string, eoi_count long, suppressed boolean, reject_reason string, raw string,
+    verdict string, month string, batch long"""
+
 
 def ingest_extracts(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
     """Add the lines of new extracts to the table ``lines``, and return it with its quarantine.
@@ -22,17 +28,13 @@ def ingest_extracts(spark: SparkSession, landing_dir: str, store_dir: str) -> Da
     path = f"{store_dir}/lines"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        ids = batch.select("extract_id", F.lit(batch_id).cast("long").alias("batch"))
-        ledger = write_table(ids, f"{store_dir}/ledger", ["batch"], keep_other_folders=True)
+        numbered = batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        ledger = write_table(numbered.drop("payload"), f"{store_dir}/ledger", ["batch"], keep_other_folders=True)
         known = ledger.where(F.col("batch") < batch_id).select("extract_id").distinct()
-        lines = _stored_lines(batch.join(known, "extract_id", "left_anti"), batch_id)
-        write_table(gathered(lines, "month"), path, [VERDICT, "month", "batch"], keep_other_folders=True)
+        lines = with_verdict(checked_lines(numbered.join(known, "extract_id", "left_anti")), "reject_reason")
+        month = F.when(F.isnull("reject_reason"), month_folder("as_at_month")).otherwise("none")
+        by_month = gathered(lines.withColumn("month", month), "month")
+        write_table(by_month, path, [VERDICT, "month", "batch"], keep_other_folders=True)
 
     drain(landed, store_dir, apply)
-    return read_stored(spark, path, _stored_lines(landed, 0).schema)
-
-
-def _stored_lines(downloads: DataFrame, batch_id: int) -> DataFrame:
-    month = F.when(F.isnull("reject_reason"), month_folder("as_at_month")).otherwise("none")
-    lines = with_verdict(checked_lines(downloads), "reject_reason")
-    return lines.withColumns({"month": month, "batch": F.lit(batch_id).cast("long")})
+    return read_stored(spark, path, StructType.fromDDL(_STORED_COLUMNS))
