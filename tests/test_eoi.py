@@ -51,8 +51,7 @@ NO_TERMS = dict.fromkeys(["occupation", "nominated_state", "visa_type"])
 ON_RECORDS = [name for name in jobs() if "eoi_records" in (sql_statement(name) or "")]
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
+def awkward_records():
     draw = random.Random(7)
     ids = [-(2**63), -65, -1, 0, 63, 64, 2**63 - 1, *range(100, 220)]
     records = [
@@ -60,9 +59,14 @@ def awkward_dir(tmp_path_factory):
         | {name: draw.choice(values) for name, values in VALUES.items()}
         for n in range(1200)
     ]
+    return records + records[:100]
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory):
     tables = Tables(tmp_path_factory.mktemp("eoi") / "tables")
     tables.put("export_requests", [NO_TERMS | request for request in REQUESTS])
-    return tables.put("eoi_records", records + records[:100])
+    return tables.put("eoi_records", awkward_records())
 
 
 @pytest.mark.parametrize("name", ON_RECORDS)

@@ -3,12 +3,13 @@
 import math
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import Tables, assert_same_rows, run_sql, tuples
+from tests.test_eoi import awkward_records
 from tests.test_extracts import line, payload
 from visatide.catalog import sql_statement
 from visatide.plans.models import invitations, page_status, queries
@@ -18,29 +19,34 @@ from visatide.plans.pool.queries import approx_pool_size
 DATED = f"({sql_statement('dated_records')})"
 
 
-def test_pool_sizes_come_close_from_sketches_alone(spark, sample_dir, out):
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory):
+    return Tables(tmp_path_factory.mktemp("models") / "tables").put("eoi_records", awkward_records())
+
+
+def test_pool_sizes_come_close_from_sketches_alone(spark, data_dir, out):
     def check(estimates, statement):
-        truth = {row[:-1]: row[-1] for row in run_sql(sample_dir, statement)[1]}
+        truth = {row[:-1]: row[-1] for row in run_sql(data_dir, statement)[1]}
         errors = [(abs(row[-1] - truth[row[:-1]]), truth[row[:-1]]) for row in tuples(estimates)]
         assert len(errors) == len(truth)
         assert all(error <= max(0.15 * size, 3) for error, size in errors)
         assert np.mean([error <= max(0.05 * size, 2) for error, size in errors]) >= 0.95
 
     check(
-        approx_pool_size(spark, sample_dir, out),
+        approx_pool_size(spark, data_dir, out),
         f"""SELECT occupation_group, year(period) AS y, count(DISTINCT eoi_id)
             FROM {DATED} GROUP BY occupation_group, ROLLUP (y)""",
     )
     check(
-        sketches.pool_size_between(spark.read.parquet(f"{out}/pool_sketches"), date(2024, 7, 1), date(2025, 6, 1)),
+        sketches.pool_size_between(spark.read.parquet(f"{out}/pool_sketches"), date(2024, 7, 1), date(2025, 12, 1)),
         f"""SELECT occupation_group, count(DISTINCT eoi_id)
-            FROM {DATED} WHERE period BETWEEN '2024-07-01' AND '2025-06-01' GROUP BY 1""",
+            FROM {DATED} WHERE period BETWEEN '2024-07-01' AND '2025-12-01' GROUP BY 1""",
     )
 
 
-def test_raking_agrees_with_a_plain_loop(spark, sample_dir):
+def test_raking_agrees_with_a_plain_loop(spark, data_dir):
     _, cells = run_sql(
-        sample_dir,
+        data_dir,
         f"""WITH named AS (FROM {DATED} WHERE nominated_state <> '' AND occupation_group <> '')
             SELECT nominated_state, occupation_group,
                    count(DISTINCT eoi_id) FILTER (period = (SELECT max(period) FROM named)), count(DISTINCT eoi_id)
@@ -52,7 +58,7 @@ def test_raking_agrees_with_a_plain_loop(spark, sample_dir):
             observed[cell[margin]] += cell[2]
             expected[cell[margin]] += cell[3]
         cells = [(*cell[:3], cell[3] * observed[cell[margin]] / (expected[cell[margin]] or 1)) for cell in cells]
-    assert_same_rows(queries.pool_raking(spark, sample_dir), cells)
+    assert_same_rows(queries.pool_raking(spark, data_dir), cells)
 
 
 def test_invitations_are_ranked_and_calibrated_on_later_months(spark, sample_dir, out):
@@ -78,6 +84,20 @@ def test_invitations_are_ranked_and_calibrated_on_later_months(spark, sample_dir
     assert_same_rows(queries.invitation_likelihood(spark, sample_dir, saved_model=saved), tuples(scored))
 
 
+def test_invitations_are_learned_from_earlier_months_only(spark, tables):
+    rows = []
+    for year, lucky_points in ((2024, "95"), (2025, "65")):
+        for n, points in enumerate(["65", "95", "75+", None] * 40):
+            eoi = {"eoi_id": year * 1000 + n, "points": points, "occupation_group": str(year) if n % 3 else None}
+            outcome = "INVITED" if points == lucky_points else None
+            rows += [eoi | {"as_at_month": f"06/{year}"}, eoi | {"as_at_month": f"07/{year}", "eoi_status": outcome}]
+    scored = queries.invitation_likelihood(spark, tables.put("eoi_records", rows))
+    chances = dict(tuples(scored.select("eoi_id", "probability")))
+    low, high, unreadable, missing = (chances[2025_000 + n] for n in range(4))
+    assert len(chances) == 160
+    assert 0 < low < unreadable < 0.5 < high < 1 and missing == pytest.approx(unreadable)
+
+
 def test_forecasts_beat_repeating_the_last_figure(spark, sample_dir):
     _, held_out = run_sql(
         sample_dir,
@@ -129,6 +149,21 @@ def test_page_status_is_learned_from_earlier_pages(spark, sample_dir, out):
     assert_same_rows(queries.status_text_model(spark, sample_dir, saved_model=saved), predictions)
 
 
+def test_page_status_goes_by_visible_words(spark, tables):
+    # Notices made up for this test.
+    notices = {"open": "forms welcome", "closed": "list shut", "paused": "please wait"}
+    earlier = [{"html": text, "reviewed_status": status} for status, text in notices.items()] * 9
+    earlier += [{"html": None, "reviewed_status": "lost"}, {"html": "", "reviewed_status": "down", "http_status": 503}]
+    later = [
+        {"page_id": 101, "html": "<script>forms welcome</script>List <b>SHUT", "reviewed_status": "open"},
+        {"page_id": 102, "html": "<a title='list shut'>please&nbsp;wait"},
+        {"page_id": 103, "html": None},
+    ]
+    tables.put("program_pages", [page | {"fetched_at": datetime(2025, 12, 31)} for page in earlier] + later)
+    predictions = queries.status_text_model(spark, tables.path).drop("confidence")
+    assert_same_rows(predictions, [(101, "open", "closed"), (102, None, "paused")])
+
+
 def test_page_status_needs_labelled_pages(spark, tables):
     with pytest.raises(ValueError, match="no labelled pages"):
         queries.status_text_model(spark, tables.put("program_pages", [{"html": "open"}]))
@@ -151,6 +186,16 @@ def test_segments_are_tight(spark, sample_dir):
     assert within <= 0.3 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 
 
+def test_segments_rise_with_competition(spark, tables):
+    scores = {"easy": ["65"] * 20, "Easy": ["65"] * 19 + ["75"], "fair": ["80"] * 20, "hard": ["090"] * 20}
+    scores |= {"rare": ["65"] * 19 + ["75+", None], "": ["65"] * 20, None: ["65"] * 20}
+    rows = [{"occupation": name, "points": points} for name, texts in scores.items() for points in texts]
+    repeated = [row | {"record_id": n} for n, row in enumerate(rows)] * 2
+    segments = queries.occupation_segments(spark, tables.put("eoi_records", repeated), count=3)
+    expected = [("easy", 20, 0), ("Easy", 20, 0), ("fair", 20, 1), ("hard", 20, 2)]
+    assert_same_rows(segments.select("occupation", "record_count", "segment"), expected)
+
+
 def test_a_single_occupation_is_one_segment(spark, tables):
     assert_same_rows(queries.occupation_segments(spark, tables.put("eoi_records", [{}] * 20)).select("segment"), [(0,)])
 
