@@ -80,3 +80,11 @@ def test_a_plan_uses_the_newest_sound_replies(spark, awkward_dir, out):
         [(1, None, "Partner Skills Score", None, "SUBCLASS", "first", "https://reports.example/a.csv")],
     )
     assert_same_rows(spark.read.parquet(f"{out}/incomplete_sessions").select("session_id"), [(2,), (3,)])
+
+
+def test_an_odd_item_does_not_hide_the_others(spark, tables):
+    items = '[null, "text", {"qInfo": [], "qMeta": {"title": "old", "title": "new"}}, {"qInfo": {"qId": "last"}}]'
+    body = '{"result": {"qAppObjectList": {"qItems": ' + items + "}}}"
+    catalog = queries.object_catalog(spark, tables.put("engine_replies", [{"kind": "object_list", "body": body}]))
+    expected = [(0, None, ""), (1, None, ""), (2, None, "new"), (3, "last", "")]
+    assert_same_rows(catalog.select("idx", "object_id", "title"), expected)

@@ -33,7 +33,7 @@ def spread(blocks: DataFrame) -> DataFrame:
 def typed_records(blocks: DataFrame) -> DataFrame:
     """Parse ``record_blocks`` into ``record_no`` and ``RECORD_COLUMNS``, finding columns by header name.
 
-    Nothing is lost: ``other_fields`` holds the values of unknown columns and those that do not fit their type.
+    No column is lost: ``other_fields`` holds the values of unknown columns and those that do not fit their type.
     A block without records stays as one row with a null ``record_no``.
     """
     carried = [name for name in blocks.columns if name not in _BLOCK_COLUMNS]

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     # Pages and archives are large values, and the reader holds a whole batch of them.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.session.timeZone": "UTC",
+    # JSON may repeat a key, and then the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column operation makes large expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
