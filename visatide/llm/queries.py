@@ -6,12 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visatide.llm.columns import doc_text
+from visatide.llm.decontamination import find_contamination
 from visatide.llm.host_rules import judge_documents
+from visatide.llm.line_dedup import remove_duplicate_lines
 from visatide.llm.mentions import BASE_KINDS
 from visatide.llm.mixing import plan_mix
+from visatide.llm.near_duplicates import similarity_classes
+from visatide.llm.neighbour_vote import fit_neighbours, score_documents
+from visatide.llm.passages import remove_repeated_passages
 from visatide.llm.personal_data import find_personal_data
 from visatide.llm.sharding import assign_shards, rendezvous_shard
 from visatide.llm.tables import read_corpus_table
+from visatide.llm.token_store import audit_tokens, write_tokens
+from visatide.workspace import output_folder
 
 
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +27,11 @@ def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumn("failed_rules", F.array_join("failed_rules", ","))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link documents whose five-word shingles are at least 80% alike, and give each its class and number of links."""
+    return similarity_classes(read_corpus_table(spark, data_dir))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate each document's personal data, including identifiers that only their context gives away."""
 
@@ -34,6 +46,34 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as one packed stream of token ids, and give each document's place and checksum as read back."""
+    path = f"{output_folder(spark, output_dir, 'corpus')}/tokens"
+    write_tokens(read_corpus_table(spark, data_dir), path, tokenizer_file)
+    return audit_tokens(spark, path)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every passage of 50 words or more out of all documents but the first that has it."""
+    cut = remove_repeated_passages(read_corpus_table(spark, data_dir))
+    return cut.withColumn("removed", _listed("removed", "start", "end"))
+
+
+def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out every line that an earlier line of the corpus has already, exactly or within two edits."""
+    cut = remove_duplicate_lines(read_corpus_table(spark, data_dir))
+    kinds = ("exact_lines", "near_lines")
+    return cut.select(
+        "doc_id",
+        "n_lines",
+        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds),
+        *(F.array_join(F.col(kind).cast("array<string>"), ",").alias(kind) for kind in kinds),
+        "text",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words a mix with the source weights 1, 2, 3, 1, ... takes from each document."""
     taken = (F.col("size") * F.col("copies")).alias("taken")
@@ -52,6 +92,28 @@ def rendezvous_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> D
     return placed.withColumn("grown_shard", rendezvous_shard(F.col("doc_id"), [1] * (shards + 1)))
 
 
+def quality_scores(spark: SparkSession, data_dir: str, cutoff: float = 0.3) -> DataFrame:
+    """Score every document by the vote of its nearest labelled documents, holding a fifth of the labels out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    model = fit_neighbours(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    predicted = (F.col("score") >= cutoff).cast("int").alias("predicted")
+    return score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words of each document that lie in 13-word windows of benchmark items, and name those items."""
+    found = find_contamination(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def _listed(structs: Column | str, *fields: str) -> Column:
     """Write an array of structs as ``a:b,a:b``."""
     texts = F.transform(structs, lambda item: F.concat_ws(":", *(item[field].cast("string") for field in fields)))
