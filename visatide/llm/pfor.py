@@ -22,7 +22,7 @@ import numpy as np
 from visatide.llm.ragged import offsets_of, owners_of, ranges
 
 BLOCK = 128
-PERCENTILE = 0.97
+PERCENTILE = 0.9
 
 _HEADER = np.dtype([("minimum", "<u4"), ("width", "u1"), ("exceptions", "u1"), ("high_bytes", "u1")])
 _PLANE_BYTES = BLOCK // 8
@@ -45,9 +45,8 @@ def encode(values: np.ndarray, percentile: float = PERCENTILE) -> tuple[np.ndarr
 
     sheet = _Sheet(headers)
     for bit in range(sheet.planes.shape[1]):
-        sheet.planes[:, bit] = np.packbits(differences & np.uint32(1 << bit) != 0, bitorder="little").reshape(
-            -1, _PLANE_BYTES
-        )
+        plane = np.packbits(differences & np.uint32(1 << bit) != 0, bitorder="little")
+        sheet.planes[:, bit] = plane.reshape(-1, _PLANE_BYTES)
     sheet.positions[sheet.exceptions] = positions
     sheet.highs[sheet.exceptions] = highs[owners, positions].astype("<u4").view(np.uint8).reshape(-1, 4)
     return sheet.cells[sheet.used], offsets_of(sheet.sizes)[:-1]

@@ -44,6 +44,11 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
 
 
+def eight_bytes_at(text: bytes) -> np.ndarray:
+    """View the eight bytes from every position as one number."""
+    return np.ndarray(len(text), "<u8", text + bytes(8), strides=(1,))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values with the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

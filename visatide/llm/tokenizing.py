@@ -2,33 +2,43 @@
 
 from __future__ import annotations
 
-import json
 import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from visatide.functions.text import WHITE_SPACE
 from visatide.llm.batches import binaries_of, bytes_of
 from visatide.llm.ragged import offsets_of
 
-# Together these bound a worker's memory of pieces to about 150 MB.
-_MOST_REMEMBERED = 1_000_000
-_LONGEST_REMEMBERED_BYTES = 24
+# Together these bound a worker's memory of pieces to about 100 MB.
+_MOST_REMEMBERED = 680_000
+_LONGEST_REMEMBERED_BYTES = 16
 
-_PIECES_PER_SEQUENCE = 128
-_SEQUENCES_PER_CALL = 64
+_PIECES_PER_CALL = 8192
+_WORDS_PER_SEQUENCE = 64
+
+_PUNCTUATION = ".,;:!?"
 
 # The last two bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(space.encode()[-2:]) for space in WHITE_SPACE if not space.isascii()]
 
+# Latin and Cyrillic letters, perhaps after a space: what byte-level pre-tokenizing never cuts.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+
+# How a byte-level vocabulary spells the byte 0.
+_ZERO_TOKEN = "Ā"
+
 
 class Encoder:
     """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives.
 
-    Under byte-level pre-tokenizing, no token runs from a visible character into the white space after it. Texts are
-    cut there, and each distinct piece is tokenized once. Any other kind of tokenizer is given whole texts.
+    In byte-level BPE, no token runs from a visible character into white space, or from a letter into punctuation.
+    Texts are cut there, and each distinct piece is tokenized once. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -37,18 +47,15 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_pieces = _never_crosses_spaces(json.loads(definition))
+        self._by_pieces = _is_plain_byte_bpe(self._tokenizer)
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._remembered: dict[bytes, bytes] = {}
 
-        # A byte-level vocabulary spells each byte as one character.
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
     def encode(self, texts: pa.Array) -> pa.Array:
         """Give each text's ids as one binary value of little-endian unsigned 32-bit integers."""
         if not self._by_pieces:
-            return pa.array([self._ids([text.as_py()]).tobytes() for text in texts], pa.binary())
+            return self._tokenize(texts.to_pylist())
 
         data, text_offsets = bytes_of(texts)
         piece_offsets = _piece_offsets(data, text_offsets)
@@ -57,48 +64,61 @@ class Encoder:
         return binaries_of(ids, id_offsets[np.searchsorted(piece_offsets, text_offsets)])
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
+        pieces, texts = _as_list(distinct), distinct.view(pa.string())
         found = list(map(self._remembered.get, pieces))
-        missing = [position for position, ids in enumerate(found) if ids is None]
-        step = _PIECES_PER_SEQUENCE * _SEQUENCES_PER_CALL
-        for positions in (missing[first : first + step] for first in range(0, len(missing), step)):
-            new = [pieces[position] for position in positions]
-            has_room = len(self._remembered) < _MOST_REMEMBERED
-            for position, piece, ids in zip(positions, new, self._tokenize(new)):
-                found[position] = ids
-                if has_room and len(piece) <= _LONGEST_REMEMBERED_BYTES:
-                    self._remembered[piece] = ids
+        missing = np.flatnonzero([ids is None for ids in found])
+        is_word = pc.match_substring_regex(texts.take(missing), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for kind, tokenize in ((missing[is_word], self._merge_words), (missing[~is_word], self._tokenize)):
+            for positions in (kind[first : first + _PIECES_PER_CALL] for first in range(0, len(kind), _PIECES_PER_CALL)):
+                has_room = len(self._remembered) < _MOST_REMEMBERED
+                for position, ids in zip(positions.tolist(), _as_list(tokenize(_as_list(texts.take(positions))))):
+                    found[position] = ids
+                    if has_room and len(pieces[position]) <= _LONGEST_REMEMBERED_BYTES:
+                        self._remembered[pieces[position]] = ids
         return pa.array(found, pa.binary())
 
-    def _tokenize(self, pieces: list[bytes]) -> list[bytes]:
-        """Tokenize many pieces in one call, and part the ids again by the bytes that they stand for."""
-        texts = [piece.decode() for piece in pieces]
-        sequences = [texts[i : i + _PIECES_PER_SEQUENCE] for i in range(0, len(texts), _PIECES_PER_SEQUENCE)]
-        ids = self._ids(sequences, is_pretokenized=True)
-        spelled, wanted = offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, pieces)))
-        if spelled[-1] != wanted[-1]:
-            raise ValueError("The tokenizer's byte-level vocabulary does not cover every byte")
-        return binaries_of(ids, np.searchsorted(spelled, wanted)).to_numpy(zero_copy_only=False).tolist()
-
-    def _ids(self, inputs: list, is_pretokenized: bool = False) -> np.ndarray:
-        encodings = self._tokenizer.encode_batch_fast(inputs, is_pretokenized, add_special_tokens=False)
-        return np.concatenate([np.array(encoding.ids, "<u4") for encoding in encodings])
-
-
-def _never_crosses_spaces(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    plain_added_tokens = all(
-        all("!" <= character <= "~" for character in token["content"]) and not (token["lstrip"] or token["rstrip"])
-        for token in definition["added_tokens"]
+    def _tokenize(self, texts: list[str]) -> pa.Array:
+        return binaries_of(*_ids_of(self._tokenizer, texts))
+
+    def _merge_words(self, words: list[str]) -> pa.Array:
+        """Plain words need no pre-tokenizing, so many go to the model as one, parted by a byte that never merges."""
+        step = _WORDS_PER_SEQUENCE
+        ids, _ = _ids_of(self._merger, ["\0".join(words[i : i + step]) + "\0" for i in range(0, len(words), step)])
+        ends = np.flatnonzero(ids == self._merger.token_to_id(_ZERO_TOKEN))
+        return binaries_of(np.delete(ids, ends), np.concatenate([[0], ends - np.arange(len(ends))]))
+
+
+def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    if tokenizer.normalizer or not (isinstance(model, BPE) and isinstance(splitter, ByteLevel)):
+        return False
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        splitter.use_regex
+        and not splitter.add_prefix_space
+        and not (model.dropout or model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(set(token.content) & set(WHITE_SPACE + _PUNCTUATION) for token in added)
+        and [token for token in tokenizer.get_vocab() if _ZERO_TOKEN in token] == [_ZERO_TOKEN]
     )
-    return is_byte_level and not splitter["add_prefix_space"] and not definition["normalizer"] and plain_added_tokens
 
 
 def _piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before each space or line break that certainly does not follow white space."""
+    """Cut between texts, before a space or line break that follows no white space, and after a sentence's letters."""
     spaces = np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)) + 1
-    last_two = data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1]
+    spaces = spaces[~np.isin(data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1], _WIDE_SPACE_ENDS)]
+    marks = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in _PUNCTUATION.encode()])) + 1
+    lowered = data[marks - 1] | 0x20
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[spaces[~np.isin(last_two, _WIDE_SPACE_ENDS)]] = cuts[text_offsets] = True
+    cuts[text_offsets] = cuts[spaces] = cuts[marks[(lowered >= ord("a")) & (lowered <= ord("z"))]] = True
     return np.flatnonzero(cuts)
+
+
+def _ids_of(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """An encoding takes some eighty bytes per token, so only one is held at a time."""
+    ids = [np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4") for text in texts]
+    return np.concatenate(ids), offsets_of(list(map(len, ids)))
+
+
+def _as_list(values: pa.Array) -> list:
+    return values.to_numpy(zero_copy_only=False).tolist()

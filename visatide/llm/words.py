@@ -7,7 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from visatide.llm.batches import bytes_of
-from visatide.llm.ragged import range_hashes, true_runs
+from visatide.llm.ragged import eight_bytes_at, mix, offsets_of, ranges, true_runs
+
+_BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words:
@@ -24,5 +26,15 @@ class Words:
         self.counts = np.diff(self.offsets)
 
     def hashes(self) -> np.ndarray:
-        """Hash every word to 64 bits."""
-        return range_hashes(self.data, self.starts, self.ends)
+        """Hash every word to 64 bits, eight bytes at a time; most words have no more."""
+        blocks, lengths = eight_bytes_at(self.data.tobytes()), self.ends - self.starts
+
+        def hashed(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+            return mix(mix(blocks[starts] & _BYTE_MASKS[np.minimum(remaining, 8)]) + remaining.view(np.uint64))
+
+        hashes, long = hashed(self.starts, lengths), np.flatnonzero(lengths > 8)
+        more = (lengths[long] - 1) // 8
+        owners, passed = np.repeat(long, more), 8 * ranges(1, more)
+        further = hashed(self.starts[owners] + passed, lengths[owners] - passed)
+        hashes[long] += np.add.reduceat(further, offsets_of(more)[:-1])
+        return hashes

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from visatide.llm.ragged import mix
+from visatide.llm.ragged import eight_bytes_at, mix
 
 _BLOCK_BYTES = 8
 _LONGEST_SPAN = 64
@@ -46,7 +46,8 @@ class _ShiftTable:
         self._span, self._last, self._mask = span, span - block, np.uint64((1 << 8 * block) - 1)
         self._bits = int(np.clip((16 * len(patterns) * span).bit_length(), *_TABLE_BITS))
 
-        blocks, starts = _blocks_of(b"".join(pattern[:span] for pattern in patterns)), np.arange(len(patterns)) * span
+        blocks = eight_bytes_at(b"".join(pattern[:span] for pattern in patterns))
+        starts = np.arange(len(patterns)) * span
         self._shifts = np.full(1 << self._bits, self._last + 1, np.uint8)
         for offset in range(self._last + 1):
             self._shifts[self._slots(blocks[starts + offset])] = self._last - offset
@@ -56,7 +57,7 @@ class _ShiftTable:
 
     def occurrences(self, text: bytes) -> Iterator[tuple[int, bytes]]:
         """The text is cut into lanes, whose windows all move in one array operation."""
-        blocks, end = _blocks_of(text), len(text) - self._span + 1
+        blocks, end = eight_bytes_at(text), len(text) - self._span + 1
         windows = np.arange(0, end, _LANE_BYTES)
         lane_ends = np.minimum(windows + _LANE_BYTES, end)
         while len(windows):
@@ -74,8 +75,3 @@ class _ShiftTable:
 
     def _bucket_keys(self, blocks: np.ndarray, starts: np.ndarray) -> list[int]:
         return (mix(blocks[starts + self._last] & self._mask) ^ (blocks[starts] & self._mask)).tolist()
-
-
-def _blocks_of(text: bytes) -> np.ndarray:
-    """View the eight bytes from every position as one number."""
-    return np.ndarray(len(text), "<u8", text + bytes(_BLOCK_BYTES), strides=(1,))
