@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visatide.operators.joins import salt_of, salted_join
-from visatide.workspace import settle
+from visatide.workspace import settle_compactly
 
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
@@ -21,15 +21,15 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     takes a logarithmic number of steps.
     """
     undirected = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    edges = settle(undirected.where("src <> dst").distinct())
-    merges = settle(_choose_leaders(edges, seed))
+    edges = settle_compactly(undirected.where("src <> dst").distinct())
+    merges = settle_compactly(_choose_leaders(edges, seed))
     labels = merges.select("node", "component")
     if merges.where("contested").isEmpty():
         return labels
 
     later = connected_components(_contract(edges, labels), seed + 1).toDF("component", "final")
     resolved = salted_join(labels, later, ["component"], salt_of("node"))
-    return settle(resolved.select("node", F.coalesce("final", "component").alias("component")))
+    return settle_compactly(resolved.select("node", F.coalesce("final", "component").alias("component")))
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -16,6 +16,8 @@ from visatide.sources.sinks import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ROWS_PER_FILE = 1 << 17
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named in ``spark.checkpoint.dir``.
@@ -46,6 +48,18 @@ def settle(rows: DataFrame) -> DataFrame:
     return write_table(rows, output_folder(rows.sparkSession, None, "step"))
 
 
+def settle_compactly(rows: DataFrame) -> DataFrame:
+    """Do what ``settle`` does in no more files than the rows need.
+
+    This is for findings and the steps of loops, which are often tiny but would still get a file from every task.
+    """
+    held = rows.persist()
+    try:
+        return settle(held.coalesce(held.count() // _ROWS_PER_FILE + 1))
+    finally:
+        held.unpersist()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
