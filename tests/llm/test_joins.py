@@ -2,14 +2,15 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, ids_of
 from tests.support import setting, tuples
-from visatide.llm.joins import join_counted, sift, without_ids
+from visatide.llm.joins import join_counted, without_ids
+from visatide.operators.joins import sift
 
 
 def test_ids_that_share_a_bit_of_the_filter_are_told_apart(spark):
     folded = 5 + (1 << 26)
     docs = documents(spark, [(key, "text") for key in (None, -1, 5, 6, folded, 2**63 - 1)])
     unwanted = spark.createDataFrame([(5,), (5,), (-1,), (None,)], "doc_id long")
-    assert [ids_of(part) for part in sift(docs, unwanted)] == [[-1, 5, folded, 2**63 - 1], [None, 6]]
+    assert [ids_of(part) for part in sift(docs, unwanted, "doc_id")] == [[-1, 5, folded, 2**63 - 1], [None, 6]]
     assert ids_of(without_ids(docs, unwanted)) == [None, 6, folded, 2**63 - 1]
 
 

@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visatide.llm.batches import by_groups, bytes_of, map_batches, numbers_of
-from visatide.llm.joins import join_counted, sift
+from visatide.llm.joins import join_counted
 from visatide.llm.ragged import link
 from visatide.llm.shingles import SKETCH_TOKENS
+from visatide.operators.joins import sift
 from visatide.workspace import settle
 
 # A bucket whose sets are, on average, this near to the threshold would hardly shrink by splitting.

@@ -23,7 +23,7 @@ from visatide.llm.joins import without_ids
 from visatide.llm.ragged import offsets_of
 from visatide.llm.shared import built_on_workers
 from visatide.llm.wu_manber import PatternSet
-from visatide.workspace import settle
+from visatide.workspace import settle_compactly
 
 WINDOW_WORDS = 13
 
@@ -56,7 +56,7 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Return the rows that ``find_contamination`` finds clean."""
-    contaminated = settle(find_contamination(docs, benchmark, window).where("contaminated").select("doc_id"))
+    contaminated = settle_compactly(find_contamination(docs, benchmark, window).where("contaminated").select("doc_id"))
     return without_ids(docs.where(F.isnotnull("doc_id")), contaminated)
 
 

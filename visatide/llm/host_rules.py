@@ -15,7 +15,7 @@ from visatide.functions.arrays import bind, tabulate
 from visatide.llm.columns import WORD, doc_id, doc_text, words_of
 from visatide.llm.joins import without_ids
 from visatide.operators.joins import lookup_join, salt_of
-from visatide.workspace import settle
+from visatide.workspace import settle, settle_compactly
 
 REPEAT_WINDOW = 5
 
@@ -65,7 +65,7 @@ def drop_low_quality(docs: DataFrame, rules: Rules = Rules(), host: str = "sourc
 def host_verdicts(judged: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Sum ``failed_rules`` up by ``host``: ``n_docs``, ``n_failed``, the shrunk ``host_rate`` and ``host_blocked``."""
     counts = F.count("*").alias("n_docs"), F.count_if(F.size("failed_rules") > 0).alias("n_failed")
-    hosts = settle(judged.where(F.isnotnull("host")).groupBy("host").agg(*counts))
+    hosts = settle_compactly(judged.where(F.isnotnull("host")).groupBy("host").agg(*counts))
     mean, strength = _beta_prior(hosts)
     rate = (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength)
     return hosts.withColumns({"host_rate": rate, "host_blocked": rate > rules.most_host_rate})

@@ -4,46 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A filter has this many 64-bit words at most, whatever the number of keys in it.
-_FILTER_WORDS = 1 << 20
+from visatide.operators.joins import sift
 
 _MOST_HOT_KEYS = 10_000
 _LEAST_SHARE_ROWS = 64
 
 
-def sift(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
-    """Part ``rows``, without a shuffle, into those whose integer ``key`` may be in ``wanted`` and all the others.
-
-    The keys are folded into a bitmap of fixed size, which is broadcast. The fuller it is, the more rows are in the
-    first part, so a join on that part must follow. Both inputs are read once per part.
-    """
-
-    def word(column: str) -> Column:
-        return F.pmod(F.shiftright(F.col(column).cast("long"), 6), F.lit(_FILTER_WORDS))
-
-    def bit(column: str) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(column, F.lit(64)).cast("int"))
-
-    bitmap = wanted.groupBy(word(key).alias("word")).agg(F.bit_or(bit(key)).alias("bits"))
-    numbered = [f"c{position}" for position in range(len(rows.columns))]
-    row_key = numbered[rows.columns.index(key)]
-    marked = rows.toDF(*numbered).join(F.broadcast(bitmap), word(row_key) == F.col("word"), "left")
-    possible = F.coalesce(F.col("bits").bitwiseAND(bit(row_key)) != 0, F.lit(False))
-    return tuple(marked.where(side).select(*numbered).toDF(*rows.columns) for side in (possible, ~possible))
-
-
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Left-join one row per ``doc_id``, shuffling only the documents that may have one."""
-    touched, untouched = sift(docs, findings)
+    touched, untouched = sift(docs, findings, "doc_id")
     return touched.join(findings, "doc_id", "left").unionByName(untouched, allowMissingColumns=True)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Drop the documents whose ``doc_id`` is in ``ids``, shuffling only those that may be."""
-    touched, untouched = sift(docs, ids)
+    touched, untouched = sift(docs, ids, "doc_id")
     return untouched.unionByName(touched.join(ids.select("doc_id"), "doc_id", "left_anti"))
 
 

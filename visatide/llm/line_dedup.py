@@ -11,11 +11,12 @@ from visatide.functions.arrays import bind, tabulate
 from visatide.llm.batches import by_groups, map_batches, numbers_of
 from visatide.llm.columns import WORD, identified
 from visatide.llm.edit_distance import Lines
-from visatide.llm.joins import join_counted, sift, with_findings
+from visatide.llm.joins import join_counted, with_findings
 from visatide.llm.ragged import ranges, run_offsets
 from visatide.llm.segment_join import shared_segments
 from visatide.llm.segments import Tolerance
-from visatide.workspace import settle
+from visatide.operators.joins import sift
+from visatide.workspace import settle, settle_compactly
 
 _LINES_PER_BLOCK = 1024
 _CHARS_PER_BLOCK = 1 << 21
@@ -40,7 +41,7 @@ def remove_duplicate_lines(docs: DataFrame, tolerance: Tolerance = Tolerance())
     near = _near_repeats(lines, places.count(), tolerance).withColumn("is_exact", F.lit(False))
     kinds = {"exact_lines": F.col("is_exact"), "near_lines": ~F.col("is_exact")}
     numbers = (F.sort_array(F.collect_set(F.when(kind, F.col("line_no")))).alias(name) for name, kind in kinds.items())
-    found = with_findings(texts, settle(exact.union(near).groupBy("doc_id").agg(*numbers)))
+    found = with_findings(texts, settle_compactly(exact.union(near).groupBy("doc_id").agg(*numbers)))
 
     def without_repeats(split: Column) -> Column:
         kept = F.array_except(tabulate(F.size(split), lambda number: number), F.concat(*kinds))
@@ -57,22 +58,22 @@ def remove_duplicate_lines(docs: DataFrame, tolerance: Tolerance = Tolerance())
 def _exact_repeats(places: DataFrame) -> DataFrame:
     """Lines are equal if two hashes, of 128 bits together, are. Only lines whose first hash recurs are looked at."""
     place, keys = F.struct("doc_id", "line_no"), ["line_hash", "check"]
-    recurring = sift(places, settle(places.groupBy("line_hash").count().where("count > 1")), "line_hash")[0]
-    firsts = settle(recurring.groupBy(*keys).agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1"))
+    recurring = sift(places, settle_compactly(places.groupBy("line_hash").count().where("count > 1")), "line_hash")[0]
+    firsts = settle_compactly(recurring.groupBy(*keys).agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1"))
     repeats = join_counted(recurring, firsts, keys, ["doc_id", "line_no"]).where(place != F.col("first"))
     return repeats.select("doc_id", "line_no")
 
 
 def _near_repeats(lines: DataFrame, count: int, tolerance: Tolerance) -> DataFrame:
     """Compare the first occurrences of the lines that share a key; a key with many is compared two blocks at a time."""
-    shared = settle(shared_segments(lines.select("line_hash", "line"), count, tolerance))
+    shared = settle_compactly(shared_segments(lines.select("line_hash", "line"), count, tolerance))
     firsts = sift(lines, shared, "line_hash")[0].groupBy("line_hash", "line").agg(F.min(F.struct("doc_id", "line_no")))
     firsts = firsts.toDF("line_hash", "line", "first").select("line_hash", "line", "first.*")
-    suspects = settle(firsts.join(shared, "line_hash"))
+    suspects = settle_compactly(firsts.join(shared, "line_hash"))
 
     blocks = F.ceil(F.greatest(F.count("*") / _LINES_PER_BLOCK, F.sum(F.length("line")) / _CHARS_PER_BLOCK))
     sizes = suspects.groupBy("key").agg(F.count("*").alias("n"), blocks.alias("blocks"), F.bool_or("indexed").alias("met"))
-    sized = join_counted(suspects, settle(sizes.where("n > 1 AND met")), ["key"], ["line_hash"])
+    sized = join_counted(suspects, settle_compactly(sizes.where("n > 1 AND met")), ["key"], ["line_hash"])
     seated = sized.withColumn("block", F.pmod("line_hash", "blocks")).withColumn(
         "partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from visatide.llm.columns import doc_id, doc_text, words_of
 from visatide.operators.joins import lookup_join, salt_of
 from visatide.operators.ordered import OrderedGroups
-from visatide.workspace import settle
+from visatide.workspace import settle, settle_compactly
 
 _DRAW_BITS = 60
 _BITS_PER_LEVEL = 12
@@ -92,7 +92,7 @@ def _weighted_sources(sized: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """Raise the words per unit of weight until the sources below their cap make up for those that have reached it."""
-    sources = settle(_weighted_sources(sized, recipe).select("key", "source_size", "weight"))
+    sources = settle_compactly(_weighted_sources(sized, recipe).select("key", "source_size", "weight"))
     cap, level = F.col("source_size") * recipe.most_epochs, 0.0
     while True:
         capped = cap <= F.col("weight") * level
@@ -113,7 +113,7 @@ def _thresholds(sized: DataFrame, recipe: Recipe) -> DataFrame:
     wanted = F.col("target") - F.col("epochs") * F.col("source_size")
     boundaries = targets.select("key", F.lit(0).alias("bucket"), wanted.alias("wanted"))
     for shift in reversed(range(0, _DRAW_BITS, _BITS_PER_LEVEL)):
-        boundaries = settle(_refine(sized.where("size > 0"), boundaries.select("key", "bucket", "wanted"), shift))
+        boundaries = settle_compactly(_refine(sized.where("size > 0"), boundaries.select("key", "bucket", "wanted"), shift))
         if boundaries.where("lowest < highest").isEmpty():
             break
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from visatide.llm.batches import by_bytes, by_groups, map_batches, numbers_of
 from visatide.llm.chosen_path import Similarity, candidate_cells
 from visatide.llm.columns import identified
-from visatide.llm.joins import join_counted, sift
+from visatide.llm.joins import join_counted
 from visatide.llm.ragged import link, run_offsets
 from visatide.llm.shingles import shingle_sets, similarities, sketch_sets
 from visatide.operators.components import connected_components
+from visatide.operators.joins import sift
 from visatide.workspace import settle
 
 _SETS_PER_BLOCK = 512
@@ -48,7 +49,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     dropped = _linked_documents(docs, similarity).where("doc_id <> class_id").select("doc_id", F.lit(True))
     repeated = identified(docs).groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(False))
     affected = settle(dropped.union(repeated).toDF("doc_id", "dropped"))
-    touched, untouched = sift(docs.where(F.isnotnull("doc_id")), affected)
+    touched, untouched = sift(docs.where(F.isnotnull("doc_id")), affected, "doc_id")
     kept = touched.join(affected.where("dropped").select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return untouched.unionByName(kept)
 
@@ -124,7 +125,7 @@ def _compare_exactly(texts: DataFrame, seats: DataFrame, similarity: Similarity)
             links[tile], roots[tile] = linked @ copies[tile], ids[tile][local_roots]
         return [column[links > 0] for column in (ids, links, roots)]
 
-    seated = sift(texts, seats)[0].join(seats, "doc_id").repartition("tile").sortWithinPartitions("tile", "doc_id")
+    seated = sift(texts, seats, "doc_id")[0].join(seats, "doc_id").repartition("tile").sortWithinPartitions("tile", "doc_id")
     return map_batches(seated, compare, "doc_id long, links long, root long", by_groups("tile"))
 
 

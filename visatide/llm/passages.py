@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from visatide.llm.batches import binaries_of, by_bytes, by_groups, map_batches
 from visatide.llm.columns import identified
-from visatide.llm.joins import join_counted, sift, with_findings
+from visatide.llm.joins import join_counted, with_findings
 from visatide.llm.ragged import covered, offsets_of, owners_of, ranges, true_runs
 from visatide.llm.suffixes import Minimisers, compare_neighbours
 from visatide.llm.words import Words
-from visatide.workspace import settle
+from visatide.operators.joins import sift
+from visatide.workspace import settle, settle_compactly
 
 LEAST_WORDS = 50
 
@@ -38,7 +39,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
         raise ValueError("A passage has at least one word")
     texts = identified(docs)
     spans = _repeated_spans(texts, least_words).groupBy("doc_id")
-    findings = settle(spans.agg(F.collect_set(F.struct("start", "end", "is_later")).alias("spans")))
+    findings = settle_compactly(spans.agg(F.collect_set(F.struct("start", "end", "is_later")).alias("spans")))
     schema = """
         doc_id long, n_words long, n_repeated_words long, n_removed_words long,
         removed array<struct<start: long, end: long>>, text string"""
@@ -51,13 +52,13 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     suffixes = _shared_suffixes(texts, length).withColumn("run", F.xxhash64("key", run))
     in_order = suffixes.repartition("run").sortWithinPartitions("run", "after", "doc_id", "position")
     schema = "doc_id long, start long, end long, is_later boolean, window long"
-    found = settle(map_batches(in_order, lambda batch: compare_neighbours(batch, length), schema, by_groups("run")))
+    found = settle_compactly(map_batches(in_order, lambda batch: compare_neighbours(batch, length), schema, by_groups("run")))
 
     open_windows, place = found.where("window IS NOT NULL"), F.struct("doc_id", "start")
-    frequent = settle(open_windows.groupBy("window").count().where("count > 1"))
+    frequent = settle_compactly(open_windows.groupBy("window").count().where("count > 1"))
     open_windows = sift(open_windows, frequent, "window")[0]
     ends = F.count("*").alias("n"), F.min(place).alias("first"), F.max(place).alias("last")
-    equal = settle(open_windows.groupBy("window").agg(*ends).where("first <> last").drop("last"))
+    equal = settle_compactly(open_windows.groupBy("window").agg(*ends).where("first <> last").drop("last"))
     closed = join_counted(open_windows, equal, ["window"], ["doc_id", "start"])
     return (
         found.where("window IS NULL")
@@ -82,11 +83,11 @@ def _shared_suffixes(texts: DataFrame, length: int) -> DataFrame:
         return [found.keys[chosen], counts, ids, found.positions[chosen], *found.contexts(chosen)]
 
     keyed = settle(map_batches(texts, keys, "key long, doc_id long", by_bytes()))
-    shared = settle(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    shared = settle_compactly(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
     by_document = join_counted(sift(keyed, shared, "key")[0], shared, ["key"], ["doc_id"]).groupBy("doc_id")
-    wanted = settle(by_document.agg(F.collect_set(F.struct("key", "n")).alias("wanted")))
+    wanted = settle_compactly(by_document.agg(F.collect_set(F.struct("key", "n")).alias("wanted")))
     schema = "key long, n long, doc_id long, position long, before binary, after binary"
-    return map_batches(sift(texts, wanted)[0].join(wanted, "doc_id"), suffixes, schema, by_bytes())
+    return map_batches(sift(texts, wanted, "doc_id")[0].join(wanted, "doc_id"), suffixes, schema, by_bytes())
 
 
 def _cut(batch: pa.RecordBatch) -> list:
