@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from visatide.functions.arrays import bind, tabulate
+from visatide.functions.arrays import bind, fill_forward, first_per_key, tabulate
 from visatide.functions.text import empty_to_null
 
 
@@ -31,28 +31,50 @@ def folder_label(text: Column) -> Column:
     return F.when(label == text, label).otherwise(F.concat(label, F.lit("-"), digest))
 
 
+def id_folder(unique_id: str) -> Column:
+    """Name a folder for each ten thousand ids, so that no folder gets more entries than a file system allows."""
+    return F.format_string("%dxxxx", F.call_function("div", F.col(unique_id), F.lit(10_000)))
+
+
+def safe_path(path: Column) -> Column:
+    """Keep a relative path as it is, except for names that would leave its folder or that a file system refuses."""
+
+    def safe(name: Column) -> Column:
+        is_unfit = name.rlike(r"\A\.*\z|[\p{Cntrl}\\:]") | (F.octet_length(name) > 240)
+        ending = F.regexp_extract(name, r"\.\w{1,8}\z", 0)
+        return F.when(is_unfit, F.concat(folder_label(F.concat(name, F.lit("?"))), ending)).otherwise(name)
+
+    return F.array_join(F.transform(F.split(path, "/"), safe), "/")
+
+
 def column_names(header: Column | str, width: Column) -> Column:
     """Name ``width`` columns by the header, using ``col_i`` where it is null or too short."""
     return tabulate(width, lambda i: F.coalesce(F.get(header, i), F.concat(F.lit("col_"), i)))
 
 
+def occurrences(names: Column) -> Column:
+    """Count, for each of a column of names, the equal names before it. Sorting keeps that cheap for a wide table."""
+
+    def counted(ordered: Column) -> Column:
+        heads = F.transform(ordered, lambda one, i: F.when(~F.get(ordered, i - 1)["name"].eqNullSafe(one["name"]), i))
+        earlier = F.transform(fill_forward(heads), lambda head, i: i - head)
+        return F.sort_array(F.zip_with(ordered, earlier, lambda one, n: F.struct(one["position"], n.alias("n"))))["n"]
+
+    by_name = F.sort_array(F.transform(names, lambda name, i: F.struct(name.alias("name"), i.alias("position"))))
+    all_differ = F.array_size(F.array_distinct(names)) == F.array_size(names)
+    return F.when(all_differ, F.array_repeat(F.lit(0), F.array_size(names))).otherwise(bind(by_name, counted))
+
+
 def number_repeats(names: Column) -> Column:
     """Append ``.1``, ``.2`` and so on to the repeats of each name."""
 
     def numbered(whole: Column) -> Column:
-        def one(name: Column, position: Column) -> Column:
-            earlier = position - F.array_size(F.array_remove(F.slice(whole, 1, position), name))
-            return F.concat_ws(".", name, F.nullif(earlier, F.lit(0)))
-
-        return F.transform(whole, one)
+        return F.zip_with(whole, occurrences(whole), lambda name, n: F.concat_ws(".", name, F.when(n > 0, n)))
 
     return bind(names, numbered)
 
 
 def undoubled_positions(names: Column | str) -> Column:
     """List the positions of the columns whose name neither repeats an earlier one nor ends in ``.1``."""
-
-    def kept(name: Column, position: Column) -> Column:
-        return F.when((F.array_position(names, name) == position + 1) & ~name.endswith(".1"), position)
-
-    return F.filter(F.transform(names, kept), F.isnotnull)
+    placed = F.transform(names, lambda name, i: F.struct(name.alias("name"), i.alias("position")))
+    return F.sort_array(F.filter(first_per_key(placed, "name"), lambda one: ~one["name"].endswith(".1"))["position"])

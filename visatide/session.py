@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from visatide.sources.tables import PARSING_TASKS_SETTING
+
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -15,8 +17,6 @@ DEFAULT_SETTINGS = {
     # Pages and archives are large values, and the reader holds a whole batch of them.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.session.timeZone": "UTC",
-    # JSON may repeat a key, and then the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column operation makes large expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -53,5 +53,5 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session that runs on ``cores`` threads of this machine."""
-    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return build_session({**LOCAL_SETTINGS, **sizing, **(settings or {})})
+    sizing = dict.fromkeys(["spark.sql.shuffle.partitions", PARSING_TASKS_SETTING], str(cores))
+    return build_session({"spark.master": f"local[{cores}]", **LOCAL_SETTINGS, **sizing, **(settings or {})})

@@ -20,14 +20,22 @@ class Folder:
         self._root = self._path_type(path)
         self._system = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """Name the folder in full, with its file system."""
+        return self._system.makeQualified(self._root).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        """Say whether the folder has been made."""
+        return self._system.exists(self._root)
+
     def create(self) -> None:
         """Make the folder unless it exists."""
-        if not self._system.exists(self._root):
+        if not self.exists():
             self._system.mkdirs(self._root)
 
     def names(self) -> list[str]:
         """List the entries in order of name; a folder that does not exist has none."""
-        if not self._system.exists(self._root):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._root))
 

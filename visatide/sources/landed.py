@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visatide.sources.files import Folder
+
 
 def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the ``*.csv`` files below ``folder`` as successful rows of ``eoi_extracts``, with their ``path``."""
@@ -12,8 +14,14 @@ def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the ``*.html`` files below ``folder`` as successful rows of a table of pages, with their ``path``."""
-    return _as_text(_files(spark, folder, "*.[hH][tT][mM][lL]", "page_id"), "html")
+    """Read the ``*.html`` files below ``folder`` as successful rows of a table of pages, with their ``path``.
+
+    A file that lies in the folder itself and is named by a number, such as ``17.html``, has that ``page_id``.
+    """
+    pages = _as_text(_files(spark, folder, "*.[hH][tT][mM][lL]", "page_id"), "html")
+    depth = Folder(spark, folder).uri().rstrip("/").replace(":///", ":/").count("/") + 1
+    number = F.regexp_extract("path", rf"\A(?:[^/]*/){{{depth}}}(0|-?[1-9][0-9]*)\.html\z", 1).try_cast("long")
+    return pages.withColumn("page_id", F.coalesce(number, "page_id"))
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from visatide.sources.files import literal_path
+from visatide.sources.files import Folder, literal_path
 
 log = logging.getLogger(__name__)
 
-# Either ``write_table`` or ``write_csv``.
-Writer = Callable[..., DataFrame]
-
 VERDICT = "verdict"
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
@@ -44,7 +41,7 @@ def write_table(
 
     The output replaces all earlier output, or with ``keep_other_folders`` only the folders that it has rows for.
     """
-    _writer(rows, folders, keep_other_folders, max_rows_per_file).parquet(path)
+    _writer(rows, path, folders, keep_other_folders, max_rows_per_file).parquet(path)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
@@ -62,17 +59,24 @@ def write_csv(
     max_rows_per_file: int = 0,
 ) -> DataFrame:
     """Write CSV like ``write_table``; every file has its header in the first line and nowhere else."""
-    _writer(rows, folders, keep_other_folders, max_rows_per_file).options(**_CSV_FORMAT).csv(path)
+    _writer(rows, path, folders, keep_other_folders, max_rows_per_file).options(**_CSV_FORMAT).csv(path)
     reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV_READING)
     return _in_order(reader.csv(literal_path(path)), rows.columns)
 
 
+def write_titled_csv(rows: DataFrame, path: str, titles: Mapping[str, str]) -> DataFrame:
+    """Write the columns that have ``titles`` as CSV under those, and return them read back under their own names."""
+    return write_csv(rows.select(*titles).toDF(*titles.values()), path).toDF(*titles)
+
+
 def write_texts(rows: DataFrame, path: str, folder: str, text: Column | str) -> None:
     """Write each row's ``text`` and a line break, with one folder per value of ``folder``.
 
     Only the folders that there are rows for are replaced. Files follow the order of the rows in order of name.
     """
-    _writer(rows.select(folder, text), [folder], keep_other_folders=True).text(path, lineSep="\n")
+    writer = _writer(rows.select(folder, text), path, [folder], keep_other_folders=True)
+    # There are many folders, so each task moves its own into place. Run again, it gives its files the same names.
+    writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2).text(path, lineSep="\n")
 
 
 def gathered(rows: DataFrame, *folders: str) -> DataFrame:
@@ -85,15 +89,13 @@ def with_verdict(rows: DataFrame, reason: str) -> DataFrame:
     return rows.withColumn(VERDICT, F.when(F.isnull(reason), ACCEPTED).otherwise(QUARANTINED))
 
 
-def write_with_quarantine(
-    rows: DataFrame, path: str, reason: str, folders: Sequence[str] = (), write: Writer = write_table
-) -> DataFrame:
+def write_with_quarantine(rows: DataFrame, path: str, reason: str) -> DataFrame:
     """Write the rows without a ``reason`` to ``verdict=accepted`` and the others to ``verdict=quarantined``.
 
     Both sides come out of one pass and one commit, so they always agree. Returns both.
     """
     counted, count_of = counting(with_verdict(rows, reason), quarantined=F.count(reason))
-    stored = write(counted, path, [VERDICT, *folders])
+    stored = write_table(counted, path, [VERDICT])
     _log_finding(count_of("quarantined"), "quarantined rows", f"{path}/{VERDICT}={QUARANTINED}")
     return stored
 
@@ -131,7 +133,10 @@ def _log_finding(count: int | None, subject: str, path: str) -> None:
         log.warning("%s: %d, see %s", subject, count, path)
 
 
-def _writer(rows: DataFrame, folders: Sequence[str], keep_other_folders: bool, max_rows: int = 0) -> DataFrameWriter:
-    scope = "dynamic" if keep_other_folders else "static"
+def _writer(
+    rows: DataFrame, path: str, folders: Sequence[str], keep_other_folders: bool, max_rows: int = 0
+) -> DataFrameWriter:
+    """Spark replaces folders one after another, so a first write, which has none to keep, is a plain one."""
+    scope = "dynamic" if keep_other_folders and Folder(rows.sparkSession, path).exists() else "static"
     writer = rows.write.mode("overwrite").options(partitionOverwriteMode=scope, maxRecordsPerFile=max_rows)
     return writer.partitionBy(*folders) if folders else writer

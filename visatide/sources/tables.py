@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+PARSING_TASKS_SETTING = "spark.visatide.parsingTasks"
 
 SCHEMAS = {
     "eoi_records": """
@@ -40,6 +41,7 @@ SCHEMAS = {
     "scraped_rows": "table_id long, row_idx int, is_header boolean, cells array<string>",
     "pages": "page_id long, url string, html string",
 }
+SCHEMAS |= {"open_extracts": SCHEMAS["eoi_extracts"], "partner_archives": SCHEMAS["release_archives"]}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,11 +52,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with a unique id in its first column and rows that are costly to parse.
 
-    Documents compress so well that a table can keep the cores busy while having fewer splits than there are
-    cores. Only such a table is redistributed; a larger one is parsed where it is scanned.
+    Rows are parsed where they are scanned. On a single machine, where a whole table may be one split, the setting
+    ``spark.visatide.parsingTasks`` deals them out to that many tasks first.
     """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if table.select(F.lit(1)).rdd.getNumPartitions() > cores:
-        return table
-    return table.repartition(cores, table.columns[0])
+    table, tasks = read_table(spark, data_dir, name), spark.conf.get(PARSING_TASKS_SETTING, None)
+    return table.repartition(int(tasks), table.columns[0]) if tasks else table
