@@ -118,7 +118,8 @@ def quota_table(page: dict) -> tuple[list[str], list[list[str | None]]] | None:
     table, filled = tables[0], grid(tables[0])
     width = max((column + 1 for _, column in filled), default=0)
     rows = [[clean(filled.get((r, c), [None])[0]) for c in range(width)] for r in range(len(table))]
-    headers = next((r for r, row in enumerate(table) if any(cell["tag"] == "td" for cell in row)), len(table))
+    leading = next((r for r, row in enumerate(table) if any(cell["tag"] == "td" for cell in row)), len(table))
+    headers = max((r + 1 for r in range(leading) if table[r]), default=0)
     return [(headers and rows[headers - 1][c]) or f"col_{c}" for c in range(width)], rows[headers:]
 
 

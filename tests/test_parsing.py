@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.support import assert_same_rows
 from visatide.functions.delimited import join_record, split_record
-from visatide.functions.html_tables import table_cells
+from visatide.functions.html_tables import row_values, table_cells, table_grids
 from visatide.functions.markup import page_text
 from visatide.functions.text import WHITE_SPACE, ZERO_WIDTH_SPACE, strip, strip_column
 
@@ -42,6 +42,25 @@ def test_tables_of_jumbled_markup(spark):
     assert_same_rows(frame_of(spark, pages).select("text", table_cells("text").alias("tables")), expected)
 
 
+def test_grids_of_jumbled_spans(spark):
+    def by_rows(table):
+        filled = by_hand.grid(table)
+        widths = [max((c + 1 for r, c in filled if r == row), default=0) for row in range(len(table))]
+        return [[filled.get((row, c), [None])[0] for c in range(width)] for row, width in enumerate(widths)]
+
+    cells = [f"<td rowspan={height} colspan={width}>{height}{width}" for height in (1, 2, 4) for width in (1, 2, 5)]
+    pages = [f"<table><tr>{body}" for body in jumbles([*cells, *["<tr>"] * 5], 2000, 16)]
+    rows = F.transform(table_grids("text")[0]["rows"]["stretches"], lambda stretches: row_values(stretches))
+    expected = [(html, by_rows(by_hand.Page(html).tables[0])) for html in pages]
+    assert_same_rows(frame_of(spark, pages).select("text", rows.alias("rows")), expected)
+
+
+def test_an_entity_of_thousands_of_digits_is_decoded(spark):
+    pages = [f"<table><tr><td>&#{digits};x" for digits in ("9" * 5000, "0" * 5000 + "97", "0" * 5000)]
+    decoded = frame_of(spark, pages).select(page_text("text").alias("text"), table_cells("text")[0][0][0].alias("cell"))
+    assert_same_rows(decoded, [(text, text) for text in ("\ufffdx", "ax", "\ufffdx")])
+
+
 def test_fields_of_jumbled_records(spark):
     def fields(record: str) -> list[str] | None:
         first, *later = csv.reader([record, "a second record, unless a quote is still open"])

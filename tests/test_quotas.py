@@ -54,6 +54,7 @@ def awkward_dir(tmp_path_factory):
         state(f"{STATE_HEADER}<tr><td>VIC<td>1,200<td>3,400*", fetched_at=at(1)),
         state("<table><tr><th>Subclass 190 places<tr><td>4"),
         state(STATE_HEADER),
+        state(f"{STATE_HEADER}<tr></tr><tr><td>WA<td colspan=1200>7<td>far", fetched_at=at(-2)),
         state("<script><table><tr><td>1</script>", run_id=4),
         {"page_kind": "other", "html": STATE_HEADER, "run_id": 5},
     ]
@@ -218,3 +219,54 @@ def test_changing_layouts_make_one_series(spark, tables):
             ("2025-26", "Kin", "Ward", False, 40, False, 1, at(0), at(0), 40, 40, 1),
         ],
     )
+
+
+def test_an_empty_row_does_not_erase_the_names(spark, tables):
+    tables.put("quota_pages", [state("<table><tr></tr><tr><th>State<tr></tr><tr><td>VIC")])
+    cells = queries.state_allocations(spark, tables.path).select("row_idx", "column_name", "value")
+    assert_same_rows(cells, [(0, "State", None), (1, "State", "VIC")])
+
+
+def test_no_page_stops_a_run(spark, tables, out):
+    cells = [f"<td>&#{'7' * 5000};", f"<td colspan={2**31 - 1}>", f"<td colspan={2**31 + 1}>", "<td>1"]
+    pages = [kind(f"<table><tr>{cell}", run_id=n) for kind in (state, national) for n, cell in enumerate(cells)]
+    runs = queries.quota_run_summary(spark, tables.put("quota_pages", pages), out)
+    assert_same_rows(runs.select("run_id", "all_ok"), [(0, True), (1, False), (2, False), (3, True)])
+    failed = spark.read.parquet(f"{out}/state_allocations/verdict=quarantined").select("run_id", "failure")
+    assert_same_rows(failed, [(1, "table_too_large"), (2, "span_too_wide")])
+
+
+def test_pages_that_add_nothing_to_the_series_are_reported(spark, tables, out):
+    bodies = ["<tr><th>2025-26<tr><td>5", "<tr><td>5", "<tr><th>2025-26<tr><td>TBC"]
+    tables.put("quota_pages", [*(national(f"<table>{body}") for body in bodies), national("<p>")])
+    assert queries.harmonise_quota_series(spark, tables.path, out).count() == 1
+    unused = spark.read.parquet(f"{out}/unused_pages").select("page_id", "reason")
+    assert_same_rows(unused, [(2, "no_year_columns"), (3, "no_figures"), (4, "no_table")])
+
+
+def test_saved_pages_give_every_table_that_they_show_or_hide(spark, tmp_path, out):
+    shown = "<table><tr><th>a<th rowspan=2>b<tr><tr><tr><td>1,5</table><table></table>"
+    hidden = shown + national("<table><tr><td>x", "<td></table>")["html"]
+    texts = {1: shown, 2: hidden, 3: f'{shown}<input id="{CONTENT_FIELD_ID}" value="{{">', 4: "<p>", 5: hidden}
+    texts[6] = "<table><tr><td colspan=99999999></table><table><tr><td>ok"
+    (folder := tmp_path / "saved pages").mkdir()
+    for page_id, text in texts.items():
+        (folder / f"{page_id}.html").write_text(text, encoding="utf-8")
+
+    expected = [(1, "page", 0, 0, ["a", "b"]), (1, "page", 0, 1, [None, "b"]), (1, "page", 0, 3, ["1,5", None])]
+    expected += [(2, "hidden", 0, 0, ["x", None]), (5, "hidden", 0, 0, ["x", None]), (6, "page", 1, 0, ["ok"])]
+    assert_same_rows(queries.saved_quota_tables(spark, str(folder), out), expected)
+    assert {file.name: file.read_text() for file in Path(out, "tables").rglob("*.csv")} == {
+        "1_table_0.csv": 'a,b\n,b\n"1,5",\n',
+        "1_table_1.csv": "",
+        **dict.fromkeys(["2_table_0.csv", "5_table_0.csv"], "x,\n"),
+        "6_table_1.csv": "ok\n",
+    }
+    counts = [(1, 2, None), (2, 1, None), (3, 0, "bad_json"), (4, 0, "no_table"), (5, 1, None), (6, 2, None)]
+    assert_same_rows(spark.read.parquet(f"{out}/files").select("page_id", "table_count", "reason"), counts)
+    assert tuples(spark.read.parquet(f"{out}/failed_tables").select("page_id", "failure")) == [(6, "table_too_large")]
+
+    nationals = queries.national_quotas(spark, "", html_folder=str(folder))
+    assert_same_rows(nationals.select("page_id", "value").dropna(), [(2, "x"), (5, "x")])
+    states = queries.state_allocations(spark, "", html_folder=str(folder))
+    assert_same_rows(states.where("value = '1,5'").select("page_id"), [(1,), (2,), (3,), (5,)])

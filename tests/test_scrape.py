@@ -5,6 +5,7 @@ import io
 from itertools import chain, zip_longest
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import by_hand
@@ -12,10 +13,9 @@ from tests.support import Tables, assert_matches_sql, assert_same_rows, stored_r
 from visatide.catalog import jobs, sql_statement
 from visatide.functions.text import WHITE_SPACE, ZERO_WIDTH_SPACE
 from visatide.operators.ordered import ROWS_PER_BLOCK
-from visatide.plans.scrape import queries, ragged
-from visatide.plans.scrape.export import SOURCE_COLUMN
+from visatide.plans.scrape import queries
 from visatide.plans.scrape.pages import NO_DATA_NOTE
-from visatide.sources.tables import read_table
+from visatide.plans.scrape.sheets import SOURCE_COLUMN
 
 # Deliberately broken markup, made up for these tests.
 INNER_TABLE = "<table><tr><td>i</td></tr><tr><td>in</td></tr></table>"
@@ -119,8 +119,27 @@ def test_each_spreadsheet_is_one_file(spark, tables, out):
     tables.put("result_pages", [{"html": html}, {"html": "<p>loading"}])
     for _ in range(2):
         queries.page_spreadsheets(spark, tables.path, out)
-    files = {file.parent.name: file.read_text() for file in Path(out).rglob("part-*")}
-    assert files == {"page_id=1": 'a,b,_source_table_idx,c\n1,2,0,\n4,,1,"3,0"\n'}
+    files = {file.name: file.read_text() for file in Path(out).rglob("*") if file.is_file()}
+    assert files == {"1.csv": 'a,b,_source_table_idx,c\n1,2,0,\n4,,1,"3,0"\n'}
+
+
+def test_equal_names_hide_no_value(spark, tables):
+    tables.put("result_pages", [{"html": f"<table><tr><th>a<th>a<th>a.1<th>{SOURCE_COLUMN}<tr><td>1<td>2<td>3<td>4"}])
+    sheet = f"a,a.1,a.1.1,{SOURCE_COLUMN},{SOURCE_COLUMN}.1\n1,2,3,4,0"
+    assert tuples(queries.page_spreadsheets(spark, tables.path)) == [(1, 1, 5, sheet)]
+
+
+def test_each_search_gets_a_tagged_sheet_or_a_fallback(spark, tables, out):
+    search = {"occupation": " a/b, c", "point": "", "nominated_state": "VIC"}
+    tables.put("result_pages", [search | {"html": html} for html in (INNER_TABLE, "<p>loading", None)])
+    paths = dict(tuples(queries.search_spreadsheets(spark, tables.path, out).select("page_id", "path")))
+    found, fallback = (Path(out, "search_spreadsheets", paths.pop(page_id)) for page_id in (1, 2))
+
+    assert not paths and found.name == fallback.name == "eoi_a-b,_c_any_VIC_20260301_120000.csv"
+    titles, tags = "occupation,point,nominated_state", '"a/b, c",,VIC'
+    assert found.read_text() == f"i,{SOURCE_COLUMN},{titles}\nin,0,{tags}\n"
+    assert fallback.read_text() == f"html_saved_to,note,{titles}\npage.html,{NO_DATA_NOTE},{tags}\n"
+    assert fallback.with_name("page.html").read_text() == "<p>loading"
 
 
 def test_pages_without_data_point_to_their_saved_html(spark, tables, out):
@@ -142,9 +161,14 @@ def test_saved_pages_are_read_from_a_folder(spark, tmp_path):
     assert tuples(cells.select("column_name", "value")) == [("i", "in")]
 
 
-def test_absurd_spans_do_not_stop_the_job(spark, tables):
-    tables.put("result_pages", [{"html": f"<table><tr><td colspan={'9' * 5000} rowspan={'9' * 30}>x</table>"}])
-    assert queries.html_table_grid(spark, tables.path).count() == 1000
+def test_a_wide_span_is_covered_whole_and_an_impossible_one_is_reported(spark, tables, out):
+    spans = ["1200", "70000", "9" * 5000, str(2**31)]
+    pages = [{"html": f"<table><tr><td colspan={span} rowspan={'9' * 30}>x<td>y</table>"} for span in spans]
+    grid = queries.html_table_grid(spark, tables.put("result_pages", pages), out)
+    assert_same_rows(grid.select("page_id", "col_idx").distinct().groupBy("page_id").count(), [(1, 1201), (2, 70001)])
+    firsts = grid.where("NOT is_copy").select("page_id", "col_idx", "value")
+    assert_same_rows(firsts, [(1, 0, "x"), (1, 1200, "y"), (2, 0, "x"), (2, 70000, "y")])
+    assert_same_rows(spark.read.parquet(f"{out}/failed_tables"), [(3, 0, "span_too_wide"), (4, 0, "span_too_wide")])
 
 
 def table(table_id, *rows, headers=1, step=1):
@@ -169,9 +193,16 @@ def test_ragged_rows_are_repaired(spark, tables, name):
     assert_matches_sql(spark, tables.put("scraped_rows", rows[::-1]), name)
 
 
-def test_names_beyond_the_widest_table_are_kept_in_a_map(spark, tables):
-    tables.put("scraped_rows", table(1, ["a", "A", "b"], ["1", "2", "3"]) + table(2, ["a", "A"], ["4", "5"]))
-    rows = read_table(spark, tables.path, "scraped_rows")
-    stacked = ragged.stack_by_name(rows, ragged.wide_columns(rows, most=2))
-    assert stacked.columns == ["table_id", "row_idx", "A", "a_1", "other_cells"]
-    assert_same_rows(stacked, [(1, 1, "2", "1", [("b", "3")]), (2, 1, "5", "4", [])])
+def test_every_name_gets_a_column_however_many_there_are(spark, tables, out):
+    titles = ["a", "A", "", "x.y `z`", "table_id", "State", *(f"name {n}" for n in range(514))]
+    tables.put("scraped_rows", table(1, titles, [f"under {title}" for title in titles]) + table(2, ["A"], ["5"]))
+    main = queries.outer_concat(spark, tables.path, out)
+    assert_same_rows(main.select("table_id", "state"), [(1, "under State"), (2, None)])
+
+    stored = {}
+    for folder in Path(out, "stacked_tables", "names").glob("column_group=*"):
+        rows = pq.read_table(Path(out, "stacked_tables", "columns", folder.name)).to_pylist()
+        for name in pq.read_table(folder).to_pylist():
+            stored |= {(row["table_id"], name["title"]): row[name["column_name"]] for row in rows}
+    expected = {(1, title): f"under {title}" for title in titles} | {(2, "A"): "5"}
+    assert {key: value for key, value in stored.items() if value} == expected

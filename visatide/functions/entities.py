@@ -2,24 +2,39 @@
 
 from __future__ import annotations
 
-import html
-
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from visatide.functions import unescaping
+from visatide.functions.arrays import bind
+from visatide.functions.unescaping import unescape
+
+# The helper travels with the task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(unescaping)
+
 # Escaped markup is dense with these entities. What they stand for cannot be part of another entity, so the JVM
 # can replace them beforehand without anything being decoded twice.
 _MARKUP_ENTITIES = ("&lt;", "&gt;", "&quot;")
 
 
-def decode_entities(text: Column | str) -> Column:
-    """Decode every named and numeric entity once, as browsers do; an ampersand that starts none stays."""
+def decode_entities(text: Column, page: Column | str) -> Column:
+    """Decode every named and numeric entity once, as browsers do; an ampersand that starts none stays.
+
+    Only texts with an ampersand are sent to Python. Where the ``page`` that a text is taken from has none, that is
+    known without working the text out.
+    """
+
+    def decode(texts: pa.Array) -> pa.Array:
+        return pa.array([value and unescape(value) for value in texts.to_pylist()], texts.type)
 
-    def unescape(texts: pa.Array) -> pa.Array:
-        return pa.array([value and html.unescape(value) for value in texts.to_pylist()], texts.type)
+    def if_escaped(found: Column) -> Column:
+        replaced = found
+        for entity in _MARKUP_ENTITIES:
+            replaced = F.replace(replaced, F.lit(entity), F.lit(unescape(entity)))
+        return F.when(found.contains("&"), replaced)
 
-    for entity in _MARKUP_ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(html.unescape(entity)))
-    return F.arrow_udf(unescape, StringType())(text)
+    escaped = F.when(F.contains(page, F.lit("&")), bind(text, if_escaped))
+    return F.coalesce(F.arrow_udf(decode, StringType())(escaped), text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -15,30 +16,60 @@ from visatide.functions import table_layout
 # The helper travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(table_layout)
 
-_TEXT_ROW = pa.list_(pa.string())
-_POSITION = pa.struct([("value", pa.string()), ("is_copy", pa.bool_())])
-_GRID_ROW = pa.struct([("only_th", pa.bool_()), ("positions", pa.list_(_POSITION))])
+# Spark holds a row in one piece of memory, so a table that is spread out within a row must stay below this.
+_MOST_ROW_BYTES = 1 << 27
+
+_STRETCH = pa.struct([("left", pa.int32()), ("right", pa.int32()), ("value", pa.string()), ("is_copy", pa.bool_())])
+_GRID_ROW = pa.struct([("only_th", pa.bool_()), ("stretches", pa.list_(_STRETCH))])
+_GRID = pa.struct([("rows", pa.list_(_GRID_ROW)), ("failure", pa.string())])
 
 
 def table_cells(html: Column | str) -> Column:
     """List tables, their rows and the rows' cell texts; spans are ignored and rows are not padded."""
-    return _per_table(html, table_layout.cell_texts, _TEXT_ROW)
+    return _per_table(html, table_layout.cell_texts, pa.list_(pa.list_(pa.string())))
 
 
 def table_grids(html: Column | str) -> Column:
-    """List tables and their rows as ``struct(only_th, positions)``, with merged cells expanded.
+    """List tables as ``struct(rows, failure)``; a table with a column beyond the integers has only the failure.
 
-    ``positions`` holds one ``struct(value, is_copy)`` per column, or null where no cell covers it.
+    A row says whether it has ``only_th`` cells (null without cells), and lists its ``stretches`` in order: the
+    columns from ``left`` to ``right`` that one cell covers, its ``value``, and whether the leftmost ``is_copy``.
     """
-    return _per_table(html, table_layout.grid, _GRID_ROW)
+    return _per_table(html, table_layout.grid, _GRID)
+
+
+def row_values(stretches: Column, clean: Callable[[Column], Column] = lambda value: value) -> Column:
+    """Spread a row's stretches out to one value per column, null where no cell covers it."""
+
+    def with_gap(stretch: Column, i: Column) -> Column:
+        gap = stretch["left"] - F.coalesce(F.get(stretches, i - 1)["right"] + 1, F.lit(0))
+        values = F.array_repeat(clean(stretch["value"]), stretch["right"] - stretch["left"] + 1)
+        return F.concat(F.array_repeat(F.lit(None).cast("string"), gap), values)
+
+    return F.flatten(F.transform(stretches, with_gap))
+
+
+def grid_width(grid: Column) -> Column:
+    """Count the columns of a table's widest row."""
+    return F.zeroifnull(F.array_max(F.flatten(grid["rows"]["stretches"])["right"]).cast("long") + 1)
+
+
+def spreading_failure(grid: Column) -> Column:
+    """Say why ``row_values`` cannot be taken of all rows of a table; null if they can."""
+
+    def add_text(total: Column, stretch: Column) -> Column:
+        return total + (stretch["right"] - stretch["left"] + 1.0) * F.zeroifnull(F.octet_length(stretch["value"]))
+
+    size = F.aggregate(F.flatten(grid["rows"]["stretches"]), 16.0 * grid_width(grid) * F.size(grid["rows"]), add_text)
+    return F.coalesce(grid["failure"], F.when(size > _MOST_ROW_BYTES, "table_too_large"))
 
 
-def _per_table(html: Column | str, rows_of: Callable[[table_layout.Table], list], row_type: pa.DataType) -> Column:
-    page_type = pa.list_(pa.list_(row_type))
+def _per_table(html: Column | str, lay_out: Callable[[table_layout.Table], Any], table_type: pa.DataType) -> Column:
+    page_type = pa.list_(table_type)
     find_tables = table_layout.find_tables
 
     def read_tables(pages: pa.Array) -> pa.Array:
-        parsed = ([rows_of(table) for table in find_tables(page.as_py() or "")] for page in pages)
+        parsed = ([lay_out(table) for table in find_tables(page.as_py() or "")] for page in pages)
         return pa.array(parsed, page_type, size=len(pages))
 
     return F.arrow_udf(read_tables, from_arrow_type(page_type))(html)

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visatide.functions.arrays import bind
+from visatide.functions.arrays import bind, computed_once
 
 _END_MARK = "end of document"
 
 
-def json_object(text: Column) -> Column:
-    """Parse the text to a variant if it is one complete JSON object, else return null.
+def with_document(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the text as the variant ``document`` if it is one complete JSON object, else null.
 
-    ``from_json`` hands back the readable part of a cut-off document, and Spark's parsers ignore whatever
+    JSON may repeat a key, and then the last value counts. Spark only allows that by a setting of the session, so
+    this switches it on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn("document", computed_once(_json_object(text)))
+
+
+def _json_object(text: Column) -> Column:
+    """``from_json`` hands back the readable part of a cut-off document, and Spark's parsers ignore whatever
     follows the first value. Parsing the text as the head of a list with a known end catches both.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))

@@ -46,7 +46,7 @@ def page_text(html: Column | str) -> Column:
     text = F.when(F.regexp_like(html, F.lit("<(?i:template)")), _outside_templates(html)).otherwise(
         F.regexp_replace(html, f"(?i)<(?:{MARKUP})", "")
     )
-    return F.lower(decode_entities(text))
+    return F.lower(decode_entities(text, html))
 
 
 def _outside_templates(html: Column | str) -> Column:
@@ -78,4 +78,4 @@ def input_value(html: Column | str, element_id: str) -> Column:
     )
     quoting = rf"""(?is)\Avalue(?:{EQUALS}(?:"([^"]*+)"?|'([^']*+)'?|(.*+)))?"""
     value = bind(attribute, lambda found: F.when(found != "", F.regexp_replace(found, quoting, "$1$2$3")))
-    return decode_entities(value)
+    return decode_entities(value, html)

@@ -6,19 +6,22 @@ Both need a stack or a cursor that moves from tag to tag, which Spark's function
 
 from __future__ import annotations
 
+import math
 import re
-from html import unescape
+from bisect import bisect_left, bisect_right
+from operator import itemgetter
 
 from visatide.functions.markup import ATTRIBUTE, EQUALS, MARKUP, NAME_END, VALUE
 from visatide.functions.text import WHITE_SPACE
+from visatide.functions.unescaping import unescape
 
-# The HTML standard reads any larger colspan as this one.
-MAX_COLSPAN = 1000
+# Columns are numbered by 32-bit integers.
+_COLUMN_COUNT = 1 << 31
 
 _STRUCTURE = "t[dhr]|table|thead|tbody|tfoot|caption|template"
 _TAG = re.compile(f"<(?:(/?(?:{_STRUCTURE}))(?:>|{NAME_END}({ATTRIBUTE}*+)>?)|{MARKUP})", re.I | re.A)
 _NAMED_VALUE = re.compile(rf"([^\s/>=]++)(?:{EQUALS}({VALUE}))?", re.A)
-_POSITIVE = re.compile(r"""["']?\s*0*([1-9][0-9]{0,8})[0-9]*\s*["']?""")
+_POSITIVE = re.compile(r"""["']?\s*0*+([1-9][0-9]*+)\s*["']?""")
 
 # A cell is its tag, the text of its attributes, and its decoded pieces of text between tags.
 Cell = tuple[str, str | None, list[str]]
@@ -68,31 +71,40 @@ def cell_texts(table: Table) -> list[list[str]]:
     return [["".join([piece.strip(WHITE_SPACE) for piece in pieces]) for _, _, pieces in row] for row in table]
 
 
-def grid(table: Table) -> list[tuple[bool, list[tuple[str | None, bool] | None]]]:
-    """Give for each row whether it has only ``th`` cells, and its ``(value, is_copy)`` by column.
+def grid(table: Table) -> dict:
+    """Cut each row into the stretches of columns that its cells, and those from above, cover.
 
-    A merged cell fills every position that it covers, and the earlier cell wins where two overlap.
+    A cell starts at the first free column, and the earlier cell wins where two overlap. Spans stay ranges here, so
+    a wide one costs no more than a narrow one.
     """
-    covered = [{} for _ in table]
-    for top, row in enumerate(table):
-        left = 0
-        for _, attributes, pieces in row:
-            while left in covered[top]:
-                left += 1
-            value = "".join(pieces).strip(WHITE_SPACE) or None
-            covered[top][left] = (value, False)
-            if attributes:
-                height, width = _spans(attributes)
-                for positions in covered[top : top + height]:
-                    for column in range(left, left + width):
-                        positions.setdefault(column, (value, True))
-    return [
-        (all(tag == "th" for tag, _, _ in row), [positions.get(i) for i in range(max(positions, default=-1) + 1)])
-        for row, positions in zip(table, covered)
-    ]
-
-
-def _spans(attributes: str) -> tuple[int, int]:
+    rows, hanging = [], []
+    for top, cells in enumerate(table):
+        stretches, free = [], [(0, math.inf)]
+        hanging = [span for span in hanging if span[0] > top]
+        for _, left, end, value in hanging:
+            stretches += [(first, last, value, True) for first, last in _occupy(free, left, end)]
+        for _, attributes, pieces in cells:
+            height, width = _spans(attributes) if attributes else (1, 1)
+            left, value = free[0][0], "".join(pieces).strip(WHITE_SPACE) or None
+            if left + width > _COLUMN_COUNT:
+                return {"failure": "span_too_wide"}
+            stretches += [(first, last, value, first > left) for first, last in _occupy(free, left, left + width)]
+            hanging.append((top + height, left, left + width, value))
+        rows.append((all(tag == "th" for tag, _, _ in cells) if cells else None, sorted(stretches)))
+    return {"rows": rows}
+
+
+def _occupy(free: list[tuple], left: int, end: int) -> list[tuple[int, int]]:
+    """Take ``left`` up to ``end`` out of the sorted ``free`` ranges, and list each piece's first and last column."""
+    low, high = bisect_right(free, left, key=itemgetter(1)), bisect_left(free, end, key=itemgetter(0))
+    met = free[low:high]
+    if met:
+        free[low:high] = [(start, stop) for start, stop in ((met[0][0], left), (end, met[-1][1])) if start < stop]
+    return [(max(start, left), min(stop, end) - 1) for start, stop in met]
+
+
+def _spans(attributes: str) -> list[int]:
+    """Read rowspan and colspan. Any number of over ten digits is beyond every table's rows and columns alike."""
     values = {name.lower(): value for name, value in reversed(_NAMED_VALUE.findall(attributes))}
-    height, width = (_POSITIVE.fullmatch(values.get(name, "")) for name in ("rowspan", "colspan"))
-    return int(height[1]) if height else 1, min(int(width[1]), MAX_COLSPAN) if width else 1
+    numbers = (_POSITIVE.fullmatch(values.get(name, "")) for name in ("rowspan", "colspan"))
+    return [1 if not number else int(number[1]) if len(number[1]) <= 10 else 10**10 for number in numbers]

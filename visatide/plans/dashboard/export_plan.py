@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visatide.functions.arrays import bind, computed_once, first_where
-from visatide.functions.json_values import has_value, json_object, member
+from visatide.functions.arrays import bind, first_where
+from visatide.functions.json_values import has_value, member, with_document
 from visatide.functions.text import contains_any, empty_to_null
 from visatide.plans.dashboard.replies import listed_names, listed_objects
 
@@ -36,7 +36,7 @@ def export_plans(replies: DataFrame, site: str) -> DataFrame:
         return F.max(F.when(usable, F.struct("received_at", "reply_id", answer.alias("answer"))))["answer"].alias(kind)
 
     return (
-        replies.withColumn("document", computed_once(json_object(needed_body)))
+        with_document(replies, needed_body)
         .groupBy("session_id")
         .agg(*(newest(kind, answer) for kind, answer in answers.items()))
         .selectExpr("session_id", "field_list.*", "object_list AS object_id", "export_link AS download_url")

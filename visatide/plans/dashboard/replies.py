@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visatide.functions.arrays import computed_once, index_of
-from visatide.functions.json_values import has_value, json_object, member
+from visatide.functions.arrays import index_of
+from visatide.functions.json_values import has_value, member, with_document
 from visatide.functions.text import contains_any
 
 # The titles of the exported dimensions and their positions in the dashboard's results table.
@@ -37,7 +37,7 @@ _OBJECTS = """array<struct<
 
 def parsed(replies: DataFrame, kind: str) -> DataFrame:
     """Keep the replies of one kind and add their ``document``, which is null unless the body is a JSON object."""
-    return replies.where(F.col("kind") == kind).withColumn("document", computed_once(json_object(F.col("body"))))
+    return with_document(replies.where(F.col("kind") == kind), F.col("body"))
 
 
 def listed_objects() -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from visatide.operators.latest import latest_per_key
 from visatide.plans.quotas.allocations import FETCH_ORDER
 from visatide.plans.quotas.tables import national_tables, state_tables, table_cells
 from visatide.sources.sinks import accepted, write_report, write_table, write_with_quarantine
-from visatide.workspace import run_together
+from visatide.workspace import run_together, settle
 
 
 def extract_national(pages: DataFrame, output_dir: str) -> DataFrame:
@@ -62,9 +63,9 @@ def newest_sheets(pages: DataFrame) -> DataFrame:
     def record(row: Column) -> Column:
         return join_record(tabulate(F.array_size("names"), lambda i: F.get(row, i)))
 
-    national = national_tables(pages).withColumn("page_kind", F.lit("national"))
-    both = national.unionByName(state_tables(pages).withColumn("page_kind", F.lit("state")))
-    newest = latest_per_key(both.where(F.array_size("body") > 0), ["page_kind"], FETCH_ORDER)
+    extractions = {"national": national_tables, "state": state_tables}
+    searches = (partial(_newest_table, pages, kind, extract) for kind, extract in extractions.items())
+    newest = DataFrame.unionByName(*run_together(pages.sparkSession, *searches))
     return newest.select(
         "page_kind",
         "page_id",
@@ -73,3 +74,17 @@ def newest_sheets(pages: DataFrame) -> DataFrame:
         F.array_size("names").alias("column_count"),
         F.concat_ws("\n", join_record("names"), F.transform("body", record)).alias("csv"),
     )
+
+
+def _newest_table(pages: DataFrame, kind: str, extract: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Parse the pages of the last day, and reach back, ever faster, only while none of them has a table."""
+    day = F.to_date("fetched_at")
+    first, last = pages.where(F.col("page_kind") == kind).agg(F.min(day), F.max(day)).first()
+    tried = 0
+    while True:
+        until, since = (F.date_sub(F.lit(last).cast("date"), days) for days in (tried, 8 * tried))
+        tables = extract(pages.where(day.between(since, until))).withColumn("page_kind", F.lit(kind))
+        newest = settle(latest_per_key(tables.where(F.array_size("body") > 0), ["page_kind"], FETCH_ORDER))
+        tried = 8 * tried + 1
+        if last is None or tried > (last - first).days or not newest.isEmpty():
+            return newest

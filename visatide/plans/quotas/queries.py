@@ -6,24 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visatide.functions.fetches import delivered
-from visatide.plans.quotas import allocations, extraction, series, tables
+from visatide.plans.quotas import allocations, extraction, saved, series, tables
+from visatide.sources.landed import read_page_files
 from visatide.sources.sinks import write_texts
-from visatide.sources.tables import read_documents
-from visatide.workspace import output_folder, settle
+from visatide.sources.tables import read_documents, read_table
+from visatide.workspace import output_folder
 
 
-def national_quotas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract and store the national table of visa places from the JSON hidden in each page."""
-    extracted = extraction.extract_national(_pages(spark, data_dir), output_folder(spark, output_dir, "quotas"))
+def national_quotas(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, html_folder: str | None = None
+) -> DataFrame:
+    """Extract and store the national table of visa places from the JSON hidden in each page or saved file."""
+    pages = _saved_pages(spark, html_folder, "national") if html_folder else _pages(spark, data_dir)
+    extracted = extraction.extract_national(pages, output_folder(spark, output_dir, "quotas"))
     return extraction.cells_of(extracted).select("page_id", "row_idx", "column_name", "value")
 
 
-def state_allocations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract and store the table of nomination places per state from each page."""
-    extracted = extraction.extract_states(_pages(spark, data_dir), output_folder(spark, output_dir, "quotas"))
+def state_allocations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, html_folder: str | None = None
+) -> DataFrame:
+    """Extract and store the table of nomination places per state from each page or saved file."""
+    pages = _saved_pages(spark, html_folder, "state") if html_folder else _pages(spark, data_dir)
+    extracted = extraction.extract_states(pages, output_folder(spark, output_dir, "quotas"))
     return extraction.cells_of(extracted).select("page_id", "row_idx", "col_idx", "column_name", "value")
 
 
+def saved_quota_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take the data folder for one of saved HTML files, and deliver every table that they show or hide as CSV."""
+    return saved.extract_all_tables(read_page_files(spark, data_dir), output_folder(spark, output_dir, "saved-tables"))
+
+
 def quota_run_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run both quota extractions and say for every collection run whether each of them succeeded."""
     return extraction.extract_both(_pages(spark, data_dir), output_folder(spark, output_dir, "quotas"))
@@ -31,7 +43,7 @@ def quota_run_summary(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def quota_spreadsheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deliver the newest national table and the newest state table as one wide CSV file each."""
-    sheets = settle(extraction.newest_sheets(_pages(spark, data_dir)))
+    sheets = extraction.newest_sheets(read_table(spark, data_dir, "quota_pages"))
     write_texts(sheets, f"{output_folder(spark, output_dir, 'quotas')}/spreadsheets", "page_kind", "csv")
     return sheets
 
@@ -52,10 +64,15 @@ def allocation_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocations.check_totals(_pages(spark, data_dir))
 
 
-def harmonise_quota_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def harmonise_quota_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn national tables of changing layouts into one typed series by program year, stream and category."""
-    return series.quota_series(_pages(spark, data_dir))
+    return series.quota_series(_pages(spark, data_dir), output_folder(spark, output_dir, "quota-series"))
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir, "quota_pages")
+
+
+def _saved_pages(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """The files are all of one kind, and make up one run."""
+    return read_page_files(spark, folder).withColumns({"page_kind": F.lit(kind), "run_id": F.lit(0).cast("long")})

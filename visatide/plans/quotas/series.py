@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visatide.functions.arrays import computed_once, index_of
+from visatide.functions.arrays import index_of
 from visatide.functions.text import grouped_number, scrub
 from visatide.operators.latest import latest_per_key
 from visatide.plans.quotas.allocations import FETCH_ORDER
-from visatide.plans.quotas.tables import STREAM_COLUMN, national_tables
+from visatide.plans.quotas.tables import PAGE_COLUMNS, STREAM_COLUMN, national_tables
+from visatide.sources.sinks import write_report
+from visatide.workspace import settle
 
 CATEGORY_COLUMN = "Visa Category"
 
@@ -18,14 +20,21 @@ _FOOTNOTE_MARK = r"[*\x{2020}\x{2021}]+\z"
 _TOTAL_LABEL = r"(?i)\btotal\b|\Aall streams\z"
 
 
-def quota_series(pages: DataFrame) -> DataFrame:
+def quota_series(pages: DataFrame, output_dir: str) -> DataFrame:
     """Give the newest readable figure for each program year, stream and category, with the range of all of them.
 
     Years are read from the column titles, however they are dashed and wherever they stand, so tables without
     titles contribute nothing. A footnote mark makes a figure provisional; ``TBC`` and the like are no figures.
+    Every page without a figure is listed in ``unused_pages`` with the reason.
     """
+    tables = settle(national_tables(pages, clean=scrub).withColumn("years", F.transform("names", _year_of)))
+    figures = _figures(tables)
+    reason = F.when(F.exists("years", F.isnotnull), "no_figures").otherwise("no_year_columns")
+    unused = tables.select(*PAGE_COLUMNS, F.coalesce("failure", reason).alias("reason"))
+    used = figures.select("page_id").distinct()
+    write_report(unused.join(used, "page_id", "left_anti"), f"{output_dir}/unused_pages", "pages without a figure")
     return latest_per_key(
-        _figures(pages),
+        figures,
         ["program_year", "visa_stream", "visa_category", "is_total"],
         FETCH_ORDER,
         first_seen_at=F.min("fetched_at"),
@@ -35,17 +44,16 @@ def quota_series(pages: DataFrame) -> DataFrame:
     )
 
 
-def _figures(pages: DataFrame) -> DataFrame:
+def _year_of(title: Column) -> Column:
+    return F.when(title.rlike(_PROGRAM_YEAR), F.regexp_replace(title, _PROGRAM_YEAR, "$1-$2"))
+
+
+def _figures(tables: DataFrame) -> DataFrame:
     def label(title: str) -> Column:
         return F.regexp_replace(F.get("row", index_of("names", title)), r"\s+", " ")
 
-    def year_of(title: Column) -> Column:
-        return F.when(title.rlike(_PROGRAM_YEAR), F.regexp_replace(title, _PROGRAM_YEAR, "$1-$2"))
-
     return (
-        national_tables(pages, clean=scrub)
-        .withColumn("years", computed_once(F.transform("names", year_of)))
-        .withColumn("row", F.explode_outer("body"))
+        tables.withColumn("row", F.explode("body"))
         .withColumns({"visa_stream": label(STREAM_COLUMN), "visa_category": label(CATEGORY_COLUMN)})
         .select("*", F.posexplode("years").alias("col_idx", "program_year"))
         .where(F.isnotnull("program_year"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from visatide.functions.arrays import computed_once, drop_first, fill_forward, index_of, length_of
 from visatide.functions.fetches import delivered, succeeded
-from visatide.functions.html_tables import table_grids
-from visatide.functions.json_values import json_object, member
+from visatide.functions.html_tables import row_values, spreading_failure, table_grids
+from visatide.functions.json_values import member, with_document
 from visatide.functions.markup import input_value
 from visatide.functions.names import column_names, number_repeats, undoubled_positions
 from visatide.functions.text import drop_zero_width, empty_to_null, scrub
@@ -33,8 +33,7 @@ def hidden_content(pages: DataFrame) -> DataFrame:
     items = member("document", "content", "array<struct<block: string>>")
     is_sound = F.isnotnull("document")
     return (
-        pages.withColumn("field", input_value("html", CONTENT_FIELD_ID))
-        .withColumn("document", computed_once(json_object(F.col("field"))))
+        with_document(pages.withColumn("field", input_value("html", CONTENT_FIELD_ID)), F.col("field"))
         .withColumn("blocks", items["block"])
         .withColumns(
             {
@@ -87,10 +86,13 @@ def _fetch_failure() -> Column:
 
 
 def _first_tables(pages: DataFrame, html: str, clean: Callable[[Column], Column]) -> DataFrame:
-    """Leading rows of only ``th`` cells are headers, and the last of them names the columns."""
+    """Leading rows of only ``th`` cells are headers, and the last of them names the columns; an empty row cannot."""
     grid = F.get(table_grids(F.when(F.isnull("failure"), F.col(html))), 0)
-    values = F.transform("grid.positions", lambda row: F.transform(F.transform(row["value"], clean), empty_to_null))
-    header_count = F.coalesce(index_of("grid.only_th", F.lit(False)), F.array_size("grid"))
+    failure = F.coalesce("failure", F.when(F.isnull("grid"), "no_table"), spreading_failure(F.col("grid")))
+    values = F.transform("grid.rows.stretches", lambda row: row_values(row, lambda cell: empty_to_null(clean(cell))))
+    only_th = F.col("grid.rows.only_th")
+    leading = F.slice(only_th, 1, F.coalesce(index_of(only_th, F.lit(False)), F.array_size(only_th)))
+    header_count = F.zeroifnull(F.array_max(F.transform(leading, lambda is_header, i: F.when(is_header, i + 1))))
     width = F.array_max(F.transform("values", F.array_size))
     parts = F.struct(
         column_names(F.get("values", F.col("header_count") - 1), width).alias("names"),
@@ -98,7 +100,7 @@ def _first_tables(pages: DataFrame, html: str, clean: Callable[[Column], Column]
     )
     return (
         pages.withColumn("grid", computed_once(grid))
-        .withColumn("failure", F.coalesce("failure", F.when(F.isnull("grid"), "no_table")))
-        .withColumns({"values": values, "header_count": header_count})
+        .withColumn("failure", failure)
+        .withColumns({"values": F.when(F.isnull("failure"), values), "header_count": header_count})
         .select(*PAGE_COLUMNS, "failure", F.inline(F.array(parts)))
     )

@@ -16,20 +16,30 @@ SEARCH_PARAMETERS = ("occupation", "point", "nominated_state")
 # The note in the record that stands in for a page without data rows.
 NO_DATA_NOTE = "No HTML tables found; saved raw HTML for inspection"
 
+_COLUMNS_PER_STEP = 1 << 16
+
 
 def table_rows(pages: DataFrame) -> DataFrame:
     """Give every ``tr`` of every table with its cell texts; the first row of a table is its header."""
-    rows = _rows_of(pages, table_cells("html"))
-    return rows.selectExpr("page_id", "table_idx", "row_idx", "row_idx = 0 AS is_header", "row AS cells")
+    rows = _tables_of(pages, table_cells("html")).select("*", F.posexplode("table").alias("row_idx", "cells"))
+    return rows.selectExpr("page_id", "table_idx", "row_idx", "row_idx = 0 AS is_header", "cells")
+
+
+def grids(pages: DataFrame) -> DataFrame:
+    """Give every table with the ``rows`` or the ``failure`` that ``table_grids`` describes."""
+    return _tables_of(pages, table_grids("html")).select("page_id", "table_idx", "table.*")
 
 
-def grid_positions(pages: DataFrame) -> DataFrame:
-    """Give every covered position of every table, with merged cells repeated wherever they reach."""
+def grid_positions(tables: DataFrame) -> DataFrame:
+    """Give every covered position of ``grids``. A span is unrolled in two steps, so none is ever held whole."""
+    rows = tables.select("page_id", "table_idx", F.posexplode("rows.stretches").alias("row_idx", "stretches"))
+    last = F.col("first") + F.least(F.col("right") - F.col("first"), F.lit(_COLUMNS_PER_STEP - 1))
+    is_copy = (F.col("is_copy") | (F.col("col_idx") > F.col("left"))).alias("is_copy")
     return (
-        _rows_of(pages, table_grids("html"))
-        .select("page_id", "table_idx", "row_idx", F.posexplode("row.positions").alias("col_idx", "position"))
-        .where(F.isnotnull("position"))
-        .select("page_id", "table_idx", "row_idx", "col_idx", "position.value", "position.is_copy")
+        rows.select("page_id", "table_idx", "row_idx", F.inline("stretches"))
+        .withColumn("first", F.explode(F.sequence("left", "right", F.lit(_COLUMNS_PER_STEP))))
+        .withColumn("col_idx", F.explode(F.sequence("first", last)))
+        .select("page_id", "table_idx", "row_idx", "col_idx", "value", is_copy)
     )
 
 
@@ -71,12 +81,16 @@ def stacked_cells(parsed: DataFrame) -> DataFrame:
     return named.select("page_id", "source_table_idx", "row_no", "col_idx", "column_name", value)
 
 
-def tagged_rows(parsed: DataFrame) -> DataFrame:
-    """Tag data rows with the search parameters and an output name; a page without data gives a ``note`` instead."""
+def with_search_tags(pages: DataFrame) -> DataFrame:
+    """Trim the search parameters, and add the ``output_name`` that they and the time of the fetch make."""
     stamp = F.translate(F.substring(F.col("fetched_at").cast("string"), 1, len("yyyy-MM-dd HH:mm:ss")), " -:", "_")
     name = safe_name(F.concat_ws("_", F.lit("eoi"), *(F.coalesce(p, F.lit("any")) for p in SEARCH_PARAMETERS), stamp))
-    tagged = parsed.withColumns({p: blank_to_null(p) for p in SEARCH_PARAMETERS}).withColumn("output_name", name)
-    return data_rows(tagged).select(
+    return pages.withColumns({p: blank_to_null(p) for p in SEARCH_PARAMETERS}).withColumn("output_name", name)
+
+
+def tagged_rows(parsed: DataFrame) -> DataFrame:
+    """Tag data rows with the search parameters and an output name; a page without data gives a ``note`` instead."""
+    return data_rows(with_search_tags(parsed)).select(
         "page_id",
         F.zeroifnull("row_no").alias("row_no"),
         "source_table_idx",
@@ -88,6 +102,5 @@ def tagged_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _rows_of(pages: DataFrame, tables: Column) -> DataFrame:
-    by_table = pages.where(succeeded()).select("page_id", F.posexplode(tables).alias("table_idx", "rows"))
-    return by_table.select("page_id", "table_idx", F.posexplode("rows").alias("row_idx", "row"))
+def _tables_of(pages: DataFrame, tables: Column) -> DataFrame:
+    return pages.where(succeeded()).select("page_id", F.posexplode(tables).alias("table_idx", "table"))

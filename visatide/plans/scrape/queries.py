@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visatide.plans.quotas.tables import STREAM_COLUMN
-from visatide.plans.scrape import export, pages, ragged
+from visatide.plans.scrape import export, pages, ragged, sheets, stacking
 from visatide.sources.landed import read_page_files
-from visatide.sources.sinks import VERDICT, write_table, write_texts, write_with_quarantine
+from visatide.sources.sinks import VERDICT, write_report, write_with_quarantine
 from visatide.sources.tables import read_documents, read_table
-from visatide.workspace import output_folder
+from visatide.workspace import output_folder, settle
 
 _MAIN_COLUMNS = {
     STREAM_COLUMN: "visa_stream",
@@ -37,11 +37,15 @@ def tagged_table_scrape(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def page_spreadsheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lay each result page's tables out as one wide CSV text; with an ``output_dir``, also as one file per page."""
-    sheets = export.spreadsheets(pages.with_data_tables(_pages(spark, data_dir)))
-    if output_dir:
-        write_texts(sheets, f"{output_dir}/page_spreadsheets", "page_id", "csv")
-    return sheets
+    """Deliver the tables of each result page that has data as one wide CSV file, matching columns by name."""
+    folder = f"{output_folder(spark, output_dir, 'sheets')}/page_spreadsheets"
+    return sheets.write_page_sheets(pages.with_data_tables(_pages(spark, data_dir)), folder)
+
+
+def search_spreadsheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Deliver a wide CSV file per search, named and tagged by its parameters, or a fallback if it found nothing."""
+    parsed = pages.with_data_tables(_pages(spark, data_dir).where(F.isnotnull("html")))
+    return sheets.write_search_sheets(parsed, f"{output_folder(spark, output_dir, 'sheets')}/search_spreadsheets")
 
 
 def html_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +53,12 @@ def html_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.table_rows(_pages(spark, data_dir))
 
 
-def html_table_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand the merged cells of every table, so that each grid position carries its value."""
-    return pages.grid_positions(_pages(spark, data_dir))
+def html_table_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Expand the merged cells of every table to their grid positions, and report tables too wide to be numbered."""
+    grids = settle(pages.grids(_pages(spark, data_dir)))
+    path = f"{output_folder(spark, output_dir, 'grids')}/failed_tables"
+    write_report(grids.where(F.isnotnull("failure")).drop("rows"), path, "tables that cannot be laid out")
+    return pages.grid_positions(grids)
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +83,8 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outer_concat(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all scraped tables as one wide table, matching columns by name, and return its main columns."""
-    rows = _rows(spark, data_dir)
-    stacked = ragged.stack_by_name(rows, ragged.wide_columns(rows, required=list(_MAIN_COLUMNS)))
-    stored = write_table(stacked, f"{output_folder(spark, output_dir, 'stacked-tables')}/stacked_tables")
+    path = f"{output_folder(spark, output_dir, 'stacked-tables')}/stacked_tables"
+    stored = stacking.write_stacked(_rows(spark, data_dir), path, list(_MAIN_COLUMNS))
     return stored.select("table_id", "row_idx", *(F.col(title).alias(name) for title, name in _MAIN_COLUMNS.items()))
 
 

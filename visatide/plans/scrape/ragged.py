@@ -6,9 +6,6 @@ joined back with a salt.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +15,7 @@ from visatide.functions.text import empty_to_null, scrub, strip
 from visatide.operators.joins import salt_of_id, with_group_totals
 from visatide.operators.ordered import OrderedGroups
 
-MOST_WIDE_COLUMNS = 500
-
-_ROW = ("table_id", "row_idx")
-_OTHER_CELLS = "other_cells"
+ROW = ("table_id", "row_idx")
 
 
 def clean_cells(rows: DataFrame) -> DataFrame:
@@ -29,7 +23,7 @@ def clean_cells(rows: DataFrame) -> DataFrame:
     cleaned = rows.withColumn("cleaned", F.transform("cells", _clean))
     changed = F.zip_with("cells", "cleaned", lambda before, after: ~before.eqNullSafe(after))
     changed_cells = F.zeroifnull(F.array_size(F.array_remove(changed, False)))
-    return cleaned.select(*_ROW, F.col("cleaned").alias("cells"), changed_cells.alias("changed_cells"))
+    return cleaned.select(*ROW, F.col("cleaned").alias("cells"), changed_cells.alias("changed_cells"))
 
 
 def align(rows: DataFrame) -> DataFrame:
@@ -38,7 +32,7 @@ def align(rows: DataFrame) -> DataFrame:
     longest_row = F.max(F.when(~F.col("is_header"), F.array_size("cells")))
     body = _body_rows(kept, column_names=column_names(_header(), F.greatest(F.array_size(_header()), longest_row)))
     padding = F.array_repeat(F.lit(None), F.array_size("column_names") - F.array_size("cells"))
-    return body.select(*_ROW, "column_names", F.concat("cells", padding).alias("cells"))
+    return body.select(*ROW, "column_names", F.concat("cells", padding).alias("cells"))
 
 
 def flatten_headers(rows: DataFrame) -> DataFrame:
@@ -51,16 +45,16 @@ def flatten_headers(rows: DataFrame) -> DataFrame:
     names = F.transform(_header(), lambda cell: F.coalesce(scrub(cell), F.lit("")))
     body = _body_rows(_with_lists(rows), layout=bind(names, layout)).where(F.isnotnull("layout"))
     cells = F.transform("layout.idx", lambda i: F.get("cells", i))
-    return body.select(*_ROW, F.col("layout.name").alias("column_names"), cells.alias("cells"))
+    return body.select(*ROW, F.col("layout.name").alias("column_names"), cells.alias("cells"))
 
 
 def fill_down(rows: DataFrame, title: str, name: str) -> DataFrame:
     """Give the column called ``title`` as ``name``, with blanks filled from above within each table."""
     body = _body_rows(_with_lists(rows), idx=index_of(F.transform(_header(), _clean), title)).where(F.isnotnull("idx"))
-    values = body.select(*_ROW, _clean(F.get("cells", "idx")).alias("own"))
+    values = body.select(*ROW, _clean(F.get("cells", "idx")).alias("own"))
     filled = OrderedGroups.by_position(values, ["table_id"], "row_idx").with_last_before("above", F.col("own"))
     was_filled = F.isnull("own") & F.isnotnull("above")
-    return filled.select(*_ROW, F.coalesce("own", "above").alias(name), was_filled.alias("was_filled"))
+    return filled.select(*ROW, F.coalesce("own", "above").alias(name), was_filled.alias("was_filled"))
 
 
 def shapes(rows: DataFrame) -> DataFrame:
@@ -84,34 +78,16 @@ def shapes(rows: DataFrame) -> DataFrame:
     )
 
 
-def wide_columns(rows: DataFrame, required: Sequence[str] = (), most: int = MOST_WIDE_COLUMNS) -> dict[str, str]:
-    """Map the ``required`` titles and the ``most`` frequent ones to column names that differ even ignoring case."""
-    titles = _headers(rows).select(F.explode(F.array_distinct("titles")).alias("title")).dropna()
-    frequent = titles.groupBy("title").count().orderBy(F.desc("count"), "title").limit(most).collect()
-    taken = {*_ROW, _OTHER_CELLS}
-    columns = {}
-    for title in dict.fromkeys([*required, *(row["title"] for row in frequent)]):
-        candidates = (f"{title or 'unnamed'}_{n}" if n else title or "unnamed" for n in count())
-        columns[title] = next(name for name in candidates if name.lower() not in taken)
-        taken.add(columns[title].lower())
-    return columns
-
-
-def stack_by_name(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Stack all tables into one, with a column for each title in ``columns`` and the rest in ``other_cells``."""
-    wanted = F.lit(list(columns)).cast("array<string>")
-
-    def layout(titles: Column) -> Column:
-        others = F.array_except(F.array_compact(titles), wanted)
-        return F.struct(
-            F.transform(wanted, lambda title: index_of(titles, title)).alias("wanted"),
-            F.map_from_arrays(others, F.transform(others, lambda title: index_of(titles, title))).alias("others"),
-        )
+def header_titles(rows: DataFrame) -> DataFrame:
+    """List every distinct ``title`` in the last header row of any table."""
+    headers = _with_lists(rows).where("is_header").groupBy("table_id").agg(F.transform(_header(), scrub).alias("all"))
+    return headers.select(F.explode("all").alias("title")).dropna().distinct()
 
-    body = _body_rows(_with_lists(rows), layout=bind(F.transform(_header(), scrub), layout))
-    cells = (F.get("cells", F.get("layout.wanted", i)).alias(name) for i, name in enumerate(columns.values()))
-    others = F.transform_values("layout.others", lambda _, i: F.get("cells", i))
-    return body.select(*_ROW, *cells, others.alias(_OTHER_CELLS))
+
+def titled_rows(rows: DataFrame) -> DataFrame:
+    """Give each row that is no header with the ``titles`` of its table, which are none if that has no header."""
+    titles = F.coalesce(F.transform(_header(), scrub), F.array())
+    return _body_rows(_with_lists(rows), titles=titles).select(*ROW, "titles", "cells")
 
 
 def _clean(cell: Column) -> Column:
@@ -131,9 +107,5 @@ def _header() -> Column:
     return F.max_by("cells", F.when(F.col("is_header"), F.col("row_idx")))
 
 
-def _headers(rows: DataFrame) -> DataFrame:
-    return _with_lists(rows).where("is_header").groupBy("table_id").agg(F.transform(_header(), scrub).alias("titles"))
-
-
 def _body_rows(rows: DataFrame, **per_table: Column) -> DataFrame:
     return with_group_totals(rows, ["table_id"], salt_of_id("row_idx"), **per_table).where("NOT is_header")
