@@ -5,12 +5,11 @@ import hashlib
 import io
 import random
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import date
 from operator import itemgetter
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests import by_hand
@@ -63,8 +62,8 @@ def awkward_dir(tmp_path_factory):
     return Tables(tmp_path_factory.mktemp("releases") / "tables").put("release_archives", archives)
 
 
-def in_order(data_dir):
-    return sorted(stored_rows(data_dir, "release_archives"), key=itemgetter("fetched_at", "archive_id"))
+def in_order(data_dir, name="release_archives"):
+    return sorted(stored_rows(data_dir, name), key=itemgetter("fetched_at", "archive_id"))
 
 
 def newest_offers(data_dir):
@@ -129,18 +128,29 @@ def test_column_types_fit_all_values(spark, data_dir):
     assert_same_rows(queries.release_column_types(spark, data_dir), expected)
 
 
-def test_headers_are_compared_with_the_previous_file_of_their_kind(spark, data_dir):
+def header_changes(archives):
     latest, expected = {}, []
-    for archive in in_order(data_dir):
+    for archive in archives:
         for member, new, _ in sorted(by_hand.csv_members(archive), key=itemgetter(0)):
             key = (archive["feed_id"], re.sub(r"\d{4}-\d\d", "YYYY-MM", member.lower()))
             previous_id, old = latest.get(key, (None, new))
             if old != new:
-                added, removed = [name for name in new if name not in old], [name for name in old if name not in new]
-                reordered = [name for name in new if name in old] != [name for name in old if name in new]
+                now, before = dict.fromkeys(new), dict.fromkeys(old)
+                added, removed = [name for name in now if name not in old], [name for name in before if name not in new]
+                reordered = [name for name in now if name in old] != [name for name in before if name in new]
                 expected.append((*key, archive["archive_id"], member, previous_id, added, removed, reordered))
             latest[key] = (archive["archive_id"], new)
-    assert_same_rows(queries.release_schema_drift(spark, data_dir), expected)
+    return expected
+
+
+def test_headers_are_compared_with_the_previous_file_of_their_kind(spark, data_dir):
+    assert_same_rows(queries.release_schema_drift(spark, data_dir), header_changes(in_order(data_dir)))
+
+
+def test_partner_headers_drift_in_every_way(spark, sample_dir):
+    expected = header_changes(in_order(sample_dir, "partner_archives"))
+    assert all(any(row[column] for row in expected) for column in (-3, -2, -1))
+    assert_same_rows(queries.partner_schema_drift(spark, sample_dir), expected)
 
 
 def test_renamed_and_reordered_columns_are_drift(spark, tables):
@@ -173,10 +183,47 @@ def test_the_latest_release_is_stored_whole(spark, data_dir):
     assert_same_rows(queries.release_ingest(spark, data_dir), expected)
 
 
-def test_a_release_reads_back_the_same_from_csv(spark, awkward_dir, out):
-    as_csv = queries.release_ingest(spark, awkward_dir, out, as_csv=True)
-    assert_same_rows(as_csv, tuples(queries.release_ingest(spark, awkward_dir)))
-    assert spark.read.csv(f"{out}/records", header=True).columns[-4] == "other_fields"
+def delivered(spark, out):
+    """Open every file in the list of a delivery, after checking that there is no other."""
+    paths = {Path(out, row.path): row for row in spark.read.parquet(f"{out}/file_list").collect()}
+    assert {path for path in Path(out, "files").rglob("*") if path.is_file()} == set(paths)
+    return {(row.archive_id, row.member, row.state_name, row.part_no): path for path, row in paths.items()}
+
+
+def planned_files(member, header, records, limit):
+    numbers = range(1, len(records) + 1)
+    if len(records) <= limit or "state_name" not in header:
+        yield None, 1, f"{member[:-4]}.csv", numbers
+        return
+    for state in {record.get("state_name") for record in records} - {None}:
+        own = [n for n in numbers if records[n - 1].get("state_name") == state]
+        stem = member[:-4] + "_" + re.sub(r"[/\\]", "-", state)
+        for part, start in enumerate(range(0, len(own), limit), 1):
+            yield state, part, f"{stem}_part{part}.csv" if len(own) > limit else f"{stem}.csv", own[start:][:limit]
+
+
+def test_every_member_is_delivered_under_its_own_name_and_columns(spark, data_dir, out, monkeypatch):
+    monkeypatch.setattr(zip_reader, "BLOCK_CHARS", 20_000)
+    listed, expected = queries.release_files(spark, data_dir, out), []
+    files = delivered(spark, out)
+    for feed, archive in ((feed, archive) for feed, _, archives in newest_offers(data_dir) for archive in archives):
+        for member, header, records in by_hand.csv_members(archive):
+            text = dict(by_hand.unzip(archive))[member].decode("utf-8-sig")
+            lines = list(filter(None, csv.reader(io.StringIO(text, newline=""))))
+            for state, part, name, numbers in planned_files(member, header, records, 1000):
+                key, ends = (archive["archive_id"], member, state, part), (numbers or [None])
+                expected.append((feed, *key, name, header, len(numbers), ends[0], ends[-1]))
+                with files[key].open(encoding="utf-8", newline="") as file:
+                    assert list(csv.reader(file)) == [header, *(lines[n] for n in numbers)]
+                assert files[key].as_posix().endswith(f"/{name}")
+    assert_same_rows(listed, expected)
+
+
+def test_files_of_equal_or_unsafe_names_stay_apart_and_inside(spark, tables, out):
+    states = ["a/b", "a-b", "..", "x" * 300, "a\x00b"]
+    members = dict.fromkeys(["m.CSV", "m_a-b.csv", "../../../../../../../up.csv", "/root.csv"], "v\n1\n")
+    tables.put("release_archives", [download(JANUARY, {"m.csv": "\n".join(["state_name", *states]), **members})])
+    assert queries.release_files(spark, tables.path, out, row_limit=2).count() == len(delivered(spark, out)) == 9
 
 
 def test_the_stream_keeps_each_newest_sound_download(spark, data_dir):
@@ -200,7 +247,7 @@ def test_expected_files_cross_the_year_end():
 def test_only_large_members_with_states_are_split(spark, tables, out):
     members = {
         "large.csv": "state_name,employed\n" + "NSW,1\n" * 7 + "a/b,1\n" * 3 + "NA,1\n" * 2,
-        "at_limit.csv": "state_name,employed,note\nNSW,1,kept\n,many\nVIC,1\n",
+        "at_limit.csv": "state_name,employed,note,unused\nNSW,1,kept,\n,many\nVIC,1\n",
         "zones.csv": "zone_name,employed\n" + "North,1\n" * 4,
         "latin.csv": b"\xe9",
     }
@@ -214,13 +261,15 @@ def test_only_large_members_with_states_are_split(spark, tables, out):
         + [("at_limit.csv", state, 1) for state in ("NSW", None, "VIC")],
     )
 
-    files = {path: pq.ParquetFile(path).read() for path in Path(out, "records", "verdict=accepted").rglob("*.parquet")}
-    assert max(table.num_rows for table in files.values()) <= 3
-    split = [table for path, table in files.items() if path.parent.parent.name == "file=1_large.csv"]
-    assert len(split) == 4 and all(len(table["state_name"].unique()) == 1 for table in split)
-    stored = spark.read.parquet(f"{out}/records")
-    assert_same_rows(stored.selectExpr("inline(other_fields)"), [("note", "kept"), ("employed", "many")])
-    assert Counter(tuples(stored.select("problem").dropna())) == {("null_state",): 2, ("not_utf8",): 1}
+    assert {path.name: path.read_text() for path in delivered(spark, out).values()} == {
+        "large_NSW_part1.csv": "state_name,employed\n" + "NSW,1\n" * 3,
+        "large_NSW_part2.csv": "state_name,employed\n" + "NSW,1\n" * 3,
+        "large_NSW_part3.csv": "state_name,employed\nNSW,1\n",
+        "large_a-b.csv": "state_name,employed\n" + "a/b,1\n" * 3,
+        **{name: members[name] for name in ("at_limit.csv", "zones.csv")},
+    }
+    assert tuples(spark.read.parquet(f"{out}/null_states").select("member", "record_count")) == [("large.csv", 2)]
+    assert tuples(spark.read.parquet(f"{out}/unreadable_members").select("problem")) == [("not_utf8",)]
     assert tuples(spark.read.parquet(f"{out}/unreadable_archives").select("archive_id")) == [(2,)]
     assert tuples(spark.read.parquet(f"{out}/feeds_without_release")) == [(2,)]
 

@@ -12,7 +12,7 @@ from typing import Any, get_type_hints
 
 from visatide.catalog import jobs
 from visatide.plans.eoi.records import Selection
-from visatide.plans.releases.ingest import ROW_LIMIT
+from visatide.plans.releases.delivery import ROW_LIMIT
 from visatide.session import build_session, local_session
 
 _OPTION_STYLES: dict[Any, dict[str, Any]] = {

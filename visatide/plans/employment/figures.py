@@ -5,16 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visatide.operators.joins import lookup_join, salt_of
 from visatide.operators.latest import latest_per_key
 from visatide.sources.sinks import write_report
 from visatide.sources.versioned import VersionedTable
-from visatide.workspace import run_together
+from visatide.workspace import run_together, settle
 
 FIGURE = ("region_id", "occupation_group", "obs_month")
 
 # The rank error of a quantile is at most the inverse of this.
 _QUANTILE_ACCURACY = 1000
 
+_TOTALS = {
+    "region_total": ["region_id", "obs_month"],
+    "group_total": ["occupation_group", "obs_month"],
+    "month_total": ["obs_month"],
+}
+
+# A total is two short keys and a number, so this many take some tens of megabytes.
+_MOST_BROADCAST_TOTALS = 500_000
+
 
 def newest_release(rows: DataFrame) -> DataFrame:
     """Keep the rows of the greatest release month."""
@@ -75,10 +85,9 @@ def revisions(rows: DataFrame) -> DataFrame:
 
 def yearly_growth(rows: DataFrame) -> DataFrame:
     """Total the newest release by state, occupation group and month, and compare with twelve months earlier."""
-    stated = newest_release(rows).where(_is_identified()).select(*FIGURE, "row_id", "state_name", "employed")
     totals = (
-        latest_per_key(stated, FIGURE, ["row_id"])
-        .dropna(subset=["state_name", "employed"])
+        _newest_figures(rows)
+        .dropna(subset="state_name")
         .groupBy("state_name", "occupation_group", "obs_month")
         .agg(F.sum("employed").alias("employed"), F.count("*").alias("region_count"))
     )
@@ -89,6 +98,19 @@ def yearly_growth(rows: DataFrame) -> DataFrame:
     return both.drop("year_ago").withColumn("growth", growth)
 
 
+def concentration(rows: DataFrame) -> DataFrame:
+    """Give each figure of the newest release its location quotient: the group's share in the region over that overall.
+
+    Totals are aggregated first and joined back, so no month or group is gathered in one task.
+    """
+    totalled = figures = settle(_newest_figures(rows))
+    for name, keys in _TOTALS.items():
+        totals = settle(figures.groupBy(*keys).agg(F.sum("employed").alias(name)))
+        totalled = lookup_join(totalled, totals, keys, salt_of(*FIGURE), most_broadcast_rows=_MOST_BROADCAST_TOTALS)
+    quotient = F.try_divide(F.try_divide("employed", "region_total"), F.try_divide("group_total", "month_total"))
+    return totalled.select(*FIGURE, "state_name", "employed", *_TOTALS, quotient.alias("location_quotient"))
+
+
 def current_employment(rows: DataFrame) -> DataFrame:
     """Total what the newest release says about its own month, by state and occupation group."""
     own_month = newest_release(rows).where("obs_month = release_month AND region_id IS NOT NULL")
@@ -109,5 +131,11 @@ def quantiles(rows: DataFrame, percents: list[int]) -> DataFrame:
     )
 
 
+def _newest_figures(rows: DataFrame) -> DataFrame:
+    """Give the newest release's last word on each figure, unless that is null."""
+    stated = newest_release(rows).where(_is_identified()).select(*FIGURE, "row_id", "state_name", "employed")
+    return latest_per_key(stated, FIGURE, ["row_id"]).dropna(subset="employed").drop("row_id")
+
+
 def _is_identified() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FIGURE))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from visatide.functions.names import folder_label
 from visatide.functions.text import is_filled
 from visatide.operators.ordered import OrderedGroups
-from visatide.plans.releases.ingest import ROW_LIMIT
+from visatide.plans.releases.delivery import ROW_LIMIT
 from visatide.sources.sinks import gathered, write_csv, write_table
 
 log = logging.getLogger(__name__)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visatide.plans.employment import figures, parts
-from visatide.plans.releases.ingest import ROW_LIMIT
+from visatide.plans.releases.delivery import ROW_LIMIT
 from visatide.sources.tables import read_table
 from visatide.workspace import output_folder
 
@@ -46,6 +46,11 @@ def employment_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.yearly_growth(_rows(spark, data_dir))
 
 
+def employment_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, month by month, in which regions each occupation group has more than its overall share of employment."""
+    return figures.concentration(_rows(spark, data_dir))
+
+
 def approx_employment_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (10, 50, 90, 99)
 ) -> DataFrame:

@@ -11,13 +11,13 @@ from visatide.plans.releases.discovery import DOWNLOAD_ORDER
 from visatide.workspace import settle
 
 
-def header_changes(blocks: DataFrame) -> DataFrame:
-    """List the members of ``record_blocks`` whose header differs from that of their feed's previous file of the kind.
+def header_changes(members: DataFrame) -> DataFrame:
+    """List the ``member_headers`` that differ from that of their feed's previous file of the kind.
 
     Files are of one kind if their paths differ only in case and in the release month. ``reordered`` says whether
     the columns that both headers have changed places, which breaks every reader that goes by position.
     """
-    headers = blocks.where("records_before = 0").select(
+    headers = members.select(
         "feed_id",
         F.regexp_replace(F.lower("member"), r"\d{4}-\d\d", "YYYY-MM").alias("file_kind"),
         *DOWNLOAD_ORDER,

@@ -1,37 +1,35 @@
-"""Finding, unpacking and storing each feed's latest release."""
+"""Finding, unpacking and delivering each feed's latest release."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visatide.functions.delimited import split_record
-from visatide.functions.names import folder_label
-from visatide.plans.releases import discovery
+from visatide.plans.releases import delivery, discovery
 from visatide.plans.releases.records import spread, typed_records
 from visatide.sources.archives import record_blocks
-from visatide.sources.sinks import accepted, gathered, write_csv, write_report, write_table, write_with_quarantine
+from visatide.sources.sinks import write_report, write_table
 from visatide.workspace import run_together, settle
 
-# The most rows that are put into one file, so that a spreadsheet can still open it.
-ROW_LIMIT = 1_000_000
+
+@dataclass(frozen=True)
+class Delivered:
+    """The list of the files that were written, and the records in them, typed."""
+
+    files: DataFrame
+    records: DataFrame
 
 
 def ingest_latest(
-    archives: DataFrame,
-    output_dir: str,
-    run_date: date,
-    months_to_check: int = 3,
-    row_limit: int = ROW_LIMIT,
-    as_csv: bool = False,
-) -> DataFrame:
-    """Store the records of each feed's latest sound release under ``records`` and return them, read back.
+    archives: DataFrame, output_dir: str, run_date: date, months_to_check: int = 3, row_limit: int = delivery.ROW_LIMIT
+) -> Delivered:
+    """Write the CSV members of each feed's latest sound release below ``files``, and then list them in ``file_list``.
 
-    Damaged archives and feeds without a release are reported next to it. Unreadable members, and the records
-    that a split drops for lack of a state, go to its quarantine.
+    An archive and a row limit decide a file's path and content, so a rerun writes the same files again. Damaged
+    archives and members, feeds without a release, and records that a split drops for lack of a state are reported.
     """
     candidates = discovery.candidate_downloads(archives, run_date, months_to_check)
     verified = settle(discovery.verify(candidates))
@@ -41,37 +39,27 @@ def ingest_latest(
 
     unreadable = verified.where("file_count IS NULL OR file_count = 0")
     without_release = discovery.release_per_feed(archives, chosen).where("NOT found").select("feed_id")
-    records, *_ = run_together(
+    delivered, *_ = run_together(
         archives.sparkSession,
-        lambda: write_records(record_blocks(bodies), f"{output_dir}/records", row_limit, as_csv),
+        lambda: _deliver(settle(record_blocks(bodies)), output_dir, row_limit),
         lambda: write_report(unreadable, f"{output_dir}/unreadable_archives", "unreadable archives"),
         lambda: write_report(without_release, f"{output_dir}/feeds_without_release", "feeds without a release"),
     )
-    return records
-
+    return delivered
 
-def write_records(blocks: DataFrame, path: str, row_limit: int, as_csv: bool = False) -> DataFrame:
-    """Write the records of ``record_blocks``, in files of at most ``row_limit`` rows.
-
-    A member above the limit that has a ``state_name`` column gets a folder ``file=<member>/state=<state>`` per
-    state; all other members share ``file=unsplit/state=all``. Records are parsed block by block on all executors,
-    and only then brought together by folder.
-    """
-    has_states = F.array_contains(split_record(F.col("header")), "state_name")
-    label = folder_label(F.concat_ws("_", "archive_id", "member"))
-    planned = spread(blocks).withColumn("split_label", F.when((F.col("record_count") > row_limit) & has_states, label))
-    records = typed_records(planned.drop("record_count")).where("record_no IS NOT NULL OR problem IS NOT NULL")
 
-    is_split = F.isnotnull("split_label")
-    routed = records.withColumns(
-        {
-            "problem": F.coalesce("problem", F.when(is_split & F.isnull("state_name"), "null_state")),
-            "file": F.coalesce("split_label", F.lit("unsplit")),
-            "state": F.coalesce(F.when(is_split, folder_label(F.col("state_name"))), F.lit("all")),
-        }
+def _deliver(blocks: DataFrame, output_dir: str, row_limit: int) -> Delivered:
+    pieces, folder = settle(delivery.file_pieces(blocks, row_limit)), f"files/row_limit={row_limit}"
+    kept, member = pieces.where(F.isnotnull("file_name")), ("feed_id", "release", "archive_id", "member")
+    dropped = pieces.where(F.isnull("file_name")).groupBy(*member).agg(F.sum(F.size("records")).alias("record_count"))
+    skipped = blocks.where(F.isnotnull("problem")).select(*member, "problem")
+    run_together(
+        blocks.sparkSession,
+        lambda: delivery.write_pieces(kept, f"{output_dir}/{folder}"),
+        lambda: write_report(skipped, f"{output_dir}/unreadable_members", "unreadable members"),
+        lambda: write_report(dropped, f"{output_dir}/null_states", "members that lost records without a state"),
     )
-    by_folder = gathered(routed.drop("split_label"), "archive_id", "member", "state")
-    if as_csv:
-        by_folder = by_folder.withColumn("other_fields", F.to_json("other_fields"))
-    write = partial(write_csv if as_csv else write_table, max_rows_per_file=row_limit)
-    return accepted(write_with_quarantine(by_folder, path, "problem", ["file", "state"], write)).drop("problem")
+    listed = delivery.file_list(kept).withColumn("path", F.concat(F.lit(f"{folder}/"), "path"))
+    as_blocks = kept.select(*member, "header", F.col("first_record_no").alias("records_before"), "records")
+    records = typed_records(spread(as_blocks.where("size(records) > 0"))).drop("record_no")
+    return Delivered(write_table(listed, f"{output_dir}/file_list"), records)

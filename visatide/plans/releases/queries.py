@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visatide.functions.fetches import delivered
-from visatide.plans.releases import discovery, drift, ingest, records
-from visatide.sources.archives import member_chunks, record_blocks
+from visatide.plans.releases import delivery, discovery, drift, ingest, records
+from visatide.sources.archives import member_chunks, member_headers, record_blocks
 from visatide.sources.landed import read_archive_files
 from visatide.sources.sinks import accepted, write_with_quarantine
 from visatide.sources.tables import read_documents, read_table
@@ -24,18 +24,29 @@ def release_ingest(
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     months_to_check: int = 3,
-    row_limit: int = ingest.ROW_LIMIT,
-    as_csv: bool = False,
+    row_limit: int = delivery.ROW_LIMIT,
 ) -> DataFrame:
-    """Store each feed's latest release, split by state where it is too large, and total what was written."""
-    folder = output_folder(spark, output_dir, "releases")
-    archives = read_table(spark, data_dir, "release_archives")
-    written = ingest.ingest_latest(archives, folder, run_date, months_to_check, row_limit, as_csv)
+    """Deliver each feed's latest release, split by state where it is too large, and total what was written."""
+    archives, folder = read_table(spark, data_dir, "release_archives"), output_folder(spark, output_dir, "releases")
+    written = ingest.ingest_latest(archives, folder, run_date, months_to_check, row_limit).records
     return written.groupBy("feed_id", "release", "archive_id", "member", "state_name").agg(
         F.count("*").alias("row_count"), F.try_sum("employed").alias("employed_sum")
     )
 
 
+def release_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    months_to_check: int = 3,
+    row_limit: int = 1000,
+) -> DataFrame:
+    """Deliver each CSV file of every feed's latest release under its own name and columns, and list the files."""
+    archives, folder = read_table(spark, data_dir, "release_archives"), output_folder(spark, output_dir, "releases")
+    return ingest.ingest_latest(archives, folder, run_date, months_to_check, row_limit).files.drop("path")
+
+
 def release_calendar(
     spark: SparkSession, data_dir: str, run_date: date = date(2026, 2, 1), months_to_check: int = 3
 ) -> DataFrame:
@@ -80,8 +91,17 @@ def release_column_types(spark: SparkSession, data_dir: str, zip_folder: str | N
 
 def release_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where a feed added, removed or reordered the columns of a file between two downloads."""
-    downloads = _downloads(spark, data_dir).select("feed_id", *discovery.DOWNLOAD_ORDER, "body")
-    return drift.header_changes(record_blocks(downloads))
+    return _header_changes(read_documents(spark, data_dir, "release_archives"))
+
+
+def partner_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the same changes of columns in the partner sites' releases, whose layouts are not agreed on."""
+    return _header_changes(read_documents(spark, data_dir, "partner_archives"))
+
+
+def _header_changes(archives: DataFrame) -> DataFrame:
+    downloads = archives.where(delivered("body")).select("feed_id", *discovery.DOWNLOAD_ORDER, "body")
+    return drift.header_changes(member_headers(downloads))
 
 
 def _downloads(spark: SparkSession, data_dir: str, zip_folder: str | None = None) -> DataFrame:

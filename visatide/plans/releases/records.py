@@ -41,7 +41,7 @@ def typed_records(blocks: DataFrame) -> DataFrame:
     unknown = F.array_except(F.transform("names", lambda _, position: position), "known")
     located = _with_names(blocks).withColumn("known", known).withColumn("unknown", unknown)
     texts = _with_fields(located).withColumns(
-        {f"{name}_text": _value(F.get("fields", F.get("known", i))) for i, name in enumerate(RECORD_COLUMNS)}
+        {f"{name}_text": field_value(F.get("fields", F.get("known", i))) for i, name in enumerate(RECORD_COLUMNS)}
     )
     typed = texts.withColumns({name: _typed(name, F.col(f"{name}_text")) for name in RECORD_COLUMNS})
     return typed.select(*carried, "record_no", *RECORD_COLUMNS, _other_fields().alias("other_fields"))
@@ -52,7 +52,7 @@ def column_types(blocks: DataFrame) -> DataFrame:
     values = (
         _with_fields(_with_names(blocks.where(F.isnull("problem"))))
         .select("archive_id", "member", "record_count", "fields", F.posexplode("names").alias("col_idx", "column_name"))
-        .withColumn("value", _value(F.get("fields", "col_idx")))
+        .withColumn("value", field_value(F.get("fields", "col_idx")))
     )
     width = (
         F.when(F.isnull("value"), 0)
@@ -67,6 +67,11 @@ def column_types(blocks: DataFrame) -> DataFrame:
     )
 
 
+def field_value(field: Column) -> Column:
+    """Turn the spellings of a missing value into null."""
+    return F.when(~field.isin(*NULL_SPELLINGS), field)
+
+
 def _typed(name: str, text: Column) -> Column:
     if name not in _TYPED_COLUMNS:
         return text
@@ -81,7 +86,7 @@ def _other_fields() -> Column:
         return F.struct(name.alias("name"), value.alias("value"))
 
     misfits = {name: F.when(F.isnull(name), F.col(f"{name}_text")) for name in _TYPED_COLUMNS}
-    extra = F.transform("unknown", lambda position: entry(F.get("names", position), _value(F.get("fields", position))))
+    extra = F.transform("unknown", lambda i: entry(F.get("names", i), field_value(F.get("fields", i))))
     candidates = F.concat(extra, F.array(*(entry(F.lit(name), text) for name, text in misfits.items())))
     is_unusual = (F.array_size("unknown") > 0) | F.coalesce(*misfits.values()).isNotNull()
     return F.when(is_unusual, F.filter(candidates, lambda other: other["value"].isNotNull())).otherwise(F.array())
@@ -95,7 +100,3 @@ def _with_fields(blocks: DataFrame) -> DataFrame:
     records = blocks.select("*", F.posexplode_outer("records").alias("pos", "record")).drop("records")
     numbered = records.withColumn("record_no", F.expr("records_before + pos + 1"))
     return numbered.withColumn("fields", split_record(F.col("record")))
-
-
-def _value(field: Column) -> Column:
-    return F.when(~field.isin(*NULL_SPELLINGS), field)

@@ -38,6 +38,11 @@ def record_blocks(archives: DataFrame) -> DataFrame:
     return _expand(archives, zip_reader.record_blocks, f"{columns}, problem string")
 
 
+def member_headers(archives: DataFrame) -> DataFrame:
+    """Give the unparsed ``header`` of every readable CSV member."""
+    return _expand(archives, zip_reader.member_headers, "member string, header string")
+
+
 def _expand(archives: DataFrame, rows_of: Callable[[bytes], Iterable[dict]], columns: str) -> DataFrame:
     added = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(added)

@@ -25,16 +25,21 @@ _RECORD = re.compile(r'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"?|")++')
 _CLOSED_RECORD = re.compile(r'(?:[^"]++|(?<![^,])"(?:[^"]++|"")*+"|(?<=[^,])")*+')
 
 
-def verified_files(body: bytes) -> tuple[zipfile.ZipFile, list[tuple[zipfile.ZipInfo, str]]] | None:
-    """Unpack every file once, which checks it, and return the archive with its files and their SHA-256.
+def verified_files(body: bytes) -> tuple[zipfile.ZipFile, list[zipfile.ZipInfo]] | None:
+    """Unpack every file once, which checks it, and return the archive with its files.
 
     Returns None if the bytes are no zip archive or any member is damaged.
     """
     try:
         archive = zipfile.ZipFile(io.BytesIO(body))
-        return archive, [(info, _digest(archive, info)) for info in archive.infolist() if not info.is_dir()]
+        files = [info for info in archive.infolist() if not info.is_dir()]
+        for info in files:
+            with archive.open(info) as stream:
+                while stream.read(BLOCK_CHARS):
+                    pass
     except _DAMAGE:
         return None
+    return archive, files
 
 
 def file_count(body: bytes) -> Iterator[dict]:
@@ -48,7 +53,9 @@ def member_chunks(body: bytes) -> Iterator[dict]:
     archive, files = verified_files(body) or (None, [])
     if not files:
         yield {"problem": "empty" if archive else "bad_zip"}
-    for index, (info, digest) in enumerate(files):
+    for index, info in enumerate(files):
+        with archive.open(info) as stream:
+            digest = hashlib.file_digest(stream, "sha256").hexdigest()
         member = {"member_idx": index, "member": info.filename, "size_bytes": info.file_size, "sha256": digest}
         with archive.open(info) as stream:
             for chunk_no in range(info.file_size // BLOCK_CHARS + 1):
@@ -61,7 +68,7 @@ def record_blocks(body: bytes) -> Iterator[dict]:
     Every archive and every member yields at least one row. Of members with the same path the last one counts.
     """
     archive, files = verified_files(body) or (None, [])
-    members = {info.filename: info for info, _ in files if info.filename.lower().endswith(".csv")}
+    members = _csv_members(files)
     if not members:
         yield {"problem": "no_csv" if files else "empty" if archive else "bad_zip"}
     for name, info in members.items():
@@ -69,6 +76,18 @@ def record_blocks(body: bytes) -> Iterator[dict]:
             yield {"member": name, **block}
 
 
+def member_headers(body: bytes) -> Iterator[dict]:
+    """Yield the header of every CSV member that ``record_blocks`` can read, and none of its records."""
+    archive, files = verified_files(body) or (None, [])
+    for name, info in _csv_members(files).items():
+        if header := next(_member_blocks(archive, info)).get("header"):
+            yield {"member": name, "header": header}
+
+
+def _csv_members(files: list[zipfile.ZipInfo]) -> dict[str, zipfile.ZipInfo]:
+    return {info.filename: info for info in files if info.filename.lower().endswith(".csv")}
+
+
 def _member_blocks(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[dict]:
     """A member counts whole or not at all, so it is read to its end first; a large one is then read again."""
     try:
@@ -106,11 +125,3 @@ def _records(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[list[s
         raise EOFError("the member ends inside a quoted field")
     if unfinished:
         yield [unfinished]
-
-
-def _digest(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> str:
-    digest = hashlib.sha256()
-    with archive.open(info) as stream:
-        while chunk := stream.read(BLOCK_CHARS):
-            digest.update(chunk)
-    return digest.hexdigest()
