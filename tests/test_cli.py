@@ -29,4 +29,4 @@ def test_a_job_runs_from_the_command_line(spark, tables, out):
     options = ["--point", "80", "--occupation", "", "--months", "01/2026", "--run-date", "2026-03-15"]
     main(["eoi_export", tables.path, *options, "--output-dir", out, "--result", f"{out}/result"])
     assert tuples(spark.read.parquet(f"{out}/result").select("points", "eoi_count")) == [("80", 1)]
-    assert Path(out, "eoi_01-2026_All_20260315.csv").is_dir()
+    assert [folder.name for folder in Path(out).glob("selection-*/*")] == ["eoi_01-2026_All_20260315.csv"]

@@ -1,10 +1,18 @@
 """A day on which nothing was collected is no error."""
 
+from pathlib import Path
+
 import pytest
 
 from visatide.catalog import jobs
 
 
-@pytest.mark.parametrize("name", [name for name in jobs() if name != "status_text_model"])
+@pytest.mark.parametrize("name", [name for name in jobs() if name not in ("status_text_model", "titled_exports")])
 def test_empty_tables_give_no_rows(spark, tables, name):
     assert jobs()[name](spark, tables.path).collect() == []
+
+
+def test_empty_deliverables_keep_their_headers(spark, tables, out):
+    assert [row.is_header for row in jobs()["titled_exports"](spark, tables.path, out).collect()] == [True, True]
+    headers = sorted(file.read_text().partition(",")[0] for file in Path(out).rglob("part-*"))
+    assert headers == ["As At Month", "State"]

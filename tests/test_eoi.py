@@ -12,6 +12,7 @@ from visatide.catalog import jobs, sql_statement
 from visatide.plans.eoi import batch_export, cube, queries, store
 from visatide.plans.eoi.export import export_counts
 from visatide.plans.eoi.records import Selection
+from visatide.plans.extracts.queries import read_extracts
 from visatide.plans.pool.queries import time_to_invitation
 from visatide.sources.tables import read_table
 
@@ -46,6 +47,8 @@ REQUESTS = [
     {"occupation": "*", "visa_type": "491"},
     {"occupation": "Analyst*"},
     {"as_at_months": [None]},
+    {"occupation": "???????", "as_at_months": ["12/2025", "13/2025"]},
+    {"occupation": "*é"},
 ]
 NO_TERMS = dict.fromkeys(["occupation", "nominated_state", "visa_type"])
 ON_RECORDS = [name for name in jobs() if "eoi_records" in (sql_statement(name) or "")]
@@ -83,17 +86,24 @@ def test_an_export_skips_months_and_is_replaced_by_a_rerun(spark, tables, out):
     assert (export.unknown_months, export.empty_months) == (["01/2099"], ["02/2026"])
     assert Path(export.path).name == "eoi_All-Months_Data_Analyst_20260315.csv"
     lines = [line for file in sorted(Path(export.path).glob("part-*")) for line in file.read_text().splitlines()]
-    assert [line.split(",")[0] for line in lines] == ["as_at_month", "01/2026", "12/2025"]
+    assert [line.split(",")[0] for line in lines] == ["As At Month", "01/2026", "12/2025"]
 
 
 @pytest.mark.parametrize("occupation, start", [(None, "eoi_01-2026_All_2026"), ("../*{x}:", "eoi_01-2026_..-__x__-")])
 def test_export_names_stay_inside_the_output_folder(spark, tables, out, occupation, start):
     records = read_table(spark, tables.put("eoi_records", [{"occupation": "../a{x}:"}]), "eoi_records")
     export = export_counts(records, Selection(occupation), ["01/2026"], out, date(2026, 3, 15))
-    assert str(Path(export.path).parent) == out and Path(export.path).name.startswith(start)
+    assert str(Path(export.path).parents[1]) == out and Path(export.path).name.startswith(start)
     assert export.rows.count() == 1
 
 
+def test_exports_of_one_name_and_day_replace_only_themselves(spark, tables, out):
+    tables.put("eoi_records", [{}, {"nominated_state": "NSW"}])
+    for state in ("VIC", "NSW", " vic"):
+        queries.eoi_export(spark, tables.path, out, nominated_state=state)
+    assert_same_rows(read_extracts(spark, "", csv_folder=out).select("nominated_state"), [("VIC",), ("NSW",)])
+
+
 def test_too_many_requests_to_broadcast_get_the_same_answers(spark, awkward_dir):
     requests, records = (read_table(spark, awkward_dir, name) for name in ("export_requests", "eoi_records"))
     answers = batch_export.answer_requests(requests, records, most_broadcast_pairs=0)
@@ -185,3 +195,16 @@ def test_a_later_run_reads_only_the_new_load(spark, tables, out):
         tables.put("eoi_records", [{**old, "as_at_month": "12/2025"}, new])
         table = job(spark, tables.path, out, since=date(2026, 2, 1), first_load=False)
         assert_same_rows(table.select("as_at_month"), [("01/2026",), ("02/2026",)])
+
+
+def test_a_refresh_reports_only_its_own_months(spark, tables, out):
+    tables.put("eoi_records", [{"loaded_at": datetime(2026, 1, 5)}, {"as_at_month": "02/2026"}])
+    queries.write_periods(spark, tables.path, out)
+    later = queries.write_periods(spark, tables.path, out, since=date(2026, 2, 1), first_load=False)
+    assert_same_rows(later.select("as_at_month", "refreshed"), [("01/2026", False), ("02/2026", True)])
+
+
+def test_narrow_requests_lose_no_record_to_the_early_filter(spark, tables):
+    tables.put("eoi_records", awkward_records())
+    tables.put("export_requests", [NO_TERMS | {"occupation": "é"}, NO_TERMS | {"as_at_months": ["12/2025"]}])
+    assert_matches_sql(spark, tables.path, "eoi_batch_export")

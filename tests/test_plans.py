@@ -9,6 +9,7 @@ from tests.support import setting
 from visatide.catalog import jobs
 from visatide.operators.joins import salt_of, salt_of_id, salted_join, with_group_totals
 from visatide.operators.ordered import OrderedGroups
+from visatide.plans.eoi.batch_export import answer_requests
 from visatide.plans.pool.standing import queue_positions
 from visatide.plans.quotas.tables import national_tables
 from visatide.plans.scrape import pages, ragged
@@ -24,6 +25,19 @@ OVER_A_HOT_KEY = {
     "aligned rows": lambda rows: ragged.align(
         rows.selectExpr("key AS table_id", "int(id) AS row_idx", "id = 0 AS is_header", "array('a') AS cells")
     ),
+    "requests": lambda rows: answer_requests(
+        rows.sparkSession.sql(
+            """SELECT 1L AS request_id, 'cook' AS occupation, '' AS point, '' AS nominated_state, '' AS visa_type,
+                      array('01/2026') AS as_at_months"""
+        ),
+        rows.selectExpr(
+            "id AS eoi_id",
+            "'01/2026' AS as_at_month",
+            "concat('Cook ', key) AS occupation",
+            *(f"string(id) AS {name}" for name in ("points", "visa_type", "eoi_status", "nominated_state")),
+        ),
+        most_broadcast_pairs=0,
+    ),
     "queue": lambda rows: queue_positions(
         rows.selectExpr(
             "id AS record_id",
@@ -78,7 +92,11 @@ def test_the_kind_of_reply_is_filtered_in_the_scan(spark, tables, plan_of):
 
 @pytest.mark.parametrize(
     "table, parse",
-    [("quota_pages", national_tables), ("result_pages", pages.grid_positions), ("result_pages", pages.table_rows)],
+    [
+        ("quota_pages", national_tables),
+        ("result_pages", lambda rows: pages.grid_positions(pages.grids(rows))),
+        ("result_pages", pages.table_rows),
+    ],
 )
 def test_pages_are_parsed_once_where_they_are_read(spark, tables, plan_of, table, parse):
     plan = plan_of(parse(read_table(spark, tables.path, table)))

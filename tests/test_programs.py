@@ -1,14 +1,17 @@
 """Classifying program pages and following their status."""
 
+import csv
 from bisect import bisect_right
 from collections import defaultdict
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
 from tests import by_hand
 from tests.support import Tables, assert_matches_sql, assert_same_rows, at, stored_rows, tuples
+from visatide.plans.extracts.queries import read_extracts
 from visatide.plans.programs import queries
 from visatide.streaming.queries import stream_status_board
 
@@ -142,12 +145,42 @@ def test_every_run_reports_every_program(spark, data_dir):
 
 def test_the_snapshot_holds_the_newest_run_once(spark, awkward_dir, out):
     for _ in range(2):
-        queries.program_status_snapshot(spark, awkward_dir, out)
-    snapshot = spark.read.csv(f"{out}/snapshot", header=True).select("run_id", "state")
-    assert_same_rows(snapshot, [("4", "NSW"), ("4", "VIC"), ("4", "ACT")])
+        runs = queries.program_status_snapshot(spark, awkward_dir, out)
+    snapshot = spark.read.csv(f"{out}/snapshot", header=True)
+    assert snapshot.columns == ["State", "Program", "Link", "Status", "Visas", "Last Checked"]
+    assert_same_rows(snapshot.select("State"), [("NSW",), ("VIC",), ("ACT",)])
+    assert_same_rows(snapshot, tuples(runs.where("run_id = 4").drop("run_id")))
     assert sorted(tuples(spark.read.parquet(f"{out}/unreachable_pages").select("page_id"))) == [(4,), (8,)]
 
 
+def test_deliverables_keep_every_value_under_their_titles(spark, tables, out):
+    titles = [' a, "b" \\ é ', "two\r\nlines", "lone\rreturn", "null", "#"]
+    tables.put("eoi_records", [{"occupation": title, "visa_type": "", "points": None} for title in titles])
+    with_programs(tables, [page("NSW", "open"), page("NSW", "", run_id=2, fetched_at=at(-1))])
+    for _ in range(2):
+        records = queries.titled_exports(spark, tables.path, out)
+
+    statuses = {"NSW": "Open", "VIC": "Check", "ACT": "Check"}
+    expected = {
+        "eoi": [
+            ["As At Month", "Visa Type", "Occupation", "EOI Status", "Points", "Nominated State", "Count EOIs"],
+            *(["01/2026", "", title, "SUBMITTED", "", "VIC", "1"] for title in titles),
+        ],
+        "status": [
+            ["State", "Program", "Link", "Status", "Visas", "Last Checked"],
+            *([name, f"{name} desk", name, status, "190", "2026-03-01 12:00:00"] for name, status in statuses.items()),
+        ],
+    }
+    assert_same_rows(records, [(name, n == 0, row) for name, rows in expected.items() for n, row in enumerate(rows)])
+    for name, (header, *rows) in expected.items():
+        (path,) = Path(out, name).rglob("part-*")
+        with path.open(encoding="utf-8", newline="") as file:
+            written = list(csv.reader(file))
+        assert written[0] == header and sorted(written[1:]) == sorted(rows)
+    accepted = read_extracts(spark, "", csv_folder=f"{out}/eoi").select("occupation")
+    assert_same_rows(accepted, [(title,) for title in titles if "\n" not in title])
+
+
 def test_equal_statuses_form_spells(spark, data_dir):
     expected = []
     for state, pages in timelines(data_dir).items():

@@ -9,33 +9,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from visatide.functions.arrays import tabulate
+from visatide.functions.arrays import bind, tabulate
 from visatide.functions.text import blank_to_null
 
-_FRAGMENT_LENGTH = 4
+_FRAGMENT_LENGTHS = (4, 3, 2, 1)
 
 
 def search_term(typed: Column | str) -> Column:
-    """Bring what the user typed into the form that the other functions expect; null if it is blank."""
-    return F.lower(blank_to_null(typed))
+    """Prepare what the user typed: its ``text``, null if it is blank, and a LIKE ``pattern`` if it has wildcards."""
+    text = F.lower(blank_to_null(typed))
+    pattern = F.translate(F.regexp_replace(text, r"[\\%_]", r"\\$0"), "*?", "%_")
+    return F.struct(text.alias("text"), F.when(text.rlike("[*?]"), pattern).alias("pattern"))
 
 
 def matches(value: Column | str, term: Column) -> Column:
-    """Test a value against a ``search_term``. A null term lets everything pass; a null value matches no term."""
-    lowered = F.lower(value)
-    pattern = F.translate(F.regexp_replace(term, r"[\\%_]", r"\\$0"), "*?", "%_")
-    has_wildcard = term.contains("*") | term.contains("?")
-    return term.isNull() | F.when(has_wildcard, F.like(lowered, pattern)).otherwise(lowered.contains(term))
+    """Test a value against a ``search_term``. A blank term lets everything pass; a null value matches no other."""
+    lowered, text, pattern = F.lower(value), term["text"], term["pattern"]
+    return text.isNull() | F.when(pattern.isNull(), lowered.contains(text)).otherwise(F.like(lowered, pattern))
 
 
-def term_fragment(term: Column | str) -> Column:
-    """Return a short text that every match of the term contains, or empty text if the term has none."""
-    return F.coalesce(F.regexp_extract(term, f"[^*?]{{{_FRAGMENT_LENGTH}}}", 0), F.lit(""))
+def term_fragment(term: Column) -> Column:
+    """Return a short text that every match of a ``search_term`` contains; null if it has only wildcards."""
+    return F.coalesce(*(F.regexp_substr(term["text"], F.lit(f"[^*?]{{{length}}}")) for length in _FRAGMENT_LENGTHS))
 
 
 def value_fragments(value: Column | str) -> Column:
     """List what ``term_fragment`` can be for a term matching the value, so that an equi-join finds the pairs."""
-    lowered = F.coalesce(F.lower(value), F.lit(""))
-    count = F.length(lowered) - (_FRAGMENT_LENGTH - 1)
-    pieces = tabulate(count, lambda start: F.substring(lowered, start + 1, _FRAGMENT_LENGTH))
-    return F.array_union(pieces, F.array(F.lit("")))
+
+    def pieces(lowered: Column, length: int) -> Column:
+        return tabulate(F.length(lowered) - (length - 1), lambda start: F.substring(lowered, start + 1, length))
+
+    return bind(F.lower(value), lambda text: F.array_distinct(F.concat(*(pieces(text, n) for n in _FRAGMENT_LENGTHS))))

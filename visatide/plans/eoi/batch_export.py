@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +12,18 @@ from visatide.functions.arrays import length_of
 from visatide.functions.months import month_number
 from visatide.functions.search import matches, search_term, term_fragment, value_fragments
 from visatide.functions.text import blank_to_null
+from visatide.operators.joins import lookup_join, salt_of, sift
 from visatide.plans.eoi.cube import count_eois
 from visatide.plans.eoi.records import CELL_DIMENSIONS, EXPORT_DIMENSIONS, dated
 from visatide.sources.sinks import gathered, write_csv, write_report
 from visatide.sources.versioned import VersionedTable
 from visatide.workspace import settle
 
-# The most pairs of a request and an occupation that are broadcast, at some hundred bytes each.
+# The most pairs of a request and a route that are broadcast, at some hundred bytes each.
 MOST_BROADCAST_PAIRS = 200_000
 
+_SEARCHED = ("occupation", "nominated_state", "visa_type")
+
 
 def answer_requests(
     requests: DataFrame, records: DataFrame, most_broadcast_pairs: int = MOST_BROADCAST_PAIRS
@@ -25,17 +31,23 @@ def answer_requests(
     """Give each request's rows of six-dimension counts.
 
     Terms only test exported dimensions, so a count is the same for every request that selects it, and requests
-    are joined to the counts instead of the records. If the requests are few enough to broadcast, the records that
-    none of them selects are also dropped before the shuffle.
+    are joined to the counts instead of the records. They meet on a route: an occupation that the request's term
+    matches or, if it narrows no occupation down, a month that it asks for. Records on no route are dropped before
+    the shuffle, by a filter of fixed size.
     """
-    asked, selected = settle(_by_occupation(requests, records)), dated(records)
-    if asked.count() <= most_broadcast_pairs:
-        asked = F.broadcast(asked)
-        selected = selected.join(asked, _is_selected(), "left_semi")
-    else:
-        asked = asked.hint("merge")
-    counts = count_eois(selected, EXPORT_DIMENSIONS)
-    return counts.join(asked, _is_selected()).select("request_id", *EXPORT_DIMENSIONS, "eoi_count")
+    records = dated(records)
+    asked = settle(_routed(requests, records))
+    whole_months = asked.select(F.collect_set("asked_month")).scalar()
+    route = F.when(F.array_contains(whole_months, F.col("as_at_month")), _route("as_at_month"))
+    on_route, _ = sift(
+        records.select("eoi_id", *EXPORT_DIMENSIONS, F.xxhash64(route.otherwise(_route("occupation"))).alias("hash")),
+        asked.select(F.xxhash64("route").alias("hash")),
+        "hash",
+    )
+    routes = F.explode(F.array(_route("occupation"), _route("as_at_month")))
+    counts = count_eois(on_route, EXPORT_DIMENSIONS).withColumn("route", routes)
+    met = lookup_join(counts, asked, ["route"], salt_of(*EXPORT_DIMENSIONS), "inner", most_broadcast_pairs)
+    return met.where(_is_selected()).select("request_id", *EXPORT_DIMENSIONS, "eoi_count")
 
 
 def export_requests(requests: DataFrame, records: DataFrame, batch_dir: str) -> DataFrame:
@@ -57,28 +69,39 @@ def export_requests(requests: DataFrame, records: DataFrame, batch_dir: str) ->
     return exports
 
 
-def _by_occupation(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """Pair each request with the occupations that its term matches, found through a fragment of text they share."""
+def _route(dimension: str) -> Column:
+    return F.concat(F.lit(f"{dimension}="), F.col(dimension))
+
+
+def _routed(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """Pair each request with its routes. Its occupations are found through a fragment of text that they share."""
     terms = requests.select(
         "request_id",
         "as_at_months",
         blank_to_null("point").alias("point"),
-        *(search_term(name).alias(f"{name}_term") for name in ("occupation", "nominated_state", "visa_type")),
+        *(search_term(name).alias(f"{name}_term") for name in _SEARCHED),
+    )
+    fragment = term_fragment(F.col("occupation_term"))
+    by_occupation = (
+        records.select("occupation")
+        .distinct()
+        .withColumn("fragment", F.explode(value_fragments("occupation")))
+        .join(terms.withColumn("fragment", fragment), "fragment")
+        .where(matches("occupation", F.col("occupation_term")))
+        .select(*terms.columns, _route("occupation").alias("route"))
     )
-    occupations = records.select(F.col("occupation").alias("asked_occupation")).distinct()
-    return (
-        occupations.withColumn("fragment", F.explode(value_fragments("asked_occupation")))
-        .join(terms.withColumn("fragment", term_fragment("occupation_term")), "fragment")
-        .where(matches("asked_occupation", F.col("occupation_term")))
-        .drop("fragment", "occupation_term")
+    on_hand = records.select("as_at_month").distinct().select(F.collect_set("as_at_month")).scalar()
+    months = F.when(length_of("as_at_months") > 0, F.array_distinct("as_at_months")).otherwise(on_hand)
+    by_month = (
+        terms.where(fragment.isNull())
+        .withColumn("months", months)
+        .withColumn("as_at_month", F.explode("months"))
+        .select(*terms.columns, _route("as_at_month").alias("route"), F.col("as_at_month").alias("asked_month"))
     )
+    return by_occupation.unionByName(by_month, allowMissingColumns=True)
 
 
 def _is_selected() -> Column:
-    return (
-        F.equal_null("occupation", "asked_occupation")
-        & (F.isnull("point") | (F.col("points") == F.col("point")))
-        & ((length_of("as_at_months") == 0) | F.array_contains("as_at_months", F.col("as_at_month")))
-        & matches("nominated_state", F.col("nominated_state_term"))
-        & matches("visa_type", F.col("visa_type_term"))
-    )
+    has_points = F.isnull("point") | (F.col("points") == F.col("point"))
+    has_month = (length_of("as_at_months") == 0) | F.array_contains("as_at_months", F.col("as_at_month"))
+    return reduce(and_, (matches(name, F.col(f"{name}_term")) for name in _SEARCHED), has_points & has_month)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,8 +17,8 @@ from visatide.functions.names import export_name, folder_label, safe_name
 from visatide.functions.text import blank_to_null, empty_to_null
 from visatide.plans.eoi.cube import count_eois
 from visatide.plans.eoi.periods import month_list
-from visatide.plans.eoi.records import CELL_DIMENSIONS, EXPORT_DIMENSIONS, Selection, dated
-from visatide.sources.sinks import counting, write_csv
+from visatide.plans.eoi.records import CELL_DIMENSIONS, EXPORT_DIMENSIONS, TITLES, Selection, dated
+from visatide.sources.sinks import counting, write_titled_csv
 from visatide.workspace import run_together
 
 log = logging.getLogger(__name__)
@@ -38,7 +40,8 @@ def export_counts(
     """Export the selection's counts for ``months``, or for all months, newest first.
 
     Empty text counts as null, since readers of CSV do not tell the two apart. The export is a folder named by
-    month, occupation and run date. Running it again replaces that folder.
+    month, occupation and run date, and its files have the dashboard's own header. It lies in a folder for the whole
+    selection and its months, so running it again replaces it and no other export.
     """
     spark = records.sparkSession
     wanted = list(dict.fromkeys(months or ()))
@@ -48,8 +51,9 @@ def export_counts(
     ordered, seen = counting(
         counts.orderBy(month_number("as_at_month").desc(), *CELL_DIMENSIONS), months=F.collect_set("as_at_month")
     )
-    path = f"{output_dir}/{_folder_name(spark, wanted, selection.occupation, run_date)}"
-    rows, on_hand = run_together(spark, lambda: write_csv(ordered, path), lambda: month_list(in_scope))
+    path = f"{output_dir}/{_folder_name(spark, wanted, selection, run_date)}"
+    titles = dict(zip(counts.columns, TITLES, strict=True))
+    rows, on_hand = run_together(spark, lambda: write_titled_csv(ordered, path, titles), lambda: month_list(in_scope))
 
     exported = set(seen("months") or ())
     unknown = [month for month in wanted if month not in on_hand]
@@ -62,9 +66,10 @@ def export_counts(
     return Export(path, rows, unknown, empty)
 
 
-def _folder_name(spark: SparkSession, months: list[str], occupation: str | None, run_date: date) -> str:
+def _folder_name(spark: SparkSession, months: list[str], selection: Selection, run_date: date) -> str:
     def part(text: str | None):
         return folder_label(safe_name(blank_to_null(F.lit(text).cast("string"))))
 
-    name = export_name(part(months[0] if len(months) == 1 else None), part(occupation), F.lit(run_date))
-    return spark.sql("VALUES (1)").select(name.alias("name")).first()["name"]
+    name = export_name(part(months[0] if len(months) == 1 else None), part(selection.occupation), F.lit(run_date))
+    digest = hashlib.sha256(json.dumps([selection.terms(), sorted(months)]).encode()).hexdigest()[:16]
+    return f"selection-{digest}/{spark.sql('VALUES (1)').select(name).first()[0]}"

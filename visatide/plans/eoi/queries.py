@@ -146,12 +146,12 @@ def write_periods(
     earlier, later = _split_by_arrival(records, since)
     path = f"{output_folder(spark, output_dir, 'eoi-counts')}/monthly_counts"
     if first_load:
-        store.refresh_monthly_counts(earlier, earlier, path, "build")
-    stored = store.refresh_monthly_counts(records, later, path, "refresh")
+        store.refresh_monthly_counts(earlier, earlier, path, f"before-{since}")
+    stored = store.refresh_monthly_counts(records, later, path, f"from-{since}")
     return stored.groupBy("as_at_month").agg(
         F.count("*").alias("cube_rows"),
         F.sum("eoi_count").alias("eoi_total"),
-        F.bool_or(F.col("written_by") == "refresh").alias("refreshed"),
+        F.bool_or(F.col("written_by") == f"from-{since}").alias("refreshed"),
     )
 
 

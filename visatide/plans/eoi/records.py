@@ -35,6 +35,9 @@ DIMENSIONS = (
 CELL_DIMENSIONS = ("visa_type", "occupation", "eoi_status", "points", "nominated_state")
 EXPORT_DIMENSIONS = ("as_at_month", *CELL_DIMENSIONS)
 
+# The titles of an export's columns: the exported dimensions in their order, then the count.
+TITLES = ("As At Month", "Visa Type", "Occupation", "EOI Status", "Points", "Nominated State", "Count EOIs")
+
 # Of several records for one EOI and month, the greatest in this order is the current one.
 ARRIVAL_ORDER = ("loaded_at", "record_id")
 
@@ -50,6 +53,11 @@ class Selection:
     nominated_state: str | None = None
     visa_type: str | None = None
 
+    def terms(self) -> list[str]:
+        """List the four terms in a form that is equal for selections that differ only in case and padding."""
+        searched = (self.occupation, self.nominated_state, self.visa_type)
+        return [_trimmed(self.point), *(_trimmed(term).lower() for term in searched)]
+
     def tests(self) -> dict[str, Column]:
         """Map each column that has a non-blank term to its test."""
         searched = {"occupation": self.occupation, "nominated_state": self.nominated_state, "visa_type": self.visa_type}

@@ -10,10 +10,7 @@ from visatide.functions.delimited import split_record
 from visatide.functions.fetches import succeeded
 from visatide.functions.months import is_month
 from visatide.functions.text import drop_final_break, empty_to_null, grouped_number
-from visatide.plans.eoi.records import EXPORT_DIMENSIONS
-
-# The titles of an extract's columns: the exported dimensions in their order, then the count.
-TITLES = ("As At Month", "Visa Type", "Occupation", "EOI Status", "Points", "Nominated State", "Count EOIs")
+from visatide.plans.eoi.records import EXPORT_DIMENSIONS, TITLES
 
 # What the dashboard prints in place of a count from 1 to 19.
 WITHHELD = "<20"

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visatide.functions.fetches import succeeded
 from visatide.functions.text import drop_final_break, is_filled
 from visatide.operators.ordered import OrderedGroups
 from visatide.plans.extracts.lines import DOWNLOAD_ORDER, successful_downloads
@@ -17,14 +16,16 @@ def place_downloads(extracts: DataFrame) -> DataFrame:
     """Give the ``text`` that each download adds to its export, and how many ``lines_before`` it there are.
 
     The first download keeps its header and the later ones lose theirs. Offsets come from line counts alone, so
-    the text of an export never has to meet in one task.
+    the text of an export never has to meet in one task. The result is stored, so it is placed only once.
     """
-    filled = extracts.where(succeeded() & is_filled("payload"))
-    unique = successful_downloads(filled).dropDuplicates(["extract_id"])
-    placed = _with_text(unique).join(settle(_offsets(filled)), "extract_id")
+    filled = successful_downloads(extracts.where(is_filled("payload")), "export_id", "fetched_at")
+    texts = _with_text(filled).drop("payload")
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    sizes = settle(texts.select("export_id", *DOWNLOAD_ORDER, breaks.alias("data_lines")).distinct())
+    placed = texts.select("extract_id", "text").dropDuplicates(["extract_id"]).join(_offsets(sizes), "extract_id")
     below_header = F.substr("text", F.instr("text", "\n") + 1)
     text = F.when(F.col("lines_before") == 0, F.col("text")).otherwise(below_header)
-    return placed.select("export_id", "extract_id", "lines_before", text.alias("text"))
+    return settle(placed.select("export_id", "extract_id", "lines_before", text.alias("text")))
 
 
 def merged_lines(placed: DataFrame) -> DataFrame:
@@ -47,10 +48,8 @@ def _with_text(downloads: DataFrame) -> DataFrame:
     return downloads.withColumn("text", with_lf).withColumn("text", drop_final_break("text"))
 
 
-def _offsets(downloads: DataFrame) -> DataFrame:
+def _offsets(sizes: DataFrame) -> DataFrame:
     """Place the downloads that add at least one line to their export."""
-    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-    sizes = _with_text(downloads).select("export_id", *DOWNLOAD_ORDER, breaks.alias("data_lines")).distinct()
     return (
         OrderedGroups.by_sorting(sizes, ["export_id"], DOWNLOAD_ORDER)
         .with_sum_before("data_before", F.col("data_lines"))

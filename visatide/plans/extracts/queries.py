@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from visatide.plans.dashboard.queries import DEFAULT_SITE
-from visatide.plans.extracts import figures, lines, merge, naming, outcomes
+from visatide.plans.extracts import consolidation, figures, lines, merge, naming, outcomes
 from visatide.sources.landed import read_extract_files
-from visatide.sources.sinks import accepted, write_with_quarantine
+from visatide.sources.sinks import accepted, write_table, write_with_quarantine
 from visatide.sources.tables import read_table
 from visatide.workspace import output_folder
 
@@ -32,6 +32,12 @@ def merge_periods(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return merge.merged_lines(placed)
 
 
+def consolidate_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Combine all exports, which overlap and revise each other, into one table that holds every cell once."""
+    path = f"{output_folder(spark, output_dir, 'consolidated')}/current_cells"
+    return write_table(consolidation.current_cells(_extracts(spark, data_dir)), path)
+
+
 def extract_count_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the newest extracts, with lower and upper bounds where small counts are withheld."""
     return figures.count_bounds(_extracts(spark, data_dir))

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visatide.functions import markup
+from visatide.plans.eoi.export import export_counts
+from visatide.plans.eoi.records import TITLES, Selection
 from visatide.plans.programs import fetch_log, rules, status
 from visatide.sources.sinks import write_table
 from visatide.sources.tables import read_documents, read_table
-from visatide.workspace import output_folder
+from visatide.workspace import output_folder, run_together, settle
 
 
 def program_status_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -20,6 +25,24 @@ def program_status_snapshot(spark: SparkSession, data_dir: str, output_dir: str
     return status.publish_snapshot(classified, programs, output_folder(spark, output_dir, "program-status"))
 
 
+def titled_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Deliver the complete EOI export and the newest status snapshot as CSV, and give their records read back."""
+    folder = output_folder(spark, output_dir, "deliverables")
+    records, programs = read_table(spark, data_dir, "eoi_records"), read_table(spark, data_dir, "state_programs")
+
+    def write_status() -> DataFrame:
+        runs = status.status_per_run(_classified(spark, data_dir, keep_unwatched=True), programs)
+        return status.write_newest_run(settle(runs), f"{folder}/status")
+
+    counts, statuses = run_together(
+        spark, lambda: export_counts(records, Selection(), (), f"{folder}/eoi", run_date or date.today()), write_status
+    )
+    snapshot = _as_records("status", statuses, status.SNAPSHOT_TITLES.values())
+    return _as_records("eoi", counts.rows, TITLES).union(snapshot)
+
+
 def classify_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every program page by its state's keyword rules, and name the rule that decided."""
     return _classified(spark, data_dir).select("page_id", "state", "reachable", "rule_id", "status")
@@ -53,6 +76,13 @@ def fetch_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_log.error_log(fetch_log.all_fetches(partial(read_table, spark, data_dir)))
 
 
+def _as_records(deliverable: str, rows: DataFrame, titles: Iterable[str]) -> DataFrame:
+    cells = F.array(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns))
+    header = rows.sparkSession.range(1).select(F.lit(True), F.lit(list(titles)))
+    records = header.union(rows.select(F.lit(False), cells))
+    return records.select(F.lit(deliverable), "*").toDF("deliverable", "is_header", "cells")
+
+
 def _classified(spark: SparkSession, data_dir: str, keep_unwatched: bool = False) -> DataFrame:
     programs, keyword_rules = read_table(spark, data_dir, "state_programs"), read_table(spark, data_dir, "status_rules")
     pages = read_documents(spark, data_dir, "program_pages")

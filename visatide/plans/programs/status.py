@@ -8,9 +8,19 @@ from pyspark.sql import functions as F
 from visatide.operators.joins import lookup_join, salt_of
 from visatide.operators.ordered import OrderedGroups, as_of_join
 from visatide.plans.programs.rules import FETCH_ORDER
-from visatide.sources.sinks import write_csv, write_report, write_table
+from visatide.sources.sinks import write_report, write_table, write_titled_csv
 from visatide.workspace import run_together, settle
 
+# The snapshot's columns and the titles that its readers know them by.
+SNAPSHOT_TITLES = {
+    "state": "State",
+    "program": "Program",
+    "link": "Link",
+    "status": "Status",
+    "visas": "Visas",
+    "last_checked": "Last Checked",
+}
+
 
 def status_per_run(classified: DataFrame, programs: DataFrame) -> DataFrame:
     """Give every watched program's status in every run, from the page at its link or else its fallback link.
@@ -44,14 +54,19 @@ def status_per_run(classified: DataFrame, programs: DataFrame) -> DataFrame:
     )
 
 
+def write_newest_run(runs: DataFrame, path: str) -> DataFrame:
+    """Write the newest run of ``status_per_run`` as one CSV file, a row per program, and return it read back."""
+    newest = runs.select(F.max_by("run_id", F.struct("last_checked", "run_id"))).scalar()
+    return write_titled_csv(runs.where(F.col("run_id") == newest).repartition(1), path, SNAPSHOT_TITLES)
+
+
 def publish_snapshot(classified: DataFrame, programs: DataFrame, output_dir: str) -> DataFrame:
     """Store the status of all runs, overwrite the CSV snapshot with the newest, and report unreachable pages."""
     pages = settle(classified)
 
     def write_statuses() -> DataFrame:
         runs = write_table(status_per_run(pages, programs), f"{output_dir}/runs")
-        newest = runs.select(F.max_by("run_id", F.struct("last_checked", "run_id"))).scalar()
-        write_csv(runs.where(F.col("run_id") == newest).repartition(1), f"{output_dir}/snapshot")
+        write_newest_run(runs, f"{output_dir}/snapshot")
         return runs
 
     unreachable = pages.where("NOT reachable").select("run_id", "state", "page_id", "url", "http_status", "error")
