@@ -114,7 +114,18 @@ def test_a_new_file_leaves_the_stored_records_alone(spark, landing, out):
         queries.stream_release_ingest(spark, "", out, landing_dir=str(landing))
     table = releases.record_table(spark, f"{out}/store")
     assert_same_rows(table.read().select("employed"), [(0,), (2,)])
-    assert table.superseded_folders() == [f"{out}/store/records/v2/part=1"]
+    assert table.superseded_folders() == [f"{out}/store/records/v2/part=1-0"]
+
+
+def test_a_superseded_file_rewrites_only_its_own_bucket(spark, landing, out, monkeypatch):
+    monkeypatch.setattr(releases, "RECORDS_PER_BUCKET", 3)
+    downloads = [{"archive_id": n, "feed_id": n % 12, "body": zipped({"a.csv": f"employed\n{n}"})} for n in range(13)]
+    for delivery in (downloads[:12], downloads[12:]):
+        land(landing, "release_archives", delivery)
+        releases.ingest_releases(spark, str(landing), out)
+    table = releases.record_table(spark, out)
+    assert_same_rows(table.read().select("employed"), [(n,) for n in range(1, 13)])
+    assert len(table.superseded_folders()) == 1 < len(list(Path(out, "records", "v1").glob("part=*")))
 
 
 def test_daily_health_counts_each_fetch_once(spark, landing, out):
@@ -148,6 +159,17 @@ def test_late_fetches_extend_and_split_outages(spark, tables, landing, out, late
         assert_same_rows(outages.update_outages(spark, str(landing), out), expected)
 
 
+def test_a_late_fetch_leaves_the_outages_of_other_urls_alone(spark, landing, out):
+    failures = [page("NSW", None, page_id=n, url="abc"[n % 3], fetched_at=at(n)) for n in range(6)]
+    for delivery in (failures, [page("NSW", "", page_id=9, url="a", fetched_at=at(1))]):
+        land(landing, "program_pages", delivery)
+        found = outages.update_outages(spark, str(landing), out)
+    assert_same_rows(found.select("url", "failure_count"), [("b", 2), ("c", 2)])
+    table = outages.run_table(spark, out)
+    assert len(table.superseded_folders()) == 1
+    assert sorted(Path(file).parents[1].name for file in table.read().inputFiles()) == ["v1", "v1", "v2"]
+
+
 def test_repeating_a_backfill_lands_nothing_twice(spark, tables, out):
     tables.put("quota_pages", [{"fetched_at": at(n)} for n in range(9)])
     for _ in range(2):

@@ -11,6 +11,7 @@ from visatide.functions.months import month_folder
 from visatide.plans.extracts.lines import checked_lines
 from visatide.sources.sinks import VERDICT, gathered, read_stored, with_verdict, write_table
 from visatide.streaming.runner import drain, read_landed
+from visatide.workspace import settle
 
 _STORED_COLUMNS = """
     extract_id long, line_no int, as_at_month string, visa_type string, occupation string, eoi_status string,
@@ -30,8 +31,10 @@ def ingest_extracts(spark: SparkSession, landing_dir: str, store_dir: str) -> Da
     def apply(batch: DataFrame, batch_id: int) -> None:
         numbered = batch.withColumn("batch", F.lit(batch_id).cast("long"))
         ledger = write_table(numbered.drop("payload"), f"{store_dir}/ledger", ["batch"], keep_other_folders=True)
-        known = ledger.where(F.col("batch") < batch_id).select("extract_id").distinct()
-        lines = with_verdict(checked_lines(numbered.join(known, "extract_id", "left_anti")), "reject_reason")
+        # The repeats are found among the ids alone, so the payloads never meet the whole ledger.
+        arrived = ledger.where(F.col("batch") == batch_id).select("extract_id").distinct()
+        repeats = settle(arrived.join(ledger.where(F.col("batch") < batch_id), "extract_id", "left_semi"))
+        lines = with_verdict(checked_lines(numbered.join(repeats, "extract_id", "left_anti")), "reject_reason")
         month = F.when(F.isnull("reject_reason"), month_folder("as_at_month")).otherwise("none")
         by_month = gathered(lines.withColumn("month", month), "month")
         write_table(by_month, path, [VERDICT, "month", "batch"], keep_other_folders=True)

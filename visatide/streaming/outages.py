@@ -2,43 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visatide.functions.fetches import delivered
 from visatide.operators.joins import lookup_join, salt_of
 from visatide.operators.ordered import OrderedGroups
 from visatide.plans.programs.rules import FETCH_ORDER
-from visatide.sources.sinks import counting, write_table
+from visatide.sources.sinks import counting, gathered, write_table
 from visatide.sources.versioned import VersionedTable
 from visatide.streaming.runner import drain, read_landed
+from visatide.workspace import settle
 
 LEAST_FAILURES = 2
 
+# A stored table depends on this number.
+_URL_BUCKETS = 256
+
 
 def update_outages(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
     """Bring the list of outages up to date and return it.
 
     A late fetch can extend, split or create an outage, so a narrow log of all fetches is kept, and so are single
-    failures. Runs that ended before a batch's earliest fetch are final; only the others are worked out again.
+    failures. A URL's runs that ended before its earliest fetch in the batch are final. Only the others are worked
+    out again, and only the buckets of the batch's URLs are rewritten.
     """
     pages = read_landed(spark, landing_dir, "program_pages")
     landed = pages.select("url", *FETCH_ORDER, (~delivered("html")).alias("failed"))
-    table = VersionedTable(spark, f"{store_dir}/failure_runs")
+    table = run_table(spark, store_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        logged, seen = counting(batch.withColumn("batch", F.lit(batch_id)), earliest=F.min("fetched_at").cast("string"))
-        log = write_table(logged, f"{store_dir}/fetches", ["batch"], keep_other_folders=True).drop("batch")
-        stored = table.read()
-        if stored is None:
-            table.replace(_failure_runs(log))
-        elif seen("earliest"):
-            earliest = F.lit(seen("earliest")).cast("timestamp_ntz")
-            is_final = (F.col("next.fetched_at") < earliest).eqNullSafe(True)
-            under_way = stored.where(~is_final & (F.col("first.fetched_at") < earliest))
-            lead_in = _failures_of(under_way, log.where(F.col("fetched_at") < earliest))
-            recent = log.where(F.col("fetched_at") >= earliest).unionByName(lead_in)
-            table.replace(stored.where(is_final).unionByName(_failure_runs(recent)).hint("rebalance"))
+        logged, seen = counting(batch.withColumn("batch", F.lit(batch_id)), buckets=F.collect_set(_bucket()))
+        log = write_table(logged, f"{store_dir}/fetches", ["batch"], keep_other_folders=True)
+        buckets = seen("buckets") or []
+        if (stored := table.read(buckets)) is None:
+            table.replace(gathered(_failure_runs(log), "bucket"))
+        elif buckets:
+            table.replace(gathered(_revised(stored, log, log.where(F.col("batch") == batch_id)), "bucket"), buckets)
 
     drain(landed, store_dir, apply)
     return table.read().where(F.col("row_count") >= LEAST_FAILURES).selectExpr(
@@ -51,14 +51,29 @@ def update_outages(spark: SparkSession, landing_dir: str, store_dir: str) -> Dat
     )
 
 
+def run_table(spark: SparkSession, store_dir: str) -> VersionedTable:
+    """Open the table of all runs of failures, which is partitioned by a ``bucket`` of URLs."""
+    return VersionedTable(spark, f"{store_dir}/failure_runs_by_url", partition="bucket")
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("url"), F.lit(_URL_BUCKETS)).cast("string")
+
+
 def _failure_runs(fetches: DataFrame) -> DataFrame:
-    runs = OrderedGroups.by_sorting(fetches, ["url"], FETCH_ORDER).runs("failed")
-    return runs.where("failed").drop("failed", "run_no")
+    runs = OrderedGroups.by_sorting(fetches.select("url", *FETCH_ORDER, "failed"), ["url"], FETCH_ORDER).runs("failed")
+    return runs.where("failed").drop("failed", "run_no").withColumn("bucket", _bucket())
+
 
+def _revised(stored: DataFrame, log: DataFrame, batch: DataFrame) -> DataFrame:
+    """Go over each URL's log again from its first new fetch, or from the start of the run that this may touch."""
+    place = F.struct(*FETCH_ORDER)
+    arrivals = settle(batch.groupBy("url").agg(F.min(place).alias("resume")))
+    runs = lookup_join(stored, arrivals, ["url"], salt_of("first"))
+    is_final = F.isnull("resume") | (F.col("next") < F.col("resume")).eqNullSafe(True)
 
-def _failures_of(runs: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Keep the failed fetches from the start of their URL's run on; ``runs`` has at most one per URL."""
-    since = runs.select(F.min("first.fetched_at")).scalar()
-    failures = fetches.where(F.col("failed") & (F.col("fetched_at") >= since))
-    joined = lookup_join(failures, runs.select("url", "first"), ["url"], salt_of("page_id"), "inner")
-    return joined.where(F.struct(*FETCH_ORDER) >= F.col("first")).drop("first")
+    starts = arrivals.union(runs.where(~is_final).select("url", "first"))
+    starts = settle(starts.groupBy("url").agg(F.min("resume").alias("resume")))
+    recent = log.where(F.col("fetched_at") >= starts.select(F.min("resume.fetched_at")).scalar())
+    again = lookup_join(recent, starts, ["url"], salt_of("page_id"), "inner").where(place >= F.col("resume"))
+    return runs.where(is_final).drop("resume").unionByName(_failure_runs(again))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,9 +12,9 @@ from visatide.functions.arrays import length_of
 from visatide.functions.fetches import succeeded
 from visatide.operators.latest import latest_per_key
 from visatide.plans.releases.discovery import DOWNLOAD_ORDER
-from visatide.plans.releases.records import spread, typed_records
+from visatide.plans.releases.records import typed_records
 from visatide.sources.archives import record_blocks
-from visatide.sources.sinks import read_stored, write_report, write_table
+from visatide.sources.sinks import counting, read_stored, write_report, write_table
 from visatide.sources.versioned import VersionedTable
 from visatide.streaming.runner import drain, read_landed
 from visatide.workspace import run_together, settle
@@ -21,7 +23,11 @@ _FILE = ["feed_id", "url"]
 _STORED_ORDER = [*DOWNLOAD_ORDER, "batch"]
 _LOG_COLUMNS = """
     feed_id long, url string, fetched_at timestamp_ntz, archive_id long, csv_members long, record_count long,
-    batch long"""
+    bucket string, batch long"""
+
+RECORDS_PER_BUCKET = 1 << 22
+
+_SHARES_PER_BUCKET = 16
 
 
 def ingest_releases(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
@@ -32,17 +38,19 @@ def ingest_releases(spark: SparkSession, landing_dir: str, store_dir: str) -> Da
     landed = read_landed(spark, landing_dir, "release_archives").where(succeeded())
     log_path = f"{store_dir}/downloads"
 
-    def store(blocks: DataFrame, batch_id: int) -> None:
-        log = write_table(_sound_downloads(blocks, batch_id), log_path, ["batch"], keep_other_folders=True)
-        _replace_records(record_table(spark, store_dir), blocks, settle(_winners(log, batch_id)), batch_id)
+    def store(blocks: DataFrame, batch_id: int, buckets: int) -> None:
+        log = write_table(_sound_downloads(blocks, batch_id, buckets), log_path, ["batch"], keep_other_folders=True)
+        _replace_records(record_table(spark, store_dir), blocks, settle(_winners(log, batch_id)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        blocks = settle(record_blocks(batch))
+        counted, total = counting(record_blocks(batch), records=F.sum(length_of("records")))
+        blocks = settle(counted)
+        buckets = math.ceil((total("records") or 1) / RECORDS_PER_BUCKET)
         unreadable = blocks.where("problem <> 'no_csv'").select(*_FILE, *DOWNLOAD_ORDER, "member", "problem")
         quarantine = f"{store_dir}/quarantine/batch={batch_id}"
         run_together(
             spark,
-            lambda: store(blocks, batch_id),
+            lambda: store(blocks, batch_id, buckets),
             lambda: write_report(unreadable, quarantine, "unreadable archives and members"),
         )
 
@@ -51,30 +59,33 @@ def ingest_releases(spark: SparkSession, landing_dir: str, store_dir: str) -> Da
 
 
 def record_table(spark: SparkSession, store_dir: str) -> VersionedTable:
-    """Open the table of records, which is partitioned by the ``batch`` that brought them."""
-    return VersionedTable(spark, f"{store_dir}/records", partition="batch")
+    """Open the table of records, which is partitioned into each batch's ``bucket``s of whole files."""
+    return VersionedTable(spark, f"{store_dir}/records", partition="bucket")
 
 
-def _sound_downloads(blocks: DataFrame, batch_id: int) -> DataFrame:
+def _sound_downloads(blocks: DataFrame, batch_id: int, buckets: int) -> DataFrame:
     sound = blocks.where("problem IS NULL OR problem NOT IN ('bad_zip', 'empty')")
     return sound.groupBy(*_FILE, *DOWNLOAD_ORDER).agg(
         F.count_if(F.col("records_before") == 0).alias("csv_members"),
         F.sum(length_of("records")).alias("record_count"),
+        F.concat(F.lit(f"{batch_id}-"), F.pmod(F.xxhash64(*_FILE), F.lit(buckets))).alias("bucket"),
         F.lit(batch_id).cast("long").alias("batch"),
     )
 
 
 def _winners(log: DataFrame, batch_id: int) -> DataFrame:
-    """Keep the batch's downloads that are now their file's newest, with the batch whose records each ``replaces``."""
-    newest_before = F.max(F.when(F.col("batch") < batch_id, F.struct(*_STORED_ORDER)))
-    newest = latest_per_key(log, _FILE, _STORED_ORDER, replaces=newest_before["batch"].cast("string"))
+    """Keep the batch's downloads that are now their file's newest, with the bucket of what each ``replaces``."""
+    newest_before = F.max(F.when(F.col("batch") < batch_id, F.struct(*_STORED_ORDER, "bucket")))
+    newest = latest_per_key(log, _FILE, _STORED_ORDER, replaces=newest_before["bucket"])
     return newest.where(F.col("batch") == batch_id)
 
 
-def _replace_records(table: VersionedTable, blocks: DataFrame, winners: DataFrame, batch_id: int) -> None:
-    """Add the winners' records. Of the earlier batches, only those that hold a superseded file are rewritten."""
-    stale = [row[0] for row in winners.select("replaces").dropna().distinct().collect()]
-    readable = blocks.where(length_of("records") > 0).join(winners, "archive_id", "left_semi")
-    added = typed_records(spread(readable.drop("problem", "record_count"))).withColumn("batch", F.lit(str(batch_id)))
+def _replace_records(table: VersionedTable, blocks: DataFrame, winners: DataFrame) -> None:
+    """Add the winners' records. Of the stored buckets, only those that hold a superseded file are rewritten."""
+    new, stale = winners.agg(F.collect_set("bucket"), F.collect_set("replaces")).first()
+    readable = blocks.where(length_of("records") > 0).drop("problem", "record_count")
+    share = F.pmod(F.xxhash64("archive_id", "member", "records_before"), F.lit(_SHARES_PER_BUCKET))
+    placed = readable.join(winners.select("archive_id", "bucket"), "archive_id").withColumn("share", share)
+    added = typed_records(placed.hint("rebalance", "bucket", "share").drop("share"))
     kept = table.read_or_empty(added, stale).join(winners, _FILE, "left_anti")
-    table.replace(kept.unionByName(added), [*stale, str(batch_id)])
+    table.replace(kept.unionByName(added), {*stale, *new})
