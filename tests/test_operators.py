@@ -104,10 +104,16 @@ def test_components_of_a_chain_a_star_and_pairs(spark, edges_per_batch):
     assert_same_rows(components, [(list(range(200)),), (list(range(1000, 1100)),), ([2000, 2001],)])
 
 
-def test_raking_is_the_same_by_factors_and_by_joins(spark):
+def test_raking_by_factors_equals_scaling_every_cell(spark):
     draw = random.Random(4)
     pairs = [(a, b) for a in range(4) for b in range(9) if a != b]
     rows = [(a, b, 0 if a == 0 else draw.randrange(9), draw.randrange(1, 9)) for a, b in pairs]
     cells = spark.createDataFrame(rows, "a int, b int, target long, fitted long")
-    by_factors = tuples(rake(cells, ("a", "b"), "target", "fitted", 3))
-    assert_same_rows(rake(cells, ("a", "b"), "target", "fitted", 3, most_factors=0), by_factors)
+    expected = [[*row[:3], float(row[3])] for row in rows]
+    for margin in (0, 1) * 4:
+        for value in {row[margin] for row in expected}:
+            line = [row for row in expected if row[margin] == value]
+            wanted, current = (sum(row[column] for row in line) for column in (2, 3))
+            for row in line:
+                row[3] *= wanted / current if current else 0
+    assert_same_rows(rake(cells, ("a", "b"), "target", "fitted", 4), expected)

@@ -2,57 +2,33 @@
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visatide.operators.joins import salt_of, with_group_totals
 from visatide.workspace import settle
 
-MOST_FACTORS = 1000
+_STEPS_PER_PLAN = 6
 
 
-def rake(
-    cells: DataFrame, margins: tuple[str, str], target: str, fitted: str, sweeps: int, most_factors: int = MOST_FACTORS
-) -> DataFrame:
+def rake(cells: DataFrame, margins: tuple[str, str], target: str, fitted: str, sweeps: int) -> DataFrame:
     """Scale the column ``fitted`` so that its totals approach those of ``target`` along both margins.
 
     ``cells`` has one row per pair of non-null margin values. Each sweep matches the first margin, then the second;
-    cells that add up to 0 stay 0. If the first margin has at most ``most_factors`` values, only their scaling
-    factors change from sweep to sweep. Otherwise every scaling is an aggregation and a join.
+    cells that add up to 0 stay 0. A fitted cell is its first value times a factor for each margin, and one margin's
+    factors follow from the other's alone. So the cells never change, and each step is a join and an aggregation.
     """
-    cells = settle(cells.withColumn(fitted, F.col(fitted).cast("double")))
-    if cells.select(margins[0]).distinct().count() <= most_factors:
-        return _rake_by_factors(cells, margins, target, fitted, sweeps)
-
-    columns = cells.columns
-    for margin in margins * sweeps:
-        scaled = with_group_totals(cells, [margin], salt_of(*margins), _factor=_ratio(F.sum(target), F.sum(fitted)))
-        cells = settle(scaled.withColumn(fitted, F.col(fitted) * F.col("_factor")).select(*columns))
-    return cells
-
-
-def _rake_by_factors(cells: DataFrame, margins: tuple[str, str], target: str, fitted: str, sweeps: int) -> DataFrame:
-    """A line of the second margin has at most one cell per factor, so it fits in a row and is scaled in there."""
-    first, second = margins
-    scaled = cells.withColumn("_key", F.col(first).cast("string"))
-    line_cells = F.collect_list(F.struct(*scaled.columns)).alias("_cells")
-    lines = settle(scaled.groupBy(second).agg(line_cells, F.sum(target).alias("_wanted")))
-
-    def scaled_by(factors: dict[str, float]) -> DataFrame:
-        by_key = F.from_json(F.lit(json.dumps(factors)), "map<string, double>")
-        total = F.aggregate("_cells", F.lit(0.0), lambda so_far, cell: so_far + cell[fitted] * by_key[cell["_key"]])
-        flat = lines.withColumn("_factor", _ratio(F.col("_wanted"), total)).select("_factor", F.inline("_cells"))
-        return flat.withColumn(fitted, F.col(fitted) * by_key[F.col("_key")] * F.col("_factor"))
-
-    factors: dict[str, float] = {}
-    correction = _ratio(F.sum(target), F.sum(fitted))
-    for _ in range(sweeps):
-        factors = {key: factors.get(key, 1.0) * step for key, step in scaled.groupBy("_key").agg(correction).collect()}
-        scaled = scaled_by(factors)
-    return scaled.select(*cells.columns)
-
-
-def _ratio(wanted: Column, current: Column) -> Column:
-    return F.coalesce(F.try_divide(wanted, current), F.lit(0.0))
+    cells = settle(cells.withColumn(fitted, F.col(fitted).cast("double")).hint("rebalance"))
+    factor = F.zeroifnull(F.try_divide(F.sum(target), F.sum(fitted))).alias("_factor")
+
+    def scaled(rows: DataFrame, factors: DataFrame, margin: str) -> DataFrame:
+        return rows.join(factors, margin).withColumn(fitted, F.col(fitted) * F.col("_factor")).select(*cells.columns)
+
+    by_last_margin = by_both = cells
+    for steps_left, margin in zip(reversed(range(2 * sweeps)), margins * sweeps):
+        factors = by_last_margin.groupBy(margin).agg(factor)
+        # Storing keeps plans short. It includes the last factors but one, which the result reads twice.
+        factors = settle(factors) if steps_left % _STEPS_PER_PLAN == 1 else factors
+        if not steps_left:
+            by_both = scaled(by_last_margin, factors, margin)
+        by_last_margin = scaled(cells, factors, margin)
+    return by_both

@@ -30,7 +30,7 @@ def examples(records: DataFrame) -> DataFrame:
     return waiting.select("eoi_id", first_day("month").alias("period"), invited.alias("invited"), *PREDICTORS)
 
 
-def train(known: DataFrame, model_path: str) -> None:
+def train(known: DataFrame, model_path: str) -> PipelineModel:
     """Fit a logistic regression to ``examples`` and save it, so that later months can be scored without training.
 
     Equal examples are counted and fitted as one weighted row, so the iterations do not grow with the pool. The
@@ -47,12 +47,14 @@ def train(known: DataFrame, model_path: str) -> None:
     regression = LogisticRegression(
         weightCol="weight", regParam=_RIDGE_PENALTY / total_weight, standardization=False, maxIter=40, tol=1e-5
     )
-    Pipeline(stages=[hasher, regression]).fit(weighted).write().overwrite().save(model_path)
+    model = Pipeline(stages=[hasher, regression]).fit(weighted)
+    model.write().overwrite().save(model_path)
+    return model
 
 
-def score(model_path: str, waiting: DataFrame) -> DataFrame:
-    """Add the ``probability`` of an invitation to any rows that have the ``PREDICTORS``, such as new EOI records."""
-    scored = PipelineModel.load(model_path).transform(_with_inputs(waiting))
+def score(model: PipelineModel | str, waiting: DataFrame) -> DataFrame:
+    """Add the ``probability`` of an invitation to rows with the ``PREDICTORS``, given a model or its folder."""
+    scored = (PipelineModel.load(model) if isinstance(model, str) else model).transform(_with_inputs(waiting))
     return scored.select(*waiting.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 

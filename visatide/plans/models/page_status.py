@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,29 +12,29 @@ from pyspark.sql import functions as F
 from visatide.functions.markup import page_text
 from visatide.workspace import settle
 
-# Status notices recur from page to page. Words on a smaller share of the pages are news and names.
-_LEAST_PAGE_SHARE = 0.02
-_MOST_WORDS = 20_000
+# Every word counts, however rare. Hashing fixes the model's size without a vocabulary.
+_HASHED_FEATURES = 1 << 16
+_RIDGE_PENALTY = 1.0
 
 
-def train(pages: DataFrame, model_path: str) -> None:
-    """Fit naive Bayes on the presence of words to the pages that have a ``reviewed_status``, and save it."""
+def train(pages: DataFrame, model_path: str) -> PipelineModel:
+    """Fit a logistic regression on the presence of words to the pages that have a ``reviewed_status``, and save it."""
     labelled = settle(_with_words(pages.select("reviewed_status", "html").dropna()))
-    if labelled.isEmpty():
+    if not (count := labelled.count()):
         raise ValueError("There are no labelled pages to learn from")
     stages = [
         StringIndexer(inputCol="reviewed_status", outputCol="label"),
-        CountVectorizer(
-            inputCol="words", outputCol="features", minDF=_LEAST_PAGE_SHARE, vocabSize=_MOST_WORDS, binary=True
-        ),
-        NaiveBayes(modelType="bernoulli"),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True),
+        LogisticRegression(regParam=_RIDGE_PENALTY / count, standardization=False, maxIter=30, tol=1e-3),
     ]
-    Pipeline(stages=stages).fit(labelled).write().overwrite().save(model_path)
+    model = Pipeline(stages=stages).fit(labelled)
+    model.write().overwrite().save(model_path)
+    return model
 
 
-def predict(model_path: str, pages: DataFrame) -> DataFrame:
-    """Replace the pages' ``html`` by ``predicted_status`` and its ``confidence``."""
-    indexer, *scoring = PipelineModel.load(model_path).stages
+def predict(model: PipelineModel | str, pages: DataFrame) -> DataFrame:
+    """Replace the pages' ``html`` by ``predicted_status`` and its ``confidence``, given a model or its folder."""
+    indexer, *scoring = (PipelineModel.load(model) if isinstance(model, str) else model).stages
     scored = PipelineModel(scoring).transform(_with_words(pages))
     return scored.select(
         *pages.drop("html").columns,
@@ -44,6 +44,6 @@ def predict(model_path: str, pages: DataFrame) -> DataFrame:
 
 
 def _with_words(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by its distinct visible ``words``. All pages have the empty word, so no vocabulary is empty."""
+    """Replace ``html`` by its distinct visible ``words``."""
     words = F.regexp_extract_all(page_text("html"), F.lit(r"[\p{L}\p{N}]++"), 0)
-    return pages.withColumn("words", F.array_union(words, F.array(F.lit("")))).drop("html")
+    return pages.withColumn("words", F.array_distinct(words)).drop("html")

@@ -33,10 +33,10 @@ def invitation_likelihood(
 ) -> DataFrame:
     """Learn the chance of an invitation from earlier months, or take a saved model, and score the later months."""
     examples = settle(invitations.examples(read_table(spark, data_dir, "eoi_records")))
-    if saved_model is None:
-        saved_model = f"{output_folder(spark, output_dir, 'models')}/invitation_model"
-        invitations.train(examples.where(F.col("period") < score_from), saved_model)
-    return invitations.score(saved_model, examples.where(F.col("period") >= score_from)).drop(*invitations.PREDICTORS)
+    model = saved_model or invitations.train(
+        examples.where(F.col("period") < score_from), f"{output_folder(spark, output_dir, 'models')}/invitation_model"
+    )
+    return invitations.score(model, examples.where(F.col("period") >= score_from)).drop(*invitations.PREDICTORS)
 
 
 def employment_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
@@ -54,10 +54,10 @@ def status_text_model(
     """Learn program status from earlier labelled pages, or take a saved model, and score the later pages."""
     is_earlier = F.col("fetched_at") < F.lit(score_from).cast("timestamp_ntz")
     pages = read_documents(spark, data_dir, "program_pages").where(delivered("html"))
-    if saved_model is None:
-        saved_model = f"{output_folder(spark, output_dir, 'models')}/page_status_model"
-        page_status.train(pages.where(is_earlier), saved_model)
-    return page_status.predict(saved_model, pages.where(~is_earlier).select("page_id", "reviewed_status", "html"))
+    model = saved_model or page_status.train(
+        pages.where(is_earlier), f"{output_folder(spark, output_dir, 'models')}/page_status_model"
+    )
+    return page_status.predict(model, pages.where(~is_earlier).select("page_id", "reviewed_status", "html"))
 
 
 def occupation_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -69,3 +69,9 @@ def suppressed_count_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the counts withheld as ``<20`` from similar cells and neighbouring months."""
     downloads = successful_downloads(read_table(spark, data_dir, "eoi_extracts"), "fetched_at")
     return withheld.estimate_withheld(accepted_lines(downloads))
+
+
+def withheld_estimate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test those estimates on the exports that print small counts in full, by true count and against the midpoint."""
+    downloads = successful_downloads(read_table(spark, data_dir, "open_extracts"), "fetched_at")
+    return withheld.backtest(accepted_lines(downloads))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visatide.functions.months import month_number
-from visatide.operators.joins import salt_of, with_group_totals
+from visatide.operators.joins import join_nullable, salt_of, with_group_totals
 from visatide.operators.latest import latest_per_key
 from visatide.plans.eoi.records import CELL_DIMENSIONS, EXPORT_DIMENSIONS
 from visatide.plans.extracts.lines import DOWNLOAD_ORDER, GREATEST_WITHHELD, LEAST_WITHHELD
@@ -72,6 +72,24 @@ def estimate_withheld(lines: DataFrame) -> DataFrame:
     )
 
 
+def backtest(lines: DataFrame) -> DataFrame:
+    """Estimate the small counts of accepted ``lines`` without seeing them, and sum up the errors by ``true_count``."""
+    is_small = F.col("eoi_count").between(LEAST_WITHHELD, GREATEST_WITHHELD)
+    known = settle(latest_per_key(lines.where("eoi_count > 0"), EXPORT_DIMENSIONS, [*DOWNLOAD_ORDER, "line_no"]))
+    hidden = known.withColumns({"suppressed": is_small, "eoi_count": F.when(~is_small, F.col("eoi_count"))})
+    truth = known.where(is_small).select(*EXPORT_DIMENSIONS, F.col("eoi_count").alias("true_count"))
+    return (
+        join_nullable(estimate_withheld(hidden), truth, EXPORT_DIMENSIONS)
+        .groupBy("true_count")
+        .agg(
+            F.count("*").alias("cell_count"),
+            F.avg("estimated_count").alias("mean_estimate"),
+            F.avg(F.abs(F.col("estimated_count") - F.col("true_count"))).alias("mean_error"),
+        )
+        .withColumn("midpoint_error", F.abs(F.col("true_count") - (LEAST_WITHHELD + GREATEST_WITHHELD) / 2))
+    )
+
+
 def _cells(lines: DataFrame) -> DataFrame:
     """Give each cell and month its log ``excess`` over the threshold and the mean of that in ``nearby`` months."""
     order = [*DOWNLOAD_ORDER, "line_no"]
