@@ -31,7 +31,8 @@ def test_held_out_accuracy(spark, data_root):
         assert row["held_out"] == is_held_out(key)
     unseen = [row for row in stored_rows(folder, "labels") if is_held_out(row["doc_id"])]
     for label in (0, 1):
-        assert np.mean([scored[row["doc_id"]]["predicted"] == label for row in unseen if row["quality"] == label]) > 0.95
+        predicted = [scored[row["doc_id"]]["predicted"] for row in unseen if row["quality"] == label]
+        assert predicted.count(label) > 0.95 * len(predicted)
 
 
 def test_held_out_labels_change_nothing(spark, data_root, tmp_path):
@@ -39,7 +40,8 @@ def test_held_out_labels_change_nothing(spark, data_root, tmp_path):
     labels = stored_rows(str(folder), "labels")
     flipped = [{**row, "quality": row["quality"] ^ is_held_out(row["doc_id"])} for row in labels]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    texts_only = pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(texts_only, tmp_path / "documents.parquet")
     assert by_id(quality_scores(spark, str(tmp_path))) == by_id(quality_scores(spark, str(folder)))
 
 

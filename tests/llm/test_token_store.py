@@ -16,7 +16,7 @@ from visatide.llm.queries import packed_tokens
 from visatide.llm.token_store import read_token_range, read_tokens, write_tokens
 from visatide.llm.tokenizing import Encoder
 
-FRAGMENTS = [*" \n\t\r\0\x1c\x85\xa0  　.,!'7_é×èßЖ語😀", "the", "Word", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\0\x1c\x85\xa0\u2003\u2029\u3000.,!'7_é×èßЖ語😀", "the", "Word", "'s", "'ll", "<|endoftext|>"]
 
 
 def load(name):

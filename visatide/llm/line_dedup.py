@@ -59,9 +59,9 @@ def _exact_repeats(places: DataFrame) -> DataFrame:
     """Lines are equal if two hashes, of 128 bits together, are. Only lines whose first hash recurs are looked at."""
     place, keys = F.struct("doc_id", "line_no"), ["line_hash", "check"]
     recurring = sift(places, settle_compactly(places.groupBy("line_hash").count().where("count > 1")), "line_hash")[0]
-    firsts = settle_compactly(recurring.groupBy(*keys).agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1"))
-    repeats = join_counted(recurring, firsts, keys, ["doc_id", "line_no"]).where(place != F.col("first"))
-    return repeats.select("doc_id", "line_no")
+    firsts = recurring.groupBy(*keys).agg(F.count("*").alias("n"), F.min(place).alias("first"))
+    repeats = join_counted(recurring, settle_compactly(firsts.where("n > 1")), keys, ["doc_id", "line_no"])
+    return repeats.where(place != F.col("first")).select("doc_id", "line_no")
 
 
 def _near_repeats(lines: DataFrame, count: int, tolerance: Tolerance) -> DataFrame:
@@ -72,7 +72,7 @@ def _near_repeats(lines: DataFrame, count: int, tolerance: Tolerance) -> DataFra
     suspects = settle_compactly(firsts.join(shared, "line_hash"))
 
     blocks = F.ceil(F.greatest(F.count("*") / _LINES_PER_BLOCK, F.sum(F.length("line")) / _CHARS_PER_BLOCK))
-    sizes = suspects.groupBy("key").agg(F.count("*").alias("n"), blocks.alias("blocks"), F.bool_or("indexed").alias("met"))
+    sizes = suspects.groupBy("key").agg(F.count("*"), blocks, F.bool_or("indexed")).toDF("key", "n", "blocks", "met")
     sized = join_counted(suspects, settle_compactly(sizes.where("n > 1 AND met")), ["key"], ["line_hash"])
     seated = sized.withColumn("block", F.pmod("line_hash", "blocks")).withColumn(
         "partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

@@ -37,7 +37,7 @@ def _is_card(value: Column) -> Column:
     return F.when(F.length(_digits(value)).between(14, 19), passes_luhn).otherwise(False)
 
 
-# Possessive quantifiers and look-behinds change no match. They keep the search linear, and its stack flat, on long runs.
+# Possessive quantifiers and look-behinds change no match. On long runs they keep time linear and the stack flat.
 _FORMS = {
     "email": _Form(
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda _: F.lit(True)

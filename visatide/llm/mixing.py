@@ -113,7 +113,7 @@ def _thresholds(sized: DataFrame, recipe: Recipe) -> DataFrame:
     wanted = F.col("target") - F.col("epochs") * F.col("source_size")
     boundaries = targets.select("key", F.lit(0).alias("bucket"), wanted.alias("wanted"))
     for shift in reversed(range(0, _DRAW_BITS, _BITS_PER_LEVEL)):
-        boundaries = settle_compactly(_refine(sized.where("size > 0"), boundaries.select("key", "bucket", "wanted"), shift))
+        boundaries = settle_compactly(_refine(sized, boundaries.select("key", "bucket", "wanted"), shift))
         if boundaries.where("lowest < highest").isEmpty():
             break
 
@@ -123,7 +123,7 @@ def _thresholds(sized: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _refine(sized: DataFrame, boundaries: DataFrame, shift: int) -> DataFrame:
     """Cut each source's boundary bucket into finer ones, and find the one in which its wanted words run out."""
-    inside = lookup_join(sized, boundaries, ["key"], salt_of("draw"), "inner").where(
+    inside = lookup_join(sized.where("size > 0"), boundaries, ["key"], salt_of("draw"), "inner").where(
         F.shiftright("draw", shift + _BITS_PER_LEVEL) == F.col("bucket")
     )
     histogram = inside.groupBy("key", "wanted", F.shiftright("draw", shift).alias("bucket")).agg(

@@ -52,7 +52,8 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     suffixes = _shared_suffixes(texts, length).withColumn("run", F.xxhash64("key", run))
     in_order = suffixes.repartition("run").sortWithinPartitions("run", "after", "doc_id", "position")
     schema = "doc_id long, start long, end long, is_later boolean, window long"
-    found = settle_compactly(map_batches(in_order, lambda batch: compare_neighbours(batch, length), schema, by_groups("run")))
+    compared = map_batches(in_order, lambda batch: compare_neighbours(batch, length), schema, by_groups("run"))
+    found = settle_compactly(compared)
 
     open_windows, place = found.where("window IS NOT NULL"), F.struct("doc_id", "start")
     frequent = settle_compactly(open_windows.groupBy("window").count().where("count > 1"))

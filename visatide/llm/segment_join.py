@@ -18,7 +18,7 @@ from visatide.llm.ragged import run_offsets
 from visatide.llm.segments import Tolerance, segment_keys
 
 _ENTRIES_PER_BUCKET = 1 << 18
-_LINE_BYTES_PER_PACKING = 1 << 22
+_BATCH_BYTES = 1 << 22
 
 # A key is a bucket in the high half and a tag in the low half. The tag's last bit says that the line is indexed.
 _ENTRY = np.dtype([("tag", "<u4"), ("line_hash", "<i8")])
@@ -51,7 +51,7 @@ def shared_segments(lines: DataFrame, count: int, tolerance: Tolerance) -> DataF
         met = np.repeat(is_met, np.diff(runs))
         return pa.table({"key": keys[met] >> 1, "indexed": keys[met] & 1 == 1, "line_hash": line_hashes[met]})
 
-    packets = map_batches(lines, pack, "bucket long, lane long, entries binary", by_bytes("line", _LINE_BYTES_PER_PACKING))
+    packets = map_batches(lines, pack, "bucket long, lane long, entries binary", by_bytes("line", _BATCH_BYTES))
     return packets.groupBy("bucket", "lane").applyInArrow(meet, "key long, indexed boolean, line_hash long").distinct()
 
 
@@ -75,5 +75,5 @@ def _packets(keys: np.ndarray, line_hashes: np.ndarray, lane: int) -> pa.RecordB
     entries = np.empty(len(keys), _ENTRY)
     entries["tag"], entries["line_hash"] = keys & 0xFFFFFFFF, line_hashes
     offsets = run_offsets(keys >> 32)
-    buckets = keys[offsets[:-1]] >> 32
-    return pa.record_batch({"bucket": buckets, "lane": np.full_like(buckets, lane), "entries": binaries_of(entries, offsets)})
+    buckets, packed = keys[offsets[:-1]] >> 32, binaries_of(entries, offsets)
+    return pa.record_batch({"bucket": buckets, "lane": np.full_like(buckets, lane), "entries": packed})

@@ -58,9 +58,10 @@ def compare_neighbours(batch: pa.RecordBatch, length: int) -> list:
     each, with their hash as ``window``.
     """
     keys, counts, ids, positions = numbers_of(batch, "key", "n", "doc_id", "position")
-    data, offsets = bytes_of(pc.binary_join_element_wise(*(batch[side].cast(pa.binary()) for side in ("before", "after")), b""))
+    before, after = (batch[side].cast(pa.binary()) for side in ("before", "after"))
+    data, offsets = bytes_of(pc.binary_join_element_wise(before, after, b""))
     words, offsets = data.view(np.uint32), offsets // 4
-    room_left = pc.binary_length(batch["before"]).to_numpy() // 4
+    room_left = pc.binary_length(before).to_numpy() // 4
     places, room_right = offsets[:-1] + room_left, np.diff(offsets) - room_left
 
     a = np.flatnonzero((keys[1:] == keys[:-1]) & ((ids[1:] != ids[:-1]) | (positions[1:] != positions[:-1])))

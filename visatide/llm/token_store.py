@@ -30,7 +30,8 @@ from visatide.operators.joins import lookup_join, salt_of
 from visatide.sources.sinks import read_stored, write_table
 
 _SEGMENTS = """
-    part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, block_starts binary, blocks binary"""
+    part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>,
+    block_starts binary, blocks binary"""
 _PARTS = "part int, part_start long, part_tokens long"
 
 _TEXT_BYTES_PER_CALL = 1 << 22

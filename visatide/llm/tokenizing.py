@@ -69,7 +69,8 @@ class Encoder:
         missing = np.flatnonzero([ids is None for ids in found])
         is_word = pc.match_substring_regex(texts.take(missing), _PLAIN_WORD).to_numpy(zero_copy_only=False)
         for kind, tokenize in ((missing[is_word], self._merge_words), (missing[~is_word], self._tokenize)):
-            for positions in (kind[first : first + _PIECES_PER_CALL] for first in range(0, len(kind), _PIECES_PER_CALL)):
+            for first in range(0, len(kind), _PIECES_PER_CALL):
+                positions = kind[first : first + _PIECES_PER_CALL]
                 has_room = len(self._remembered) < _MOST_REMEMBERED
                 for position, ids in zip(positions.tolist(), _as_list(tokenize(_as_list(texts.take(positions))))):
                     found[position] = ids
