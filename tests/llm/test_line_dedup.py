@@ -85,7 +85,7 @@ def test_edits_anywhere_and_a_hot_segment(spark, monkeypatch, tolerance):
 
 def test_odd_rows(spark):
     long = text_of(1, 40_000)
-    texts = {1: None, 2: "", 3: "Yes.\n\n \nYes.\nYes!\n", 4: "\n \nYes.", 5: "alone", 6: long}
+    texts = {1: None, 2: "", 3: "Yes.\n\n \nYes.\nYes!\n", 4: "\n \nYes.", 5: "alone", 6: f"{long}\n{'-' * 60}"}
     texts[7] = f"{long[:99_000]}#{long[99_001:99_500]}{long[99_501:]}\nrest"
     cut = remove_duplicate_lines(documents(spark, [*texts.items(), (5, "alone"), (None, "alone")]))
 

@@ -11,6 +11,7 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from visatide.llm.batches import binaries_of, by_bytes, bytes_of, map_batches
 from visatide.llm.edit_distance import Lines
@@ -25,7 +26,7 @@ _ENTRY = np.dtype([("tag", "<u4"), ("line_hash", "<i8")])
 
 
 def shared_segments(lines: DataFrame, count: int, tolerance: Tolerance) -> DataFrame:
-    """Give ``key``, ``indexed`` and ``line_hash`` of every probe that may meet another of the ``count`` lines.
+    """Give once each ``key`` and ``line_hash`` that may meet another of the ``count`` lines, and if it is ``indexed``.
 
     A batch passes on at once the keys that several of its own lines have, and sends only one entry per key to the
     bucket, so a hot key does not overfill it. A key that is shared by chance only adds a candidate.
@@ -52,7 +53,8 @@ def shared_segments(lines: DataFrame, count: int, tolerance: Tolerance) -> DataF
         return pa.table({"key": keys[met] >> 1, "indexed": keys[met] & 1 == 1, "line_hash": line_hashes[met]})
 
     packets = map_batches(lines, pack, "bucket long, lane long, entries binary", by_bytes("line", _BATCH_BYTES))
-    return packets.groupBy("bucket", "lane").applyInArrow(meet, "key long, indexed boolean, line_hash long").distinct()
+    met = packets.groupBy("bucket", "lane").applyInArrow(meet, "key long, indexed boolean, line_hash long")
+    return met.groupBy("key", "line_hash").agg(F.bool_or("indexed").alias("indexed"))
 
 
 def _entries(batch: pa.RecordBatch, tolerance: Tolerance, buckets: int) -> tuple[np.ndarray, np.ndarray]:
