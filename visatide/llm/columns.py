@@ -27,3 +27,8 @@ def identified(docs: DataFrame) -> DataFrame:
 def words_of(text: Column | str) -> Column:
     """List the words of a text."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
+def each_below(count: str) -> Column:
+    """Repeat the row for every number from 0 up to the column ``count``, which is positive."""
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))

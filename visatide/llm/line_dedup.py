@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from visatide.functions.arrays import bind, tabulate
 from visatide.llm.batches import by_groups, map_batches, numbers_of
-from visatide.llm.columns import WORD, identified
+from visatide.llm.columns import WORD, each_below, identified
 from visatide.llm.edit_distance import Lines
 from visatide.llm.joins import join_counted, with_findings
 from visatide.llm.ragged import ranges, run_offsets
@@ -22,6 +22,8 @@ _LINES_PER_BLOCK = 1024
 _CHARS_PER_BLOCK = 1 << 21
 _PAIRS_PER_WAVE = 1 << 17
 
+_PLACE = ["doc_id", "line_no"]
+
 
 def remove_duplicate_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Remove every line that matches an earlier one, in order of ``doc_id`` and line number.
@@ -57,37 +59,59 @@ def remove_duplicate_lines(docs: DataFrame, tolerance: Tolerance = Tolerance())
 
 def _exact_repeats(places: DataFrame) -> DataFrame:
     """Lines are equal if two hashes, of 128 bits together, are. Only lines whose first hash recurs are looked at."""
-    place, keys = F.struct("doc_id", "line_no"), ["line_hash", "check"]
+    place, keys = F.struct(*_PLACE), ["line_hash", "check"]
     recurring = sift(places, settle_compactly(places.groupBy("line_hash").count().where("count > 1")), "line_hash")[0]
     firsts = recurring.groupBy(*keys).agg(F.count("*").alias("n"), F.min(place).alias("first"))
-    repeats = join_counted(recurring, settle_compactly(firsts.where("n > 1")), keys, ["doc_id", "line_no"])
-    return repeats.where(place != F.col("first")).select("doc_id", "line_no")
+    repeats = join_counted(recurring, settle_compactly(firsts.where("n > 1")), keys, _PLACE)
+    return repeats.where(place != F.col("first")).select(*_PLACE)
 
 
 def _near_repeats(lines: DataFrame, count: int, tolerance: Tolerance) -> DataFrame:
-    """Compare the first occurrences of the lines that share a key; a key with many is compared two blocks at a time."""
+    """Compare the first occurrences of the lines that share a key.
+
+    A key with many lines is cut into blocks. Near copies find a match in their own block; only the lines that do
+    not are then sent to the key's other blocks.
+    """
     shared = settle_compactly(shared_segments(lines.select("line_hash", "line"), count, tolerance))
-    firsts = sift(lines, shared, "line_hash")[0].groupBy("line_hash", "line").agg(F.min(F.struct("doc_id", "line_no")))
-    firsts = firsts.toDF("line_hash", "line", "first").select("line_hash", "line", "first.*")
-    suspects = settle_compactly(firsts.join(shared, "line_hash"))
+    firsts = sift(lines, shared, "line_hash")[0].groupBy("line_hash", "line").agg(F.min(F.struct(*_PLACE)).alias("at"))
+    suspects = settle_compactly(firsts.select("line_hash", "line", "at.*").join(shared, "line_hash"))
+    sizes = settle_compactly(_key_sizes(suspects).where("n > 1 AND has_indexed"))
+    sized = join_counted(suspects, sizes, ["key"], ["line_hash"]).withColumn("block", F.pmod("line_hash", "blocks"))
+    matched = settle_compactly(_compare(sized.withColumn("seeks", F.lit(True)), ["key", "block"], tolerance))
+    if sizes.where("blocks > 1").isEmpty():
+        return matched
+
+    crowded = settle_compactly(sized.where("blocks > 1").drop("n"))
+    seekers = settle_compactly(crowded.join(matched, _PLACE, "left_anti"))
+    parties = _key_sizes(seekers).selectExpr("key", "blocks AS parties").join(sizes.select("key", "n"), "key")
+    parties = settle_compactly(parties)
+    visitors, hosts = (join_counted(rows, parties, ["key"], ["line_hash"]) for rows in (seekers, crowded))
+    visitors = visitors.withColumns({"party": F.pmod("line_hash", "parties"), "seeks": F.lit(True)})
+    seated = visitors.withColumn("block", each_below("blocks")).unionByName(
+        hosts.withColumn("party", each_below("parties")).withColumn("seeks", F.lit(False))
+    )
+    return matched.union(_compare(seated, ["key", "block", "party"], tolerance))
 
+
+def _key_sizes(suspects: DataFrame) -> DataFrame:
     blocks = F.ceil(F.greatest(F.count("*") / _LINES_PER_BLOCK, F.sum(F.length("line")) / _CHARS_PER_BLOCK))
-    sizes = suspects.groupBy("key").agg(F.count("*"), blocks, F.bool_or("indexed")).toDF("key", "n", "blocks", "met")
-    sized = join_counted(suspects, settle_compactly(sizes.where("n > 1 AND met")), ["key"], ["line_hash"])
-    seated = sized.withColumn("block", F.pmod("line_hash", "blocks")).withColumn(
-        "partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
-    tile = F.xxhash64("key", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile")
-    in_tiles = seated.select(tile, "indexed", "doc_id", "line_no", "line").repartition("tile")
-    in_order = in_tiles.sortWithinPartitions("tile", "doc_id", "line_no")
+    sizes = suspects.groupBy("key").agg(F.count("*"), blocks, F.bool_or("indexed"))
+    return sizes.toDF("key", "n", "blocks", "has_indexed")
+
+
+def _compare(seated: DataFrame, tile: list[str], tolerance: Tolerance) -> DataFrame:
+    """Give the places of the lines that seek an earlier match in their tile and find one."""
+    in_tiles = seated.select(F.xxhash64(*tile).alias("tile"), "seeks", "indexed", *_PLACE, "line").repartition("tile")
+    # A line that is in its tile twice must not find itself, so the seeking one comes first.
+    in_order = in_tiles.sortWithinPartitions("tile", *_PLACE, F.desc("seeks"))
     return map_batches(in_order, lambda batch: _verify(batch, tolerance), "doc_id long, line_no int", by_groups("tile"))
 
 
 def _verify(batch: pa.RecordBatch, tolerance: Tolerance) -> list:
     """Each line looks back over its tile in growing waves and stops at its first match, so near copies cost little."""
-    lines, (tiles, indexed) = Lines(batch["line"]), numbers_of(batch, "tile", "indexed")
+    lines, (tiles, seeks, indexed) = Lines(batch["line"]), numbers_of(batch, "tile", "seeks", "indexed")
     before = ranges(0, np.diff(run_offsets(tiles)))
-    matched, seeking, seen = np.zeros(len(batch), bool), np.flatnonzero(before), 0
+    matched, seeking, seen = np.zeros(len(batch), bool), np.flatnonzero(seeks & (before > 0)), 0
     while len(seeking):
         reach = max(min(seen, _PAIRS_PER_WAVE // len(seeking)), 1)
         counts = np.minimum(before[seeking] - seen, reach)
@@ -98,4 +122,4 @@ def _verify(batch: pa.RecordBatch, tolerance: Tolerance) -> list:
         matched[later[lines.within(later, earlier, limits)]] = True
         seen += reach
         seeking = seeking[~matched[seeking] & (before[seeking] > seen)]
-    return batch.select(["doc_id", "line_no"]).filter(matched).columns
+    return batch.select(_PLACE).filter(matched).columns
