@@ -16,6 +16,7 @@ from visatide.sources.sinks import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_COALESCING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 _ROWS_PER_FILE = 1 << 17
 
 
@@ -52,7 +53,10 @@ def settle_compactly(rows: DataFrame) -> DataFrame:
     """Do what ``settle`` does in no more files than the rows need.
 
     This is for findings and the steps of loops, which are often tiny but would still get a file from every task.
+    Adaptive execution sizes the files; where it may not, the rows are held and counted first.
     """
+    if all(rows.sparkSession.conf.get(setting) == "true" for setting in _COALESCING_SETTINGS):
+        return settle(rows.hint("rebalance"))
     held = rows.persist()
     try:
         return settle(held.coalesce(held.count() // _ROWS_PER_FILE + 1))
