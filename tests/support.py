@@ -105,9 +105,9 @@ def tuples(frame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
-def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
+def run_sql(data_dir: str, statement: str, names=tuple(SCHEMAS)) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in names:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()

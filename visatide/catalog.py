@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,24 +25,24 @@ from visatide.streaming import queries as streaming
 _MODULES = (eoi, pool, extracts, dashboard, releases, employment, quotas, programs, scrape, models, streaming)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Map each job's name to its function, which takes a session, the folder of collected tables and options."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def sql_statement(name: str) -> str | None:
+def sql_statement(name: str, modules: Sequence[ModuleType] = _MODULES) -> str | None:
     """Return the DuckDB statement that gives the same rows as the job, or None if SQL cannot state them.
 
     In a statement, ``${other}`` stands for the statement of that name as a subquery.
     """
-    for module in _MODULES:
+    for module in modules:
         source = files(module.__package__) / "sql" / f"{name}.sql"
         if source.is_file():
             statement = source.read_text(encoding="utf-8")
-            return re.sub(r"\$\{(\w+)}", lambda used: f"(\n{sql_statement(used[1])})", statement)
+            return re.sub(r"\$\{(\w+)}", lambda used: f"(\n{sql_statement(used[1], modules)})", statement)
     return None

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import date
 from typing import Any, get_type_hints
@@ -42,31 +42,33 @@ _OPTION_HELP = {
     "row_limit": "most rows per file",
     "as_csv": "write CSV, which a spreadsheet can open, instead of Parquet",
     "zip_folder": "folder of zip files to read instead of the table of archives",
+    "html_folder": "folder of saved HTML files to read instead of the table of pages",
     "saved_model": "folder of a model to score with instead of training one",
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, available: Mapping[str, Callable] | None = None) -> None:
     """Run the job that the command line names, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    available = available or jobs()
+    options = vars(build_parser(available).parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    job, result_path, cores = jobs()[options.pop("job")], options.pop("result"), options.pop("local_cores")
-    result = job(local_session(cores) if cores else build_session(), **options)
+    job, result_path, cores = available[options.pop("job")], options.pop("result"), options.pop("local_cores")
+    result = job(local_session(cores) if cores else build_session(), options.pop("data_dir"), **options)
     if result_path:
         result.write.parquet(result_path)
     else:
         result.show(truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """Describe every job as a subcommand."""
     parser = argparse.ArgumentParser(prog="visatide", description="Run a job on a folder of collected tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         about = job.__doc__.replace("``", "")
-        _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
+        _add_options(commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about), job)
     return parser
 
 
