@@ -6,9 +6,11 @@ from collections import defaultdict
 import pytest
 
 from tests.llm.corpus import documents, ids_of, prose, text_of
-from tests.support import stored_rows, tuples
+from tests.support import run_sql, stored_rows, tuples
+from visatide.catalog import sql_statement
+from visatide.llm import queries
 from visatide.llm.decontamination import drop_contaminated, find_contamination
-from visatide.llm.queries import benchmark_contamination
+from visatide.llm.ragged import offsets_of
 from visatide.llm.wu_manber import PatternSet
 
 
@@ -40,15 +42,21 @@ def test_the_search_finds_every_occurrence(alphabet):
     text = bytes(chance.choices(alphabet, k=5000))
     patterns = {text[start : start + chance.randint(1, 90)] for start in [0, *chance.sample(range(5000), 60)]}
     patterns |= {text[-70:], text[-70:] + b"\0", text[:80] + b"!", text + b"a"}
-    expected = sorted((i, pattern) for pattern in patterns for i in range(len(text)) if text.startswith(pattern, i))
-    assert sorted(PatternSet(patterns).occurrences(text)) == expected
-    assert list(PatternSet(patterns).occurrences(b"")) == []
+    listed = list(patterns)
+    offsets = offsets_of([len(pattern) for pattern in listed])
+    searched = PatternSet(b"".join(listed), offsets[:-1], offsets[1:])
+    expected = [(i, n) for i in range(len(text)) for n, pattern in enumerate(listed) if text.startswith(pattern, i)]
+    assert sorted(searched.occurrences(text)) == expected
+    assert list(searched.occurrences(b"")) == []
 
 
 def test_hits_agree_with_trying_every_position(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_dir, "documents")}
     items = [(row["item_id"], row["text"]) for row in stored_rows(sample_dir, "benchmark")]
-    assert sorted(tuples(benchmark_contamination(spark, sample_dir))) == [
+    found = sorted(tuples(queries.benchmark_contamination(spark, sample_dir)))
+    statement = sql_statement("benchmark_contamination", [queries])
+    assert found == sorted(run_sql(sample_dir, statement, ["documents", "benchmark"])[1])
+    assert found == [
         (key, count, len(hits), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), contaminated)
         for key, count, hits, ids, contaminated in searched_by_hand(texts, items)
     ]

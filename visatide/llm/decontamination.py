@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,15 +20,16 @@ from pyspark.sql import functions as F
 from visatide.llm.batches import by_bytes, map_batches
 from visatide.llm.columns import doc_text, identified
 from visatide.llm.joins import without_ids
-from visatide.llm.ragged import offsets_of
+from visatide.llm.ragged import offsets_of, owners_of, range_hashes, run_offsets
 from visatide.llm.shared import built_on_workers
+from visatide.llm.words import Words
 from visatide.llm.wu_manber import PatternSet
 from visatide.workspace import settle_compactly
 
 WINDOW_WORDS = 13
 
-# The patterns of this much item text take about 150 MB in each Python worker.
-ITEM_BYTES_PER_PASS = 1 << 21
+# The patterns of this much item text take about 300 MB in each Python worker.
+ITEM_BYTES_PER_PASS = 1 << 24
 
 _TEXT_BYTES_PER_SEARCH = 1 << 21
 _WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
@@ -60,15 +61,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     return without_ids(docs.where(F.isnotnull("doc_id")), contaminated)
 
 
-def _parts(benchmark: DataFrame, most_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
+def _parts(benchmark: DataFrame, most_bytes: int) -> Iterator[pa.Table]:
     items = benchmark.select(F.col("item_id").cast("string"), doc_text()).distinct()
     total = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
     count = math.ceil(total / most_bytes)
     for part in range(count):
-        yield list(map(tuple, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part).collect()))
+        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part).toArrow()
 
 
-def _search(texts: DataFrame, items: list[tuple[str | None, str]], window: int) -> DataFrame:
+def _search(texts: DataFrame, items: pa.Table, window: int) -> DataFrame:
     windows = built_on_workers(texts.sparkSession, _ItemWindows, items, window)
     return map_batches(
         texts,
@@ -81,40 +82,45 @@ def _search(texts: DataFrame, items: list[tuple[str | None, str]], window: int)
 class _ItemWindows:
     """Items and documents are both spelled with one space around each word, so a window is a plain byte string."""
 
-    def __init__(self, items: list[tuple[str | None, str]], window: int):
-        self._items = defaultdict(list)
-        for item_id, text in items:
-            words = _split(text.encode())
-            for first in range(max(len(words) - window + 1, 1) if words else 0):
-                self._items[_spelled(words[first : first + window])].append(item_id)
-        self._patterns = PatternSet(self._items)
+    def __init__(self, items: pa.Table, window: int):
+        words = Words(pa.array(_spelled(items["text"])[1], pa.binary()))
+        counts, firsts, ends = words.windows(window)
+        hashes = range_hashes(words.hashes(), firsts, ends)
+
+        # Equal windows are one pattern, which has a run of items.
+        order = np.argsort(hashes)
+        self._item_ids = items["item_id"].to_numpy()[owners_of(counts)[order]]
+        self._item_offsets = run_offsets(hashes[order])
+        firsts, ends = (bounds[order[self._item_offsets[:-1]]] for bounds in (firsts, ends))
+        self._widths = ends - firsts
+        self._patterns = PatternSet(words.data.tobytes(), words.starts[firsts] - 1, words.ends[ends - 1] + 1)
 
     def search(self, texts: pa.Array) -> tuple[list[int], list[list[int]], list[list[str]]]:
         """Give, for each text, its number of words, the words that are hit and the items that hit them."""
-        counts, lines = [], []
-        for words in map(_split, texts.cast(pa.large_binary()).to_pylist()):
-            counts.append(len(words))
-            lines.append(_spelled(words) + b"\n")
-        offsets = offsets_of([len(line) for line in lines])
-
+        counts, lines = _spelled(texts)
+        offsets = offsets_of([len(line) + 1 for line in lines])
         hits, patterns = defaultdict(set), defaultdict(set)
-        stream, row, counted_to, word = b"".join(lines), -1, 0, 0
+        stream, row, counted_to, word = b"\n".join(lines), -1, 0, 0
         for start, pattern in sorted(self._patterns.occurrences(stream)):
             if start >= offsets[row + 1]:
                 row = int(np.searchsorted(offsets, start, "right")) - 1
                 counted_to, word = offsets[row], 0
             word, counted_to = word + stream.count(b" ", counted_to, start), start
-            hits[row].update(range(word, word + pattern.count(b" ") - 1))
+            hits[row].update(range(word, word + self._widths[pattern]))
             patterns[row].add(pattern)
-
         rows = range(len(lines))
-        items = ({item for pattern in patterns.get(row, ()) for item in self._items[pattern]} - {None} for row in rows)
-        return counts, [list(hits.get(row, ())) for row in rows], list(map(list, items))
-
+        return counts, [list(hits.get(row, ())) for row in rows], [self._items(patterns.get(row, ())) for row in rows]
 
-def _split(text: bytes) -> list[bytes]:
-    return text.translate(_WORD_BYTES).split()
+    def _items(self, patterns: Iterable[int]) -> list[str]:
+        runs = (self._item_ids[self._item_offsets[pattern] : self._item_offsets[pattern + 1]] for pattern in patterns)
+        return list(set().union(*runs) - {None})
 
 
-def _spelled(words: list[bytes]) -> bytes:
-    return b" " + b" ".join(words) + b" "
+def _spelled(texts: pa.Array) -> tuple[list[int], list[bytes]]:
+    """Count each text's words, and write them with one space around each."""
+    counts, lines = [], []
+    for text in texts.cast(pa.large_binary()).to_pylist():
+        words = text.translate(_WORD_BYTES).split()
+        counts.append(len(words))
+        lines.append(b" %s " % b" ".join(words))
+    return counts, lines

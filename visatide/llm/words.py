@@ -25,6 +25,12 @@ class Words:
         self.offsets = np.searchsorted(self.starts, self.text_offsets)
         self.counts = np.diff(self.offsets)
 
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Count each text's runs of ``width`` words, and give their first words and ends; a shorter text is one run."""
+        counts = np.maximum(self.counts - width + 1, np.minimum(self.counts, 1))
+        firsts = ranges(self.offsets[:-1], counts)
+        return counts, firsts, np.minimum(firsts + width, np.repeat(self.offsets[1:], counts))
+
     def hashes(self) -> np.ndarray:
         """Hash every word to 64 bits, eight bytes at a time; most words have no more."""
         blocks, lengths = eight_bytes_at(self.data.tobytes()), self.ends - self.starts

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -16,56 +15,60 @@ _TABLE_BITS = (12, 25)
 
 
 class PatternSet:
-    """Non-empty byte strings to search for.
+    """The non-empty patterns ``stream[starts[i]:ends[i]]``, which may overlap and so take little memory.
 
     The shortest pattern limits how far a search can skip, so patterns of very different lengths get their own tables.
     """
 
-    def __init__(self, patterns: Iterable[bytes]):
-        by_length = defaultdict(list)
-        for pattern in patterns:
-            by_length[min(len(pattern), _LONGEST_SPAN // 2).bit_length()].append(pattern)
-        self._tables = [_ShiftTable(alike) for alike in by_length.values()]
+    def __init__(self, stream: bytes, starts: np.ndarray, ends: np.ndarray):
+        self._stream, self._starts, self._ends = stream, starts, ends
+        lengths, blocks = ends - starts, eight_bytes_at(stream)
+        magnitudes = np.log2(np.minimum(lengths, _LONGEST_SPAN // 2)).astype(int)
+        groups = (np.flatnonzero(magnitudes == magnitude) for magnitude in np.unique(magnitudes))
+        self._tables = [_ShiftTable(blocks, group, starts[group], int(lengths[group].min())) for group in groups]
 
-    def occurrences(self, text: bytes) -> Iterator[tuple[int, bytes]]:
-        """Give the start and the pattern of every occurrence, overlapping ones too, in no fixed order."""
+    def occurrences(self, text: bytes) -> Iterator[tuple[int, int]]:
+        """Give the start and the pattern's number of every occurrence, overlapping ones too, in no fixed order."""
+        blocks = eight_bytes_at(text)
         for table in self._tables:
-            yield from table.occurrences(text)
+            for start, number in table.candidates(blocks):
+                if text.startswith(self._stream[self._starts[number] : self._ends[number]], start):
+                    yield start, number
 
 
 class _ShiftTable:
     """Says, for the block of bytes that ends a window, how far the window can move before a pattern may start there.
 
-    A window is as long as the shortest pattern. Where it cannot move, the hashes of its last and first block select
-    a bucket of patterns, and these are compared with the text.
+    A window is as long as the shortest pattern. Where it cannot move, the hash of its last block, narrowed by its
+    middle and first, selects a bucket of patterns to compare with the text.
     """
 
-    def __init__(self, patterns: list[bytes]):
-        span = min(_LONGEST_SPAN, *map(len, patterns))
-        block = min(_BLOCK_BYTES, span // 2 + 1)
-        self._span, self._last, self._mask = span, span - block, np.uint64((1 << 8 * block) - 1)
-        self._bits = int(np.clip((16 * len(patterns) * span).bit_length(), *_TABLE_BITS))
+    def __init__(self, blocks: np.ndarray, numbers: np.ndarray, starts: np.ndarray, shortest: int):
+        self._span = min(shortest, _LONGEST_SPAN)
+        block = min(_BLOCK_BYTES, self._span // 2 + 1)
+        self._last, self._mask = self._span - block, np.uint64((1 << 8 * block) - 1)
+        self._bits = int(np.clip((16 * len(numbers) * self._span).bit_length(), *_TABLE_BITS))
 
-        blocks = eight_bytes_at(b"".join(pattern[:span] for pattern in patterns))
-        starts = np.arange(len(patterns)) * span
         self._shifts = np.full(1 << self._bits, self._last + 1, np.uint8)
         for offset in range(self._last + 1):
             self._shifts[self._slots(blocks[starts + offset])] = self._last - offset
-        self._buckets = defaultdict(list)
-        for key, pattern in zip(self._bucket_keys(blocks, starts), patterns):
-            self._buckets[key].append(pattern)
+        keys = self._bucket_keys(blocks, starts)
+        order = np.argsort(keys)
+        self._keys, self._numbers = keys[order], numbers[order]
 
-    def occurrences(self, text: bytes) -> Iterator[tuple[int, bytes]]:
+    def candidates(self, blocks: np.ndarray) -> Iterator[tuple[int, int]]:
         """The text is cut into lanes, whose windows all move in one array operation."""
-        blocks, end = eight_bytes_at(text), len(text) - self._span + 1
+        end = len(blocks) - self._span + 1
         windows = np.arange(0, end, _LANE_BYTES)
         lane_ends = np.minimum(windows + _LANE_BYTES, end)
         while len(windows):
             shifts = self._shifts[self._slots(blocks[windows + self._last])]
             halted = windows[shifts == 0]
-            for start, key in zip(halted.tolist(), self._bucket_keys(blocks, halted)):
-                if key in self._buckets:
-                    yield from ((start, pattern) for pattern in self._buckets[key] if text.startswith(pattern, start))
+            keys = self._bucket_keys(blocks, halted)
+            firsts = np.searchsorted(self._keys, keys)
+            for i in np.flatnonzero(self._keys.take(firsts, mode="clip") == keys):
+                bucket = self._numbers[firsts[i] : np.searchsorted(self._keys, keys[i], "right")]
+                yield from ((int(halted[i]), number) for number in bucket.tolist())
             windows = windows + np.maximum(shifts, 1)
             going = windows < lane_ends
             windows, lane_ends = windows[going], lane_ends[going]
@@ -73,5 +76,6 @@ class _ShiftTable:
     def _slots(self, blocks: np.ndarray) -> np.ndarray:
         return (mix(blocks & self._mask) >> (64 - self._bits)).astype(np.int64)
 
-    def _bucket_keys(self, blocks: np.ndarray, starts: np.ndarray) -> list[int]:
-        return (mix(blocks[starts + self._last] & self._mask) ^ (blocks[starts] & self._mask)).tolist()
+    def _bucket_keys(self, blocks: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        last, middle, first = (blocks[starts + offset] & self._mask for offset in (self._last, self._last // 2, 0))
+        return mix(mix(last) + middle) + first
