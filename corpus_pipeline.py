@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visatide.cli import main
 from visatide.llm.decontamination import drop_contaminated
 from visatide.llm.host_rules import drop_low_quality
 from visatide.llm.mixing import mix_sources
@@ -66,3 +67,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         options = {"store": f"{folder}/token_store"} if stage is tokens else {}
         docs = write_table(stage(spark, docs, sf_dir, **options), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main(available={"run": run})
