@@ -6,11 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, setting
 from visatide.sources.files import Folder
 from visatide.sources.sinks import write_csv
 from visatide.sources.versioned import VersionedTable
-from visatide.workspace import SHARED_FOLDER_SETTING, output_folder, shared_folder
+from visatide.workspace import SHARED_FOLDER_SETTING, distil, output_folder, settle, shared_folder
 
 
 def parts(spark, *rows):
@@ -66,3 +66,17 @@ def test_scratch_output_goes_to_the_shared_folder():
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster({}))
+
+
+@pytest.mark.parametrize("coalescing", [True, False])
+def test_distilling_leaves_one_small_table_and_what_was_there_before(spark, coalescing):
+    def count_twice(rows):
+        return distil(lambda: settle(rows).union(rows)).groupBy("id").count()
+
+    earlier = settle(spark.range(50))
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", coalescing):
+        counts = distil(count_twice, earlier)
+    assert_same_rows(counts, [(n, 2) for n in range(50)])
+    assert len(set(folder.iterdir()) ^ before) == len(counts.inputFiles()) == 1 and earlier.count() == 50

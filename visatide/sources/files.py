@@ -33,6 +33,10 @@ class Folder:
         if not self.exists():
             self._system.mkdirs(self._root)
 
+    def remove(self) -> None:
+        """Delete the folder with everything in it; only for one that the running job made for itself."""
+        self._system.delete(self._root, True)
+
     def names(self) -> list[str]:
         """List the entries in order of name; a folder that does not exist has none."""
         if not self.exists():

@@ -7,11 +7,13 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from visatide.sources.files import Folder
 from visatide.sources.sinks import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -19,6 +21,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _COALESCING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 _ROWS_PER_FILE = 1 << 17
 
+_own_steps: ContextVar[list[str]] = ContextVar("own_steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named in ``spark.checkpoint.dir``.
@@ -46,7 +50,9 @@ def settle(rows: DataFrame) -> DataFrame:
     This writes a table instead of a checkpoint. A table can be read column by column, and it has its true size,
     whereas a checkpoint inherits an estimate that every join of a loop multiplies until planning stalls.
     """
-    return write_table(rows, output_folder(rows.sparkSession, None, "step"))
+    path = output_folder(rows.sparkSession, None, "step")
+    _own_steps.get([]).append(path)
+    return write_table(rows, path)
 
 
 def settle_compactly(rows: DataFrame) -> DataFrame:
@@ -64,6 +70,20 @@ def settle_compactly(rows: DataFrame) -> DataFrame:
         held.unpersist()
 
 
+def distil(compute: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Settle the result of ``compute(*arguments)``, and then remove the tables that it settled on its way there."""
+    steps: list[str] = []
+    token = _own_steps.set(steps)
+    try:
+        rows = compute(*arguments)
+    finally:
+        _own_steps.reset(token)
+    result = settle_compactly(rows)
+    for path in steps:
+        Folder(rows.sparkSession, path).remove()
+    return result
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
