@@ -13,16 +13,24 @@ _MOST_HOT_KEYS = 10_000
 _LEAST_SHARE_ROWS = 64
 
 
+def join_by_id(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Stream the documents past a hash table of their partition's findings, so that texts are never sorted.
+
+    Findings grow with the corpus and compress well, so Spark is not left to broadcast them by their file size.
+    """
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Left-join one row per ``doc_id``, shuffling only the documents that may have one."""
     touched, untouched = sift(docs, findings, "doc_id")
-    return touched.join(findings, "doc_id", "left").unionByName(untouched, allowMissingColumns=True)
+    return join_by_id(touched, findings, "left").unionByName(untouched, allowMissingColumns=True)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Drop the documents whose ``doc_id`` is in ``ids``, shuffling only those that may be."""
     touched, untouched = sift(docs, ids, "doc_id")
-    return untouched.unionByName(touched.join(ids.select("doc_id"), "doc_id", "left_anti"))
+    return untouched.unionByName(join_by_id(touched, ids.select("doc_id"), "left_anti"))
 
 
 def join_counted(
