@@ -92,6 +92,12 @@ def test_known_values_seed_and_repeats_lend_no_support(spark):
     assert discovered(found) == {f"AC{n}0917" for n in range(8)}
 
 
+def test_cue_words_give_seeds(spark):
+    texts = [f'Token = "k{n}x900a1", sent as header k{n}x900a1' for n in range(6)] + ["header z77y3100", "page 100200"]
+    found = find_personal_data(documents(spark, enumerate(texts)), Bootstrap(rounds=1))
+    assert discovered(found) == {*(f"k{n}x900a1" for n in range(6)), "z77y3100"}
+
+
 def test_redaction(spark):
     texts = ["😀 x@y.zz, or 10.0.0.1.", "to 1.2.3.4@x.yz", "nothing", None]
     found = find_personal_data(documents(spark, enumerate(texts)), Bootstrap(rounds=0))

@@ -7,6 +7,7 @@ value is trusted if a trusted pattern surrounds it. Repeating this finds identif
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,10 @@ from visatide.llm.columns import identified
 from visatide.llm.joins import with_findings
 from visatide.llm.mentions import BASE_KINDS, IDENTIFIER, find_mentions
 from visatide.operators.joins import lookup_join, salt_of
-from visatide.workspace import settle
+from visatide.workspace import distil, settle_compactly
+
+# Words that announce a credential or an official number.
+CUES = ("password", "secret", "token", "apikey", "passport", "ssn", "iban")
 
 _SPAN = "struct<kind: string, start: long, end: long, confidence: double>"
 
@@ -27,11 +31,15 @@ _MOST_BROADCAST_SCORES = 500_000
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """How far trust spreads: the most rounds, and the trusted values and the confidence that a pattern needs."""
+    """How far trust spreads: the most rounds, and the trusted values and the confidence that a pattern needs.
+
+    A value that directly follows one of the ``cues``, in any case, is a seed too.
+    """
 
     rounds: int = 3
     least_support: int = 3
     least_confidence: float = 0.7
+    cues: Sequence[str] = CUES
 
 
 def find_personal_data(
@@ -44,17 +52,7 @@ def find_personal_data(
     ``value``, such as customer numbers. A null or empty text has no spans. Repeated rows get the same spans, and a
     value lends a pattern the same support however often it occurs. Rows without an id are left out.
     """
-    mentions = settle(find_mentions(docs).withColumn("instance", F.xxhash64("value")))
-    seeds = mentions.where(F.col("kind") != IDENTIFIER).select("instance")
-    if known is not None:
-        seeds = seeds.union(known.select(F.xxhash64(F.col("value").cast("string"))))
-    graph = settle(mentions.select("instance", F.explode(_patterns()).alias("pattern")).distinct())
-    trusted = _spread_trust(graph, settle(seeds.distinct().withColumn("confidence", F.lit(1.0))), bootstrap)
-
-    found = _join_scores(mentions, trusted, "instance", salt_of("doc_id"))
-    rank = F.array_position(F.lit([*BASE_KINDS, IDENTIFIER]), F.col("kind"))
-    ordered = F.struct("start", rank, F.struct("kind", "start", "end", "confidence").alias("span"))
-    spans = settle(found.groupBy("doc_id").agg(F.sort_array(F.collect_list(ordered))["span"].alias("spans")))
+    spans = distil(_spans, docs, bootstrap, known)
     none = F.array().cast(f"array<{_SPAN}>")
     return with_findings(identified(docs), spans).withColumn("spans", F.coalesce("spans", none))
 
@@ -80,14 +78,29 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, bind(F.split(text, ""), rebuild)).otherwise(text)
 
 
-def _patterns() -> Column:
-    """Hash the word before a mention, the two words before it, the word after it, and the words on both sides."""
+def _spans(docs: DataFrame, bootstrap: Bootstrap, known: DataFrame | None) -> DataFrame:
+    mentions = settle_compactly(find_mentions(docs).withColumn("instance", F.xxhash64("value")))
+    is_seed = (F.col("kind") != IDENTIFIER) | _word("before", -1).isin(*bootstrap.cues)
+    seeds = mentions.where(is_seed).select("instance")
+    if known is not None:
+        seeds = seeds.union(known.select(F.xxhash64(F.col("value").cast("string"))))
+    graph = settle_compactly(mentions.select("instance", F.explode(_patterns()).alias("pattern")).distinct())
+    trusted = _spread_trust(graph, settle_compactly(seeds.distinct().withColumn("confidence", F.lit(1.0))), bootstrap)
+
+    found = _join_scores(mentions, trusted, "instance", salt_of("doc_id"))
+    rank = F.array_position(F.lit([*BASE_KINDS, IDENTIFIER]), F.col("kind"))
+    ordered = F.struct("start", rank, F.struct("kind", "start", "end", "confidence").alias("span"))
+    return found.groupBy("doc_id").agg(F.sort_array(F.collect_list(ordered))["span"].alias("spans"))
+
+
+def _word(context: str, place: int) -> Column:
+    """Take a run of letters from a mention's context, counting from 1 or back from -1; null if there is none."""
+    return F.try_element_at(F.regexp_extract_all(F.lower(context), F.lit(r"\p{L}+"), 0), F.lit(place))
 
-    def context(side: str) -> Column:
-        return F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0)
 
-    second, first = (F.try_element_at(context("before"), F.lit(place)) for place in (-2, -1))
-    following, slot = F.get(context("after"), 0), F.lit("_")
+def _patterns() -> Column:
+    """Hash the word before a mention, the two words before it, the word after it, and the words on both sides."""
+    second, first, following, slot = _word("before", -2), _word("before", -1), _word("after", 1), F.lit("_")
     forms = ([first, slot], [second, F.lit(" "), first, slot], [slot, following], [first, slot, following])
     return F.transform(F.array_compact(F.array(*(F.concat(*form) for form in forms))), lambda form: F.xxhash64(form))
 
@@ -104,9 +117,10 @@ def _spread_trust(graph: DataFrame, trusted: DataFrame, bootstrap: Bootstrap) ->
             .agg(F.count("confidence").alias("support"), share.alias("confidence"))
         )
         reliable = (F.col("support") >= bootstrap.least_support) & (F.col("confidence") >= bootstrap.least_confidence)
-        patterns = settle(scored.where(reliable).drop("support"))
+        patterns = settle_compactly(scored.where(reliable).drop("support"))
         vouched = _join_scores(graph, patterns, "pattern", salt_of("instance")).select("instance", "confidence")
-        trusted = settle(vouched.union(trusted).groupBy("instance").agg(F.max("confidence").alias("confidence")))
+        best = vouched.union(trusted).groupBy("instance").agg(F.max("confidence").alias("confidence"))
+        trusted = settle_compactly(best)
         count, before = trusted.count(), count
         if count == before:
             break
