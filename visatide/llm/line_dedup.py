@@ -16,7 +16,9 @@ from visatide.llm.ragged import ranges, run_offsets
 from visatide.llm.segment_join import shared_segments
 from visatide.llm.segments import Tolerance
 from visatide.operators.joins import sift
-from visatide.workspace import settle, settle_compactly
+from visatide.workspace import distil, settle, settle_compactly
+
+KINDS = ("exact_lines", "near_lines")
 
 _LINES_PER_BLOCK = 1024
 _CHARS_PER_BLOCK = 1 << 21
@@ -35,28 +37,31 @@ def remove_duplicate_lines(docs: DataFrame, tolerance: Tolerance = Tolerance())
     other, and rows without an id are left out.
     """
     texts = identified(docs)
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(WORD)).withColumn("line_hash", F.xxhash64("line"))
-    places = settle(lines.select("line_hash", F.xxhash64(F.lit(1), "line").alias("check"), "doc_id", "line_no"))
-
-    exact = _exact_repeats(places).withColumn("is_exact", F.lit(True))
-    near = _near_repeats(lines, places.count(), tolerance).withColumn("is_exact", F.lit(False))
-    kinds = {"exact_lines": F.col("is_exact"), "near_lines": ~F.col("is_exact")}
-    numbers = (F.sort_array(F.collect_set(F.when(kind, F.col("line_no")))).alias(name) for name, kind in kinds.items())
-    found = with_findings(texts, settle_compactly(exact.union(near).groupBy("doc_id").agg(*numbers)))
+    found = with_findings(texts, distil(_repeats, texts, tolerance))
 
     def without_repeats(split: Column) -> Column:
-        kept = F.array_except(tabulate(F.size(split), lambda number: number), F.concat(*kinds))
+        kept = F.array_except(tabulate(F.size(split), lambda number: number), F.concat(*KINDS))
         return F.array_join(F.transform(kept, lambda number: F.get(split, number)), "\n")
 
     return found.select(
         "doc_id",
         F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
-        *(F.coalesce(name, F.array().cast("array<int>")).alias(name) for name in kinds),
+        *(F.coalesce(name, F.array().cast("array<int>")).alias(name) for name in KINDS),
         F.coalesce(bind(F.split("text", "\n"), without_repeats), "text").alias("text"),
     )
 
 
+def _repeats(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.where(F.col("line").rlike(WORD)).withColumn("line_hash", F.xxhash64("line"))
+    places = settle(lines.select("line_hash", F.xxhash64(F.lit(1), "line").alias("check"), *_PLACE))
+
+    exact = _exact_repeats(places).toDF("doc_id", "exact_lines")
+    near = _near_repeats(lines, places.count(), tolerance).toDF("doc_id", "near_lines")
+    by_document = exact.unionByName(near, allowMissingColumns=True).groupBy("doc_id")
+    return by_document.agg(*(F.sort_array(F.collect_set(kind)).alias(kind) for kind in KINDS))
+
+
 def _exact_repeats(places: DataFrame) -> DataFrame:
     """Lines are equal if two hashes, of 128 bits together, are. Only lines whose first hash recurs are looked at."""
     place, keys = F.struct(*_PLACE), ["line_hash", "check"]

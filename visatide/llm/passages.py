@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from visatide.llm.batches import binaries_of, by_bytes, by_groups, map_batches
 from visatide.llm.columns import identified
-from visatide.llm.joins import join_counted, with_findings
+from visatide.llm.joins import join_by_id, join_counted, with_findings
 from visatide.llm.ragged import covered, offsets_of, owners_of, ranges, true_runs
 from visatide.llm.suffixes import Minimisers, compare_neighbours
 from visatide.llm.words import Words
 from visatide.operators.joins import sift
-from visatide.workspace import settle, settle_compactly
+from visatide.workspace import distil, settle, settle_compactly
 
 LEAST_WORDS = 50
 
@@ -38,8 +38,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
     if least_words < 1:
         raise ValueError("A passage has at least one word")
     texts = identified(docs)
-    spans = _repeated_spans(texts, least_words).groupBy("doc_id")
-    findings = settle_compactly(spans.agg(F.collect_set(F.struct("start", "end", "is_later")).alias("spans")))
+    findings = distil(_repeated_spans, texts, least_words)
     schema = """
         doc_id long, n_words long, n_repeated_words long, n_removed_words long,
         removed array<struct<start: long, end: long>>, text string"""
@@ -47,7 +46,11 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
 
 
 def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    # A bucket is cut into runs of bounded size. Each run passes its open windows on, so no match is lost by that.
+    """List each affected document's ``spans``, and whether each ``is_later`` than another occurrence.
+
+    A bucket is sorted in runs of bounded size. The windows that a run leaves open are counted over all runs, so no
+    match is lost by that.
+    """
     run = F.pmod(F.xxhash64("doc_id", "position"), F.ceil(F.col("n") / _SUFFIXES_PER_RUN))
     suffixes = _shared_suffixes(texts, length).withColumn("run", F.xxhash64("key", run))
     in_order = suffixes.repartition("run").sortWithinPartitions("run", "after", "doc_id", "position")
@@ -61,11 +64,9 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     ends = F.count("*").alias("n"), F.min(place).alias("first"), F.max(place).alias("last")
     equal = settle_compactly(open_windows.groupBy("window").agg(*ends).where("first <> last").drop("last"))
     closed = join_counted(open_windows, equal, ["window"], ["doc_id", "start"])
-    return (
-        found.where("window IS NULL")
-        .drop("window")
-        .union(closed.select("doc_id", "start", "end", place != F.col("first")))
-    )
+    closed = closed.withColumn("is_later", place != F.col("first")).select(*found.columns)
+    spans = found.where("window IS NULL").union(closed)
+    return spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "is_later")).alias("spans"))
 
 
 def _shared_suffixes(texts: DataFrame, length: int) -> DataFrame:
@@ -88,7 +89,7 @@ def _shared_suffixes(texts: DataFrame, length: int) -> DataFrame:
     by_document = join_counted(sift(keyed, shared, "key")[0], shared, ["key"], ["doc_id"]).groupBy("doc_id")
     wanted = settle_compactly(by_document.agg(F.collect_set(F.struct("key", "n")).alias("wanted")))
     schema = "key long, n long, doc_id long, position long, before binary, after binary"
-    return map_batches(sift(texts, wanted, "doc_id")[0].join(wanted, "doc_id"), suffixes, schema, by_bytes())
+    return map_batches(join_by_id(sift(texts, wanted, "doc_id")[0], wanted), suffixes, schema, by_bytes())
 
 
 def _cut(batch: pa.RecordBatch) -> list:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from visatide.llm.columns import doc_text
 from visatide.llm.decontamination import find_contamination
 from visatide.llm.host_rules import judge_documents
-from visatide.llm.line_dedup import remove_duplicate_lines
+from visatide.llm.line_dedup import KINDS, remove_duplicate_lines
 from visatide.llm.mentions import BASE_KINDS
 from visatide.llm.mixing import plan_mix
 from visatide.llm.near_duplicates import similarity_classes
@@ -64,12 +64,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut out every line that an earlier line of the corpus has already, exactly or within two edits."""
     cut = remove_duplicate_lines(read_corpus_table(spark, data_dir))
-    kinds = ("exact_lines", "near_lines")
     return cut.select(
         "doc_id",
         "n_lines",
-        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds),
-        *(F.array_join(F.col(kind).cast("array<string>"), ",").alias(kind) for kind in kinds),
+        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        *(F.array_join(F.col(kind).cast("array<string>"), ",").alias(kind) for kind in KINDS),
         "text",
     )
 
