@@ -22,7 +22,7 @@ from visatide.llm.joins import join_counted
 from visatide.llm.ragged import link
 from visatide.llm.shingles import SKETCH_TOKENS
 from visatide.operators.joins import sift
-from visatide.workspace import settle
+from visatide.workspace import settle_compactly
 
 # A bucket whose sets are, on average, this near to the threshold would hardly shrink by splitting.
 _CROWD_SHARE = 0.9
@@ -84,8 +84,8 @@ def candidate_cells(sets: DataFrame, similarity: Similarity, levels: int) -> Dat
         is_crowd = F.lit(level == levels) | (_likeness() >= _CROWD_SHARE * similarity.threshold)
         fate = F.when(F.count("*") <= similarity.bucket_limit, "small").when(is_crowd, "crowd").otherwise("split")
         summary = F.count("*").alias("n"), F.min("doc_id").alias("leader"), fate.alias("fate")
-        buckets = settle(members.groupBy("path").agg(*summary).where("n > 1"))
-        placed = settle(join_counted(members, buckets, ["path"], ["doc_id"]))
+        buckets = settle_compactly(members.groupBy("path").agg(*summary).where("n > 1"))
+        placed = settle_compactly(join_counted(members, buckets, ["path"], ["doc_id"]))
         small.append(placed.where("fate = 'small'").select("path", "doc_id", "size", "sketch"))
         crowds.append(placed.where("fate = 'crowd'").select("path", "leader", "doc_id"))
         if buckets.where("fate = 'split'").isEmpty():
@@ -97,9 +97,10 @@ def candidate_cells(sets: DataFrame, similarity: Similarity, levels: int) -> Dat
 def _first_level(sets: DataFrame) -> DataFrame:
     """Most sets are alone with their root, so roots are counted before any sketch travels with them."""
     rooted = sets.select(F.explode("roots").alias("path"), "doc_id")
-    shared = settle(rooted.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"))
-    members = join_counted(sift(rooted, shared, "path")[0], shared, ["path"], ["doc_id"])
-    return settle(members.join(sets, "doc_id").select("path", "doc_id", "size", "sketch"))
+    shared = settle_compactly(rooted.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"))
+    members = settle_compactly(join_counted(sift(rooted, shared, "path")[0], shared, ["path"], ["doc_id"]))
+    sketches, _ = sift(sets, members, "doc_id")
+    return settle_compactly(members.join(sketches, "doc_id").select("path", "doc_id", "size", "sketch"))
 
 
 def _split(members: DataFrame, threshold: float) -> DataFrame:

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from visatide.llm.batches import by_bytes, by_groups, map_batches, numbers_of
 from visatide.llm.chosen_path import Similarity, candidate_cells
 from visatide.llm.columns import identified
-from visatide.llm.joins import join_counted
+from visatide.llm.joins import join_counted, with_findings
 from visatide.llm.ragged import link, run_offsets
 from visatide.llm.shingles import shingle_sets, similarities, sketch_sets
 from visatide.operators.components import connected_components
 from visatide.operators.joins import sift
-from visatide.workspace import settle
+from visatide.workspace import settle, settle_compactly
 
 _SETS_PER_BLOCK = 512
 _SHINGLES_PER_BLOCK = 1 << 19
@@ -35,8 +35,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     Words are runs of anything but ASCII white space, and a text too short for a shingle is one shingle. A null or
     empty text has no shingles and no links. Repeated rows give one row, and rows without an id are left out.
     """
-    ids = identified(docs).select("doc_id").distinct()
-    return ids.join(_linked_documents(docs, similarity), "doc_id", "left").select(
+    ids = _one_row_each(identified(docs).select("doc_id"))
+    return with_findings(ids, _linked_documents(docs, similarity)).select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -46,38 +46,45 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Return one row for each class of ``similarity_classes``: that of its least id."""
-    dropped = _linked_documents(docs, similarity).where("doc_id <> class_id").select("doc_id", F.lit(True))
-    repeated = identified(docs).groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(False))
-    affected = settle(dropped.union(repeated).toDF("doc_id", "dropped"))
-    touched, untouched = sift(docs.where(F.isnotnull("doc_id")), affected, "doc_id")
-    kept = touched.join(affected.where("dropped").select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return untouched.unionByName(kept)
+    dropped = _linked_documents(docs, similarity).where("doc_id <> class_id")
+    return _one_row_each(docs.where(F.isnotnull("doc_id")), dropped)
+
+
+def _one_row_each(rows: DataFrame, dropped: DataFrame | None = None) -> DataFrame:
+    """Keep one row of every id that is not in ``dropped``, shuffling only the rows that this may concern."""
+    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    dropped = repeated.limit(0) if dropped is None else dropped.select("doc_id")
+    touched, untouched = sift(rows, settle_compactly(dropped.union(repeated)), "doc_id")
+    return untouched.unionByName(touched.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"]))
 
 
 def _linked_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = identified(docs)
     levels = similarity.levels(texts.count())
-    sketched = settle(_sketches(texts, similarity, similarity.runs(levels)).dropDuplicates(["doc_id"]))
-
-    equal = sketched.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min("doc_id").alias("copy_of"))
-    fingerprints = sketched.select("doc_id", "fingerprint")
-    copies = join_counted(fingerprints, settle(equal.where("n > 1")), ["fingerprint"], ["doc_id"])
-    copies = settle(copies.select("doc_id", "copy_of", "n"))
-    sets = sketched.join(copies, "doc_id", "left").where("copy_of IS NULL OR copy_of = doc_id").fillna({"n": 1})
-    sets = settle(sets.select("doc_id", "n", "size", "roots", "sketch"))
-
-    cells = settle(candidate_cells(sets, similarity, levels))
-    links = settle(_compare_exactly(texts, _tiles(cells, sets), similarity))
+    sketched = settle(_sketches(texts, similarity, similarity.runs(levels)))
+    copies = _copies(sketched)
+    sets = _one_row_each(sketched, copies.where("doc_id <> copy_of"))
+    weights = copies.where("doc_id = copy_of").select("doc_id", "n")
+
+    cells = settle_compactly(candidate_cells(sets, similarity, levels))
+    sizes = sets.select("doc_id", "size").join(weights, "doc_id", "left").fillna({"n": 1})
+    links = settle_compactly(_compare_exactly(texts, _tiles(cells, sizes), similarity))
     degrees = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    outcomes = sets.join(degrees.join(_classes(links), "doc_id"), "doc_id", "left").select(
-        F.col("doc_id").alias("copy_of"),
-        "n",
-        F.coalesce("class_id", "doc_id").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"),
+    outcomes = degrees.join(_classes(links), "doc_id").join(weights, "doc_id", "full").fillna({"links": 0, "n": 1})
+    outcomes = settle_compactly(
+        outcomes.selectExpr("doc_id AS copy_of", "n", "nvl(class_id, doc_id) AS class_id", "links + n - 1 AS n_links")
     )
-    outcomes = settle(outcomes.where("n_links > 0"))
     of_copies = join_counted(copies.drop("n"), outcomes, ["copy_of"], ["doc_id"])
-    return of_copies.unionByName(outcomes.where("n = 1").withColumn("doc_id", F.col("copy_of"))).drop("n")
+    of_others = outcomes.where("n = 1").withColumn("doc_id", F.col("copy_of"))
+    return settle_compactly(of_copies.unionByName(of_others).drop("n"))
+
+
+def _copies(sketched: DataFrame) -> DataFrame:
+    """List the documents whose shingles ``n`` > 1 documents have, with the least of these as ``copy_of``."""
+    fingerprints = sketched.select("doc_id", "fingerprint").dropDuplicates(["doc_id"])
+    equal = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min("doc_id").alias("copy_of"))
+    copies = join_counted(fingerprints, settle_compactly(equal.where("n > 1")), ["fingerprint"], ["doc_id"])
+    return settle_compactly(copies.select("doc_id", "copy_of", "n"))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity, runs: int) -> DataFrame:
@@ -90,22 +97,22 @@ def _sketches(texts: DataFrame, similarity: Similarity, runs: int) -> DataFrame:
     return map_batches(texts, sketch, schema, by_bytes())
 
 
-def _tiles(cells: DataFrame, sets: DataFrame) -> DataFrame:
+def _tiles(cells: DataFrame, sizes: DataFrame) -> DataFrame:
     """Seat each candidate in every ``tile``, a pair of blocks, that its own block is part of.
 
     A set's block follows from its least leader, so near copies share blocks, and few tiles are needed.
     """
-    led = settle(cells.groupBy("doc_id").agg(F.min("leader").alias("leader")).join(sets.drop("roots", "sketch"), "doc_id"))
+    led = settle_compactly(cells.groupBy("doc_id").agg(F.min("leader").alias("leader")).join(sizes, "doc_id"))
     needed = F.greatest(F.count("*") / _SETS_PER_BLOCK, F.sum("size") / _SHINGLES_PER_BLOCK)
-    followings = settle(led.groupBy("leader").agg(F.count("*").alias("n"), F.ceil(needed).alias("blocks")))
+    followings = settle_compactly(led.groupBy("leader").agg(F.count("*").alias("n"), F.ceil(needed).alias("blocks")))
     block = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
     homes = join_counted(led.withColumnRenamed("n", "copies"), followings, ["leader"], ["doc_id"])
-    homes = settle(homes.select("doc_id", "copies", block))
+    homes = settle_compactly(homes.select("doc_id", "copies", block))
 
     met = cells.join(homes, "doc_id").select("cell", "block").distinct()
     partners = met.join(met.withColumnRenamed("block", "partner"), "cell").select("block", "partner").distinct()
     tile = F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner")).alias("tile")
-    return settle(homes.join(partners, "block").select("doc_id", "copies", "block", tile))
+    return settle_compactly(homes.join(partners, "block").select("doc_id", "copies", "block", tile))
 
 
 def _compare_exactly(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
@@ -125,11 +132,13 @@ def _compare_exactly(texts: DataFrame, seats: DataFrame, similarity: Similarity)
             links[tile], roots[tile] = linked @ copies[tile], ids[tile][local_roots]
         return [column[links > 0] for column in (ids, links, roots)]
 
-    seated = sift(texts, seats, "doc_id")[0].join(seats, "doc_id").repartition("tile").sortWithinPartitions("tile", "doc_id")
-    return map_batches(seated, compare, "doc_id long, links long, root long", by_groups("tile"))
+    seated = sift(texts, seats, "doc_id")[0].join(seats, "doc_id")
+    in_tiles = seated.repartition("tile").sortWithinPartitions("tile", "doc_id")
+    return map_batches(in_tiles, compare, "doc_id long, links long, root long", by_groups("tile"))
 
 
 def _classes(links: DataFrame) -> DataFrame:
     labels = connected_components(links.select(F.col("doc_id").alias("src"), F.col("root").alias("dst")))
-    classes = settle(labels.groupBy("component").agg(F.count("*").alias("n"), F.min("node").alias("class_id")))
-    return join_counted(labels, classes, ["component"], ["node"]).select(F.col("node").alias("doc_id"), "class_id")
+    classes = labels.groupBy("component").agg(F.count("*").alias("n"), F.min("node").alias("class_id"))
+    members = join_counted(labels, settle_compactly(classes), ["component"], ["node"])
+    return members.select(F.col("node").alias("doc_id"), "class_id")
