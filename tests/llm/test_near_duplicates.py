@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import documents, ids_of, prose, text_of, words
 from tests.support import stored_rows, tuples
-from visatide.llm import near_duplicates
+from visatide.llm import links
 from visatide.llm.chosen_path import Similarity
 from visatide.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from visatide.llm.queries import near_duplicate_classes
@@ -41,7 +41,7 @@ def test_classes_agree_with_all_pairs(spark, sample_dir):
 
 
 def test_crowds_chains_and_boilerplate_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_SETS_PER_BLOCK", 16)
+    monkeypatch.setattr(links, "_SETS_PER_BLOCK", 16)
     chance, original, scroll = random.Random(0), prose("crowd", 120), prose("chain", 900)
     crowd = [
         " ".join(f"changed{n}" if i in places else word for i, word in enumerate(original))
@@ -55,11 +55,19 @@ def test_crowds_chains_and_boilerplate_lose_no_link(spark, monkeypatch):
     assert sorted(tuples(found)) == joined_by_hand(texts)
 
 
+def test_the_core_of_a_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(links, "_SETS_PER_BLOCK", 16)
+    monkeypatch.setattr(links, "similarities", None)
+    rows = [(n, f"{text_of('form', 100)} serial {n // 2}") for n in range(600)]
+    found = similarity_classes(documents(spark, rows))
+    assert sorted(tuples(found)) == [(n, 0, 599, n - n % 2) for n in range(600)]
+
+
 def test_odd_rows_and_a_pair_at_the_threshold(spark):
     base, long = prose(1, 55), text_of(2, 80_000)
     texts = dict(enumerate([None, "", " ", "hi", "hi\n", "Hi", long, long + " more"]))
     texts |= {10: " ".join(base[:44]), 11: " ".join(base[:54]), 12: text_of(3, 44), 13: text_of(3, 55)}
-    docs = documents(spark, [*texts.items(), (5, "Hi"), (4, "hi\n"), (None, "hi")])
+    docs = documents(spark, [*texts.items(), (5, "Hi"), (4, "hi\n"), (10, texts[10]), (None, "hi")])
 
     assert sorted(tuples(similarity_classes(docs))) == joined_by_hand(texts)
     assert ids_of(drop_near_duplicates(docs)) == [0, 1, 2, 3, 5, 6, 10, 12, 13]

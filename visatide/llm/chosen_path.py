@@ -98,9 +98,8 @@ def _first_level(sets: DataFrame) -> DataFrame:
     """Most sets are alone with their root, so roots are counted before any sketch travels with them."""
     rooted = sets.select(F.explode("roots").alias("path"), "doc_id")
     shared = settle_compactly(rooted.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"))
-    members = settle_compactly(join_counted(sift(rooted, shared, "path")[0], shared, ["path"], ["doc_id"]))
-    sketches, _ = sift(sets, members, "doc_id")
-    return settle_compactly(members.join(sketches, "doc_id").select("path", "doc_id", "size", "sketch"))
+    members = join_counted(sift(rooted, shared, "path")[0], shared, ["path"], ["doc_id"])
+    return settle_compactly(members.join(sets, "doc_id").select("path", "doc_id", "size", "sketch"))
 
 
 def _split(members: DataFrame, threshold: float) -> DataFrame:

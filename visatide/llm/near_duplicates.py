@@ -1,29 +1,24 @@
 """The Jaccard self-join of documents on their word shingles, and the classes that its links form.
 
-Documents with equal shingle sets are reduced to one. Chosen paths group the rest into cells of candidates. Every
-candidate then gets one home block, and blocks that share a cell are compared exactly, two at a time. So a pair is
-counted once however many runs found it, no task holds more than two blocks, and no pair ever becomes a row.
+Documents with equal shingle sets are reduced to one. Chosen paths group the rest into cells of candidates, whose
+links are then counted exactly. No pair of documents ever becomes a row.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visatide.llm.batches import by_bytes, by_groups, map_batches, numbers_of
+from visatide.llm.batches import by_bytes, map_batches
 from visatide.llm.chosen_path import Similarity, candidate_cells
 from visatide.llm.columns import identified
-from visatide.llm.joins import join_counted, with_findings
-from visatide.llm.ragged import link, run_offsets
-from visatide.llm.shingles import shingle_sets, similarities, sketch_sets
+from visatide.llm.joins import join_by_id, join_counted
+from visatide.llm.links import exact_links
+from visatide.llm.shingles import shingle_sets, sketch_sets
 from visatide.operators.components import connected_components
-from visatide.operators.joins import sift
-from visatide.workspace import settle, settle_compactly
-
-_SETS_PER_BLOCK = 512
-_SHINGLES_PER_BLOCK = 1 << 19
+from visatide.operators.joins import salt_of, salted_join, sift, with_group_totals
+from visatide.workspace import distil, settle, settle_compactly
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -35,8 +30,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     Words are runs of anything but ASCII white space, and a text too short for a shingle is one shingle. A null or
     empty text has no shingles and no links. Repeated rows give one row, and rows without an id are left out.
     """
-    ids = _one_row_each(identified(docs).select("doc_id"))
-    return with_findings(ids, _linked_documents(docs, similarity)).select(
+    ids = identified(docs).select("doc_id").distinct()
+    return ids.join(distil(_linked_documents, docs, similarity), "doc_id", "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -46,45 +41,43 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Return one row for each class of ``similarity_classes``: that of its least id."""
-    dropped = _linked_documents(docs, similarity).where("doc_id <> class_id")
-    return _one_row_each(docs.where(F.isnotnull("doc_id")), dropped)
+    affected = distil(_dropped_or_repeated, docs, similarity)
+    touched, untouched = sift(docs.where(F.isnotnull("doc_id")), affected, "doc_id")
+    kept = join_by_id(touched, affected.where("dropped").select("doc_id"), "left_anti")
+    return untouched.unionByName(kept.dropDuplicates(["doc_id"]))
 
 
-def _one_row_each(rows: DataFrame, dropped: DataFrame | None = None) -> DataFrame:
-    """Keep one row of every id that is not in ``dropped``, shuffling only the rows that this may concern."""
-    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    dropped = repeated.limit(0) if dropped is None else dropped.select("doc_id")
-    touched, untouched = sift(rows, settle_compactly(dropped.union(repeated)), "doc_id")
-    return untouched.unionByName(touched.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"]))
+def _dropped_or_repeated(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    dropped = _linked_documents(docs, similarity).where("doc_id <> class_id").select("doc_id", F.lit(True))
+    repeated = identified(docs).groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(False))
+    return dropped.union(repeated).toDF("doc_id", "dropped")
 
 
 def _linked_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = identified(docs)
     levels = similarity.levels(texts.count())
-    sketched = settle(_sketches(texts, similarity, similarity.runs(levels)))
-    copies = _copies(sketched)
-    sets = _one_row_each(sketched, copies.where("doc_id <> copy_of"))
-    weights = copies.where("doc_id = copy_of").select("doc_id", "n")
+    sets, copies = _distinct_sets(settle(_sketches(texts, similarity, similarity.runs(levels))))
+    weights = copies.groupBy(F.col("copy_of").alias("doc_id")).agg(F.count("*").alias("copies"))
 
     cells = settle_compactly(candidate_cells(sets, similarity, levels))
-    sizes = sets.select("doc_id", "size").join(weights, "doc_id", "left").fillna({"n": 1})
-    links = settle_compactly(_compare_exactly(texts, _tiles(cells, sizes), similarity))
-    degrees = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    outcomes = degrees.join(_classes(links), "doc_id").join(weights, "doc_id", "full").fillna({"links": 0, "n": 1})
-    outcomes = settle_compactly(
-        outcomes.selectExpr("doc_id AS copy_of", "n", "nvl(class_id, doc_id) AS class_id", "links + n - 1 AS n_links")
-    )
-    of_copies = join_counted(copies.drop("n"), outcomes, ["copy_of"], ["doc_id"])
-    of_others = outcomes.where("n = 1").withColumn("doc_id", F.col("copy_of"))
-    return settle_compactly(of_copies.unionByName(of_others).drop("n"))
+    sizes = sets.select("doc_id", "size").join(weights, "doc_id", "left").fillna({"copies": 1})
+    links = settle_compactly(exact_links(texts, cells, sizes, similarity))
 
+    degrees = links.select("doc_id", "links").union(weights.selectExpr("doc_id", "copies - 1")).groupBy("doc_id")
+    outcomes = degrees.agg(F.sum("links").alias("n_links")).join(_classes(links), "doc_id", "left")
+    outcomes = outcomes.selectExpr("doc_id AS copy_of", "coalesce(class_id, doc_id) AS class_id", "n_links")
+    members = copies.union(links.select("doc_id", "doc_id")).distinct()
+    return salted_join(members, outcomes, ["copy_of"], salt_of("doc_id"), "inner")
 
-def _copies(sketched: DataFrame) -> DataFrame:
-    """List the documents whose shingles ``n`` > 1 documents have, with the least of these as ``copy_of``."""
-    fingerprints = sketched.select("doc_id", "fingerprint").dropDuplicates(["doc_id"])
-    equal = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min("doc_id").alias("copy_of"))
-    copies = join_counted(fingerprints, settle_compactly(equal.where("n > 1")), ["fingerprint"], ["doc_id"])
-    return settle_compactly(copies.select("doc_id", "copy_of", "n"))
+
+def _distinct_sets(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep the least document of each set, and list the documents of a shared set with that one as ``copy_of``."""
+    alike = (F.first(name).alias(name) for name in ("size", "roots", "sketch"))
+    grouped = sketched.groupBy("fingerprint")
+    sets = settle_compactly(grouped.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), *alike))
+    shared = sets.where("n > 1").selectExpr("fingerprint", "doc_id AS copy_of", "n")
+    copies = join_counted(sketched.select("doc_id", "fingerprint"), shared, ["fingerprint"], ["doc_id"])
+    return sets, settle_compactly(copies.select("doc_id", "copy_of").distinct())
 
 
 def _sketches(texts: DataFrame, similarity: Similarity, runs: int) -> DataFrame:
@@ -97,48 +90,7 @@ def _sketches(texts: DataFrame, similarity: Similarity, runs: int) -> DataFrame:
     return map_batches(texts, sketch, schema, by_bytes())
 
 
-def _tiles(cells: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Seat each candidate in every ``tile``, a pair of blocks, that its own block is part of.
-
-    A set's block follows from its least leader, so near copies share blocks, and few tiles are needed.
-    """
-    led = settle_compactly(cells.groupBy("doc_id").agg(F.min("leader").alias("leader")).join(sizes, "doc_id"))
-    needed = F.greatest(F.count("*") / _SETS_PER_BLOCK, F.sum("size") / _SHINGLES_PER_BLOCK)
-    followings = settle_compactly(led.groupBy("leader").agg(F.count("*").alias("n"), F.ceil(needed).alias("blocks")))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
-    homes = join_counted(led.withColumnRenamed("n", "copies"), followings, ["leader"], ["doc_id"])
-    homes = settle_compactly(homes.select("doc_id", "copies", block))
-
-    met = cells.join(homes, "doc_id").select("cell", "block").distinct()
-    partners = met.join(met.withColumnRenamed("block", "partner"), "cell").select("block", "partner").distinct()
-    tile = F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner")).alias("tile")
-    return settle_compactly(homes.join(partners, "block").select("doc_id", "copies", "block", tile))
-
-
-def _compare_exactly(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give, per tile, each linked set's number of ``links`` to documents and one ``root`` that it is connected to."""
-
-    def compare(batch: pa.RecordBatch) -> list:
-        tiles, blocks, ids, copies = numbers_of(batch, "tile", "block", "doc_id", "copies")
-        sets = (found for part in by_bytes()([batch]) for found in shingle_sets(part["text"], similarity.shingle_words))
-        links, roots, offsets = np.zeros_like(ids), ids.copy(), run_offsets(tiles)
-        for tile in map(slice, offsets[:-1], offsets[1:]):
-            linked = similarities([next(sets) for _ in ids[tile]]) >= similarity.threshold
-            across = blocks[tile, None] != blocks[tile]
-            if across.any():
-                linked &= across
-            local_roots = np.arange(len(linked))
-            link(local_roots, *np.nonzero(np.triu(linked)))
-            links[tile], roots[tile] = linked @ copies[tile], ids[tile][local_roots]
-        return [column[links > 0] for column in (ids, links, roots)]
-
-    seated = sift(texts, seats, "doc_id")[0].join(seats, "doc_id")
-    in_tiles = seated.repartition("tile").sortWithinPartitions("tile", "doc_id")
-    return map_batches(in_tiles, compare, "doc_id long, links long, root long", by_groups("tile"))
-
-
 def _classes(links: DataFrame) -> DataFrame:
     labels = connected_components(links.select(F.col("doc_id").alias("src"), F.col("root").alias("dst")))
-    classes = labels.groupBy("component").agg(F.count("*").alias("n"), F.min("node").alias("class_id"))
-    members = join_counted(labels, settle_compactly(classes), ["component"], ["node"])
+    members = with_group_totals(labels, ["component"], salt_of("node"), class_id=F.min("node"))
     return members.select(F.col("node").alias("doc_id"), "class_id")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from visatide.llm.batches import binaries_of
-from visatide.llm.ragged import mix, offsets_of, owners_of, range_hashes, ranges, run_offsets
+from visatide.llm.ragged import mix, offsets_of, owners_of, range_hashes, run_offsets
 from visatide.llm.words import Words
 
 SKETCH_TOKENS = 128
@@ -19,9 +19,8 @@ _SHINGLES_PER_PRODUCT = 4096
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Give each text's distinct runs of ``width`` words as sorted hashes; a text of fewer words is one shingle."""
     words = Words(texts)
-    counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
-    starts = ranges(words.offsets[:-1], counts)
-    hashes = range_hashes(words.hashes(), starts, np.minimum(starts + width, np.repeat(words.offsets[1:], counts)))
+    counts, firsts, ends = words.windows(width)
+    hashes = range_hashes(words.hashes(), firsts, ends)
     return [ordered[run_offsets(ordered)[:-1]] for ordered in map(np.sort, np.split(hashes, offsets_of(counts)[1:-1]))]
 
 
@@ -70,3 +69,16 @@ def similarities(sets: list[np.ndarray]) -> np.ndarray:
         shared += marks @ marks.T
     np.fill_diagonal(shared, 0)
     return shared / (sizes[:, None] + sizes - shared)
+
+
+def near_consensus(sets: list[np.ndarray], sample: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Flag the sets that are so near to the shingles that most of ``sample`` has, that any two of them are linked.
+
+    Let a set miss ``m`` of these ``c`` shingles and have ``e`` others. Two sets then share at least ``c - m1 - m2``
+    of at most ``c + e1 + e2``, which reaches the threshold ``t`` if ``m + t * e < (1 - t) * c / 2`` for both.
+    """
+    shingles, holders = np.unique(np.concatenate(sample), return_counts=True)
+    consensus = shingles[2 * holders > len(sample)]
+    shared = np.array([len(np.intersect1d(own, consensus, assume_unique=True)) for own in sets])
+    missed, extra = len(consensus) - shared, np.array([len(own) for own in sets]) - shared
+    return missed + threshold * extra < (1 - threshold) * len(consensus) / 2
