@@ -37,7 +37,8 @@ def test_odd_texts_and_values_at_the_limits(spark):
     twice = "a b c d e " * 2
     texts = [None, "", " \t\n\x0b\x0c\r", "a " * 6, "x\n \nx\n \nx\r\n", "😀\xa0é <b>", text_of(1, 10), text_of(2, 9)]
     texts += [twice + text_of(3, 40), twice + text_of(3, 39), " | ".join(prose(4, 30)), text_of(5, 60_000) + " a" * 9]
-    rows = [*enumerate(texts), (6, texts[6]), (None, text_of(6), None)]
+    # Most of these texts fail, which would block a host that had them all.
+    rows = [(key, text, None) for key, text in [*enumerate(texts), (6, texts[6]), (None, text_of(6))]]
     judged = records(judge_documents(documents(spark, rows)))
 
     assert Counter(row["doc_id"] for row in judged) == Counter(row[0] for row in rows)
