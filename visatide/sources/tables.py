@@ -50,10 +50,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with a unique id in its first column and rows that are costly to parse.
+    """Read a collected table whose rows are costly to parse."""
+    return for_parsing(read_table(spark, data_dir, name))
 
-    Rows are parsed where they are scanned. On a single machine, where a whole table may be one split, the setting
-    ``spark.visatide.parsingTasks`` deals them out to that many tasks first.
+
+def for_parsing(table: DataFrame) -> DataFrame:
+    """Leave rows to be parsed where they are scanned, unless ``spark.visatide.parsingTasks`` is set.
+
+    That setting is for a single machine, where a whole table may be one split. It deals the rows out to that many
+    tasks, by the unique id in their first column.
     """
-    table, tasks = read_table(spark, data_dir, name), spark.conf.get(PARSING_TASKS_SETTING, None)
+    tasks = table.sparkSession.conf.get(PARSING_TASKS_SETTING, None)
     return table.repartition(int(tasks), table.columns[0]) if tasks else table

@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from visatide.sources.files import Folder
-from visatide.sources.sinks import write_table
+from visatide.sources.sinks import read_stored
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -52,7 +52,8 @@ def settle(rows: DataFrame) -> DataFrame:
     """
     path = output_folder(rows.sparkSession, None, "step")
     _own_steps.get([]).append(path)
-    return write_table(rows, path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return read_stored(rows.sparkSession, path, rows.schema)
 
 
 def settle_compactly(rows: DataFrame) -> DataFrame:
