@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visatide.sources.tables import for_parsing
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality) or ``benchmark`` (item_id, text)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    table = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return for_parsing(table) if name == "documents" else table
