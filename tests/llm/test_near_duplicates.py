@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import documents, ids_of, prose, text_of, words
 from tests.support import stored_rows, tuples
-from visatide.llm import links
+from visatide.llm import chosen_path, links
 from visatide.llm.chosen_path import Similarity
 from visatide.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from visatide.llm.queries import near_duplicate_classes
@@ -42,6 +42,7 @@ def test_classes_agree_with_all_pairs(spark, sample_dir):
 
 def test_crowds_chains_and_boilerplate_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(links, "_SETS_PER_BLOCK", 16)
+    monkeypatch.setattr(chosen_path, "_SETS_PER_TASK", 60)
     chance, original, scroll = random.Random(0), prose("crowd", 120), prose("chain", 900)
     crowd = [
         " ".join(f"changed{n}" if i in places else word for i, word in enumerate(original))

@@ -2,8 +2,8 @@
 
 Each run buckets all sets by one sampled token. A bucket that is too large samples ``1 / threshold`` more tokens on
 average and is split by each of them, so two similar sets expect to stay together in at least one branch while others
-drift apart. Small buckets are compared pair by pair. There are as many runs as the target recall needs, and they
-advance side by side, so that a level of all runs is one aggregation.
+drift apart. Small buckets are compared pair by pair. There are as many runs as the target recall needs, side by side.
+Spark splits a bucket only until it fits in a task, and that task carries the recursion on without further shuffles.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visatide.llm.batches import by_groups, bytes_of, map_batches, numbers_of
+from visatide.llm.batches import by_bytes, by_groups, bytes_of, map_batches, numbers_of
 from visatide.llm.joins import join_counted
-from visatide.llm.ragged import link
+from visatide.llm.ragged import link, mix, owners_of, ranges, run_offsets
 from visatide.llm.shingles import SKETCH_TOKENS
 from visatide.operators.joins import sift
 from visatide.workspace import settle_compactly
@@ -28,6 +28,8 @@ from visatide.workspace import settle_compactly
 _CROWD_SHARE = 0.9
 _CROWD_TOKENS = 32
 
+_SETS_PER_TASK = 1 << 15
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -79,36 +81,52 @@ def candidate_cells(sets: DataFrame, similarity: Similarity, levels: int) -> Dat
 
     Gives ``cell``, ``leader`` (the cell's least id) and ``doc_id``. A set may be in several cells.
     """
-    members, small, crowds = _first_level(sets), [], []
-    for level in range(1, levels + 1):
-        is_crowd = F.lit(level == levels) | (_likeness() >= _CROWD_SHARE * similarity.threshold)
-        fate = F.when(F.count("*") <= similarity.bucket_limit, "small").when(is_crowd, "crowd").otherwise("split")
-        summary = F.count("*").alias("n"), F.min("doc_id").alias("leader"), fate.alias("fate")
-        buckets = settle_compactly(members.groupBy("path").agg(*summary).where("n > 1"))
-        placed = settle_compactly(join_counted(members, buckets, ["path"], ["doc_id"]))
-        small.append(placed.where("fate = 'small'").select("path", "doc_id", "size", "sketch"))
-        crowds.append(placed.where("fate = 'crowd'").select("path", "leader", "doc_id"))
-        if buckets.where("fate = 'split'").isEmpty():
+    # Most sets are alone with their root, so roots are counted before any sketch travels with them.
+    rooted = sets.select(F.explode("roots").alias("path"), "doc_id")
+    members, all_fit = _in_shared_buckets(rooted)
+    members = members.join(sets.select("doc_id", "size", "sketch"), "doc_id")
+
+    fitting, crowds = [], []
+    for splits_left in reversed(range(levels)):
+        members = members if all_fit else settle_compactly(members)
+        fitting.append(members.where(F.col("n") <= _SETS_PER_TASK).withColumn("splits_left", F.lit(splits_left)))
+        if all_fit:
             break
-        members = _split(placed.where("fate = 'split'"), similarity.threshold)
-    return reduce(DataFrame.union, [_compare_sketches(reduce(DataFrame.union, small), similarity), *crowds])
+        large = members.where(F.col("n") > _SETS_PER_TASK).drop("n")
+        is_crowd = F.lit(splits_left == 0) | (_likeness() >= _CROWD_SHARE * similarity.threshold)
+        summary = F.count("*").alias("n"), F.min("doc_id").alias("leader"), is_crowd.alias("crowd")
+        large = join_counted(large, settle_compactly(large.groupBy("path").agg(*summary)), ["path"], ["doc_id"])
+        crowds.append(large.where("crowd").select("path", "leader", "doc_id"))
+        members, all_fit = _in_shared_buckets(settle_compactly(_split(large.where("NOT crowd"), similarity.threshold)))
 
+    in_buckets = reduce(DataFrame.unionByName, fitting).repartition("path").sortWithinPartitions("path", "doc_id")
+    schema = "cell long, leader long, doc_id long"
+    cells = map_batches(in_buckets, lambda batch: _recurse(batch, similarity), schema, by_groups("path"))
+    return reduce(DataFrame.union, crowds, cells)
 
-def _first_level(sets: DataFrame) -> DataFrame:
-    """Most sets are alone with their root, so roots are counted before any sketch travels with them."""
-    rooted = sets.select(F.explode("roots").alias("path"), "doc_id")
-    shared = settle_compactly(rooted.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"))
-    members = join_counted(sift(rooted, shared, "path")[0], shared, ["path"], ["doc_id"])
-    return settle_compactly(members.join(sets, "doc_id").select("path", "doc_id", "size", "sketch"))
+
+def _in_shared_buckets(members: DataFrame) -> tuple[DataFrame, bool]:
+    """Keep the members whose bucket has ``n`` > 1, and say whether every bucket fits in a task."""
+    shared = settle_compactly(members.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"))
+    counted = join_counted(sift(members, shared, "path")[0], shared, ["path"], ["doc_id"])
+    return counted, shared.where(F.col("n") > _SETS_PER_TASK).isEmpty()
 
 
 def _split(members: DataFrame, threshold: float) -> DataFrame:
-    """The choices are hashes of the path, so all sets of a bucket make the same ones, in whatever task."""
-    luck = F.pmod(F.xxhash64("path"), F.lit(1 << 20)) / (1 << 20)
-    branched = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.floor(luck + 1 / threshold))))
-    position = F.pmod(F.xxhash64("path", "branch"), F.lit(SKETCH_TOKENS)).cast("int")
-    path = F.xxhash64("path", "branch", F.substring("sketch", position + 1, 1))
-    return branched.select(path.alias("path"), "doc_id", "size", "sketch")
+    def split(batch: pa.RecordBatch) -> list:
+        paths, rows = _branches(batch["path"].to_numpy(), np.arange(len(batch)), _sketches_of(batch), threshold)
+        return [paths, *batch.drop_columns("path").take(rows).columns]
+
+    schema = "path long, doc_id long, size long, sketch binary"
+    return map_batches(members.select("path", "doc_id", "size", "sketch"), split, schema, by_bytes("sketch"))
+
+
+def _branches(paths: np.ndarray, rows: np.ndarray, sketches: np.ndarray, threshold: float) -> list[np.ndarray]:
+    """Extend each path by sampled tokens. The choices are hashes of the path, so a bucket's sets all make the same."""
+    paths = paths.view(np.uint64)
+    counts = (mix(paths) / 2.0**64 + 1 / threshold).astype(np.int64)
+    choices, rows = mix(np.repeat(paths, counts) + ranges(1, counts).view(np.uint64)), np.repeat(rows, counts)
+    return [mix(choices + sketches[rows, (choices % SKETCH_TOKENS).view(np.int64)]).view(np.int64), rows]
 
 
 def _likeness() -> Column:
@@ -120,24 +138,42 @@ def _likeness() -> Column:
     return sum(F.pow(leaning, 2) for leaning in leanings) / _CROWD_TOKENS
 
 
-def _compare_sketches(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare every two sets of each small bucket. Those that are linked, directly or not, form a cell."""
-    least_agreement, threshold = similarity.least_agreement(), similarity.threshold
-
-    def cells(batch: pa.RecordBatch) -> list:
-        path, ids, sizes = numbers_of(batch, "path", "doc_id", "size")
-        sketches = bytes_of(batch["sketch"])[0].reshape(-1, SKETCH_TOKENS)
-        roots, later = np.arange(len(batch)), np.arange(len(batch))
-        for distance in range(1, len(batch)):
-            later = later[(later >= distance) & (path[later] == path[later - distance])]
-            if not len(later):
-                break
-            ratio = sizes[later] / sizes[later - distance]
-            near = later[np.minimum(ratio, 1 / ratio) >= threshold - 1e-9]
-            near = near[(sketches[near] == sketches[near - distance]).sum(axis=1, dtype=np.uint8) >= least_agreement]
-            link(roots, near, near - distance)
+def _recurse(batch: pa.RecordBatch, similarity: Similarity) -> list[np.ndarray]:
+    """Split whole buckets, level by level, until each part is small enough to compare or is a crowd."""
+    paths, ids, sizes, splits_left = numbers_of(batch, "path", "doc_id", "size", "splits_left")
+    sketches, rows, cells = _sketches_of(batch), np.arange(len(batch)), []
+    while len(rows):
+        offsets = run_offsets(paths)
+        counts, buckets = np.diff(offsets), owners_of(np.diff(offsets))
+        high_bits = np.add.reduceat(sketches[rows, :_CROWD_TOKENS] >> 7, offsets[:-1], dtype=np.int32)
+        likeness = np.mean((2 * high_bits / counts[:, None] - 1) ** 2, axis=1)[buckets]
+        is_small = counts[buckets] <= similarity.bucket_limit
+        is_split = ~is_small & (likeness < _CROWD_SHARE * similarity.threshold) & (splits_left[rows] > len(cells))
+
+        roots = np.where(is_small | is_split, np.arange(len(rows)), offsets[buckets])
+        _link_similar(roots, np.where(is_small, ranges(0, counts), 0), sizes[rows], sketches[rows], similarity)
         linked = np.bincount(roots)[roots] > 1
-        return [path[linked] ^ ids[roots[linked]], ids[roots[linked]], ids[linked]]
-
-    in_buckets = members.repartition("path").sortWithinPartitions("path", "doc_id")
-    return map_batches(in_buckets, cells, "cell long, leader long, doc_id long", by_groups("path"))
+        leaders = ids[rows[roots[linked]]]
+        cells.append([paths[linked] ^ leaders, leaders, ids[rows[linked]]])
+
+        paths, rows = _branches(paths[is_split], rows[is_split], sketches, similarity.threshold)
+        order = np.argsort(paths, kind="stable")
+        paths, rows = paths[order], rows[order]
+    return [np.concatenate(column) for column in zip(*cells)]
+
+
+def _link_similar(
+    roots: np.ndarray, before: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, similarity: Similarity
+) -> None:
+    """Compare each set with the ``before`` sets before it, and link those whose sizes and sketches allow it."""
+    later, least_agreement = np.flatnonzero(before), similarity.least_agreement()
+    for distance in range(1, before.max() + 1):
+        later = later[before[later] >= distance]
+        own, other = sizes[later], sizes[later - distance]
+        near = later[np.minimum(own, other) / np.maximum(own, other) >= similarity.threshold]
+        near = near[(sketches[near] == sketches[near - distance]).sum(axis=1, dtype=np.uint8) >= least_agreement]
+        link(roots, near, near - distance)
+
+
+def _sketches_of(batch: pa.RecordBatch) -> np.ndarray:
+    return bytes_of(batch["sketch"])[0].reshape(-1, SKETCH_TOKENS)
