@@ -222,3 +222,10 @@ def test_withheld_counts_are_estimated_better_than_by_the_midpoint(spark, tables
         error = np.mean([abs(row[3] - truth[row[:3]]) for row in subset])
         midpoint_error = np.mean([abs(10 - truth[row[:3]]) for row in subset])
         assert error < gain * midpoint_error
+
+
+def test_estimates_are_scored_on_every_small_count_that_is_printed(spark, data_root):
+    errors = queries.withheld_estimate_errors(spark, str(data_root / "sf0.01")).toArrow().to_pandas()
+    assert sorted(errors["true_count"]) == list(range(1, 20))
+    error, midpoint_error = (errors[name] @ errors["cell_count"] for name in ("mean_error", "midpoint_error"))
+    assert error < midpoint_error

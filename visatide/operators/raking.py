@@ -21,7 +21,8 @@ def rake(cells: DataFrame, margins: tuple[str, str], target: str, fitted: str, s
     factor = F.zeroifnull(F.try_divide(F.sum(target), F.sum(fitted))).alias("_factor")
 
     def scaled(rows: DataFrame, factors: DataFrame, margin: str) -> DataFrame:
-        return rows.join(factors, margin).withColumn(fitted, F.col(fitted) * F.col("_factor")).select(*cells.columns)
+        joined = rows.join(factors.hint("shuffle_hash"), margin)
+        return joined.withColumn(fitted, F.col(fitted) * F.col("_factor")).select(*cells.columns)
 
     by_last_margin = by_both = cells
     for steps_left, margin in zip(reversed(range(2 * sweeps)), margins * sweeps):

@@ -25,7 +25,7 @@ def train(pages: DataFrame, model_path: str) -> PipelineModel:
     stages = [
         StringIndexer(inputCol="reviewed_status", outputCol="label"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True),
-        LogisticRegression(regParam=_RIDGE_PENALTY / count, standardization=False, maxIter=30, tol=1e-3),
+        LogisticRegression(regParam=_RIDGE_PENALTY / count, standardization=False, maxIter=12, tol=1e-3),
     ]
     model = Pipeline(stages=stages).fit(labelled)
     model.write().overwrite().save(model_path)
