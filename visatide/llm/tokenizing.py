@@ -98,7 +98,7 @@ def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
         splitter.use_regex
         and not splitter.add_prefix_space
         and not (model.dropout or model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
-        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word or token.content.isalpha() for token in added)
         and not any(set(token.content) & set(WHITE_SPACE + _PUNCTUATION) for token in added)
         and [token for token in tokenizer.get_vocab() if _ZERO_TOKEN in token] == [_ZERO_TOKEN]
     )
