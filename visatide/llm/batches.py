@@ -27,6 +27,8 @@ def map_batches(
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in cut(batches):
             yield pa.record_batch(list(columns_of(batch)), schema=arrow_schema)
+        # The worker outlives the task, and Arrow would keep the memory of its largest batch.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(convert, schema)
 

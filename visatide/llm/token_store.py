@@ -34,7 +34,7 @@ _SEGMENTS = """
     block_starts binary, blocks binary"""
 _PARTS = "part int, part_start long, part_tokens long"
 
-_TEXT_BYTES_PER_CALL = 1 << 22
+_TEXT_BYTES_PER_CALL = 1 << 20
 _TOKENS_PER_SEGMENT = 1 << 17
 _MOST_BROADCAST_PARTS = 2_000_000
 
@@ -70,6 +70,7 @@ def write_tokens(
             segment = _segment(batch, end_id, percentile)
             yield pa.RecordBatch.from_pylist([place | segment], schema)
             place["offset"] += segment["n_tokens"]
+        pa.default_memory_pool().release_unused()
 
     in_order = docs.select(doc_id(), doc_text()).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     in_order.mapInArrow(pack, _SEGMENTS).write.mode("overwrite").options(**_ENVELOPE).parquet(f"{path}/segments")

@@ -15,8 +15,8 @@ from visatide.functions.text import WHITE_SPACE
 from visatide.llm.batches import binaries_of, bytes_of
 from visatide.llm.ragged import offsets_of
 
-# Together these bound a worker's memory of pieces to about 100 MB.
-_MOST_REMEMBERED = 680_000
+# Together these bound a worker's memory of pieces to about 50 MB.
+_MOST_REMEMBERED = 340_000
 _LONGEST_REMEMBERED_BYTES = 16
 
 _PIECES_PER_CALL = 8192
@@ -57,6 +57,7 @@ class Encoder:
         if not self._by_pieces:
             return self._tokenize(texts.to_pylist())
 
+        pa.default_memory_pool().release_unused()
         data, text_offsets = bytes_of(texts)
         piece_offsets = _piece_offsets(data, text_offsets)
         pieces = binaries_of(data, piece_offsets).dictionary_encode()
