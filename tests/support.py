@@ -12,7 +12,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from visatide.catalog import jobs, sql_statement
+from visatide.sources.files import Folder
 from visatide.sources.tables import SCHEMAS
+from visatide.workspace import shared_folder
 
 _ARROW_TYPES = {
     "long": pa.int64(),
@@ -100,6 +102,11 @@ def setting(spark, name: str, value):
         spark.conf.set(name, before)
 
 
+def settled_steps(spark) -> set[str]:
+    """Name the intermediate tables that lie in the shared folder."""
+    return {name for name in Folder(spark, shared_folder(spark)).names() if name.startswith("step-")}
+
+
 def tuples(frame) -> list[tuple]:
     """Fetch a DataFrame as plain tuples."""
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import tuples
+from tests.support import settled_steps, tuples
 from visatide.cli import build_parser, main
 
 
@@ -30,3 +30,10 @@ def test_a_job_runs_from_the_command_line(spark, tables, out):
     main(["eoi_export", tables.path, *options, "--output-dir", out, "--result", f"{out}/result"])
     assert tuples(spark.read.parquet(f"{out}/result").select("points", "eoi_count")) == [("80", 1)]
     assert [folder.name for folder in Path(out).glob("selection-*/*")] == ["eoi_01-2026_All_20260315.csv"]
+
+
+def test_a_command_keeps_its_result_and_no_intermediate_table(spark, tables, out):
+    before = settled_steps(spark)
+    main(["pool_raking", tables.put("eoi_records", [{}]), "--sweeps", "1", "--result", out])
+    assert tuples(spark.read.parquet(out)) == [("VIC", "9101", 1, 1.0)]
+    assert settled_steps(spark) == before

@@ -6,11 +6,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_same_rows, setting
+from tests.support import assert_same_rows, setting, settled_steps
 from visatide.sources.files import Folder
 from visatide.sources.sinks import write_csv
 from visatide.sources.versioned import VersionedTable
-from visatide.workspace import SHARED_FOLDER_SETTING, distil, output_folder, settle, shared_folder
+from visatide.workspace import (
+    SHARED_FOLDER_SETTING,
+    clearing_steps,
+    distil,
+    output_folder,
+    run_together,
+    settle,
+    shared_folder,
+)
 
 
 def parts(spark, *rows):
@@ -80,3 +88,13 @@ def test_distilling_leaves_one_small_table_and_what_was_there_before(spark, coal
         counts = distil(count_twice, earlier)
     assert_same_rows(counts, [(n, 2) for n in range(50)])
     assert len(set(folder.iterdir()) ^ before) == len(counts.inputFiles()) == 1 and earlier.count() == 50
+
+
+def test_a_block_that_fails_clears_the_steps_of_all_its_threads_and_no_others(spark):
+    earlier = settle(spark.range(5))
+    before = settled_steps(spark)
+    with pytest.raises(OSError, match="stopped"), clearing_steps():
+        run_together(spark, lambda: settle(earlier), lambda: distil(settle, earlier))
+        assert len(settled_steps(spark) - before) == 2
+        raise OSError("stopped")
+    assert settled_steps(spark) == before and earlier.count() == 5

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, at, land, run_sql, zipped
+from tests.support import assert_same_rows, at, land, run_sql, settled_steps, zipped
 from tests.test_extracts import line, payload
 from tests.test_programs import page, with_programs
 from tests.test_releases import FEBRUARY, JANUARY
@@ -55,6 +55,13 @@ def test_extracts_are_stored_once(spark, landing, out):
     assert set(Path(out, "lines").rglob("*")) == files
 
 
+def test_a_batch_leaves_no_intermediate_table(spark, landing, out):
+    before = settled_steps(spark)
+    land(landing, "eoi_extracts", [{"payload": payload(line(21))}])
+    assert_same_rows(extracts.ingest_extracts(spark, str(landing), out).select("eoi_count"), [(21,)])
+    assert settled_steps(spark) == before
+
+
 def test_a_correction_empties_the_old_group(spark, landing, out):
     def run():
         return eoi_counts.update_counts(spark, str(landing), out).drop("visa_type")

@@ -14,6 +14,7 @@ from visatide.catalog import jobs
 from visatide.plans.eoi.records import Selection
 from visatide.plans.releases.delivery import ROW_LIMIT
 from visatide.session import build_session, local_session
+from visatide.workspace import clearing_steps
 
 _OPTION_STYLES: dict[Any, dict[str, Any]] = {
     str: {},
@@ -55,11 +56,12 @@ def main(arguments: Sequence[str] | None = None, available: Mapping[str, Callabl
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     job, result_path, cores = available[options.pop("job")], options.pop("result"), options.pop("local_cores")
-    result = job(local_session(cores) if cores else build_session(), options.pop("data_dir"), **options)
-    if result_path:
-        result.write.parquet(result_path)
-    else:
-        result.show(truncate=60)
+    with clearing_steps():
+        result = job(local_session(cores) if cores else build_session(), options.pop("data_dir"), **options)
+        if result_path:
+            result.write.parquet(result_path)
+        else:
+            result.show(truncate=60)
 
 
 def build_parser(available: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from visatide.functions.arrays import index_of
 from visatide.plans.scrape.ragged import ROW, header_titles, titled_rows
 from visatide.sources.sinks import write_table
-from visatide.workspace import output_folder, run_together, settle
+from visatide.workspace import run_together, settle
 
 NAMES_PER_GROUP = 400
 
@@ -37,8 +37,7 @@ def write_stacked(rows: DataFrame, path: str, main_titles: Sequence[str] = ()) -
         return F.when(title.isin(*main_titles), 0).otherwise(F.pmod(F.hash(title), F.lit(groups)))
 
     own_groups = F.array_distinct(F.array_append(F.transform(F.array_compact("titles"), group_of), 0))
-    dealt = titled_rows(rows).withColumn(_GROUP, F.explode(own_groups))
-    by_group = write_table(dealt, output_folder(spark, None, "step"), [_GROUP])
+    by_group = settle(titled_rows(rows).withColumn(_GROUP, F.explode(own_groups)), folder_by=_GROUP)
 
     def write_group(group: int) -> DataFrame:
         found = sorted(row["title"] for row in titles.where(group_of(F.col("title")) == group).collect())

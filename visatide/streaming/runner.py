@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from visatide.sources.files import Folder
 from visatide.sources.tables import SCHEMAS
-from visatide.workspace import run_together
+from visatide.workspace import clearing_steps, run_together
 
 BYTES_PER_BATCH = 1 << 40
 
@@ -31,16 +31,22 @@ def drain(stream: DataFrame, store_dir: str, apply: Callable[[DataFrame, int], N
     """Pass everything that has landed since the last run to ``apply``, batch by batch, and stop.
 
     If nothing has ever landed, ``apply`` gets an empty batch, so that the store's tables exist all the same.
+    A batch's intermediate tables are removed as soon as it ends.
     """
+
+    def apply_and_clear(batch: DataFrame, batch_id: int) -> None:
+        with clearing_steps():
+            apply(batch, batch_id)
+
     spark, progress = stream.sparkSession, f"{store_dir}/progress"
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress).trigger(availableNow=True)
-    query = writer.foreachBatch(apply).start()
+    query = writer.foreachBatch(apply_and_clear).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if not Folder(spark, f"{progress}/commits").names():
-        apply(spark.createDataFrame([], stream.schema), -1)
+        apply_and_clear(spark.createDataFrame([], stream.schema), -1)
 
 
 def replay(

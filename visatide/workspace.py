@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import ContextVar
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,7 +22,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _COALESCING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 _ROWS_PER_FILE = 1 << 17
 
-_own_steps: ContextVar[list[str]] = ContextVar("own_steps")
+_own_steps: ContextVar[list[Folder]] = ContextVar("own_steps")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,15 +45,15 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, folder_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for results that are costly and read several times.
 
     This writes a table instead of a checkpoint. A table can be read column by column, and it has its true size,
     whereas a checkpoint inherits an estimate that every join of a loop multiplies until planning stalls.
     """
     path = output_folder(rows.sparkSession, None, "step")
-    _own_steps.get([]).append(path)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    _own_steps.get([]).append(Folder(rows.sparkSession, path))
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, partitionBy=folder_by)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
@@ -71,18 +72,24 @@ def settle_compactly(rows: DataFrame) -> DataFrame:
         held.unpersist()
 
 
-def distil(compute: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
-    """Settle the result of ``compute(*arguments)``, and then remove the tables that it settled on its way there."""
-    steps: list[str] = []
+@contextmanager
+def clearing_steps() -> Iterator[None]:
+    """Remove the tables that a block settles when it ends, well or badly. It must have stored its results by then."""
+    steps: list[Folder] = []
     token = _own_steps.set(steps)
     try:
-        rows = compute(*arguments)
+        yield
     finally:
         _own_steps.reset(token)
-    result = settle_compactly(rows)
-    for path in steps:
-        Folder(rows.sparkSession, path).remove()
-    return result
+        for step in steps:
+            step.remove()
+
+
+def distil(compute: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Settle the result of ``compute(*arguments)``, and then remove the tables that it settled on its way there."""
+    outside = copy_context()
+    with clearing_steps():
+        return outside.run(settle_compactly, compute(*arguments))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -91,5 +98,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Every action runs to its end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
