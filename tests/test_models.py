@@ -15,6 +15,7 @@ from visatide.catalog import sql_statement
 from visatide.plans.models import invitations, page_status, queries
 from visatide.plans.pool import sketches
 from visatide.plans.pool.queries import approx_pool_size
+from visatide.sources.sinks import write_report
 
 DATED = f"({sql_statement('dated_records')})"
 
@@ -84,6 +85,12 @@ def test_invitations_are_ranked_and_calibrated_on_later_months(spark, sample_dir
     assert_same_rows(queries.invitation_likelihood(spark, sample_dir, saved_model=saved), tuples(scored))
 
 
+def test_a_model_scores_in_a_session_that_has_counted_findings(spark, tables, out):
+    write_report(spark.range(1), out, "findings")
+    folder = tables.put("eoi_records", [{"as_at_month": "12/2025"}, {"as_at_month": "01/2026"}])
+    assert_same_rows(queries.invitation_likelihood(spark, folder).select("probability"), [(0.5,)])
+
+
 def test_invitations_are_learned_from_earlier_months_only(spark, tables):
     rows = []
     for year, lucky_points in ((2024, "95"), (2025, "65")):

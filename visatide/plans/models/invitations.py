@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from visatide.functions.months import first_day
 from visatide.functions.text import blank_to_null
 from visatide.plans.eoi.records import INVITED, SUBMITTED, points_score
+from visatide.plans.models.fitting import fit_and_save
 from visatide.plans.pool.movement import monthly_steps
 from visatide.workspace import settle
 
@@ -47,9 +48,7 @@ def train(known: DataFrame, model_path: str) -> PipelineModel:
     regression = LogisticRegression(
         weightCol="weight", regParam=_RIDGE_PENALTY / total_weight, standardization=False, maxIter=40, tol=1e-5
     )
-    model = Pipeline(stages=[hasher, regression]).fit(weighted)
-    model.write().overwrite().save(model_path)
-    return model
+    return fit_and_save(Pipeline(stages=[hasher, regression]), weighted, model_path)
 
 
 def score(model: PipelineModel | str, waiting: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visatide.functions.markup import page_text
+from visatide.plans.models.fitting import fit_and_save
 from visatide.workspace import settle
 
 # Every word counts, however rare. Hashing fixes the model's size without a vocabulary.
@@ -27,9 +28,7 @@ def train(pages: DataFrame, model_path: str) -> PipelineModel:
         HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True),
         LogisticRegression(regParam=_RIDGE_PENALTY / count, standardization=False, maxIter=12, tol=1e-3),
     ]
-    model = Pipeline(stages=stages).fit(labelled)
-    model.write().overwrite().save(model_path)
-    return model
+    return fit_and_save(Pipeline(stages=stages), labelled, model_path)
 
 
 def predict(model: PipelineModel | str, pages: DataFrame) -> DataFrame:
