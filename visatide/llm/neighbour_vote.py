@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visatide.llm.batches import binaries_of, by_bytes, bytes_of, map_batches
+from visatide.llm.batches import binaries_of, by_bytes, bytes_of, map_batches, map_stream
 from visatide.llm.columns import doc_id, doc_text, identified
 from visatide.llm.ragged import mix, owners_of, range_hashes, ranges
 from visatide.llm.shared import built_on_workers
@@ -140,7 +140,7 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
         yield pa.record_batch({"term": np.arange(_TERMS), "having": having})
 
     having = np.zeros(_TERMS)
-    counted = docs.select(doc_text()).mapInArrow(count, "term long, having long").groupBy("term").sum("having")
+    counted = map_stream(docs.select(doc_text()), count, "term long, having long").groupBy("term").sum("having")
     for term, documents in counted.collect():
         having[term] = documents
     return (1 + np.log((1 + docs.count()) / (1 + having))).astype(np.float32)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from visatide.llm.batches import binaries_of, by_bytes, bytes_of, map_batches
+from visatide.llm.batches import binaries_of, by_bytes, bytes_of, map_batches, map_stream
 from visatide.llm.columns import doc_id, doc_text
 from visatide.llm.pfor import PERCENTILE, decode, encode
 from visatide.llm.ragged import offsets_of
@@ -70,10 +70,9 @@ def write_tokens(
             segment = _segment(batch, end_id, percentile)
             yield pa.RecordBatch.from_pylist([place | segment], schema)
             place["offset"] += segment["n_tokens"]
-        pa.default_memory_pool().release_unused()
 
     in_order = docs.select(doc_id(), doc_text()).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    in_order.mapInArrow(pack, _SEGMENTS).write.mode("overwrite").options(**_ENVELOPE).parquet(f"{path}/segments")
+    map_stream(in_order, pack, _SEGMENTS).write.mode("overwrite").options(**_ENVELOPE).parquet(f"{path}/segments")
 
     sizes = _stored(spark, path, "segments", _SEGMENTS).groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
     start = F.sum("part_tokens").over(Window.orderBy("part")) - F.col("part_tokens")
