@@ -104,7 +104,7 @@ def test_components_of_a_chain_a_star_and_pairs(spark, edges_per_batch):
     assert_same_rows(components, [(list(range(200)),), (list(range(1000, 1100)),), ([2000, 2001],)])
 
 
-def test_raking_by_factors_equals_scaling_every_cell(spark):
+def test_raking_equals_scaling_every_cell_in_a_loop(spark):
     draw = random.Random(4)
     pairs = [(a, b) for a in range(4) for b in range(9) if a != b]
     rows = [(a, b, 0 if a == 0 else draw.randrange(9), draw.randrange(1, 9)) for a, b in pairs]

@@ -2,34 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visatide.workspace import settle
 
-_STEPS_PER_PLAN = 6
+_STEPS_PER_PLAN = 10
 
 
 def rake(cells: DataFrame, margins: tuple[str, str], target: str, fitted: str, sweeps: int) -> DataFrame:
     """Scale the column ``fitted`` so that its totals approach those of ``target`` along both margins.
 
-    ``cells`` has one row per pair of non-null margin values. Each sweep matches the first margin, then the second;
-    cells that add up to 0 stay 0. A fitted cell is its first value times a factor for each margin, and one margin's
-    factors follow from the other's alone. So the cells never change, and each step is a join and an aggregation.
+    Each sweep matches the first margin, then the second; cells that add up to 0 stay 0. ``cells`` is already
+    aggregated to one row per pair of margin values, so a window holds no more rows than the other margin has values,
+    however many records lie behind it.
     """
-    cells = settle(cells.withColumn(fitted, F.col(fitted).cast("double")).hint("rebalance"))
-    factor = F.zeroifnull(F.try_divide(F.sum(target), F.sum(fitted))).alias("_factor")
-
-    def scaled(rows: DataFrame, factors: DataFrame, margin: str) -> DataFrame:
-        joined = rows.join(factors.hint("shuffle_hash"), margin)
-        return joined.withColumn(fitted, F.col(fitted) * F.col("_factor")).select(*cells.columns)
-
-    by_last_margin = by_both = cells
-    for steps_left, margin in zip(reversed(range(2 * sweeps)), margins * sweeps):
-        factors = by_last_margin.groupBy(margin).agg(factor)
-        # Storing keeps plans short. It includes the last factors but one, which the result reads twice.
-        factors = settle(factors) if steps_left % _STEPS_PER_PLAN == 1 else factors
-        if not steps_left:
-            by_both = scaled(by_last_margin, factors, margin)
-        by_last_margin = scaled(cells, factors, margin)
-    return by_both
+    cells = cells.withColumn(fitted, F.col(fitted).cast("double"))
+    for step, margin in enumerate(margins * sweeps):
+        if step % _STEPS_PER_PLAN == 0:
+            cells = settle(cells)
+        line = Window.partitionBy(margin)
+        factor = F.zeroifnull(F.try_divide(F.sum(target).over(line), F.sum(fitted).over(line)))
+        cells = cells.withColumn(fitted, F.col(fitted) * factor)
+    return cells
