@@ -17,7 +17,7 @@ from visatide.llm.near_duplicates import drop_near_duplicates
 from visatide.llm.tables import read_corpus_table
 from visatide.llm.token_store import audit_tokens, write_tokens
 from visatide.sources.sinks import write_table
-from visatide.workspace import output_folder
+from visatide.workspace import clearing_steps, output_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,13 +59,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each one's result as Parquet and reading it back for the next.
 
-    The output folder gets a subfolder for each stage, and the packed tokens in ``token_store``.
+    The output folder gets a subfolder for each stage, and the packed tokens in ``token_store``. A stage's
+    intermediate tables are removed once its result is written.
     """
     folder = output_folder(spark, output_dir, "pipeline")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         options = {"store": f"{folder}/token_store"} if stage is tokens else {}
-        docs = write_table(stage(spark, docs, sf_dir, **options), f"{folder}/{name}")
+        with clearing_steps():
+            docs = write_table(stage(spark, docs, sf_dir, **options), f"{folder}/{name}")
     return docs
 
 

@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tests.llm.corpus import documents, ids_of, text_of
-from tests.support import tuples
+from tests.support import settled_steps, tuples
 from visatide.llm.token_store import read_tokens
 
 EXAM = text_of("exam", 30)
@@ -21,7 +21,9 @@ def test_every_stage_takes_effect(spark, tmp_path, out):
     poor = [(50, None), (51, ""), (52, "spam " * 99), (None, text_of("no id"))]
     copies = [(60, text_of(1, 100), "large"), (61, text_of(2, 101), "large"), clean[3]]
     leaked = [(70, f"{text_of(70)} {EXAM}", "large")]
+    steps = settled_steps(spark)
     result = tuples(corpus_pipeline.run(spark, folder_of(spark, tmp_path, clean + poor + copies + leaked), out))
+    assert settled_steps(spark) == steps
 
     kept = {name: ids_of(spark.read.parquet(f"{out}/{name}")) for name, _ in corpus_pipeline.STAGES[:-1]}
     assert kept["quality_rules"] == sorted([*range(42), 3, 60, 61, 70])
