@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,38 @@ def is_within(a: str, b: str, edits: int) -> bool:
     return any(is_within(a[same + i :], b[same + j :], edits - 1) for i, j in ((1, 1), (0, 1), (1, 0)))
 
 
+def is_within_many(a: str, b: str, edits: int) -> bool:
+    """Follow how far into ``a`` each diagonal gets with one more edit, where trying all edits would take too long."""
+    if not any(a[n * len(a) // (edits + 1) : (n + 1) * len(a) // (edits + 1)] in b for n in range(edits + 1)):
+        return False
+    reached = {0: -1}
+    for used in range(edits + 1):
+        before, reached = reached, {}
+        for shift in range(max(-used, -len(a)), min(used, len(b)) + 1):
+            if abs(len(b) - len(a) - shift) <= edits - used:
+                i = max(before.get(shift, -2) + 1, before.get(shift + 1, -2) + 1, before.get(shift - 1, -1))
+                i = min(i, end := min(len(a), len(b) - shift))
+                while i < end and a[i] == b[i + shift]:
+                    i += 1
+                reached[shift] = i
+        if reached.get(len(b) - len(a)) == len(a):
+            return True
+    return False
+
+
 def cut_by_hand(texts: dict, tolerance: Tolerance = Tolerance()) -> dict:
+    def allowed(length):
+        return min(length // tolerance.chars_per_edit, length if tolerance.most_edits is None else tolerance.most_edits)
+
     def is_near(a, b):
-        return is_within(a, b, min(tolerance.most_edits, min(len(a), len(b)) // tolerance.chars_per_edit))
+        edits = allowed(min(len(a), len(b)))
+        return (is_within if edits <= 3 else is_within_many)(a, b, edits)
 
     seen, result = {}, {}
     for key in sorted(texts):
         exact, near, kept = [], [], []
         for number, line in enumerate((texts[key] or "").split("\n")):
-            lengths = range(len(line) - tolerance.most_edits, len(line) + tolerance.most_edits + 1)
+            lengths = range(len(line) - allowed(len(line)), len(line) + allowed(len(line)) + 1)
             if words(line) and line in seen.get(len(line), ()):
                 exact.append(number)
             elif words(line) and any(is_near(line, other) for length in lengths for other in seen.get(length, ())):
@@ -83,6 +107,31 @@ def test_edits_anywhere_and_a_hot_segment(spark, monkeypatch, tolerance):
     assert found == cut_by_hand(texts, tolerance)
 
 
+def test_the_allowed_edits_grow_with_the_line(spark):
+    # Made-up lines, corrupted on purpose at evenly spread places: up to the limit, and once more.
+    texts, expected = [], []
+    for length, replaced, excess in product((16, 47, 48, 162, 495, 496, 572, 5000), (0, 1), (0, 1)):
+        for order in (1, -1):
+            line, edits = text_of(len(texts), length)[:length], length // 16 + excess
+            places = {n * length // edits for n in range(edits)}
+            copy = "".join("#" + char[replaced:] if i in places else char for i, char in enumerate(line))
+            texts.append("\n".join([line, copy][::order]))
+            expected.append([] if excess else [1])
+    found = outcomes(remove_duplicate_lines(documents(spark, enumerate(texts))))
+    assert [found[key][1] for key in range(len(texts))] == expected
+
+
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(chars_per_edit=2)], ids=["usual", "loosest"])
+def test_long_and_repetitive_lines_agree_with_all_pairs(spark, monkeypatch, tolerance):
+    monkeypatch.setattr(line_dedup, "_CHARS_PER_BLOCK", 2000)
+    chance, per_edit = random.Random(2), tolerance.chars_per_edit
+    # Made-up lines, corrupted on purpose.
+    originals = [(text_of(n, chance.choice([1, 200])) * 300)[: chance.randint(1, 50 * per_edit)] for n in range(40)]
+    lines = [edited(chance, line, chance.randint(0, len(line) // per_edit + 1)) for line in originals * 4]
+    texts = dict(enumerate(lines))
+    assert outcomes(remove_duplicate_lines(documents(spark, texts.items()), tolerance)) == cut_by_hand(texts, tolerance)
+
+
 def test_odd_rows(spark):
     long = text_of(1, 40_000)
     texts = {1: None, 2: "", 3: "Yes.\n\n \nYes.\nYes!\n", 4: "\n \nYes.", 5: "alone", 6: f"{long}\n{'-' * 60}"}

@@ -5,10 +5,17 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from visatide.llm.batches import bytes_of
 from visatide.llm.ragged import match_lengths, offsets_of
 
+# The band of this many edits to either side, and its carry, fit in a signed 64-bit word.
+_EDITS_PER_WORD = 30
+
+# Fewer pairs are faster one by one than as arrays.
+_LEAST_PAIRS_AT_ONCE = 64
+
 
 class Lines:
     """Texts as one array of ``points``, with their ``starts`` and ``lengths``."""
@@ -25,7 +32,14 @@ class Lines:
         head = match_lengths(self.points, a_starts, b_starts, shorter)
         tail = match_lengths(self.points, a_starts + a_lengths - 1, b_starts + b_lengths - 1, shorter - head, -1)
         surplus, columns = a_lengths - b_lengths, b_lengths - head - tail
-        return _banded_distances(self.points, a_starts + head, b_starts + head, surplus, columns, limits) <= limits
+        a_starts, b_starts, narrow = a_starts + head, b_starts + head, np.minimum(limits, _EDITS_PER_WORD)
+        if len(a) < _LEAST_PAIRS_AT_ONCE:
+            narrow = np.zeros_like(narrow)
+        within = _banded_distances(self.points, a_starts, b_starts, surplus, columns, narrow) <= narrow
+        for pair in np.flatnonzero(~within & (limits > narrow) & (np.abs(surplus) <= limits)):
+            a_rest = self.points[a_starts[pair] :][: columns[pair] + surplus[pair]]
+            within[pair] = _within_wide_band(a_rest, self.points[b_starts[pair] :][: columns[pair]], int(limits[pair]))
+        return within
 
 
 def _banded_distances(
@@ -42,9 +56,10 @@ def _banded_distances(
     going = np.flatnonzero((distances <= limits) & (columns > 0))
     falls = np.full(len(going), (1 << reach) - 1)
     rises, column = band ^ falls, 0
+    windows = sliding_window_view(np.pad(points, (reach, 128)), 64)
     while len(going):
-        character, top = points[b[going] + column], a[going] + column - reach
-        equal = sum((points.take(top + bit, mode="clip") == character) * (1 << bit) for bit in range(2 * reach + 1))
+        same = windows[a[going] + column] == points[b[going] + column, None]
+        equal = np.packbits(same, bitorder="little").view("<i8") & band
         level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
         across_up, across_down = falls | ~(level | rises), level & rises
         rises, falls = (across_down | ~(level >> 1 | across_up)) & band, level >> 1 & across_up
@@ -53,3 +68,22 @@ def _banded_distances(
         still = (distances[going] <= limits[going]) & (column < columns[going])
         going, rises, falls = going[still], rises[still], falls[still]
     return distances
+
+
+def _within_wide_band(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
+    """Run the same recurrence for one pair on Python's integers, which hold a band of any width."""
+    places = {
+        point: int.from_bytes(np.packbits(a == point, bitorder="little").tobytes(), "little") << limit
+        for point in set(a.tolist())
+    }
+    band, falls = (1 << 2 * limit + 1) - 1, (1 << limit) - 1
+    rises, diagonal, distance = band ^ falls, 1 << limit + len(a) - len(b), abs(len(a) - len(b))
+    for column, point in enumerate(b.tolist()):
+        equal = places.get(point, 0) >> column & band
+        level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+        across_up, across_down = falls | ~(level | rises), level & rises
+        rises, falls = (across_down | ~(level >> 1 | across_up)) & band, level >> 1 & across_up
+        distance += not level & diagonal
+        if distance > limit:
+            break
+    return distance <= limit

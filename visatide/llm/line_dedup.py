@@ -8,21 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visatide.functions.arrays import bind, tabulate
-from visatide.llm.batches import by_groups, map_batches, numbers_of
+from visatide.llm.batches import by_groups, map_batches
 from visatide.llm.columns import WORD, each_below, identified
-from visatide.llm.edit_distance import Lines
 from visatide.llm.joins import join_counted, with_findings
-from visatide.llm.ragged import ranges, run_offsets
-from visatide.llm.segment_join import shared_segments
+from visatide.llm.ragged import run_offsets
+from visatide.llm.segment_join import match_earlier
 from visatide.llm.segments import Tolerance
 from visatide.operators.joins import sift
 from visatide.workspace import distil, settle, settle_compactly
 
 KINDS = ("exact_lines", "near_lines")
 
-_LINES_PER_BLOCK = 1024
-_CHARS_PER_BLOCK = 1 << 21
-_PAIRS_PER_WAVE = 1 << 17
+_LINES_PER_BLOCK = 1 << 18
+_CHARS_PER_BLOCK = 1 << 25
 
 _PLACE = ["doc_id", "line_no"]
 
@@ -53,78 +51,55 @@ def remove_duplicate_lines(docs: DataFrame, tolerance: Tolerance = Tolerance())
 
 def _repeats(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(WORD)).withColumn("line_hash", F.xxhash64("line"))
-    places = settle(lines.select("line_hash", F.xxhash64(F.lit(1), "line").alias("check"), *_PLACE))
+    lines = lines.where(F.col("line").rlike(WORD))
+    lines = lines.withColumns({"line_hash": F.xxhash64("line"), "length": F.length("line")})
+    places = settle(lines.select("line_hash", F.xxhash64(F.lit(1), "line").alias("check"), "length", *_PLACE))
+    recurring = settle_compactly(places.groupBy("line_hash").count().where("count > 1"))
 
-    exact = _exact_repeats(places).toDF("doc_id", "exact_lines")
-    near = _near_repeats(lines, places.count(), tolerance).toDF("doc_id", "near_lines")
+    exact = _exact_repeats(sift(places, recurring, "line_hash")[0]).toDF("doc_id", "exact_lines")
+    near = _near_repeats(lines, places, recurring, tolerance).toDF("doc_id", "near_lines")
     by_document = exact.unionByName(near, allowMissingColumns=True).groupBy("doc_id")
     return by_document.agg(*(F.sort_array(F.collect_set(kind)).alias(kind) for kind in KINDS))
 
 
-def _exact_repeats(places: DataFrame) -> DataFrame:
+def _exact_repeats(recurring: DataFrame) -> DataFrame:
     """Lines are equal if two hashes, of 128 bits together, are. Only lines whose first hash recurs are looked at."""
     place, keys = F.struct(*_PLACE), ["line_hash", "check"]
-    recurring = sift(places, settle_compactly(places.groupBy("line_hash").count().where("count > 1")), "line_hash")[0]
     firsts = recurring.groupBy(*keys).agg(F.count("*").alias("n"), F.min(place).alias("first"))
     repeats = join_counted(recurring, settle_compactly(firsts.where("n > 1")), keys, _PLACE)
     return repeats.where(place != F.col("first")).select(*_PLACE)
 
 
-def _near_repeats(lines: DataFrame, count: int, tolerance: Tolerance) -> DataFrame:
-    """Compare the first occurrences of the lines that share a key.
+def _near_repeats(lines: DataFrame, places: DataFrame, recurring: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Search the first occurrences of the lines, band by band of their lengths.
 
-    A key with many lines is cut into blocks. Near copies find a match in their own block; only the lines that do
-    not are then sent to the key's other blocks.
+    A band is cut into two or more blocks of bounded size, and every two of them form a tile that one task searches.
+    So the work on a band that outgrows one tile rises with the square of its blocks.
     """
-    shared = settle_compactly(shared_segments(lines.select("line_hash", "line"), count, tolerance))
-    firsts = sift(lines, shared, "line_hash")[0].groupBy("line_hash", "line").agg(F.min(F.struct(*_PLACE)).alias("at"))
-    suspects = settle_compactly(firsts.select("line_hash", "line", "at.*").join(shared, "line_hash"))
-    sizes = settle_compactly(_key_sizes(suspects).where("n > 1 AND has_indexed"))
-    sized = join_counted(suspects, sizes, ["key"], ["line_hash"]).withColumn("block", F.pmod("line_hash", "blocks"))
-    matched = settle_compactly(_compare(sized.withColumn("seeks", F.lit(True)), ["key", "block"], tolerance))
-    if sizes.where("blocks > 1").isEmpty():
-        return matched
-
-    crowded = settle_compactly(sized.where("blocks > 1").drop("n"))
-    seekers = settle_compactly(crowded.join(matched, _PLACE, "left_anti"))
-    parties = _key_sizes(seekers).selectExpr("key", "blocks AS parties").join(sizes.select("key", "n"), "key")
-    parties = settle_compactly(parties)
-    visitors, hosts = (join_counted(rows, parties, ["key"], ["line_hash"]) for rows in (seekers, crowded))
-    visitors = visitors.withColumns({"party": F.pmod("line_hash", "parties"), "seeks": F.lit(True)})
-    seated = visitors.withColumn("block", each_below("blocks")).unionByName(
-        hosts.withColumn("party", each_below("parties")).withColumn("seeks", F.lit(False))
-    )
-    return matched.union(_compare(seated, ["key", "block", "party"], tolerance))
-
-
-def _key_sizes(suspects: DataFrame) -> DataFrame:
-    blocks = F.ceil(F.greatest(F.count("*") / _LINES_PER_BLOCK, F.sum(F.length("line")) / _CHARS_PER_BLOCK))
-    sizes = suspects.groupBy("key").agg(F.count("*"), blocks, F.bool_or("indexed"))
-    return sizes.toDF("key", "n", "blocks", "has_indexed")
-
-
-def _compare(seated: DataFrame, tile: list[str], tolerance: Tolerance) -> DataFrame:
-    """Give the places of the lines that seek an earlier match in their tile and find one."""
-    in_tiles = seated.select(F.xxhash64(*tile).alias("tile"), "seeks", "indexed", *_PLACE, "line").repartition("tile")
-    # A line that is in its tile twice must not find itself, so the seeking one comes first.
-    in_order = in_tiles.sortWithinPartitions("tile", *_PLACE, F.desc("seeks"))
-    return map_batches(in_order, lambda batch: _verify(batch, tolerance), "doc_id long, line_no int", by_groups("tile"))
-
-
-def _verify(batch: pa.RecordBatch, tolerance: Tolerance) -> list:
-    """Each line looks back over its tile in growing waves and stops at its first match, so near copies cost little."""
-    lines, (tiles, seeks, indexed) = Lines(batch["line"]), numbers_of(batch, "tile", "seeks", "indexed")
-    before = ranges(0, np.diff(run_offsets(tiles)))
-    matched, seeking, seen = np.zeros(len(batch), bool), np.flatnonzero(seeks & (before > 0)), 0
-    while len(seeking):
-        reach = max(min(seen, _PAIRS_PER_WAVE // len(seeking)), 1)
-        counts = np.minimum(before[seeking] - seen, reach)
-        later = np.repeat(seeking, counts)
-        earlier = later - ranges(seen + 1, counts)
-        later, earlier = (rows[indexed[later] | indexed[earlier]] for rows in (later, earlier))
-        limits = tolerance.edits(np.minimum(lines.lengths[later], lines.lengths[earlier]))
-        matched[later[lines.within(later, earlier, limits)]] = True
-        seen += reach
-        seeking = seeking[~matched[seeking] & (before[seeking] > seen)]
-    return batch.select(_PLACE).filter(matched).columns
+    repeated, single = sift(lines, recurring, "line_hash")
+    firsts = repeated.groupBy("line", "length").agg(F.min(F.struct(*_PLACE)).alias("at"))
+    distinct = firsts.select("line", "length", "at.*").union(single.select("line", "length", *_PLACE))
+
+    blocks = F.ceil(F.greatest(F.count("*") / _LINES_PER_BLOCK, F.sum("length") / _CHARS_PER_BLOCK, F.lit(2)))
+    lengths = places.select("line_hash", "length").distinct()
+    sizes = settle_compactly(_in_bands(lengths, tolerance).groupBy("band").agg(blocks.alias("blocks")))
+    own = F.pmod(F.xxhash64(*_PLACE), "blocks")
+    seated = _in_bands(distinct, tolerance).join(F.broadcast(sizes), "band").withColumn("other", each_below("blocks"))
+    tile = F.xxhash64("band", F.least(own, "other"), F.greatest(own, "other"))
+    in_tiles = seated.where(own != F.col("other")).select(tile.alias("tile"), *_PLACE, "line").repartition("tile")
+
+    def search(batch: pa.RecordBatch) -> list:
+        offsets = run_offsets(batch["tile"].to_numpy())
+        matched = [match_earlier(batch["line"][start:end], tolerance) for start, end in zip(offsets[:-1], offsets[1:])]
+        return batch.select(_PLACE).filter(np.concatenate(matched)).columns
+
+    in_order = in_tiles.sortWithinPartitions("tile", *_PLACE)
+    return map_batches(in_order, search, "doc_id long, line_no int", by_groups("tile"))
+
+
+def _in_bands(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Put each line that allows an edit in the ``band`` of its length, and in that of the shortest it can match."""
+    length, per_edit = F.col("length"), tolerance.chars_per_edit
+    shortest = length - F.floor(length / (per_edit + 1))
+    bands = F.sequence(*(F.floor(F.log(1 + 2 / per_edit, end)) for end in (shortest, length)))
+    return lines.where(length >= per_edit).withColumn("band", F.explode(bands))

@@ -62,7 +62,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut out every line that an earlier line of the corpus has already, exactly or within two edits."""
+    """Cut out every line that an earlier line has already, exactly or within one edit per 16 characters."""
     cut = remove_duplicate_lines(read_corpus_table(spark, data_dir))
     return cut.select(
         "doc_id",

@@ -1,81 +1,108 @@
-"""Finding the lines whose probes meet another line's segment, without shuffling any text.
-
-A line has a dozen keys, and nearly all of them meet nothing. As rows they would outweigh the corpus, so each batch
-packs its keys into one binary value per bucket, twelve bytes to a key.
-"""
+"""Finding, among the lines that one task holds, those within the tolerance of an earlier one."""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
 
-from visatide.llm.batches import binaries_of, by_bytes, bytes_of, map_batches
+from visatide.llm.batches import by_bytes
 from visatide.llm.edit_distance import Lines
-from visatide.llm.ragged import run_offsets
-from visatide.llm.segments import Tolerance, segment_keys
-
-_ENTRIES_PER_BUCKET = 1 << 18
-_BATCH_BYTES = 1 << 22
-
-# A key is a bucket in the high half and a tag in the low half. The tag's last bit says that the line is indexed.
-_ENTRY = np.dtype([("tag", "<u4"), ("line_hash", "<i8")])
-
-
-def shared_segments(lines: DataFrame, count: int, tolerance: Tolerance) -> DataFrame:
-    """Give once each ``key`` and ``line_hash`` that may meet another of the ``count`` lines, and if it is ``indexed``.
-
-    A batch passes on at once the keys that several of its own lines have, and sends only one entry per key to the
-    bucket, so a hot key does not overfill it. A key that is shared by chance only adds a candidate.
-    """
-    entries = count * len(list(tolerance.probes(tolerance.most_edits)))
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil(entries / _ENTRIES_PER_BUCKET), 4 * partitions)
-
-    def pack(batch: pa.RecordBatch) -> list:
-        keys, line_hashes = _sorted_entries(*_entries(batch, tolerance, buckets))
-        runs = run_offsets(keys >> 1)
-        is_shared = np.repeat(np.diff(runs) > 1, np.diff(runs))
-        sent = _packets(keys[runs[1:] - 1], line_hashes[runs[1:] - 1], lane=0)
-        passed = _packets(keys[is_shared], line_hashes[is_shared], lane=int(line_hashes.sum()) | 1)
-        return pa.concat_batches([sent, passed]).columns
-
-    def meet(packets: pa.Table) -> pa.Table:
-        entries = bytes_of(packets["entries"].combine_chunks())[0].view(_ENTRY)
-        keys = packets["bucket"][0].as_py() << 32 | entries["tag"].astype(np.int64)
-        keys, line_hashes = _sorted_entries(keys, entries["line_hash"])
-        runs = run_offsets(keys >> 1)
-        is_met = (np.diff(runs) > 1) & (keys[runs[1:] - 1] & 1 == 1) | bool(packets["lane"][0].as_py())
-        met = np.repeat(is_met, np.diff(runs))
-        return pa.table({"key": keys[met] >> 1, "indexed": keys[met] & 1 == 1, "line_hash": line_hashes[met]})
-
-    packets = map_batches(lines, pack, "bucket long, lane long, entries binary", by_bytes("line", _BATCH_BYTES))
-    met = packets.groupBy("bucket", "lane").applyInArrow(meet, "key long, indexed boolean, line_hash long")
-    return met.groupBy("key", "line_hash").agg(F.bool_or("indexed").alias("indexed"))
-
-
-def _entries(batch: pa.RecordBatch, tolerance: Tolerance, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    rows, hashes, indexed = segment_keys(Lines(batch["line"]), tolerance)
-    keys = (hashes >> 32) % buckets << 32 | hashes & 0xFFFFFFFE | indexed
-    return keys.astype(np.int64), batch["line_hash"].to_numpy()[rows]
-
-
-def _sorted_entries(keys: np.ndarray, line_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort entries by key, so that a key's indexed entries come last, and drop repeated ones."""
-    order = np.lexsort([line_hashes, keys])
-    keys, line_hashes = keys[order], line_hashes[order]
-    is_new = np.ones(len(keys), bool)
-    is_new[1:] = (keys[1:] != keys[:-1]) | (line_hashes[1:] != line_hashes[:-1])
-    return keys[is_new], line_hashes[is_new]
-
-
-def _packets(keys: np.ndarray, line_hashes: np.ndarray, lane: int) -> pa.RecordBatch:
-    """Pack sorted entries by bucket. Lane 0 is the bucket proper; any other holds entries that one batch passes on."""
-    entries = np.empty(len(keys), _ENTRY)
-    entries["tag"], entries["line_hash"] = keys & 0xFFFFFFFF, line_hashes
-    offsets = run_offsets(keys >> 32)
-    buckets, packed = keys[offsets[:-1]] >> 32, binaries_of(entries, offsets)
-    return pa.record_batch({"bucket": buckets, "lane": np.full_like(buckets, lane), "entries": packed})
+from visatide.llm.ragged import ranges, run_offsets
+from visatide.llm.segments import SegmentIndex, Tolerance
+
+_PAIRS_PER_WAVE = 1 << 17
+_PAIRS_PER_SCREENING = 1 << 10
+
+
+def match_earlier(texts: pa.Array, tolerance: Tolerance) -> np.ndarray:
+    """Flag the lines that match one before them. None may be empty, and lines of like length cost least."""
+    search = _Search(texts, tolerance)
+    first, hits = 0, []
+    for lines in _in_parts(texts):
+        hits.append(search.index.probe(lines, first))
+        first += len(lines.lengths)
+        if first == len(texts) or sum(found.shape[1] for found in hits) >= _PAIRS_PER_WAVE:
+            search.look_back(*np.hstack(hits))
+            hits = []
+    return search.matched
+
+
+def _in_parts(texts: pa.Array) -> Iterator[Lines]:
+    return (Lines(part["text"]) for part in by_bytes()([pa.record_batch({"text": texts})]))
+
+
+def _bigram_counts(lines: Lines) -> np.ndarray:
+    """Count each line's pairs of neighbouring characters in 256 bins. Sharing or filling a bin only hides changes."""
+    bins = (lines.points[:-1] * np.uint32(0x85EBCA6B) + lines.points[1:]) * np.uint32(0x9E3779B1) >> 24
+    size = len(lines.lengths) << 8
+    cells = np.repeat(np.arange(0, size, 256), lines.lengths)
+    cells[:-1] += bins
+    cells[lines.starts + lines.lengths - 1] = size
+    return np.minimum(np.bincount(cells)[:size], 127).astype(np.int8).reshape(-1, 256)
+
+
+class _Search:
+    def __init__(self, texts: pa.Array, tolerance: Tolerance):
+        self.texts, self.tolerance = texts, tolerance
+        self.lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
+        self.index = SegmentIndex(_in_parts(texts), self.lengths, tolerance)
+        self.bigrams = np.zeros((len(texts), 256), np.int8)
+        self.counted, self.matched = np.zeros((2, len(texts)), bool)
+
+    def look_back(self, rows: np.ndarray, positions: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Try the segments that the probes met in growing waves. A line stops at its first match."""
+        seeking, seen, tried = np.arange(len(rows)), 0, np.zeros(0, np.int64)
+        while len(seeking):
+            reach = max(min(seen, _PAIRS_PER_WAVE // len(seeking)), 1)
+            counts = np.minimum(ends[seeking] - starts[seeking] - seen, reach)
+            probes = np.repeat(seeking, counts)
+            pairs = self._aligned(rows[probes], positions[probes], ranges(starts[seeking] + seen, counts))
+            pairs = np.setdiff1d(self._screened(pairs), tried, assume_unique=True)
+            if len(pairs):
+                self._verify(pairs)
+                # A pair meets once per shared segment. Forgetting it only means verifying it again.
+                tried = np.concatenate([tried, pairs])[-_PAIRS_PER_WAVE:]
+            seen += reach
+            seeking = seeking[~self.matched[rows[seeking]] & (starts[seeking] + seen < ends[seeking])]
+
+    def _limits(self, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        return self.tolerance.edits(np.minimum(self.lengths[later], self.lengths[earlier]))
+
+    def _aligned(self, later: np.ndarray, positions: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """Give, as one number each, the pairs that need no more edits after their segment than segments follow it."""
+        back = np.flatnonzero(self.index.rows[entries] < later)
+        later, positions, entries = later[back], positions[back], entries[back]
+        earlier, numbers = self.index.rows[entries], self.index.numbers[entries]
+        surplus = self.lengths[later] - self.lengths[earlier] - (positions - numbers * self.index.width)
+        fits = np.abs(surplus) <= self._limits(later, earlier) - numbers
+        pairs = np.sort((later * len(self.lengths) + earlier)[fits])
+        return pairs[np.diff(pairs, prepend=-1) > 0]
+
+    def _screened(self, pairs: np.ndarray) -> np.ndarray:
+        """Keep the pairs whose bigrams are alike enough: an edit takes two away and adds two at most."""
+        later, earlier = sides = np.stack(np.divmod(pairs, len(self.lengths)))
+        new = np.unique(sides[~self.counted[sides]])
+        if len(new):
+            self.bigrams[new] = np.concatenate([_bigram_counts(lines) for lines in _in_parts(self.texts.take(new))])
+            self.counted[new] = True
+        changes = np.empty(len(pairs), np.int16)
+        for start in range(0, len(pairs), _PAIRS_PER_SCREENING):
+            some = slice(start, start + _PAIRS_PER_SCREENING)
+            differences = self.bigrams.take(later[some], axis=0) - self.bigrams.take(earlier[some], axis=0)
+            changes[some] = np.abs(differences).sum(axis=1, dtype=np.int16)
+        return pairs[changes <= 4 * self._limits(later, earlier)]
+
+    def _verify(self, pairs: np.ndarray) -> None:
+        """Take each line's sorted pairs in growing shares, so that a line in a crowd of near copies needs few."""
+        sides = np.stack(np.divmod(pairs, len(self.lengths)))
+        ranks, reach = ranges(0, np.diff(run_offsets(sides[0]))), 1
+        while len(ranks):
+            later, earlier = due = sides[:, ranks < reach]
+            rows, numbers = np.unique(due, return_inverse=True)
+            within = Lines(self.texts.take(rows)).within(*numbers.reshape(2, -1), self._limits(later, earlier))
+            self.matched[later[within]] = True
+            waiting = (ranks >= reach) & ~self.matched[sides[0]]
+            sides, ranks, reach = sides[:, waiting], ranks[waiting], 4 * reach

@@ -1,59 +1,126 @@
 """The segment index of a partition-based edit join (Li, Deng, Wang and Feng, 2011).
 
-A line that allows ``k`` edits is cut into ``k + 1`` segments, and ``k`` edits must leave one of them whole. So a line
-is indexed under its segments, each with its number and the line's length. It probes, for every length from its own
-down to ``k`` less, the few substrings where such a segment can have ended up.
+A line that allows ``k`` edits is indexed under ``k + 1`` segments, and ``k`` edits must leave one of them whole. All
+segments of an index have one width, so a line probes once per character, however many edits it allows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from visatide.llm.edit_distance import Lines
-from visatide.llm.ragged import mix, range_hashes
+from visatide.llm.ragged import mix, offsets_of, ranges
+
+_WINDOWS_IN_CACHE = 12_000
+_FACTORS = mix(np.arange(1, 34, dtype=np.uint64)) | 1
+_MASKS = np.array([1 << (n & 63) | 1 << (n >> 6) | 1 << (n + 5 * (n >> 6) + 1 & 63) for n in range(4096)], np.uint64)
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Two lines match with one edit for every ``chars_per_edit`` of the shorter one, and ``most_edits`` at most.
+    """Two lines match with one edit for every ``chars_per_edit`` of the shorter one, up to ``most_edits`` if given.
 
     So short lines, where a single edit changes the meaning, match only if they are equal.
     """
 
-    most_edits: int = 2
+    most_edits: int | None = None
     chars_per_edit: int = 16
 
     def __post_init__(self) -> None:
-        if not (0 <= self.most_edits <= 30 and self.chars_per_edit >= 2):
+        if (self.most_edits or 0) < 0 or self.chars_per_edit < 2:
             raise ValueError(f"Out of range: {self}")
 
     def edits(self, lengths: np.ndarray) -> np.ndarray:
         """Give the edits that lines of these lengths allow."""
-        return np.minimum(lengths // self.chars_per_edit, self.most_edits)
+        edits = lengths // self.chars_per_edit
+        return edits if self.most_edits is None else np.minimum(edits, self.most_edits)
+
+
+class SegmentIndex:
+    """The ``rows`` and ``numbers`` of the segments of lines that come in parts, sorted by hash and number."""
+
+    def __init__(self, parts: Iterable[Lines], lengths: np.ndarray, tolerance: Tolerance):
+        counts = tolerance.edits(lengths) + 1
+        self._tolerance, self._offsets = tolerance, offsets_of(counts)
+        self.width = int((lengths // counts).min())
+        self._number_mask = np.uint64((1 << int(counts.max()).bit_length()) - 1)
 
-    def probes(self, edits: int) -> Iterator[tuple[int, int, int]]:
-        """List by how much the indexed line may be shorter, a segment's number, and how far it may have shifted.
+        keys = np.concatenate([self._segment_keys(lines) for lines in parts])
+        order = np.argsort(keys)
+        self._keys, self.rows = keys[order], np.repeat(np.arange(len(counts), dtype=np.int32), counts)[order]
+        self.numbers = (self._keys & self._number_mask).astype(np.int32)
 
-        Some whole segment has no more edits before it than segments before it, and likewise after it.
+        hashes = np.bitwise_and(self._keys, ~self._number_mask, out=keys)
+        self._filter, self._recurs = _Filter(hashes), np.zeros(len(hashes), bool)
+        same = np.flatnonzero(hashes[1:] == hashes[:-1])
+        self._recurs[order[same]] = self._recurs[order[same + 1]] = True
+
+    def probe(self, lines: Lines, first: int) -> np.ndarray:
+        """Give the row and position of every substring that meets segments, and their start and end in the index.
+
+        ``lines`` are the indexed ones from row ``first`` on. Some whole segment has no more edits before it than
+        segments before it, so it moves by its number at most.
         """
-        for surplus in range(edits + 1):
-            for number in range(edits + 1):
-                after = edits - number
-                for shift in range(max(-number, surplus - after), min(number, surplus + after) + 1):
-                    yield surplus, number, shift
-
-
-def segment_keys(lines: Lines, tolerance: Tolerance) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Give the line and the 64-bit key of every probe, and whether the line is also indexed under that key."""
-    parts = [np.zeros((5, 0), np.int64)]
-    for edits in range(1, tolerance.most_edits + 1):
-        for surplus, number, shift in tolerance.probes(edits):
-            rows = np.flatnonzero(tolerance.edits(lines.lengths - surplus) == edits)
-            length, origin = lines.lengths[rows] - surplus, lines.starts[rows] + shift
-            start, end = origin + number * length // (edits + 1), origin + (number + 1) * length // (edits + 1)
-            parts.append(np.stack([rows, start, end, length << 5 | number, np.full(len(rows), surplus == shift == 0)]))
-    rows, starts, ends, slots, indexed = np.hstack(parts)
-    return rows, mix(range_hashes(lines.points, starts, ends) + slots.astype(np.uint64)), indexed.astype(bool)
+        hashes = _window_hashes(lines.points, self.width)
+        hashes &= ~self._number_mask
+        possible, own = self._filter.may_hold(hashes), self._segments(lines)[0]
+        possible[own] = self._recurs[self._offsets[first] :][: len(own)]
+        at = np.flatnonzero(possible)
+        rows = np.searchsorted(lines.starts, at, "right") - 1
+        positions, keys = at - lines.starts[rows], hashes[at]
+        least, most = -(-positions // (self.width + 1)), np.full_like(positions, self._number_mask)
+        if self.width > 1:
+            most = np.minimum(most, positions // (self.width - 1))
+
+        asked = np.flatnonzero((least <= most) & (positions + self.width <= lines.lengths[rows]))
+        asked = asked[np.argsort(keys[asked])]
+        starts = np.searchsorted(self._keys, keys[asked] | least[asked].view(np.uint64))
+        last_keys = keys[asked] | most[asked].view(np.uint64)
+        met = (starts < len(self._keys)) & (self._keys.take(starts, mode="clip") <= last_keys)
+        ends = np.searchsorted(self._keys, last_keys[met], "right")
+        return np.stack([first + rows[asked[met]], positions[asked[met]], starts[met], ends])
+
+    def _segments(self, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+        counts = self._tolerance.edits(lines.lengths) + 1
+        numbers = ranges(0, counts)
+        return np.repeat(lines.starts, counts) + numbers * self.width, numbers
+
+    def _segment_keys(self, lines: Lines) -> np.ndarray:
+        starts, numbers = self._segments(lines)
+        return _window_hashes(lines.points, self.width)[starts] & ~self._number_mask | numbers.view(np.uint64)
+
+
+class _Filter:
+    """A Bloom filter with three bits of one word for each hash, which spares most probes the search."""
+
+    def __init__(self, hashes: np.ndarray):
+        bits = max((len(hashes) // 4).bit_length(), 1)
+        self._words, self._shift = np.zeros(1 << bits, np.uint64), 64 - bits
+        for words, masks in self._places(hashes):
+            np.bitwise_or.at(self._words, words, masks)
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        return np.concatenate([self._words.take(words) & masks == masks for words, masks in self._places(hashes)])
+
+    def _places(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for start in range(0, len(hashes), _WINDOWS_IN_CACHE):
+            some = hashes[start : start + _WINDOWS_IN_CACHE]
+            yield (some >> self._shift).view(np.int64), _MASKS.take((some >> 30 & 4095).view(np.int64))
+
+
+def _window_hashes(points: np.ndarray, width: int) -> np.ndarray:
+    """Hash the ``width`` points from every position, by joining two windows of half the width again and again."""
+    result = np.empty(len(points) - width + 1, np.uint64)
+    for start in range(0, len(result), _WINDOWS_IN_CACHE):
+        factors = iter(_FACTORS)
+        hashes, covered = points[start : start + _WINDOWS_IN_CACHE + width - 1] * next(factors), 1
+        while covered < width:
+            step = min(covered, width - covered)
+            joined = hashes[:-step] * next(factors)
+            joined += hashes[step:]
+            hashes, covered = joined, covered + step
+        result[start : start + _WINDOWS_IN_CACHE] = hashes
+    return result
