@@ -64,6 +64,13 @@ def test_the_core_of_a_crowd_is_linked_without_comparing_its_pairs(spark, monkey
     assert sorted(tuples(found)) == [(n, 0, 599, n - n % 2) for n in range(600)]
 
 
+def test_empty_blocks_add_no_links(spark, monkeypatch):
+    # Each pair gets two blocks, and about half of the pairs leave one empty.
+    monkeypatch.setattr(links, "_SHINGLES_PER_BLOCK", 100)
+    texts = {n: text_of(n // 2, 100) + " more" * (n % 2) for n in range(24)}
+    assert sorted(tuples(similarity_classes(documents(spark, texts.items())))) == joined_by_hand(texts)
+
+
 def test_odd_rows_and_a_pair_at_the_threshold(spark):
     base, long = prose(1, 55), text_of(2, 80_000)
     texts = dict(enumerate([None, "", " ", "hi", "hi\n", "Hi", long, long + " more"]))

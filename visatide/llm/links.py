@@ -27,6 +27,8 @@ from visatide.workspace import settle_compactly
 _SETS_PER_BLOCK = 512
 _SHINGLES_PER_BLOCK = 1 << 19
 
+_BOTH_SIDES = 2
+
 
 def exact_links(texts: DataFrame, cells: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
     """Give rows of a linked set's ``doc_id``, some of its ``links`` to documents, and a ``root`` that it connects to.
@@ -42,9 +44,9 @@ def exact_links(texts: DataFrame, cells: DataFrame, sizes: DataFrame, similarity
         homes = _in_blocks(flagged.withColumn("team", F.xxhash64("team", "in_core")))
 
     def compare(sets: list[np.ndarray], ids: np.ndarray, copies: np.ndarray, sides: np.ndarray) -> list[np.ndarray]:
-        linked, across = similarities(sets) >= similarity.threshold, sides[:, None] != sides
-        if across.any():
-            linked &= across
+        linked = similarities(sets) >= similarity.threshold
+        if sides[0] != _BOTH_SIDES:
+            linked &= sides[:, None] != sides
         links, roots = linked @ copies, np.arange(len(ids))
         link(roots, *np.nonzero(np.triu(linked)))
         return [column[links > 0] for column in (ids, links, ids[roots])]
@@ -84,13 +86,17 @@ def _cores(texts: DataFrame, crowds: DataFrame, similarity: Similarity) -> DataF
 
 
 def _seats(cells: DataFrame, homes: DataFrame) -> DataFrame:
-    """Seat each candidate in a ``tile`` with every block of the teams that its own team shares a cell with."""
+    """Seat each candidate in a ``tile`` with every block of the teams that its own team shares a cell with.
+
+    Its ``side`` is 0 or 1, even if the other block is empty, and ``_BOTH_SIDES`` in its block's tile with itself.
+    """
     met = cells.join(homes, "doc_id").select("cell", "team", "blocks").distinct()
     partners = met.drop("blocks").join(met.toDF("cell", "partner", "partner_blocks"), "cell").drop("cell").distinct()
     facing = salted_join(homes, partners, ["team"], F.col("block"), "inner").where("NOT (in_core AND team = partner)")
     own, other = F.xxhash64("team", "block"), F.xxhash64("partner", "partner_block")
+    side = F.when(own == other, _BOTH_SIDES).otherwise((own > other).cast("int"))
     return facing.withColumn("partner_block", each_below("partner_blocks")).withColumns(
-        {"side": own, "tile": F.xxhash64(F.least(own, other), F.greatest(own, other))}
+        {"side": side, "tile": F.xxhash64(F.least(own, other), F.greatest(own, other))}
     )
 
 
