@@ -98,6 +98,22 @@ def test_cue_words_give_seeds(spark):
     assert discovered(found) == {*(f"k{n}x900a1" for n in range(6)), "z77y3100"}
 
 
+def test_cued_and_known_values_need_no_digits(spark):
+    # Made-up credentials.
+    expected = {
+        "😀 password hunter2": ["hunter2"],
+        "Token = aBcDeFgH9xYz; SECRET: 'qWeRtY'": ["aBcDeFgH9xYz", "qWeRtY"],
+        "tried qWeRtY and hunter2, not hunter3": ["qWeRtY", "hunter2"],
+        "AB-12 is not AB-123, says Zorblat": ["AB-12", "Zorblat"],
+        "password: swordfish": ["swordfish"],
+        "grilled swordfish, betoken it": [],
+        "token x@y.zz, token k1x900a1, token Zorblat": ["k1x900a1", "Zorblat"],
+    }
+    known = spark.createDataFrame([("AB-12",), ("Zorblat",)], "value string")
+    rows = records(find_personal_data(documents(spark, enumerate(expected)), known=known))
+    assert {row["text"]: [row["text"][a:b] for _, a, b in spans_of(row, "identifier")] for row in rows} == expected
+
+
 def test_redaction(spark):
     texts = ["😀 x@y.zz, or 10.0.0.1.", "to 1.2.3.4@x.yz", "nothing", None]
     found = find_personal_data(documents(spark, enumerate(texts)), Bootstrap(rounds=0))

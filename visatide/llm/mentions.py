@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visatide.llm.columns import identified
+from visatide.llm.joins import join_by_id
+from visatide.operators.joins import sift
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 IDENTIFIER = "identifier"
 
 _CONTEXT_CHARS = 48
 
+_TOKEN = r"[A-Za-z0-9]++(?:[_./-][A-Za-z0-9]++)*+"
+
 
 class _Form(NamedTuple):
     pattern: str
@@ -57,8 +62,54 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
     Each kind takes its leftmost matches that do not overlap, and drops those that fail its test. Places count code
     points, and the end is exclusive. A token of the kind ``identifier`` is listed only if it touches no base kind.
+    It needs six characters and three digits; ``find_named`` finds tokens of any form.
     """
-    matches = _matches(identified(docs)).repartition("doc_id").dropDuplicates(["doc_id", "kind", "number"])
+    return _placed(_matches(identified(docs)))
+
+
+def tokens_of(text: Column | str) -> Column:
+    """List the runs of ASCII letters and digits, which a single ``_``, ``.``, ``/`` or ``-`` does not end."""
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def cued_tokens(text: Column | str, cues: Sequence[str]) -> Column:
+    """List the tokens that may follow a cue word; the context of a mention has the last say."""
+    words = "|".join(map(re.escape, cues)) or "(?!)"
+    pattern = rf"(?iu:{words})(?=[^\p{{L}}0-9]{{1,{_CONTEXT_CHARS}}}+({_TOKEN}))"
+    return F.regexp_extract_all(text, F.lit(pattern), 1)
+
+
+def find_named(docs: DataFrame, named: DataFrame) -> DataFrame:
+    """List, as ``find_mentions`` does, the tokens among the ``names`` that ``named`` has for their ``doc_id``."""
+    texts = join_by_id(sift(identified(docs), named, "doc_id")[0], named)
+
+    def with_context(value: Column, number: Column) -> Column:
+        def text(first: Column, count: Column) -> Column:
+            gaps, values = (F.slice(name, first + 1, count) for name in ("gaps", "values"))
+            pieces = F.zip_with(gaps, values, lambda gap, token: F.concat_ws("", gap, token))
+            return F.array_join(pieces, "")
+
+        # A token and its gap have two characters or more.
+        reach, gap = F.lit(_CONTEXT_CHARS // 2), F.get("gaps", number)
+        back, valid = F.least(number, reach), F.array_contains("names", value)
+        return F.struct(
+            number.alias("number"),
+            value.alias("value"),
+            F.length(gap).alias("gap"),
+            F.when(valid, F.right(F.concat(text(number - back, back), gap), F.lit(_CONTEXT_CHARS))).alias("before"),
+            F.when(valid, F.left(text(number + 1, reach), F.lit(_CONTEXT_CHARS))).alias("after"),
+            valid.alias("valid"),
+        )
+
+    split = F.struct(tokens_of("text").alias("values"), F.split("text", _TOKEN).alias("gaps"))
+    searched = texts.select("doc_id", "names", F.inline(F.array(split)))
+    tokens = searched.select("doc_id", F.lit(IDENTIFIER).alias("kind"), F.inline(F.transform("values", with_context)))
+    is_token = F.col("kind") == IDENTIFIER
+    return _placed(_matches(texts).where(~is_token).unionByName(tokens)).where(is_token)
+
+
+def _placed(matches: DataFrame) -> DataFrame:
+    matches = matches.repartition("doc_id").dropDuplicates(["doc_id", "kind", "number"])
     in_kind = Window.partitionBy("doc_id", "kind").orderBy("number")
     placed = (
         matches.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(in_kind))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from visatide.functions.arrays import bind
 from visatide.llm.columns import identified
 from visatide.llm.joins import with_findings
-from visatide.llm.mentions import BASE_KINDS, IDENTIFIER, find_mentions
+from visatide.llm.mentions import BASE_KINDS, IDENTIFIER, cued_tokens, find_mentions, find_named, tokens_of
 from visatide.operators.joins import lookup_join, salt_of
 from visatide.workspace import distil, settle_compactly
 
@@ -24,6 +24,7 @@ from visatide.workspace import distil, settle_compactly
 CUES = ("password", "secret", "token", "apikey", "passport", "ssn", "iban")
 
 _SPAN = "struct<kind: string, start: long, end: long, confidence: double>"
+_PLAIN_WORD = "^(?:[A-Z]?[a-z]++|[A-Z]++)$"
 
 # Scores are a hash and a number each, so this many take some tens of megabytes.
 _MOST_BROADCAST_SCORES = 500_000
@@ -33,7 +34,9 @@ _MOST_BROADCAST_SCORES = 500_000
 class Bootstrap:
     """How far trust spreads: the most rounds, and the trusted values and the confidence that a pattern needs.
 
-    A value that directly follows one of the ``cues``, in any case, is a seed too.
+    A token is a run of ASCII letters and digits, perhaps joined by ``_./-``. One that directly follows one of the
+    ``cues``, in any case, is a seed too, whatever its length and digits. If it is a plain word, as in "the secret of",
+    it is marked there only and lends no trust. To be found by a pattern, a token needs six characters and three digits.
     """
 
     rounds: int = 3
@@ -79,20 +82,36 @@ def redacted(text: Column, spans: Column) -> Column:
 
 
 def _spans(docs: DataFrame, bootstrap: Bootstrap, known: DataFrame | None) -> DataFrame:
-    mentions = settle_compactly(find_mentions(docs).withColumn("instance", F.xxhash64("value")))
-    is_seed = (F.col("kind") != IDENTIFIER) | _word("before", -1).isin(*bootstrap.cues)
-    seeds = mentions.where(is_seed).select("instance")
+    is_cued = _word("before", -1).isin(*bootstrap.cues)
+    texts, formed = identified(docs), settle_compactly(find_mentions(docs))
+    announced = texts.select("doc_id", F.explode(cued_tokens("text", bootstrap.cues)).alias("value"))
+    cued, is_plain = settle_compactly(_located(docs, announced).where(is_cued)), F.col("value").rlike(_PLAIN_WORD)
+
+    named = cued.where(~is_plain).select("value")
     if known is not None:
-        seeds = seeds.union(known.select(F.xxhash64(F.col("value").cast("string"))))
+        named = named.union(known.select(F.col("value").cast("string")))
+    named = settle_compactly(named.select(F.xxhash64("value").alias("instance")).distinct())
+    tokens = texts.select("doc_id", F.explode(tokens_of("text")).alias("value"))
+    held = _join_scores(tokens.withColumn("instance", F.xxhash64("value")), named, "instance", salt_of("doc_id"))
+    further = _located(docs, held).join(formed, ["doc_id", "start"], "left_anti")
+    mentions = settle_compactly(formed.unionByName(further).withColumn("instance", F.xxhash64("value")))
+
+    seeds = mentions.where((F.col("kind") != IDENTIFIER) | is_cued).select("instance").union(named)
     graph = settle_compactly(mentions.select("instance", F.explode(_patterns()).alias("pattern")).distinct())
     trusted = _spread_trust(graph, settle_compactly(seeds.distinct().withColumn("confidence", F.lit(1.0))), bootstrap)
 
-    found = _join_scores(mentions, trusted, "instance", salt_of("doc_id"))
+    words = cued.where(is_plain).join(mentions, ["doc_id", "start"], "left_anti").withColumn("confidence", F.lit(1.0))
+    found = _join_scores(mentions, trusted, "instance", salt_of("doc_id")).drop("instance").unionByName(words)
     rank = F.array_position(F.lit([*BASE_KINDS, IDENTIFIER]), F.col("kind"))
     ordered = F.struct("start", rank, F.struct("kind", "start", "end", "confidence").alias("span"))
     return found.groupBy("doc_id").agg(F.sort_array(F.collect_list(ordered))["span"].alias("spans"))
 
 
+def _located(docs: DataFrame, values: DataFrame) -> DataFrame:
+    """Find the mentions of each ``value`` in the document of its ``doc_id``."""
+    return find_named(docs, settle_compactly(values.groupBy("doc_id").agg(F.collect_set("value").alias("names"))))
+
+
 def _word(context: str, place: int) -> Column:
     """Take a run of letters from a mention's context, counting from 1 or back from -1; null if there is none."""
     return F.try_element_at(F.regexp_extract_all(F.lower(context), F.lit(r"\p{L}+"), 0), F.lit(place))
