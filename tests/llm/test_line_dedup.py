@@ -1,5 +1,7 @@
 import random
+from contextlib import suppress
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,7 @@ from visatide.llm.edit_distance import Lines
 from visatide.llm.line_dedup import remove_duplicate_lines
 from visatide.llm.queries import duplicate_lines
 from visatide.llm.segments import Tolerance
+from visatide.workspace import settle
 
 
 def is_within(a: str, b: str, edits: int) -> bool:
@@ -132,6 +135,36 @@ def test_long_and_repetitive_lines_agree_with_all_pairs(spark, monkeypatch, tole
     assert outcomes(remove_duplicate_lines(documents(spark, texts.items()), tolerance)) == cut_by_hand(texts, tolerance)
 
 
+def test_the_distance_is_exact_at_wide_limits():
+    # Made-up lines, corrupted on purpose.
+    chance = random.Random(3)
+    a = ["".join(chance.choices("ab😀", k=chance.randint(300, 700))) for _ in range(150)]
+    b = [edited(chance, line, 90) for line in a]
+    limits = [chance.randint(35, 65) for _ in a]
+    found = Lines(pa.array(a + b)).within(np.arange(len(a)), np.arange(len(a)) + len(a), np.array(limits))
+    assert found.tolist() == list(map(is_within_many, a, b, limits)) and 0 < found.sum() < len(a)
+
+
+def test_a_line_is_shuffled_once_however_many_blocks_it_meets(spark, monkeypatch):
+    def shuffle_files() -> set[Path]:
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    monkeypatch.setattr(line_dedup, "_LINES_PER_BLOCK", 100)
+    # Made-up lines of one length, and copies of a few that are corrupted on purpose.
+    chance = random.Random(4)
+    lines = [chance.randbytes(500).hex() for _ in range(2000)]
+    lines += [f"#{line[1:]}" for line in lines[::100]]
+    docs, before = settle(documents(spark, enumerate(lines))), shuffle_files()
+    cut = remove_duplicate_lines(docs)
+    shuffled = 0
+    for file in shuffle_files() - before:
+        with suppress(FileNotFoundError):
+            shuffled += file.stat().st_size
+    assert shuffled < 2 * sum(map(len, lines))
+    assert sorted(key for key, found in outcomes(cut).items() if found[1]) == list(range(2000, 2020))
+
+
 def test_odd_rows(spark):
     long = text_of(1, 40_000)
     texts = {1: None, 2: "", 3: "Yes.\n\n \nYes.\nYes!\n", 4: "\n \nYes.", 5: "alone", 6: f"{long}\n{'-' * 60}"}

@@ -5,16 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 
 from visatide.llm.batches import bytes_of
 from visatide.llm.ragged import match_lengths, offsets_of
 
-# The band of this many edits to either side, and its carry, fit in a signed 64-bit word.
-_EDITS_PER_WORD = 30
-
-# Fewer pairs are faster one by one than as arrays.
-_LEAST_PAIRS_AT_ONCE = 64
+_DIAGONALS_AT_ONCE = 1 << 15
 
 
 class Lines:
@@ -31,59 +26,38 @@ class Lines:
         shorter = np.minimum(a_lengths, b_lengths)
         head = match_lengths(self.points, a_starts, b_starts, shorter)
         tail = match_lengths(self.points, a_starts + a_lengths - 1, b_starts + b_lengths - 1, shorter - head, -1)
-        surplus, columns = a_lengths - b_lengths, b_lengths - head - tail
-        a_starts, b_starts, narrow = a_starts + head, b_starts + head, np.minimum(limits, _EDITS_PER_WORD)
-        if len(a) < _LEAST_PAIRS_AT_ONCE:
-            narrow = np.zeros_like(narrow)
-        within = _banded_distances(self.points, a_starts, b_starts, surplus, columns, narrow) <= narrow
-        for pair in np.flatnonzero(~within & (limits > narrow) & (np.abs(surplus) <= limits)):
-            a_rest = self.points[a_starts[pair] :][: columns[pair] + surplus[pair]]
-            within[pair] = _within_wide_band(a_rest, self.points[b_starts[pair] :][: columns[pair]], int(limits[pair]))
+        rests = np.stack([a_starts + head, b_starts + head, a_lengths - head - tail, b_lengths - head - tail, limits])
+        within = np.maximum(a_lengths, b_lengths) - head - tail <= limits
+        undecided = np.flatnonzero(~within & (np.abs(a_lengths - b_lengths) <= limits))
+        step = _DIAGONALS_AT_ONCE // (int(limits.max(initial=0)) + 1) + 1
+        for start in range(0, len(undecided), step):
+            some = undecided[start : start + step]
+            within[some] = _reach_the_end(self.points, *rests[:, some])
         return within
 
 
-def _banded_distances(
-    points: np.ndarray, a: np.ndarray, b: np.ndarray, surplus: np.ndarray, columns: np.ndarray, limits: np.ndarray
+def _reach_the_end(
+    points: np.ndarray, a: np.ndarray, b: np.ndarray, a_lengths: np.ndarray, b_lengths: np.ndarray, limits: np.ndarray
 ) -> np.ndarray:
-    """Run the bit-vector recurrence of Myers (1999) on the band of diagonals within the limit (Hyyrö, 2003).
+    """Follow how far into ``a`` each diagonal gets with one more edit (Ukkonen, 1985).
 
-    One word holds a column's vertical steps within the band, and shifts as the band moves down. The distance is
-    followed along the diagonal that ends in the last cell. It never falls, so a pair stops once it is over its limit.
+    A diagonal is live while the edits so far can reach it, and those left can lead on to the last cell. So the work
+    follows the edits and not the length. A pair's row has a diagonal at either end that is never live.
     """
-    reach = int(limits.max(initial=0))
-    band = (1 << 2 * reach + 1) - 1
-    distances = np.abs(surplus)
-    going = np.flatnonzero((distances <= limits) & (columns > 0))
-    falls = np.full(len(going), (1 << reach) - 1)
-    rises, column = band ^ falls, 0
-    windows = sliding_window_view(np.pad(points, (reach, 128)), 64)
-    while len(going):
-        same = windows[a[going] + column] == points[b[going] + column, None]
-        equal = np.packbits(same, bitorder="little").view("<i8") & band
-        level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
-        across_up, across_down = falls | ~(level | rises), level & rises
-        rises, falls = (across_down | ~(level >> 1 | across_up)) & band, level >> 1 & across_up
-        distances[going] += ~level >> (reach + surplus[going]) & 1
-        column += 1
-        still = (distances[going] <= limits[going]) & (column < columns[going])
-        going, rises, falls = going[still], rises[still], falls[still]
-    return distances
-
-
-def _within_wide_band(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
-    """Run the same recurrence for one pair on Python's integers, which hold a band of any width."""
-    places = {
-        point: int.from_bytes(np.packbits(a == point, bitorder="little").tobytes(), "little") << limit
-        for point in set(a.tolist())
-    }
-    band, falls = (1 << 2 * limit + 1) - 1, (1 << limit) - 1
-    rises, diagonal, distance = band ^ falls, 1 << limit + len(a) - len(b), abs(len(a) - len(b))
-    for column, point in enumerate(b.tolist()):
-        equal = places.get(point, 0) >> column & band
-        level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
-        across_up, across_down = falls | ~(level | rises), level & rises
-        rises, falls = (across_down | ~(level >> 1 | across_up)) & band, level >> 1 & across_up
-        distance += not level & diagonal
-        if distance > limit:
-            break
-    return distance <= limit
+    surplus = b_lengths - a_lengths
+    shifts = np.arange(-1, limits.max() + 2) - (limits - surplus)[:, None] // 2
+    opens = np.abs(shifts).astype(np.int32)
+    closes = (limits[:, None] - np.abs(surplus[:, None] - shifts)).astype(np.int32)
+    closes[(shifts < -a_lengths[:, None]) | (shifts > b_lengths[:, None])] = -1
+    ends = (a[:, None] + np.minimum(a_lengths[:, None], b_lengths[:, None] - shifts)).ravel()
+    gaps, goals = ((b - a)[:, None] + shifts).ravel(), np.flatnonzero(shifts == surplus[:, None])
+    reached, used = np.where(shifts == 0, a[:, None] - 1, -2).ravel(), 0
+    while len(live := np.flatnonzero((opens <= used) & (used <= closes))):
+        at = np.maximum(np.maximum(reached[live], reached[live + 1]) + 1, reached[live - 1])
+        reached[live] = at = np.minimum(at, ends[live])
+        sliding = live[points.take(at, mode="clip") == points.take(at + gaps[live], mode="clip")]
+        at = reached[sliding]
+        reached[sliding] = at + match_lengths(points, at, at + gaps[sliding], ends[sliding] - at)
+        closes[reached[goals] == ends[goals]] = -1
+        used += 1
+    return reached[goals] == ends[goals]

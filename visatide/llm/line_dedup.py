@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Iterator
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visatide.functions.arrays import bind, tabulate
-from visatide.llm.batches import by_groups, map_batches
-from visatide.llm.columns import WORD, each_below, identified
+from visatide.llm.batches import map_stream
+from visatide.llm.columns import WORD, identified
 from visatide.llm.joins import join_counted, with_findings
-from visatide.llm.ragged import run_offsets
-from visatide.llm.segment_join import match_earlier
+from visatide.llm.segment_join import IndexedBlock
 from visatide.llm.segments import Tolerance
 from visatide.operators.joins import sift
+from visatide.sources.arrow_paths import locate
 from visatide.workspace import distil, settle, settle_compactly
 
 KINDS = ("exact_lines", "near_lines")
 
-_LINES_PER_BLOCK = 1 << 18
-_CHARS_PER_BLOCK = 1 << 25
+# A task holds one block, and one batch of another.
+_LINES_PER_BLOCK = 1 << 19
+_CHARS_PER_BLOCK = 1 << 26
+_CHARS_PER_BATCH = 1 << 23
+_BLOCKS_PER_TILE = 8
 
 _PLACE = ["doc_id", "line_no"]
 
@@ -71,35 +76,77 @@ def _exact_repeats(recurring: DataFrame) -> DataFrame:
 
 
 def _near_repeats(lines: DataFrame, places: DataFrame, recurring: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Search the first occurrences of the lines, band by band of their lengths.
+    """Search the first occurrences of the lines, which are shuffled and stored once, in blocks of like length.
 
-    A band is cut into two or more blocks of bounded size, and every two of them form a tile that one task searches.
-    So the work on a band that outgrows one tile rises with the square of its blocks.
+    A task indexes one block and reads the blocks within its reach from the shared folder, so disk and shuffle are in
+    proportion to the text. A line probes each block within its reach, and a larger corpus has more of those.
     """
     repeated, single = sift(lines, recurring, "line_hash")
     firsts = repeated.groupBy("line", "length").agg(F.min(F.struct(*_PLACE)).alias("at"))
     distinct = firsts.select("line", "length", "at.*").union(single.select("line", "length", *_PLACE))
 
-    blocks = F.ceil(F.greatest(F.count("*") / _LINES_PER_BLOCK, F.sum("length") / _CHARS_PER_BLOCK, F.lit(2)))
-    lengths = places.select("line_hash", "length").distinct()
-    sizes = settle_compactly(_in_bands(lengths, tolerance).groupBy("band").agg(blocks.alias("blocks")))
-    own = F.pmod(F.xxhash64(*_PLACE), "blocks")
-    seated = _in_bands(distinct, tolerance).join(F.broadcast(sizes), "band").withColumn("other", each_below("blocks"))
-    tile = F.xxhash64("band", F.least(own, "other"), F.greatest(own, "other"))
-    in_tiles = seated.where(own != F.col("other")).select(tile.alias("tile"), *_PLACE, "line").repartition("tile")
-
-    def search(batch: pa.RecordBatch) -> list:
-        offsets = run_offsets(batch["tile"].to_numpy())
-        matched = [match_earlier(batch["line"][start:end], tolerance) for start, end in zip(offsets[:-1], offsets[1:])]
-        return batch.select(_PLACE).filter(np.concatenate(matched)).columns
-
-    in_order = in_tiles.sortWithinPartitions("tile", *_PLACE)
-    return map_batches(in_order, search, "doc_id long, line_no int", by_groups("tile"))
-
-
-def _in_bands(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Put each line that allows an edit in the ``band`` of its length, and in that of the shortest it can match."""
-    length, per_edit = F.col("length"), tolerance.chars_per_edit
-    shortest = length - F.floor(length / (per_edit + 1))
-    bands = F.sequence(*(F.floor(F.log(1 + 2 / per_edit, end)) for end in (shortest, length)))
-    return lines.where(length >= per_edit).withColumn("band", F.explode(bands))
+    fraction = F.pmod(F.xxhash64(*_PLACE), F.lit(1 << 30)) / (1 << 30)
+    block = F.concat_ws("_", F.lit("band"), "band", F.floor(F.col("before") + fraction * F.col("share")))
+    seated = distinct.join(F.broadcast(settle_compactly(_block_shares(places, tolerance))), "length")
+    in_blocks = seated.select(block.alias("block"), *_PLACE, "length", "line").repartition("block")
+    stored = settle(in_blocks.sortWithinPartitions("block", *_PLACE), "block", compression="zstd")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in batch.to_pylist():
+                yield from _search_tile(tile["file"], tile["others"], tolerance)
+
+    tiles = settle_compactly(_tiles(stored, tolerance))
+    return map_stream(tiles.repartition(max(tiles.count(), 1)), search, "doc_id long, line_no int")
+
+
+def _band(length: str, tolerance: Tolerance) -> Column:
+    """Number the bands of lengths, which are so wide that lines match only in the same band or the next."""
+    return F.floor(F.log(1 + 2 / tolerance.chars_per_edit, length))
+
+
+def _block_shares(places: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Measure, in blocks, the ``share`` of each length that allows an edit, and what comes ``before`` it in its band.
+
+    A text of ``n`` characters has lines of at most ``sqrt(2 n)`` lengths.
+    """
+    lines = places.where(F.col("length") >= tolerance.chars_per_edit).select("line_hash", "length").distinct()
+    share = F.greatest(F.count("*") / _LINES_PER_BLOCK, F.sum("length") / _CHARS_PER_BLOCK)
+    shares = lines.groupBy("length").agg(share.alias("share")).withColumn("band", _band("length", tolerance))
+    so_far = F.sum("share").over(Window.partitionBy("band").orderBy("length"))
+    return shares.withColumn("before", so_far - F.col("share"))
+
+
+def _tiles(stored: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """List for each block's ``file``, a few at a time, the ``others`` whose lengths can match it, itself included."""
+    by_file = stored.select(F.input_file_name().alias("file"), "length").groupBy("file")
+    blocks = by_file.agg(F.min("length").alias("shortest"), F.max("length").alias("longest"))
+    band = _band("shortest", tolerance)
+    others = blocks.select(F.struct("*").alias("other"), F.explode(F.sequence(band - 1, band + 1)).alias("band"))
+    shorter, longer = F.least("longest", "other.longest"), F.greatest("shortest", "other.shortest")
+    pairs = blocks.withColumn("band", band).join(others, "band")
+    in_reach = pairs.where(longer - shorter <= shorter / tolerance.chars_per_edit)
+    tile = F.ceil(F.row_number().over(Window.partitionBy("file").orderBy("other")) / _BLOCKS_PER_TILE)
+    return in_reach.withColumn("tile", tile).groupBy("file", "tile").agg(F.collect_list("other").alias("others"))
+
+
+def _search_tile(file: str, others: list[dict], tolerance: Tolerance) -> Iterator[pa.RecordBatch]:
+    """Give the places of the lines of ``others`` that match an earlier line of ``file``."""
+    own = pa.concat_batches(list(_read_block(file, 2 * _LINES_PER_BLOCK)))
+    block, lengths = IndexedBlock(own, tolerance), own["length"].to_numpy()
+    least, most = lengths.min(), (lengths + tolerance.edits(lengths)).max()
+
+    def in_reach(rows: pa.RecordBatch) -> pa.RecordBatch:
+        length = rows["length"].to_numpy()
+        return rows.filter((length + tolerance.edits(length) >= least) & (length <= most))
+
+    for other in others:
+        batches = map(in_reach, _read_block(other["file"], _CHARS_PER_BATCH // other["longest"] + 1))
+        for rows in [own] if other["file"] == file else batches:
+            yield rows.select(_PLACE).filter(block.match_earlier(rows))
+
+
+def _read_block(file: str, batch_size: int) -> Iterator[pa.RecordBatch]:
+    system, path = locate(file)
+    with system.open_input_file(path) as source:
+        yield from pq.ParquetFile(source, buffer_size=1 << 20).iter_batches(batch_size, use_threads=False)

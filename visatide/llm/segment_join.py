@@ -1,4 +1,4 @@
-"""Finding, among the lines that one task holds, those within the tolerance of an earlier one."""
+"""Finding the lines that are within the tolerance of an earlier line of the block that one task holds."""
 
 from __future__ import annotations
 
@@ -8,26 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from visatide.llm.batches import by_bytes
+from visatide.llm.batches import by_bytes, numbers_of
 from visatide.llm.edit_distance import Lines
 from visatide.llm.ragged import ranges, run_offsets
 from visatide.llm.segments import SegmentIndex, Tolerance
 
 _PAIRS_PER_WAVE = 1 << 17
 _PAIRS_PER_SCREENING = 1 << 10
-
-
-def match_earlier(texts: pa.Array, tolerance: Tolerance) -> np.ndarray:
-    """Flag the lines that match one before them. None may be empty, and lines of like length cost least."""
-    search = _Search(texts, tolerance)
-    first, hits = 0, []
-    for lines in _in_parts(texts):
-        hits.append(search.index.probe(lines, first))
-        first += len(lines.lengths)
-        if first == len(texts) or sum(found.shape[1] for found in hits) >= _PAIRS_PER_WAVE:
-            search.look_back(*np.hstack(hits))
-            hits = []
-    return search.matched
+_CHARS_PER_VERIFICATION = 1 << 19
 
 
 def _in_parts(texts: pa.Array) -> Iterator[Lines]:
@@ -44,19 +32,63 @@ def _bigram_counts(lines: Lines) -> np.ndarray:
     return np.minimum(np.bincount(cells)[:size], 127).astype(np.int8).reshape(-1, 256)
 
 
+class _Side:
+    """The lines on one side of a search. Their bigrams are counted when a pair first needs them."""
+
+    def __init__(self, texts: pa.Array):
+        self.texts, self.lengths = texts, pc.utf8_length(texts).to_numpy().astype(np.int64)
+        self._bigrams, self._counted = np.zeros((len(texts), 256), np.int8), np.zeros(len(texts), bool)
+
+    def bigrams_with(self, rows: np.ndarray) -> np.ndarray:
+        new = np.unique(rows[~self._counted[rows]])
+        if len(new):
+            self._bigrams[new] = np.concatenate([_bigram_counts(lines) for lines in _in_parts(self.texts.take(new))])
+            self._counted[new] = True
+        return self._bigrams
+
+
+class IndexedBlock:
+    """Rows of ``doc_id``, ``line_no`` and ``line`` in that order. No line may be empty, and like lengths cost least."""
+
+    def __init__(self, rows: pa.RecordBatch, tolerance: Tolerance):
+        self._rows, self._tolerance, self._side = rows, tolerance, _Side(rows["line"])
+        self._index = SegmentIndex(_in_parts(rows["line"]), self._side.lengths, tolerance)
+        self._doc_ids = rows["doc_id"].to_numpy()
+        self._places = self._places_of(rows)
+
+    def match_earlier(self, rows: pa.RecordBatch) -> np.ndarray:
+        """Flag the rows, the block's own or any others, whose line matches one of the block that comes before it."""
+        rows_before = np.searchsorted(self._places, self._places_of(rows))
+        search = _Search(_Side(rows["line"]), rows_before, self._side, self._index, self._tolerance)
+        first, hits = 0, []
+        for lines in _in_parts(rows["line"]):
+            hits.append(self._index.probe(lines, rows_before[first:], rows is self._rows))
+            hits[-1][0] += first
+            first += len(lines.lengths)
+            if first == len(rows) or sum(found.shape[1] for found in hits) >= _PAIRS_PER_WAVE:
+                search.look_back(*np.hstack(hits))
+                hits = []
+        return search.matched
+
+    def _places_of(self, rows: pa.RecordBatch) -> np.ndarray:
+        """Give each row one number that sorts among the block's rows as its document and line number do."""
+        doc_ids, line_nos = numbers_of(rows, "doc_id", "line_no")
+        ranks = np.searchsorted(self._doc_ids, doc_ids)
+        return ranks << 32 | np.where(self._doc_ids.take(ranks, mode="clip") == doc_ids, line_nos, 0)
+
+
 class _Search:
-    def __init__(self, texts: pa.Array, tolerance: Tolerance):
-        self.texts, self.tolerance = texts, tolerance
-        self.lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
-        self.index = SegmentIndex(_in_parts(texts), self.lengths, tolerance)
-        self.bigrams = np.zeros((len(texts), 256), np.int8)
-        self.counted, self.matched = np.zeros((2, len(texts)), bool)
+    def __init__(
+        self, later: _Side, rows_before: np.ndarray, earlier: _Side, index: SegmentIndex, tolerance: Tolerance
+    ):
+        self.later, self.earlier, self.index, self.tolerance = later, earlier, index, tolerance
+        self.rows_before, self.matched = rows_before, np.zeros(len(rows_before), bool)
 
     def look_back(self, rows: np.ndarray, positions: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Try the segments that the probes met in growing waves. A line stops at its first match."""
+        """Try the segments that the probes met in waves. A line stops at its first match."""
         seeking, seen, tried = np.arange(len(rows)), 0, np.zeros(0, np.int64)
         while len(seeking):
-            reach = max(min(seen, _PAIRS_PER_WAVE // len(seeking)), 1)
+            reach = max(_PAIRS_PER_WAVE // len(seeking), 1)
             counts = np.minimum(ends[seeking] - starts[seeking] - seen, reach)
             probes = np.repeat(seeking, counts)
             pairs = self._aligned(rows[probes], positions[probes], ranges(starts[seeking] + seen, counts))
@@ -69,40 +101,38 @@ class _Search:
             seeking = seeking[~self.matched[rows[seeking]] & (starts[seeking] + seen < ends[seeking])]
 
     def _limits(self, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        return self.tolerance.edits(np.minimum(self.lengths[later], self.lengths[earlier]))
+        return self.tolerance.edits(np.minimum(self.later.lengths[later], self.earlier.lengths[earlier]))
 
     def _aligned(self, later: np.ndarray, positions: np.ndarray, entries: np.ndarray) -> np.ndarray:
         """Give, as one number each, the pairs that need no more edits after their segment than segments follow it."""
-        back = np.flatnonzero(self.index.rows[entries] < later)
-        later, positions, entries = later[back], positions[back], entries[back]
-        earlier, numbers = self.index.rows[entries], self.index.numbers[entries]
-        surplus = self.lengths[later] - self.lengths[earlier] - (positions - numbers * self.index.width)
-        fits = np.abs(surplus) <= self._limits(later, earlier) - numbers
-        pairs = np.sort((later * len(self.lengths) + earlier)[fits])
+        earlier, numbers = self.index.owners(entries)
+        surplus = self.later.lengths[later] - self.earlier.lengths[earlier] - (positions - numbers * self.index.width)
+        fits = (earlier < self.rows_before[later]) & (np.abs(surplus) <= self._limits(later, earlier) - numbers)
+        pairs = np.sort((later * len(self.earlier.lengths) + earlier)[fits])
         return pairs[np.diff(pairs, prepend=-1) > 0]
 
     def _screened(self, pairs: np.ndarray) -> np.ndarray:
-        """Keep the pairs whose bigrams are alike enough: an edit takes two away and adds two at most."""
-        later, earlier = sides = np.stack(np.divmod(pairs, len(self.lengths)))
-        new = np.unique(sides[~self.counted[sides]])
-        if len(new):
-            self.bigrams[new] = np.concatenate([_bigram_counts(lines) for lines in _in_parts(self.texts.take(new))])
-            self.counted[new] = True
+        """Keep each line's pairs with like bigrams, likest first: an edit takes two away and adds two at most."""
+        later, earlier = np.divmod(pairs, len(self.earlier.lengths))
+        of_later, of_earlier = self.later.bigrams_with(later), self.earlier.bigrams_with(earlier)
         changes = np.empty(len(pairs), np.int16)
         for start in range(0, len(pairs), _PAIRS_PER_SCREENING):
             some = slice(start, start + _PAIRS_PER_SCREENING)
-            differences = self.bigrams.take(later[some], axis=0) - self.bigrams.take(earlier[some], axis=0)
+            differences = of_later.take(later[some], axis=0) - of_earlier.take(earlier[some], axis=0)
             changes[some] = np.abs(differences).sum(axis=1, dtype=np.int16)
-        return pairs[changes <= 4 * self._limits(later, earlier)]
+        alike = np.flatnonzero(changes <= 4 * self._limits(later, earlier))
+        return pairs[alike[np.lexsort((changes[alike], later[alike]))]]
 
     def _verify(self, pairs: np.ndarray) -> None:
         """Take each line's sorted pairs in growing shares, so that a line in a crowd of near copies needs few."""
-        sides = np.stack(np.divmod(pairs, len(self.lengths)))
+        sides = np.stack(np.divmod(pairs, len(self.earlier.lengths)))
         ranks, reach = ranges(0, np.diff(run_offsets(sides[0]))), 1
         while len(ranks):
-            later, earlier = due = sides[:, ranks < reach]
-            rows, numbers = np.unique(due, return_inverse=True)
-            within = Lines(self.texts.take(rows)).within(*numbers.reshape(2, -1), self._limits(later, earlier))
-            self.matched[later[within]] = True
+            due = sides[:, ranks < reach]
+            shares = self.later.lengths[due[0]].cumsum() // _CHARS_PER_VERIFICATION
+            for later, earlier in np.hsplit(due, run_offsets(shares)[1:-1]):
+                lines = Lines(pa.concat_arrays([self.later.texts.take(later), self.earlier.texts.take(earlier)]))
+                within = lines.within(*np.arange(2 * len(later)).reshape(2, -1), self._limits(later, earlier))
+                self.matched[later[within]] = True
             waiting = (ranks >= reach) & ~self.matched[sides[0]]
             sides, ranks, reach = sides[:, waiting], ranks[waiting], 4 * reach

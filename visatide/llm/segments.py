@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from visatide.llm.edit_distance import Lines
-from visatide.llm.ragged import mix, offsets_of, ranges
+from visatide.llm.ragged import eight_bytes_at, mix, offsets_of, ranges
 
 _WINDOWS_IN_CACHE = 12_000
 _FACTORS = mix(np.arange(1, 34, dtype=np.uint64)) | 1
@@ -40,48 +40,59 @@ class Tolerance:
 
 
 class SegmentIndex:
-    """The ``rows`` and ``numbers`` of the segments of lines that come in parts, sorted by hash and number."""
+    """The segments of lines that come in parts. An entry is one word, sorted by the hash, number and row in it."""
 
     def __init__(self, parts: Iterable[Lines], lengths: np.ndarray, tolerance: Tolerance):
         counts = tolerance.edits(lengths) + 1
         self._tolerance, self._offsets = tolerance, offsets_of(counts)
         self.width = int((lengths // counts).min())
-        self._number_mask = np.uint64((1 << int(counts.max()).bit_length()) - 1)
+        self._row_bits, self._last_number = len(counts).bit_length(), int(counts.max()) - 1
+        self._hash_mask = ~np.uint64((1 << self._row_bits + self._last_number.bit_length()) - 1)
 
-        keys = np.concatenate([self._segment_keys(lines) for lines in parts])
-        order = np.argsort(keys)
-        self._keys, self.rows = keys[order], np.repeat(np.arange(len(counts), dtype=np.int32), counts)[order]
-        self.numbers = (self._keys & self._number_mask).astype(np.int32)
+        self._keys = np.concatenate([self._segment_keys(lines) for lines in parts])
+        self._keys |= np.repeat(np.arange(len(counts), dtype=np.uint32), counts)
+        self._keys.sort()
 
-        hashes = np.bitwise_and(self._keys, ~self._number_mask, out=keys)
+        hashes = self._keys & self._hash_mask
         self._filter, self._recurs = _Filter(hashes), np.zeros(len(hashes), bool)
         same = np.flatnonzero(hashes[1:] == hashes[:-1])
-        self._recurs[order[same]] = self._recurs[order[same + 1]] = True
+        for rows, numbers in map(self.owners, (same, same + 1)):
+            self._recurs[self._offsets[rows] + numbers] = True
 
-    def probe(self, lines: Lines, first: int) -> np.ndarray:
-        """Give the row and position of every substring that meets segments, and their start and end in the index.
+    def owners(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give the row of each entry, and the number of its segment in that row."""
+        places = (self._keys[entries] & ~self._hash_mask).view(np.int64)
+        return places & (1 << self._row_bits) - 1, places >> self._row_bits
 
-        ``lines`` are the indexed ones from row ``first`` on. Some whole segment has no more edits before it than
-        segments before it, so it moves by its number at most.
+    def probe(self, lines: Lines, rows_before: np.ndarray, are_indexed: bool) -> np.ndarray:
+        """Give the line and position of every substring that meets segments, and their start and end in the index.
+
+        Each line seeks the first ``rows_before`` rows. Lines that ``are_indexed`` must be consecutive rows. Some whole
+        segment has no more edits before it than segments before it, so it moves by its number at most.
         """
         hashes = _window_hashes(lines.points, self.width)
-        hashes &= ~self._number_mask
-        possible, own = self._filter.may_hold(hashes), self._segments(lines)[0]
-        possible[own] = self._recurs[self._offsets[first] :][: len(own)]
+        hashes &= self._hash_mask
+        possible = self._filter.may_hold(hashes)
+        if are_indexed:
+            own = self._segments(lines)[0]
+            possible[own] = self._recurs[self._offsets[rows_before[0]] :][: len(own)]
         at = np.flatnonzero(possible)
         rows = np.searchsorted(lines.starts, at, "right") - 1
         positions, keys = at - lines.starts[rows], hashes[at]
-        least, most = -(-positions // (self.width + 1)), np.full_like(positions, self._number_mask)
+        least, most = -(-positions // (self.width + 1)), np.full_like(positions, self._last_number)
         if self.width > 1:
             most = np.minimum(most, positions // (self.width - 1))
 
         asked = np.flatnonzero((least <= most) & (positions + self.width <= lines.lengths[rows]))
         asked = asked[np.argsort(keys[asked])]
-        starts = np.searchsorted(self._keys, keys[asked] | least[asked].view(np.uint64))
-        last_keys = keys[asked] | most[asked].view(np.uint64)
+        starts = np.searchsorted(self._keys, keys[asked] | (least[asked] << self._row_bits).view(np.uint64))
+        last_keys = keys[asked] | ((most[asked] + 1 << self._row_bits) - 1).view(np.uint64)
         met = (starts < len(self._keys)) & (self._keys.take(starts, mode="clip") <= last_keys)
-        ends = np.searchsorted(self._keys, last_keys[met], "right")
-        return np.stack([first + rows[asked[met]], positions[asked[met]], starts[met], ends])
+        rows, positions, starts = rows[asked[met]], positions[asked[met]], starts[met]
+        # A crowd of near copies has a segment under one number, so this spares a line all its later members.
+        last_met = self._keys[np.searchsorted(self._keys, last_keys[met], "right") - 1] >> self._row_bits
+        ends = np.searchsorted(self._keys, last_met << self._row_bits | rows_before[rows].view(np.uint64))
+        return np.stack([rows, positions, starts, ends])[:, starts < ends]
 
     def _segments(self, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
         counts = self._tolerance.edits(lines.lengths) + 1
@@ -90,7 +101,8 @@ class SegmentIndex:
 
     def _segment_keys(self, lines: Lines) -> np.ndarray:
         starts, numbers = self._segments(lines)
-        return _window_hashes(lines.points, self.width)[starts] & ~self._number_mask | numbers.view(np.uint64)
+        hashes = _window_hashes(lines.points, self.width)[starts]
+        return hashes & self._hash_mask | (numbers << self._row_bits).view(np.uint64)
 
 
 class _Filter:
@@ -112,11 +124,16 @@ class _Filter:
 
 
 def _window_hashes(points: np.ndarray, width: int) -> np.ndarray:
-    """Hash the ``width`` points from every position, by joining two windows of half the width again and again."""
-    result = np.empty(len(points) - width + 1, np.uint64)
+    """Hash the ``width`` points from every position, by joining two windows of half the width again and again.
+
+    Only the last byte of a point counts, so that the first windows are words of eight points.
+    """
+    in_word = min(width, 8)
+    words = eight_bytes_at(points.astype(np.uint8).tobytes() + bytes(width - in_word))
+    result = np.empty(len(points), np.uint64)
     for start in range(0, len(result), _WINDOWS_IN_CACHE):
-        factors = iter(_FACTORS)
-        hashes, covered = points[start : start + _WINDOWS_IN_CACHE + width - 1] * next(factors), 1
+        factors, covered = iter(_FACTORS), in_word
+        hashes = words[start : start + _WINDOWS_IN_CACHE + width - in_word] * (next(factors) << 64 - 8 * in_word)
         while covered < width:
             step = min(covered, width - covered)
             joined = hashes[:-step] * next(factors)

@@ -45,7 +45,7 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def settle(rows: DataFrame, folder_by: str | None = None) -> DataFrame:
+def settle(rows: DataFrame, folder_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for results that are costly and read several times.
 
     This writes a table instead of a checkpoint. A table can be read column by column, and it has its true size,
@@ -53,7 +53,8 @@ def settle(rows: DataFrame, folder_by: str | None = None) -> DataFrame:
     """
     path = output_folder(rows.sparkSession, None, "step")
     _own_steps.get([]).append(Folder(rows.sparkSession, path))
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, partitionBy=folder_by)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, partitionBy=folder_by, compression=compression)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
