@@ -5,6 +5,7 @@ import hashlib
 import io
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 from datetime import date
 from operator import itemgetter
@@ -17,6 +18,9 @@ from tests.support import Tables, assert_matches_sql, assert_same_rows, at, stor
 from visatide.plans.releases import queries
 from visatide.plans.releases.discovery import FILE_ENDINGS, expected_files
 from visatide.sources import zip_reader
+from visatide.sources.archives import count_files
+from visatide.sources.named_files import write_files
+from visatide.sources.transfer import TRANSFER_BYTES, TRANSFER_SETTING
 from visatide.streaming.queries import stream_release_ingest
 
 FEBRUARY = "https://feed.example/2026-03/2026-02_nero.zip"
@@ -301,3 +305,22 @@ def test_blocks_never_cut_a_record(monkeypatch, block_chars, buffered_bytes):
         assert (block["record_count"], block["records_before"]) == (len(rows) - 1, len(records))
         records += block["records"]
     assert list(csv.reader(records)) == rows[1:]
+
+
+def test_a_member_of_a_million_records_is_not_held_whole():
+    text = "state_name,employed\n" + "VIC,12345678901\n" * 1_000_000
+    body = zipped({"a.csv": text})
+    tracemalloc.start()
+    try:
+        count = sum(len(block["records"]) for block in zip_reader.record_blocks(body))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert count == 1_000_000 and peak < len(text)
+
+
+def test_archives_and_files_reach_python_in_bounded_batches(spark, out):
+    unpacking, writing = spark.newSession(), spark.newSession()
+    count_files(unpacking.sql("SELECT 1 AS archive_id, binary('') AS body")).collect()
+    write_files(writing.sql("SELECT 'a.csv' AS path, 'a' AS text"), out, "path", "text")
+    assert unpacking.conf.get(TRANSFER_SETTING) == writing.conf.get(TRANSFER_SETTING) == str(TRANSFER_BYTES)

@@ -11,32 +11,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from visatide.llm.ragged import run_offsets
+from visatide.sources.transfer import TRANSFER_BYTES, TRANSFER_SETTING, Cutter, map_stream
+
+__all__ = [
+    "SLICE_BYTES",
+    "TRANSFER_BYTES",
+    "TRANSFER_SETTING",
+    "Cutter",
+    "binaries_of",
+    "by_bytes",
+    "by_groups",
+    "bytes_of",
+    "map_batches",
+    "map_stream",
+    "numbers_of",
+]
 
 # Arrays with an element for each of this many bytes of text still fit in the processor's cache.
 SLICE_BYTES = 1 << 18
 
-TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-TRANSFER_BYTES = 1 << 22
-
-Cutter = Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
-
-
-def map_stream(rows: DataFrame, convert: Cutter, schema: str) -> DataFrame:
-    """Pass each task's rows through ``convert`` in batches of a few megabytes.
-
-    On its way to Python a batch is held several times outside the heap, and by default it may have 64 MB. So this
-    lowers the session's limit, unless the user has chosen one.
-    """
-    if rows.sparkSession.conf.get(TRANSFER_SETTING, None) is None:
-        rows.sparkSession.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from convert(batches)
-        # The worker outlives the task, and Arrow would keep the memory of its largest batch.
-        pa.default_memory_pool().release_unused()
-
-    return rows.mapInArrow(run, schema)
-
 
 def map_batches(
     rows: DataFrame, columns_of: Callable[[pa.RecordBatch], Sequence], schema: str, cut: Cutter

@@ -11,11 +11,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from visatide.sources import zip_reader
+from visatide.sources.transfer import map_stream
 
 # The helper travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(zip_reader)
 
-_BYTES_PER_BATCH = 1 << 23
+_BYTES_PER_BATCH = 1 << 22
 
 
 def count_files(archives: DataFrame) -> DataFrame:
@@ -65,4 +66,4 @@ def _expand(archives: DataFrame, rows_of: Callable[[bytes], Iterable[dict]], col
             if rows:
                 yield combined(batch, origins, rows)
 
-    return archives.mapInArrow(expand, StructType(archives.drop("body").schema.fields + added.fields).toNullable())
+    return map_stream(archives, expand, StructType(archives.drop("body").schema.fields + added.fields).toNullable())

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from visatide.functions.names import safe_path
 from visatide.sources.files import Folder
+from visatide.sources.transfer import map_stream
 
 
 def write_files(
@@ -48,4 +49,4 @@ def write_files(
     if order is not None:
         named = named.repartition("path").sortWithinPartitions("path", "order")
     encoded = named.select(safe_path(F.col("path")).alias("path"), F.col("text").cast("binary"))
-    encoded.mapInArrow(write, "path string").write.format("noop").mode("overwrite").save()
+    map_stream(encoded, write, "path string").write.format("noop").mode("overwrite").save()
