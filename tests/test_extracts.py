@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import Tables, assert_matches_sql, assert_same_rows, at, run_sql, tuples
 from visatide.catalog import jobs, sql_statement
-from visatide.plans.extracts import queries
+from visatide.plans.extracts import merge, queries
 from visatide.plans.extracts.lines import LINES_PER_BLOCK, TITLES
 
 HEADER = ",".join(TITLES)
@@ -100,6 +100,27 @@ def test_merged_text_is_in_order_and_never_appended_to(spark, tables, out):
     assert merged(2) == "h\nother\n"
 
 
+def test_small_exports_need_no_commit_by_spark(spark, tables, out, monkeypatch):
+    monkeypatch.setattr(merge, "write_texts", lambda *_: pytest.fail("Spark's writer was used"))
+    tables.put("eoi_extracts", [{"payload": f"h\n{n}", "export_id": n} for n in [*range(30), None]])
+    for _ in range(2):
+        queries.merge_periods(spark, tables.path, out)
+        written = spark.read.text(f"{out}/merged_exports", wholetext=True)
+        assert_same_rows(written, [(f"h\n{n}\n", n) for n in [*range(30), None]])
+
+
+def test_an_export_that_shrinks_keeps_none_of_its_former_files(spark, tables, out, monkeypatch):
+    def merged(downloads):
+        rows = [{"payload": f"h\n{n}", "fetched_at": at(n)} for n in range(downloads)]
+        other = {"payload": f"h\n{downloads}", "export_id": 2}
+        queries.merge_periods(spark, tables.put("eoi_extracts", [*rows, other]), out)
+        return [file.read_text() for file in sorted(Path(out, "merged_exports").glob("*/part-*"))]
+
+    monkeypatch.setattr(merge, "LINES_PER_FILE", 3)
+    assert merged(6) == ["h\n0\n1\n", "2\n3\n4\n", "5\n", "h\n6\n"]
+    assert merged(1) == ["h\n0\n", "h\n1\n"]
+
+
 def test_a_month_is_judged_by_its_newest_download_with_lines(spark, tables):
     attempts = [
         {"export_id": 1, "payload": payload(line(1), "cut")},

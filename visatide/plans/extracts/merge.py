@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from visatide.functions.text import drop_final_break, is_filled
 from visatide.operators.ordered import OrderedGroups
 from visatide.plans.extracts.lines import DOWNLOAD_ORDER, successful_downloads
+from visatide.sources.files import Folder
+from visatide.sources.named_files import entries_of, write_files
 from visatide.sources.sinks import write_texts
 from visatide.workspace import settle
 
+# A download goes whole to the file in which its first line falls.
+LINES_PER_FILE = 1 << 20
+
+# How Spark's readers and writers spell null in a folder's name.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def place_downloads(extracts: DataFrame) -> DataFrame:
     """Give the ``text`` that each download adds to its export, and how many ``lines_before`` it there are.
@@ -37,9 +45,21 @@ def merged_lines(placed: DataFrame) -> DataFrame:
 def write_merged(placed: DataFrame, path: str) -> None:
     """Write one folder of text per export, replacing that export's earlier output.
 
-    A large export is spread over several files, which follow each other in order of name.
+    A large export is spread over several files, which follow each other in order of name. Most exports are
+    small, and Spark's writer takes far longer to open and commit a file than to fill it. So tasks write the files
+    themselves, under names that a rerun gives again. Only a folder that holds other files is left to Spark to replace.
     """
-    write_texts(placed.orderBy("export_id", "lines_before"), path, "export_id", "text")
+    folder = F.concat(F.lit("export_id="), F.coalesce(F.col("export_id").cast("string"), F.lit(_NULL_FOLDER)))
+    name = F.format_string("part-%012d.txt", F.expr(f"lines_before div {LINES_PER_FILE}"))
+    pieces, output = placed.withColumns({"folder": folder, "name": name}), Folder(placed.sparkSession, path)
+    if output.exists():
+        leftovers = settle(entries_of(pieces, path, "folder").join(pieces, ["folder", "name"], "left_anti"))
+        if not leftovers.isEmpty():
+            replacing = pieces.join(leftovers, "folder", "left_semi")
+            write_texts(replacing.orderBy("export_id", "lines_before"), path, "export_id", "text")
+            pieces = pieces.join(leftovers, "folder", "left_anti")
+    output.create()
+    write_files(pieces, path, F.concat_ws("/", "folder", "name"), F.concat("text", F.lit("\n")), "lines_before")
 
 
 def _with_text(downloads: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visatide.functions.names import safe_path
@@ -31,7 +31,7 @@ def write_files(
     With an ``order``, the rows of one path are the pieces of its file. Without one, paths must differ, and nothing
     is shuffled. The folder may be on any file system that Arrow reaches: a mounted one, HDFS, S3, GCS or Azure.
     """
-    location = re.sub(r"\As3[an]:", "s3:", Folder(pieces.sparkSession, folder).uri())
+    location = _location(pieces.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(location)
@@ -50,3 +50,24 @@ def write_files(
         named = named.repartition("path").sortWithinPartitions("path", "order")
     encoded = named.select(safe_path(F.col("path")).alias("path"), F.col("text").cast("binary"))
     map_stream(encoded, write, "path string").write.format("noop").mode("overwrite").save()
+
+
+def entries_of(rows: DataFrame, folder: str, subfolder: str) -> DataFrame:
+    """List, inside tasks, the ``name`` of every entry of each row's ``subfolder`` of ``folder``, if that exists."""
+    location, schema = _location(rows.sparkSession, folder), pa.schema({subfolder: pa.string(), "name": pa.string()})
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(location)
+        for batch in batches:
+            entries = [
+                {subfolder: own, "name": entry.base_name}
+                for own in batch[subfolder].to_pylist()
+                for entry in system.get_file_info(FileSelector(f"{root}/{own}", allow_not_found=True))
+            ]
+            yield pa.RecordBatch.from_pylist(entries, schema)
+
+    return map_stream(rows.select(subfolder).distinct(), listed, f"{subfolder} string, name string")
+
+
+def _location(spark: SparkSession, folder: str) -> str:
+    return re.sub(r"\As3[an]:", "s3:", Folder(spark, folder).uri())
