@@ -14,6 +14,7 @@ from tests.support import Tables, assert_same_rows, at, run_sql, stored_rows, tu
 from visatide.plans.pool.queries import demand_vs_allocation
 from visatide.plans.quotas import extraction, queries
 from visatide.plans.quotas.tables import CONTENT_FIELD_ID
+from visatide.sources.landed import read_page_files
 
 STATE_HEADER = "<table><tr><th>State<th>Subclass 190 places<th>Subclass&nbsp;491 places"
 
@@ -270,3 +271,11 @@ def test_saved_pages_give_every_table_that_they_show_or_hide(spark, tmp_path, ou
     assert_same_rows(nationals.select("page_id", "value").dropna(), [(2, "x"), (5, "x")])
     states = queries.state_allocations(spark, "", html_folder=str(folder))
     assert_same_rows(states.where("value = '1,5'").select("page_id"), [(1,), (2,), (3,), (5,)])
+
+
+def test_many_small_saved_pages_share_few_tasks(spark, tmp_path):
+    for page_id in range(2000):
+        (tmp_path / f"{page_id}.html").write_text(f"<p>{page_id}</p>")
+    pages = read_page_files(spark, str(tmp_path))
+    assert pages.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert_same_rows(pages.select("page_id", "html"), [(n, f"<p>{n}</p>") for n in range(2000)])

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from visatide.sources.files import Folder
 
+BYTES_PER_TASK = 1 << 24
+
 
 def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the ``*.csv`` files below ``folder`` as successful rows of ``eoi_extracts``, with their ``path``."""
@@ -36,10 +38,16 @@ def _as_text(files: DataFrame, name: str) -> DataFrame:
 def _files(spark: SparkSession, folder: str, pattern: str, id_name: str) -> DataFrame:
     """The id is a hash of the path, so a file keeps it from run to run."""
     files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
-    return files.select(
+    return _packed(files).select(
         F.xxhash64("path").alias(id_name),
         "path",
         F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
         F.lit(200).alias("http_status"),
         "content",
     )
+
+
+def _packed(files: DataFrame) -> DataFrame:
+    """Size tasks by the listed bytes. Spark adds 4 MB for each file, which leaves a task only a few small ones."""
+    size = int(files._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return files.coalesce(max(size // BYTES_PER_TASK, 2 * files.sparkSession.sparkContext.defaultParallelism))
