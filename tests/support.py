@@ -3,7 +3,7 @@
 import io
 import math
 import zipfile
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -102,6 +102,13 @@ def setting(spark, name: str, value):
         spark.conf.set(name, before)
 
 
+def before_the_first_shuffle(frame) -> str:
+    """Give the part of a physical plan that runs where the rows are read."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain()
+    return plan.getvalue().rpartition("Exchange")[2]
+
+
 def settled_steps(spark) -> set[str]:
     """Name the intermediate tables that lie in the shared folder."""
     return {name for name in Folder(spark, shared_folder(spark)).names() if name.startswith("step-")}

@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import Tables, assert_matches_sql, assert_same_rows, at, run_sql, tuples
+from tests.support import Tables, assert_matches_sql, assert_same_rows, at, before_the_first_shuffle, run_sql, tuples
 from visatide.catalog import jobs, sql_statement
+from visatide.operators import sizing
 from visatide.plans.eoi import batch_export, cube, queries, store
 from visatide.plans.eoi.export import export_counts
 from visatide.plans.eoi.records import Selection
@@ -208,3 +209,18 @@ def test_narrow_requests_lose_no_record_to_the_early_filter(spark, tables):
     tables.put("eoi_records", awkward_records())
     tables.put("export_requests", [NO_TERMS | {"occupation": "é"}, NO_TERMS | {"as_at_months": ["12/2025"]}])
     assert_matches_sql(spark, tables.path, "eoi_batch_export")
+
+
+@pytest.fixture
+def many_records(tables, monkeypatch) -> str:
+    """Records for twenty tasks, with repeats and corrections, and most of them in one group."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    rows = [{"eoi_id": n % 900, "nominated_state": "VIC" if n % 7 else None} for n in range(2000)]
+    return tables.put("eoi_records", rows)
+
+
+def test_many_records_are_dealt_out_before_they_are_counted(spark, many_records):
+    reading = before_the_first_shuffle(queries.hypercube_visible_dims(spark, many_records))
+    assert "Aggregate" not in reading and ", 20)" in reading
+    assert_matches_sql(spark, many_records, "hypercube_visible_dims")
+    assert_matches_sql(spark, many_records, "eoi_hypercube")

@@ -9,6 +9,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visatide.operators.sizing import in_ranges_if_many
 from visatide.plans.eoi.records import CELL_DIMENSIONS, DIMENSIONS, Selection, dated
 
 log = logging.getLogger(__name__)
@@ -20,10 +21,12 @@ OPTIONAL = ("occupation", "points", "nominated_state")
 def count_eois(records: DataFrame, dimensions: Sequence[str], **measures: Column) -> DataFrame:
     """Compute any further ``measures`` and count distinct EOIs.
 
-    Spark shuffles by group and EOI first, so a large group does not fall to one task.
+    Records are dealt out by group and EOI first, so a large group does not fall to one task. Few records repeat both,
+    so removing repeats before the shuffle would have a task hold all that it reads.
     """
     further = (measure.alias(name) for name, measure in measures.items())
-    return records.groupBy(*dimensions).agg(*further, F.count_distinct("eoi_id").alias("eoi_count"))
+    dealt = in_ranges_if_many(records, *dimensions, "eoi_id")
+    return dealt.groupBy(*dimensions).agg(*further, F.count_distinct("eoi_id").alias("eoi_count"))
 
 
 def visible_dimensions(show_occupation: bool, show_points: bool, show_state: bool) -> list[str]:
