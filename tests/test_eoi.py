@@ -224,3 +224,14 @@ def test_many_records_are_dealt_out_before_they_are_counted(spark, many_records)
     assert "Aggregate" not in reading and ", 20)" in reading
     assert_matches_sql(spark, many_records, "hypercube_visible_dims")
     assert_matches_sql(spark, many_records, "eoi_hypercube")
+
+
+def test_a_refresh_holds_no_records_where_it_reads_them(spark, many_records, monkeypatch):
+    def write(rows, *arguments, **options):
+        readings.append(before_the_first_shuffle(rows))
+        return write_table(rows, *arguments, **options)
+
+    readings, write_table = [], store.write_table
+    monkeypatch.setattr(store, "write_table", write)
+    assert_matches_sql(spark, many_records, "write_periods")
+    assert "Aggregate" not in readings[-1] and ", 20)" in readings[-1]
