@@ -12,7 +12,7 @@ from visatide.catalog import jobs, sql_statement
 from visatide.operators import sizing
 from visatide.plans.eoi import batch_export, cube, queries, store
 from visatide.plans.eoi.export import export_counts
-from visatide.plans.eoi.records import Selection
+from visatide.plans.eoi.records import Selection, monthly_snapshots
 from visatide.plans.extracts.queries import read_extracts
 from visatide.plans.pool.queries import time_to_invitation
 from visatide.sources.tables import read_table
@@ -235,3 +235,13 @@ def test_a_refresh_holds_no_records_where_it_reads_them(spark, many_records, mon
     monkeypatch.setattr(store, "write_table", write)
     assert_matches_sql(spark, many_records, "write_periods")
     assert "Aggregate" not in readings[-1] and ", 20)" in readings[-1]
+
+
+def test_the_current_records_are_chosen_by_as_many_tasks_as_they_need(spark, many_records, out):
+    stored = queries.eoi_upsert(spark, many_records, out)
+    assert len(stored.inputFiles()) == 20
+    assert_same_rows(stored, run_sql(many_records, sql_statement("eoi_upsert"))[1])
+
+    current = monthly_snapshots(read_table(spark, many_records, "eoi_records"), "nominated_state")
+    assert "Aggregate" not in before_the_first_shuffle(current)
+    assert_same_rows(current.drop("month"), tuples(stored.select("eoi_id", "nominated_state")))

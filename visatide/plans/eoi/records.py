@@ -13,6 +13,7 @@ from visatide.functions.months import is_month, month_number
 from visatide.functions.search import matches, search_term
 from visatide.functions.text import WHITE_SPACE, whole_number
 from visatide.operators.latest import latest_per_key
+from visatide.operators.sizing import in_ranges_if_many
 
 # All dimensions of a record, in the order in which the dashboard numbers them.
 DIMENSIONS = (
@@ -82,7 +83,8 @@ def dated(records: DataFrame) -> DataFrame:
 def monthly_snapshots(records: DataFrame, *columns: str) -> DataFrame:
     """Give ``eoi_id``, ``month`` (a month number) and ``columns`` of the current record per EOI and month."""
     rows = dated(records).select("eoi_id", month_number("as_at_month").alias("month"), *ARRIVAL_ORDER, *columns)
-    return latest_per_key(rows, ["eoi_id", "month"], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
+    keys = ["eoi_id", "month"]
+    return latest_per_key(in_ranges_if_many(rows, *keys), keys, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
 
 
 def points_score(text: Column | str = "points") -> Column:

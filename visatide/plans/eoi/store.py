@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from visatide.functions.months import is_month, month_folder, parse_month
 from visatide.functions.text import empty_to_null, strip_column
 from visatide.operators.latest import latest_per_key
+from visatide.operators.sizing import in_ranges
 from visatide.plans.eoi.cube import count_eois
 from visatide.plans.eoi.periods import month_list
 from visatide.plans.eoi.records import ARRIVAL_ORDER, CELL_DIMENSIONS, EXPORT_DIMENSIONS, dated, points_score
@@ -55,10 +56,14 @@ def snapshot_rows(records: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMNS)
 
 
 def merge_snapshots(table: VersionedTable, rows: DataFrame, months: Collection[str] | None = None) -> DataFrame:
-    """Merge ``snapshot_rows``. The newest arrival wins, so loads may repeat and come in any order."""
+    """Merge ``snapshot_rows``. The newest arrival wins, so loads may repeat and come in any order.
+
+    A task gets a bounded range of months and EOIs, so it sorts few rows and writes to few folders.
+    """
+    keys = ["month", "eoi_id"]
 
     def combine(both: DataFrame) -> DataFrame:
-        return gathered(latest_per_key(both, ["eoi_id", "month"], ARRIVAL_ORDER), "month")
+        return latest_per_key(in_ranges(both, *keys), keys, ARRIVAL_ORDER)
 
     return table.merge(rows, combine, months)
 
