@@ -4,14 +4,17 @@ import random
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, at, land, run_sql, settled_steps, zipped
 from tests.test_extracts import line, payload
 from tests.test_programs import page, with_programs
 from tests.test_releases import FEBRUARY, JANUARY
 from visatide.catalog import sql_statement
+from visatide.operators import sizing
 from visatide.sources.tables import read_table
 from visatide.streaming import eoi_counts, extracts, fetch_health, outages, queries, releases, runner, status_board
 
@@ -182,3 +185,20 @@ def test_repeating_a_backfill_lands_nothing_twice(spark, tables, out):
     for _ in range(2):
         assert_same_rows(queries.stream_fetch_health(spark, tables.path, out).select("fetches"), [(9,)])
     assert len(list(Path(out, "store", "progress", "commits").glob("[0-9]"))) == queries.DELIVERIES
+
+
+def test_deliveries_are_staged_without_sorting_them_into_folders(spark, tables, out, monkeypatch):
+    def job(landing_dir):
+        landed.append(sorted(row.record_id for row in spark.read.parquet(f"{landing_dir}/eoi_records/*").collect()))
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("rows were sorted into folders"))
+    landed, folder = [], tables.put("eoi_records", [{"loaded_at": at(n / 7)} for n in range(9)])
+    runner.replay({"eoi_records": read_table(spark, folder, "eoi_records")}, "loaded_at", out, job, 3)
+    assert landed == [list(range(1, last + 1)) for last in (3, 6, 9)]
+
+
+def test_one_large_month_is_merged_by_many_tasks(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    land(tmp_path / "landing", "eoi_records", [{"eoi_id": n // 2} for n in range(2000)])
+    assert [row.eoi_count for row in eoi_counts.update_counts(spark, f"{tmp_path}/landing", out).collect()] == [1000]
+    assert max(pq.read_metadata(file).num_rows for file in Path(out, "snapshots").rglob("*.parquet")) <= 100

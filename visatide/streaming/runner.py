@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visatide.sources.files import Folder
+from visatide.sources.sinks import read_stored, write_table
 from visatide.sources.tables import SCHEMAS
 from visatide.workspace import clearing_steps, run_together
 
@@ -61,19 +62,23 @@ def replay(
     run_together(spark, *(partial(_stage, tables[name], arrival, staging[name], deliveries) for name in tables))
     for number in range(deliveries):
         delivery = f"{_DELIVERY}={number}"
-        for name in tables:
-            if delivery in Folder(spark, staging[name]).names():
+        for name, rows in tables.items():
+            staged = f"{staging[name]}/{delivery}"
+            if Folder(spark, staged).exists() and not read_stored(spark, staged, rows.schema).isEmpty():
                 Folder(spark, work_dir).move(f"staged/{name}/{delivery}", f"landing/{name}/{number}")
         result = job(f"{work_dir}/landing")
     return result
 
 
 def _stage(rows: DataFrame, arrival: str, folder: str, deliveries: int) -> None:
+    """Each delivery has a write of its own, since a write to several folders sorts all that a task reads."""
     staged = Folder(rows.sparkSession, folder)
     if "complete" in staged.names():
         return
     shares = [number / deliveries for number in range(deliveries)]
-    starts = rows.select(F.percentile_approx(arrival, shares, 100)).scalar()
-    delivery = sum((F.get(starts, number) < F.col(arrival)).cast("int") for number in range(1, deliveries))
-    rows.withColumn(_DELIVERY, F.lit(delivery)).write.mode("overwrite").partitionBy(_DELIVERY).parquet(folder)
+    found = rows.select(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0] or []
+    starts = [F.lit(start).cast(rows.schema[arrival].dataType) for start in found[1:]]
+    delivery = sum(((start < F.col(arrival)).cast("int") for start in starts), F.lit(0))
+    parts = {f"{folder}/{_DELIVERY}={number}": rows.where(delivery == number) for number in range(deliveries)}
+    run_together(rows.sparkSession, *(partial(write_table, part, path) for path, part in parts.items()))
     staged.publish_text("complete", "")
