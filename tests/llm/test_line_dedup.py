@@ -9,10 +9,11 @@ import pytest
 
 from tests.llm.corpus import by_id, documents, records, text_of, words
 from tests.support import setting, stored_rows
-from visatide.llm import line_dedup
+from visatide.llm import edit_distance, line_dedup
 from visatide.llm.edit_distance import Lines
 from visatide.llm.line_dedup import remove_duplicate_lines
 from visatide.llm.queries import duplicate_lines
+from visatide.llm.segment_join import IndexedBlock
 from visatide.llm.segments import Tolerance
 from visatide.workspace import settle
 
@@ -165,6 +166,30 @@ def test_a_line_is_shuffled_once_however_many_blocks_it_meets(spark, monkeypatch
     assert sorted(key for key, found in outcomes(cut).items() if found[1]) == list(range(2000, 2020))
 
 
+def matched_in_one_block(lines: list[str], tolerance: Tolerance = Tolerance()) -> list[int]:
+    rows = pa.record_batch({"doc_id": range(len(lines)), "line_no": [0] * len(lines), "line": lines})
+    return np.flatnonzero(IndexedBlock(rows, tolerance).match_earlier(rows)).tolist()
+
+
+def test_long_lines_that_only_begin_alike_need_no_distance(monkeypatch):
+    monkeypatch.setattr(edit_distance, "_reach_the_end", lambda *_: pytest.fail("a distance was computed"))
+    # Made-up lines.
+    chance = random.Random(5)
+    assert matched_in_one_block([f"All begin with these words: {chance.randbytes(5000).hex()}" for _ in range(9)]) == []
+
+
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(5), Tolerance(chars_per_edit=3)])
+def test_a_single_whole_segment_is_found_wherever_it_has_moved(tolerance):
+    # A made-up line, corrupted on purpose in all its segments but one.
+    line = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyzé😀", k=1100))
+    count = int(tolerance.edits(np.array(len(line)))) + 1
+    width = len(line) // count
+    segments = [line[n * width : (n + 1) * width] for n in range(count)]
+    for whole in range(0, count, count // 70 + 1):
+        copy = "".join(part if n == whole else f"{part[0]}#{part[1:]}" for n, part in enumerate(segments))
+        assert matched_in_one_block([line, copy + line[count * width :]], tolerance) == [1]
+
+
 def test_odd_rows(spark):
     long = text_of(1, 40_000)
     texts = {1: None, 2: "", 3: "Yes.\n\n \nYes.\nYes!\n", 4: "\n \nYes.", 5: "alone", 6: f"{long}\n{'-' * 60}"}

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visatide.functions.arrays import bind, tabulate
+from visatide.functions.arrays import tabulate
 from visatide.llm.batches import map_stream
 from visatide.llm.columns import WORD, identified
 from visatide.llm.joins import join_counted, with_findings
@@ -46,20 +46,21 @@ def remove_duplicate_lines(docs: DataFrame, tolerance: Tolerance = Tolerance())
         kept = F.array_except(tabulate(F.size(split), lambda number: number), F.concat(*KINDS))
         return F.array_join(F.transform(kept, lambda number: F.get(split, number)), "\n")
 
-    return found.select(
+    return found.withColumn("lines", F.split("text", "\n")).select(
         "doc_id",
-        F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
+        F.size("lines").cast("long").alias("n_lines"),
         *(F.coalesce(name, F.array().cast("array<int>")).alias(name) for name in KINDS),
-        F.coalesce(bind(F.split("text", "\n"), without_repeats), "text").alias("text"),
+        F.coalesce(F.when(F.isnotnull(KINDS[0]), without_repeats(F.col("lines"))), "text").alias("text"),
     )
 
 
 def _repeats(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(WORD))
+    # Most lines begin with a word, which a comparison shows without decoding them.
+    lines = lines.where((F.col("line") >= "!") | F.col("line").rlike(WORD))
     lines = lines.withColumns({"line_hash": F.xxhash64("line"), "length": F.length("line")})
     places = settle(lines.select("line_hash", F.xxhash64(F.lit(1), "line").alias("check"), "length", *_PLACE))
-    recurring = settle_compactly(places.groupBy("line_hash").count().where("count > 1"))
+    recurring = settle_compactly(places.groupBy("line_hash", "length").count().where("count > 1"))
 
     exact = _exact_repeats(sift(places, recurring, "line_hash")[0]).toDF("doc_id", "exact_lines")
     near = _near_repeats(lines, places, recurring, tolerance).toDF("doc_id", "near_lines")
@@ -87,9 +88,9 @@ def _near_repeats(lines: DataFrame, places: DataFrame, recurring: DataFrame, tol
 
     fraction = F.pmod(F.xxhash64(*_PLACE), F.lit(1 << 30)) / (1 << 30)
     block = F.concat_ws("_", F.lit("band"), "band", F.floor(F.col("before") + fraction * F.col("share")))
-    seated = distinct.join(F.broadcast(settle_compactly(_block_shares(places, tolerance))), "length")
+    seated = distinct.join(F.broadcast(settle_compactly(_block_shares(places, recurring, tolerance))), "length")
     in_blocks = seated.select(block.alias("block"), *_PLACE, "length", "line").repartition("block")
-    stored = settle(in_blocks.sortWithinPartitions("block", *_PLACE), "block", compression="zstd")
+    stored = settle(in_blocks, "block", compression="zstd")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,13 +106,14 @@ def _band(length: str, tolerance: Tolerance) -> Column:
     return F.floor(F.log(1 + 2 / tolerance.chars_per_edit, length))
 
 
-def _block_shares(places: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _block_shares(places: DataFrame, recurring: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Measure, in blocks, the ``share`` of each length that allows an edit, and what comes ``before`` it in its band.
 
     A text of ``n`` characters has lines of at most ``sqrt(2 n)`` lengths.
     """
-    lines = places.where(F.col("length") >= tolerance.chars_per_edit).select("line_hash", "length").distinct()
-    share = F.greatest(F.count("*") / _LINES_PER_BLOCK, F.sum("length") / _CHARS_PER_BLOCK)
+    without_copies = places.selectExpr("length", "1 AS n").union(recurring.selectExpr("length", "1 - count"))
+    lines = without_copies.where(F.col("length") >= tolerance.chars_per_edit)
+    share = F.sum("n") * F.greatest(F.lit(1 / _LINES_PER_BLOCK), F.col("length") / _CHARS_PER_BLOCK)
     shares = lines.groupBy("length").agg(share.alias("share")).withColumn("band", _band("length", tolerance))
     so_far = F.sum("share").over(Window.partitionBy("band").orderBy("length"))
     return shares.withColumn("before", so_far - F.col("share"))
@@ -133,6 +135,7 @@ def _tiles(stored: DataFrame, tolerance: Tolerance) -> DataFrame:
 def _search_tile(file: str, others: list[dict], tolerance: Tolerance) -> Iterator[pa.RecordBatch]:
     """Give the places of the lines of ``others`` that match an earlier line of ``file``."""
     own = pa.concat_batches(list(_read_block(file, 2 * _LINES_PER_BLOCK)))
+    own = own.sort_by([(name, "ascending") for name in _PLACE])
     block, lengths = IndexedBlock(own, tolerance), own["length"].to_numpy()
     least, most = lengths.min(), (lengths + tolerance.edits(lengths)).max()
 

@@ -8,18 +8,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from visatide.llm.batches import by_bytes, numbers_of
+from visatide.llm.batches import SLICE_BYTES, by_bytes, numbers_of
 from visatide.llm.edit_distance import Lines
 from visatide.llm.ragged import ranges, run_offsets
-from visatide.llm.segments import SegmentIndex, Tolerance
+from visatide.llm.segments import SegmentIndex, Tolerance, least_edits
 
+_BYTES_PER_PROBE = 1 << 21
 _PAIRS_PER_WAVE = 1 << 17
 _PAIRS_PER_SCREENING = 1 << 10
 _CHARS_PER_VERIFICATION = 1 << 19
+_EDITS_OF_A_LONG_LINE = 64
 
 
-def _in_parts(texts: pa.Array) -> Iterator[Lines]:
-    return (Lines(part["text"]) for part in by_bytes()([pa.record_batch({"text": texts})]))
+def _in_parts(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    return (part["text"] for part in by_bytes(most_bytes=most_bytes)([pa.record_batch({"text": texts})]))
 
 
 def _bigram_counts(lines: Lines) -> np.ndarray:
@@ -42,7 +44,8 @@ class _Side:
     def bigrams_with(self, rows: np.ndarray) -> np.ndarray:
         new = np.unique(rows[~self._counted[rows]])
         if len(new):
-            self._bigrams[new] = np.concatenate([_bigram_counts(lines) for lines in _in_parts(self.texts.take(new))])
+            parts = map(Lines, _in_parts(self.texts.take(new)))
+            self._bigrams[new] = np.concatenate([_bigram_counts(lines) for lines in parts])
             self._counted[new] = True
         return self._bigrams
 
@@ -61,10 +64,10 @@ class IndexedBlock:
         rows_before = np.searchsorted(self._places, self._places_of(rows))
         search = _Search(_Side(rows["line"]), rows_before, self._side, self._index, self._tolerance)
         first, hits = 0, []
-        for lines in _in_parts(rows["line"]):
-            hits.append(self._index.probe(lines, rows_before[first:], rows is self._rows))
+        for texts in _in_parts(rows["line"], _BYTES_PER_PROBE):
+            hits.append(self._index.probe(texts, rows_before[first:], rows is self._rows))
             hits[-1][0] += first
-            first += len(lines.lengths)
+            first += len(texts)
             if first == len(rows) or sum(found.shape[1] for found in hits) >= _PAIRS_PER_WAVE:
                 search.look_back(*np.hstack(hits))
                 hits = []
@@ -131,8 +134,16 @@ class _Search:
             due = sides[:, ranks < reach]
             shares = self.later.lengths[due[0]].cumsum() // _CHARS_PER_VERIFICATION
             for later, earlier in np.hsplit(due, run_offsets(shares)[1:-1]):
-                lines = Lines(pa.concat_arrays([self.later.texts.take(later), self.earlier.texts.take(earlier)]))
-                within = lines.within(*np.arange(2 * len(later)).reshape(2, -1), self._limits(later, earlier))
-                self.matched[later[within]] = True
+                self.matched[self._matching(later, earlier)] = True
             waiting = (ranks >= reach) & ~self.matched[sides[0]]
             sides, ranks, reach = sides[:, waiting], ranks[waiting], 4 * reach
+
+    def _matching(self, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """Give the later lines of the pairs that match. All long lines have like bigrams, so their pieces are tried."""
+        a, b, limits = self.later.texts.take(later), self.earlier.texts.take(earlier), self._limits(later, earlier)
+        if limits.max(initial=0) >= _EDITS_OF_A_LONG_LINE:
+            possible = least_edits(a, b, 2 * self.tolerance.chars_per_edit // 3) <= limits
+            a, b, later, limits = a.filter(possible), b.filter(possible), later[possible], limits[possible]
+        if not len(later):
+            return later
+        return later[Lines(pa.concat_arrays([a, b])).within(*np.arange(2 * len(later)).reshape(2, -1), limits)]

@@ -10,11 +10,15 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from visatide.llm.edit_distance import Lines
-from visatide.llm.ragged import eight_bytes_at, mix, offsets_of, ranges
+from visatide.llm.batches import bytes_of
+from visatide.llm.ragged import eight_bytes_at, mix, offsets_of, owners_of, ranges
 
 _WINDOWS_IN_CACHE = 12_000
+_WINDOWS_AT_ONCE = 1 << 16
+_LEAST_SEGMENTS_PER_ZONE = 4
 _FACTORS = mix(np.arange(1, 34, dtype=np.uint64)) | 1
 _MASKS = np.array([1 << (n & 63) | 1 << (n >> 6) | 1 << (n + 5 * (n >> 6) + 1 & 63) for n in range(4096)], np.uint64)
 
@@ -40,71 +44,129 @@ class Tolerance:
 
 
 class SegmentIndex:
-    """The segments of lines that come in parts. An entry is one word, sorted by the hash, number and row in it."""
+    """The segments of lines of like length. An entry is one word, sorted by the hash, number and row in it.
 
-    def __init__(self, parts: Iterable[Lines], lengths: np.ndarray, tolerance: Tolerance):
+    Some whole segment has no more edits before it than segments before it, so it moves by its number at most. Entries
+    are therefore kept by the zones of positions that they can move to, each small enough for the processor's cache.
+    """
+
+    def __init__(self, parts: Iterable[pa.Array], lengths: np.ndarray, tolerance: Tolerance):
         counts = tolerance.edits(lengths) + 1
-        self._tolerance, self._offsets = tolerance, offsets_of(counts)
-        self.width = int((lengths // counts).min())
+        self._tolerance, self.width = tolerance, int((lengths // counts).min())
         self._row_bits, self._last_number = len(counts).bit_length(), int(counts.max()) - 1
         self._hash_mask = ~np.uint64((1 << self._row_bits + self._last_number.bit_length()) - 1)
 
-        self._keys = np.concatenate([self._segment_keys(lines) for lines in parts])
-        self._keys |= np.repeat(np.arange(len(counts), dtype=np.uint32), counts)
-        self._keys.sort()
-
-        hashes = self._keys & self._hash_mask
-        self._filter, self._recurs = _Filter(hashes), np.zeros(len(hashes), bool)
-        same = np.flatnonzero(hashes[1:] == hashes[:-1])
-        for rows, numbers in map(self.owners, (same, same + 1)):
-            self._recurs[self._offsets[rows] + numbers] = True
+        keys = np.concatenate([self._segment_keys(texts) for texts in parts])
+        keys |= np.repeat(np.arange(len(counts), dtype=np.uint32), counts)
+        firsts, ends = np.array(list(self._zone_bounds())).T
+        leasts, mosts = self._numbers_at(firsts)[0], self._numbers_at(ends - 1)[1]
+        offsets = offsets_of([(counts.clip(least, most + 1) - least).sum() for least, most in zip(leasts, mosts)])
+        self._keys, self._zones = np.empty(offsets[-1], np.uint64), []
+        for first, end, least, most, entries in zip(firsts, ends, leasts, mosts, map(slice, offsets, offsets[1:])):
+            self._keys[entries] = keys[ranges(offsets_of(counts)[:-1] + least, counts.clip(least, most + 1) - least)]
+            self._keys[entries].sort()
+            hashes = self._keys[entries] & self._hash_mask
+            alone, same = np.arange(least, most + 1) < counts[:, None], np.flatnonzero(hashes[1:] == hashes[:-1])
+            for rows, numbers in map(self.owners, (entries.start + same, entries.start + same + 1)):
+                alone[rows, numbers - least] = False
+            self._zones.append(_Zone(first, end, entries, _Filter(hashes), alone[:, first // self.width - least :]))
 
     def owners(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Give the row of each entry, and the number of its segment in that row."""
         places = (self._keys[entries] & ~self._hash_mask).view(np.int64)
         return places & (1 << self._row_bits) - 1, places >> self._row_bits
 
-    def probe(self, lines: Lines, rows_before: np.ndarray, are_indexed: bool) -> np.ndarray:
+    def probe(self, texts: pa.Array, rows_before: np.ndarray, are_indexed: bool) -> np.ndarray:
         """Give the line and position of every substring that meets segments, and their start and end in the index.
 
-        Each line seeks the first ``rows_before`` rows. Lines that ``are_indexed`` must be consecutive rows. Some whole
-        segment has no more edits before it than segments before it, so it moves by its number at most.
+        Each line seeks the first ``rows_before`` rows. Lines that ``are_indexed`` must be rows of the index.
         """
-        hashes = _window_hashes(lines.points, self.width)
-        hashes &= self._hash_mask
-        possible = self._filter.may_hold(hashes)
-        if are_indexed:
-            own = self._segments(lines)[0]
-            possible[own] = self._recurs[self._offsets[rows_before[0]] :][: len(own)]
-        at = np.flatnonzero(possible)
-        rows = np.searchsorted(lines.starts, at, "right") - 1
-        positions, keys = at - lines.starts[rows], hashes[at]
-        least, most = -(-positions // (self.width + 1)), np.full_like(positions, self._last_number)
-        if self.width > 1:
-            most = np.minimum(most, positions // (self.width - 1))
-
-        asked = np.flatnonzero((least <= most) & (positions + self.width <= lines.lengths[rows]))
-        asked = asked[np.argsort(keys[asked])]
-        starts = np.searchsorted(self._keys, keys[asked] | (least[asked] << self._row_bits).view(np.uint64))
-        last_keys = keys[asked] | ((most[asked] + 1 << self._row_bits) - 1).view(np.uint64)
-        met = (starts < len(self._keys)) & (self._keys.take(starts, mode="clip") <= last_keys)
+        letters, offsets = _letters(texts)
+        letters, hits = np.pad(letters, (0, np.diff(offsets).max())), [np.zeros((4, 0), np.int64)]
+        for zone in self._zones:
+            if passed := list(self._filtered(zone, letters, offsets, rows_before if are_indexed else None)):
+                hits.append(self._looked_up(zone, *map(np.concatenate, zip(*passed)), rows_before))
+        return np.hstack(hits)
+
+    def _filtered(
+        self, zone: _Zone, letters: np.ndarray, offsets: np.ndarray, own_rows: np.ndarray | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Give the line, position and hash of the substrings in a zone that may be segments of other lines."""
+        lengths = np.diff(offsets)
+        reaching = np.flatnonzero(lengths >= zone.first + self.width)
+        if not len(reaching):
+            return
+        span = min(zone.end, lengths.max() - self.width + 1) - zone.first
+        stretches, step = sliding_window_view(letters, span + self.width - 1), _WINDOWS_AT_ONCE // span + 1
+        for rows in np.split(reaching, range(step, len(reaching), step)):
+            hashes = _window_hashes(stretches[offsets[rows] + zone.first].ravel(), self.width)
+            hashes = (hashes.reshape(len(rows), -1)[:, :span] & self._hash_mask).ravel()
+            possible = zone.filter.may_hold(hashes)
+            if own_rows is not None:
+                own = possible.reshape(-1, span)[:, :: self.width][:, : zone.alone.shape[1]]
+                own &= ~zone.alone[own_rows[rows], : own.shape[1]]
+            at = np.flatnonzero(possible)
+            at = at[zone.first + at % span + self.width <= lengths[rows[at // span]]]
+            yield rows[at // span], zone.first + at % span, hashes[at]
+
+    def _looked_up(
+        self, zone: _Zone, rows: np.ndarray, positions: np.ndarray, hashes: np.ndarray, rows_before: np.ndarray
+    ) -> np.ndarray:
+        keys, (least, most) = self._keys[zone.entries], self._numbers_at(positions)
+        asked = np.flatnonzero(least <= most)
+        asked = asked[np.argsort(hashes[asked])]
+        starts = np.searchsorted(keys, hashes[asked] | (least[asked] << self._row_bits).view(np.uint64))
+        last_keys = hashes[asked] | ((most[asked] + 1 << self._row_bits) - 1).view(np.uint64)
+        met = (starts < len(keys)) & (keys.take(starts, mode="clip") <= last_keys)
         rows, positions, starts = rows[asked[met]], positions[asked[met]], starts[met]
         # A crowd of near copies has a segment under one number, so this spares a line all its later members.
-        last_met = self._keys[np.searchsorted(self._keys, last_keys[met], "right") - 1] >> self._row_bits
-        ends = np.searchsorted(self._keys, last_met << self._row_bits | rows_before[rows].view(np.uint64))
-        return np.stack([rows, positions, starts, ends])[:, starts < ends]
+        last_met = keys[np.searchsorted(keys, last_keys[met], "right") - 1] >> self._row_bits
+        ends = np.searchsorted(keys, last_met << self._row_bits | rows_before[rows].view(np.uint64))
+        return np.stack([rows, positions, zone.entries.start + starts, zone.entries.start + ends])[:, starts < ends]
 
-    def _segments(self, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-        counts = self._tolerance.edits(lines.lengths) + 1
+    def _numbers_at(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give the least and the greatest number of a segment that can have moved to each position."""
+        least, most = -(-positions // (self.width + 1)), np.full_like(positions, self._last_number)
+        return least, np.minimum(most, positions // (self.width - 1)) if self.width > 1 else most
+
+    def _zone_bounds(self) -> Iterator[tuple[int, int]]:
+        """Zones start where segments do. They widen as segments move further, so that few lie in two."""
+        first, beyond = 0, self._last_number * (self.width + 1) + 1
+        while first < beyond:
+            end = min(first + max(_LEAST_SEGMENTS_PER_ZONE, first // self.width // 3) * self.width, beyond)
+            yield first, end
+            first = end
+
+    def _segment_keys(self, texts: pa.Array) -> np.ndarray:
+        letters, offsets = _letters(texts)
+        counts = self._tolerance.edits(np.diff(offsets)) + 1
         numbers = ranges(0, counts)
-        return np.repeat(lines.starts, counts) + numbers * self.width, numbers
-
-    def _segment_keys(self, lines: Lines) -> np.ndarray:
-        starts, numbers = self._segments(lines)
-        hashes = _window_hashes(lines.points, self.width)[starts]
+        hashes = _window_hashes(letters, self.width)[np.repeat(offsets[:-1], counts) + numbers * self.width]
         return hashes & self._hash_mask | (numbers << self._row_bits).view(np.uint64)
 
 
+def least_edits(a: pa.Array, b: pa.Array, width: int) -> np.ndarray:
+    """Bound each pair's distance from below: every piece of ``a`` that is nowhere in ``b`` needs an edit of its own."""
+    (a_letters, a_offsets), (b_letters, b_offsets) = _letters(a), _letters(b)
+    counts, salts = np.diff(a_offsets) // width, mix(np.arange(len(a), dtype=np.uint64))
+    starts = np.repeat(a_offsets[:-1], counts) + ranges(0, counts) * width
+    pieces = _window_hashes(a_letters, width)[starts] + np.repeat(salts, counts)
+    windows = np.sort(_window_hashes(b_letters, width) + np.repeat(salts, np.diff(b_offsets)))
+    missing = windows.take(np.searchsorted(windows, pieces), mode="clip") != pieces
+    return np.bincount(owners_of(counts)[missing], minlength=len(a))
+
+
+@dataclass(frozen=True)
+class _Zone:
+    """A range of positions. ``alone`` flags, by row, the segments from its start on that no other entry equals."""
+
+    first: int
+    end: int
+    entries: slice
+    filter: _Filter
+    alone: np.ndarray
+
+
 class _Filter:
     """A Bloom filter with three bits of one word for each hash, which spares most probes the search."""
 
@@ -115,22 +177,28 @@ class _Filter:
             np.bitwise_or.at(self._words, words, masks)
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        return np.concatenate([self._words.take(words) & masks == masks for words, masks in self._places(hashes)])
+        places = self._places(hashes)
+        return np.concatenate([self._words.take(words, mode="wrap") & masks == masks for words, masks in places])
 
     def _places(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for start in range(0, len(hashes), _WINDOWS_IN_CACHE):
             some = hashes[start : start + _WINDOWS_IN_CACHE]
-            yield (some >> self._shift).view(np.int64), _MASKS.take((some >> 30 & 4095).view(np.int64))
+            yield (some >> self._shift).view(np.int64), _MASKS.take((some >> 30 & 4095).view(np.int64), mode="wrap")
 
 
-def _window_hashes(points: np.ndarray, width: int) -> np.ndarray:
-    """Hash the ``width`` points from every position, by joining two windows of half the width again and again.
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Give the last byte of every character, which is enough for hashing, and the offsets of the texts in those."""
+    data, offsets = bytes_of(texts)
+    # The bytes that go on with a character are those from 0x80 to 0xBF.
+    goes_on = np.append(data[1:].view(np.int8) < -64, False)
+    return data[~goes_on], offsets - np.searchsorted(np.flatnonzero(goes_on), offsets)
 
-    Only the last byte of a point counts, so that the first windows are words of eight points.
-    """
+
+def _window_hashes(letters: np.ndarray, width: int) -> np.ndarray:
+    """Hash the ``width`` letters from every position, by joining two windows of half the width again and again."""
     in_word = min(width, 8)
-    words = eight_bytes_at(points.astype(np.uint8).tobytes() + bytes(width - in_word))
-    result = np.empty(len(points), np.uint64)
+    words = eight_bytes_at(letters.tobytes() + bytes(width - in_word))
+    result = np.empty(len(letters), np.uint64)
     for start in range(0, len(result), _WINDOWS_IN_CACHE):
         factors, covered = iter(_FACTORS), in_word
         hashes = words[start : start + _WINDOWS_IN_CACHE + width - in_word] * (next(factors) << 64 - 8 * in_word)
