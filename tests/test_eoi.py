@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import Tables, assert_matches_sql, assert_same_rows, at, before_the_first_shuffle, run_sql, tuples
 from visatide.catalog import jobs, sql_statement
@@ -237,6 +238,40 @@ def test_a_refresh_holds_no_records_where_it_reads_them(spark, many_records, mon
     assert "Aggregate" not in readings[-1] and ", 20)" in readings[-1]
 
 
+@pytest.fixture
+def many_cells(tables, monkeypatch) -> str:
+    """A thousand small cells beside a crowded one, with repeats, missing ids, nulls and empty text."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    small = [{"eoi_id": n % 3 or None, "points": str(n % 1000)} for n in range(1500)]
+    crowded = [{"eoi_id": n % 400 or None, "eoi_status": "HOLD"} for n in range(600)]
+    blanks = [{"points": points, "nominated_state": state} for points in (None, "") for state in (None, "")]
+    return tables.put("eoi_records", small + small[:100] + crowded + blanks)
+
+
+def test_a_refresh_finishes_its_cells_in_as_many_tasks_as_they_need(spark, many_cells, monkeypatch):
+    def gather(cells, *folders):
+        cells_per_task.extend(row["count"] for row in cells.groupBy(F.spark_partition_id()).count().collect())
+        return gathered(cells, *folders)
+
+    cells_per_task, gathered = [], store.gathered
+    monkeypatch.setattr(store, "gathered", gather)
+    assert_matches_sql(spark, many_cells, "write_periods")
+    assert sum(cells_per_task) == 1005 and max(cells_per_task) <= 100
+
+
+@pytest.mark.parametrize("name", ["eoi_hypercube", "latest_period", "project_dimensions", "top_occupations"])
+def test_small_and_crowded_groups_are_both_counted_exactly(spark, many_cells, name):
+    assert_matches_sql(spark, many_cells, name)
+
+
+@pytest.mark.parametrize("dimensions", [[], ["points"], ["record_id"]])
+def test_any_aggregate_can_be_measured_beside_many_eois(spark, many_cells, dimensions):
+    records = read_table(spark, many_cells, "eoi_records")
+    measure = F.max("record_id") - F.count_distinct("eoi_status")
+    expected = records.groupBy(*dimensions).agg(measure, F.count_distinct("eoi_id"))
+    assert_same_rows(cube.count_eois(records, dimensions, measure=measure), tuples(expected))
+
+
 def test_the_current_records_are_chosen_by_as_many_tasks_as_they_need(spark, many_records, out):
     stored = queries.eoi_upsert(spark, many_records, out)
     assert len(stored.inputFiles()) == 20

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 1 << 19
 MOST_ROWS_PER_TASK = 1 << 21
@@ -12,6 +14,10 @@ MOST_ROWS_PER_TASK = 1 << 21
 # Spark writes a shuffle to this many tasks without holding its rows, so tasks grow somewhat before there are more.
 _UNBUFFERED_TASKS = 200
 
+# A group is crowded if it would fill over this share of a task. The sample is sized to hold so many rows of it.
+_CROWDED_SHARE = 1 / 16
+_SAMPLED_ROWS = 32
+
 
 def in_ranges(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out by ranges of ``keys``, to as many tasks as their number needs. Equal keys stay together.
@@ -28,7 +34,47 @@ def in_ranges_if_many(rows: DataFrame, *keys: str) -> DataFrame:
     return _dealt(rows, count, keys) if count > ROWS_PER_TASK else rows
 
 
+def per_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    member: str,
+    aggregate: Callable[[DataFrame, Sequence[str]], DataFrame],
+    reduce_in_place: Callable[[DataFrame, Sequence[str]], DataFrame],
+) -> DataFrame:
+    """Reduce each group of ``keys`` to a row, in tasks of bounded size however many or large the groups are.
+
+    Both functions take rows and the columns to group them by, and must agree in their results. ``reduce_in_place``
+    gets groups that lie whole in a task, so they need no further shuffle. ``aggregate`` gets the few crowded groups,
+    spread out by ``member``, or all rows if a single task could hold them.
+    """
+    group_hash = F.xxhash64(F.lit(0), *keys)
+    count, crowded = _count_and_find_crowded(rows, group_hash)
+    if count <= ROWS_PER_TASK:
+        return aggregate(rows, keys)
+
+    tasks, is_crowded = _tasks_for(rows, count), group_hash.isin(crowded)
+    whole = rows.where(~is_crowded).withColumn("_hash", group_hash).repartition(tasks, "_hash")
+    # With the hash in front, a sort seldom has to compare the keys themselves.
+    reduced = reduce_in_place(whole, ["_hash", *keys]).drop("_hash")
+    if not crowded:
+        return reduced
+    return reduced.unionByName(aggregate(rows.where(is_crowded).repartition(tasks, *keys, member), keys))
+
+
+def _count_and_find_crowded(rows: DataFrame, group_hash: Column) -> tuple[int, list[int]]:
+    """Count all rows, and list in the same pass the hashes of the groups that a sample shows to be crowded."""
+    most_rows = ROWS_PER_TASK * _CROWDED_SHARE
+    share = min(1.0, _SAMPLED_ROWS / most_rows)
+    sizes = rows.select(F.when(F.rand(0) < share, group_hash).alias("sampled")).groupBy("sampled").count()
+    if_crowded = F.when(F.col("count") > most_rows * share, F.col("sampled"))
+    count, crowded = sizes.select(F.sum("count"), F.collect_list(if_crowded)).first()
+    return count or 0, crowded
+
+
 def _dealt(rows: DataFrame, count: int, keys: tuple[str, ...]) -> DataFrame:
+    return rows.repartitionByRange(_tasks_for(rows, count), *keys)
+
+
+def _tasks_for(rows: DataFrame, count: int) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, min(ceil(count / ROWS_PER_TASK), _UNBUFFERED_TASKS), ceil(count / MOST_ROWS_PER_TASK))
-    return rows.repartitionByRange(tasks, *keys)
+    return max(cores, min(ceil(count / ROWS_PER_TASK), _UNBUFFERED_TASKS), ceil(count / MOST_ROWS_PER_TASK))

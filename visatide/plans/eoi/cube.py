@@ -9,7 +9,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visatide.operators.sizing import in_ranges_if_many
+from visatide.operators.sizing import per_group
 from visatide.plans.eoi.records import CELL_DIMENSIONS, DIMENSIONS, Selection, dated
 
 log = logging.getLogger(__name__)
@@ -21,12 +21,25 @@ OPTIONAL = ("occupation", "points", "nominated_state")
 def count_eois(records: DataFrame, dimensions: Sequence[str], **measures: Column) -> DataFrame:
     """Compute any further ``measures`` and count distinct EOIs.
 
-    Records are dealt out by group and EOI first, so a large group does not fall to one task. Few records repeat both,
-    so removing repeats before the shuffle would have a task hold all that it reads.
+    Few records repeat both group and EOI, so removing repeats before the shuffle would have a task hold all that it
+    reads. Records are dealt out first. A task then sorts its groups once and numbers their EOIs, which takes much less
+    memory than the hash tables of a distinct count. Crowded groups are split by EOI, so none falls to one task.
     """
-    further = (measure.alias(name) for name, measure in measures.items())
-    dealt = in_ranges_if_many(records, *dimensions, "eoi_id")
-    return dealt.groupBy(*dimensions).agg(*further, F.count_distinct("eoi_id").alias("eoi_count"))
+    further = [measure.alias(name) for name, measure in measures.items()]
+
+    def aggregate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(*further, F.count_distinct("eoi_id").alias("eoi_count"))
+
+    def count_in_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("eoi_id"))
+        null_rank = F.first("eoi_id").over(in_order).isNull().cast("long")
+        numbered = rows.withColumn("_seen", F.dense_rank().over(in_order) - null_rank)
+        if further:
+            return numbered.groupBy(*keys).agg(*further, F.max("_seen").alias("eoi_count"))
+        marked = numbered.withColumn("_is_last", F.lead(F.lit(False), default=True).over(in_order))
+        return marked.where("_is_last").select(*keys, F.col("_seen").alias("eoi_count"))
+
+    return per_group(records, dimensions, "eoi_id", aggregate, count_in_order)
 
 
 def visible_dimensions(show_occupation: bool, show_points: bool, show_state: bool) -> list[str]:
