@@ -102,11 +102,19 @@ def setting(spark, name: str, value):
         spark.conf.set(name, before)
 
 
-def before_the_first_shuffle(frame) -> str:
-    """Give the part of a physical plan that runs where the rows are read."""
+def physical_plan(frame) -> str:
     with redirect_stdout(io.StringIO()) as plan:
         frame.explain()
-    return plan.getvalue().rpartition("Exchange")[2]
+    return plan.getvalue()
+
+
+def shuffle_count(frame) -> int:
+    return physical_plan(frame).count("- Exchange ")
+
+
+def before_the_first_shuffle(frame) -> str:
+    """Give the part of a physical plan that runs where the rows are read."""
+    return physical_plan(frame).rpartition("Exchange")[2]
 
 
 def settled_steps(spark) -> set[str]:

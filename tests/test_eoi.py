@@ -8,7 +8,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Tables, assert_matches_sql, assert_same_rows, at, before_the_first_shuffle, run_sql, tuples
+from tests.support import (
+    Tables,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    before_the_first_shuffle,
+    physical_plan,
+    run_sql,
+    shuffle_count,
+    tuples,
+)
 from visatide.catalog import jobs, sql_statement
 from visatide.operators import sizing
 from visatide.plans.eoi import batch_export, cube, queries, store
@@ -280,3 +290,23 @@ def test_the_current_records_are_chosen_by_as_many_tasks_as_they_need(spark, man
     current = monthly_snapshots(read_table(spark, many_records, "eoi_records"), "nominated_state")
     assert "Aggregate" not in before_the_first_shuffle(current)
     assert_same_rows(current.drop("month"), tuples(stored.select("eoi_id", "nominated_state")))
+
+
+def test_subtotals_shuffle_records_once_and_counts_once(spark, awkward_dir):
+    assert shuffle_count(queries.eoi_subtotals(spark, awkward_dir)) == 2
+
+
+def test_subtotals_stay_exact_when_months_are_split_and_an_eoi_is_crowded(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 400)
+    before_they_meet = physical_plan(queries.eoi_subtotals(spark, awkward_dir)).rpartition("Window")[2]
+    assert "Aggregate" in before_they_meet
+    assert_matches_sql(spark, awkward_dir, "eoi_subtotals")
+
+
+@pytest.mark.parametrize("repeats", [1, 2, 50])
+def test_subtotals_count_records_without_an_id_once_per_cell(spark, tables, monkeypatch, repeats):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 400)
+    rows = [{"eoi_id": None, "points": points} for points in ("75", "", None)] * repeats + [{}]
+    counts = queries.eoi_subtotals(spark, tables.put("eoi_records", rows)).where("shown IN ('NYN', 'NNN')")
+    expected = [("NYN", "75", 2), ("NYN", "", 1), ("NYN", None, 1), ("NNN", None, 4)]
+    assert_same_rows(counts.select("shown", "points", "eoi_count"), expected)

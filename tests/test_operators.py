@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, setting, tuples
-from visatide.operators import ordered
+from visatide.operators import ordered, sizing
 from visatide.operators.components import connected_components
 from visatide.operators.joins import lookup_join, salt_of, with_group_totals
 from visatide.operators.latest import latest_per_key
@@ -117,3 +117,21 @@ def test_raking_equals_scaling_every_cell_in_a_loop(spark):
             for row in line:
                 row[3] *= wanted / current if current else 0
     assert_same_rows(rake(cells, ("a", "b"), "target", "fitted", 4), expected)
+
+
+def test_known_sizes_give_even_ranges_of_few_values(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 200)
+    sizes = {"a": 100, "b": 1800, "c": 100}
+    rows = spark.createDataFrame([(key, n // 2) for key in sizes for n in range(sizes[key])], "key string, id int")
+    dealt = sizing.in_ranges(rows, "key", "id", sizes=sizes)
+    placed = tuples(dealt.select(F.spark_partition_id(), "key", "id"))
+    tasks = [[key for _, key, _ in own] for _, own in groupby(sorted(placed), lambda row: row[0])]
+    assert len(placed) == 2000 and len(set(placed)) == 1000
+    assert len(tasks) == 10 and all(len(keys) < 300 and len(set(keys)) <= 2 for keys in tasks)
+
+
+@pytest.mark.parametrize("sizes", [{}, {"a": 1}, {"a": 7, "b": 0, None: 1}])
+def test_wrong_sizes_lose_no_rows(spark, sizes):
+    rows = [("a", 1), ("a", 1), ("a", None), ("b", 2), ("", 3), (None, 4)]
+    dealt = sizing.in_ranges(spark.createDataFrame(rows, "key string, id int"), "key", "id", sizes=sizes)
+    assert_same_rows(dealt.drop(sizing.RANGE), rows)

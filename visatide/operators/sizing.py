eoi_subtotals: finish each task's share of the levels in place

Symptom: eoi_subtotals shuffled about 14 times the size of its input.
Evidence: On 0.05 GB, four shuffles wrote 150, 151, 320 and 112 MB. Records moved twice, and every task saw every month, so partial counts hardly shrank.
Fix: Records are dealt out once, by month and EOI. A task drops repeats and counts its share of all eight levels, and only those counts are shuffled again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 753 -> 372 s, shuffle 5.60 -> 2.06 GB, spill 0.11 -> 0.00 GB, read 0.27 -> 0.42 GB, longest task 31 -> 6 s, peak JVM execution memory of a task 839 -> 328 MB; at 6 GB of input CPU 3316 -> 2027 s, shuffle 31.26 -> 11.80 GB, spill 3.21 -> 0.00 GB, read 1.61 -> 2.54 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 489 -> 593 s, shuffle 4.83 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.66 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 671 -> 278 MB.

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 from math import ceil
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+RANGE = "_range"
+
 ROWS_PER_TASK = 1 << 19
 MOST_ROWS_PER_TASK = 1 << 21
 
@@ -19,13 +24,17 @@ _CROWDED_SHARE = 1 / 16
 _SAMPLED_ROWS = 32
 
 
-def in_ranges(rows: DataFrame, *keys: str) -> DataFrame:
+def in_ranges(rows: DataFrame, *keys: str, sizes: Mapping[Any, int] | None = None) -> DataFrame:
     """Deal rows out by ranges of ``keys``, to as many tasks as their number needs. Equal keys stay together.
 
     Grouping by these keys then needs no further shuffle. The rows are counted and sampled first, so they should be
     cheap to read.
+
+    ``sizes`` spares both of those passes. It gives the rows for each value of the first key, which must have a bounded
+    set of values, such as calendar months. A value that spans several tasks is split by a hash of the other keys.
+    The rows then get their task's number as ``RANGE``, and it is groupings with that column that need no shuffle.
     """
-    return _dealt(rows, rows.count(), keys)
+    return _dealt(rows, rows.count(), keys) if sizes is None else _dealt_by_sizes(rows, sizes, keys)
 
 
 def in_ranges_if_many(rows: DataFrame, *keys: str) -> DataFrame:
@@ -47,7 +56,7 @@ def per_group(
     gets groups that lie whole in a task, so they need no further shuffle. ``aggregate`` gets the few crowded groups,
     spread out by ``member``, or all rows if a single task could hold them.
     """
-    group_hash = F.xxhash64(F.lit(0), *keys)
+    group_hash = _hash_of(keys)
     count, crowded = _count_and_find_crowded(rows, group_hash)
     if count <= ROWS_PER_TASK:
         return aggregate(rows, keys)
@@ -61,20 +70,54 @@ def per_group(
     return reduced.unionByName(aggregate(rows.where(is_crowded).repartition(tasks, *keys, member), keys))
 
 
+def measure_groups(rows: DataFrame, *keys: str) -> tuple[dict[Any, int], list[int]]:
+    """In one pass, count the ``sizes`` for ``in_ranges`` and list the crowded groups of ``keys`` for ``is_among``."""
+    tally = _tally(rows, _hash_of(keys), keys[0]).collect()
+    return {value: count for value, count, _ in tally}, [group for *_, crowded in tally for group in crowded]
+
+
+def is_among(groups: list[int], *keys: str) -> Column:
+    """Test whether a row belongs to one of the groups that ``measure_groups`` listed for these keys; never null."""
+    return _hash_of(keys).isin(groups)
+
+
+def _hash_of(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
+
+
 def _count_and_find_crowded(rows: DataFrame, group_hash: Column) -> tuple[int, list[int]]:
+    count, crowded = _tally(rows, group_hash).first()
+    return count or 0, crowded
+
+
+def _tally(rows: DataFrame, group_hash: Column, *by: str) -> DataFrame:
     """Count all rows, and list in the same pass the hashes of the groups that a sample shows to be crowded."""
     most_rows = ROWS_PER_TASK * _CROWDED_SHARE
     share = min(1.0, _SAMPLED_ROWS / most_rows)
-    sizes = rows.select(F.when(F.rand(0) < share, group_hash).alias("sampled")).groupBy("sampled").count()
+    sizes = rows.select(*by, F.when(F.rand(0) < share, group_hash).alias("sampled")).groupBy(*by, "sampled").count()
     if_crowded = F.when(F.col("count") > most_rows * share, F.col("sampled"))
-    count, crowded = sizes.select(F.sum("count"), F.collect_list(if_crowded)).first()
-    return count or 0, crowded
+    return sizes.groupBy(*by).agg(F.sum("count"), F.collect_list(if_crowded))
 
 
 def _dealt(rows: DataFrame, count: int, keys: tuple[str, ...]) -> DataFrame:
     return rows.repartitionByRange(_tasks_for(rows, count), *keys)
 
 
+def _dealt_by_sizes(rows: DataFrame, sizes: Mapping[Any, int], keys: tuple[str, ...]) -> DataFrame:
+    """Lay the values of the first key end to end, each as long as its size, and cut that line into equal ranges."""
+    values = sorted((value for value, size in sizes.items() if size), key=str)
+    lengths = [sizes[value] for value in values]
+    *starts, total = accumulate(lengths, initial=0)
+    schema = rows.select(keys[0]).schema.toNullable().add("_start", "long").add("_length", "long")
+    spans = rows.sparkSession.createDataFrame(pa.table([values, starts, lengths], schema.names), schema)
+
+    tasks = _tasks_for(rows, total)
+    position = F.col("_start") + F.pmod(_hash_of(keys[1:]), "_length")
+    task = F.zeroifnull(F.floor(position / max(total, 1) * tasks)).cast("int")
+    placed = rows.join(F.broadcast(spans), keys[0], "left").select(*rows.columns, task.alias(RANGE))
+    return placed.repartitionById(tasks, RANGE)
+
+
 def _tasks_for(rows: DataFrame, count: int) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(cores, min(ceil(count / ROWS_PER_TASK), _UNBUFFERED_TASKS), ceil(count / MOST_ROWS_PER_TASK))

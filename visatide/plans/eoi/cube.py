@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visatide.operators.sizing import per_group
+from visatide.operators.sizing import RANGE, in_ranges, is_among, measure_groups, per_group
 from visatide.plans.eoi.records import CELL_DIMENSIONS, DIMENSIONS, Selection, dated
 
 log = logging.getLogger(__name__)
@@ -17,6 +17,10 @@ log = logging.getLogger(__name__)
 ALWAYS_SHOWN = ("as_at_month", "visa_type", "eoi_status")
 OPTIONAL = ("occupation", "points", "nominated_state")
 
+# The on/off settings of the optional dimensions, the finest first.
+_LEVELS = ["".join(flags) for flags in product("YN", repeat=len(OPTIONAL))]
+_EOI_IN_MONTH = ("eoi_id", "as_at_month", RANGE)
+
 
 def count_eois(records: DataFrame, dimensions: Sequence[str], **measures: Column) -> DataFrame:
     """Compute any further ``measures`` and count distinct EOIs.
@@ -62,20 +66,15 @@ def subtotals(records: DataFrame) -> DataFrame:
 
     Distinct counts cannot be summed from finer ones, but that only matters for the few EOIs that a correction
     puts into several cells of a month. Those keep their id through all levels, and the others are simply added up.
-    The window sees each cell of an EOI once, however many records repeat it.
+    A task gets few months and all the records of its EOIs in them, so it finishes its share of every level in place,
+    and the shares of different tasks add up.
     """
-    cells = dated(records).select("as_at_month", "eoi_id", *OPTIONAL).distinct()
-    has_several = F.count("*").over(Window.partitionBy("eoi_id", "as_at_month")) > 1
-    fixed = ["as_at_month", "kept_id"]
-    levels = [[*fixed, *shown] for size in range(len(OPTIONAL) + 1) for shown in combinations(OPTIONAL, size)]
-    shown = F.concat(*(F.when(F.grouping(name) == 0, "Y").otherwise("N") for name in OPTIONAL))
-    return (
-        cells.withColumn("kept_id", F.when(has_several, F.col("eoi_id")))
-        .groupingSets(levels, *fixed, *OPTIONAL)
-        .agg(shown.alias("shown"), F.count("*").alias("cells"))
-        .groupBy("as_at_month", "shown", *OPTIONAL)
-        .agg(F.sum(F.when(F.isnull("kept_id"), F.col("cells")).otherwise(1)).alias("eoi_count"))
-    )
+    has_several = F.count("*").over(Window.partitionBy(*_EOI_IN_MONTH)) > 1
+    cells = _cells_of_eois(records).withColumn("kept_id", F.when(has_several, F.col("eoi_id")))
+    is_kept, subtotal = F.isnotnull("kept_id"), ["as_at_month", "shown", *OPTIONAL]
+    with_ids = _to_all_levels(cells.withColumn("shown", F.lit(_LEVELS[0])), is_kept)
+    shares = _to_all_levels(with_ids.groupBy(RANGE, *subtotal, "kept_id").count(), ~is_kept)
+    return shares.groupBy(*subtotal).agg(F.sum(F.when(is_kept, 1).otherwise(F.col("count"))).alias("eoi_count"))
 
 
 def field_values(records: DataFrame, selection: Selection, fields: Sequence[str] = CELL_DIMENSIONS) -> DataFrame:
@@ -98,5 +97,31 @@ def field_values(records: DataFrame, selection: Selection, fields: Sequence[str]
     return counts.withColumns(as_record).select(*counts.columns, state.alias("selection_state"))
 
 
+def _cells_of_eois(records: DataFrame) -> DataFrame:
+    """Give each cell of an EOI and month once, in ranges that are small enough to be copied to all levels.
+
+    An EOI with very many records in a month loses its repeats before they would meet in one task.
+    """
+    keys = ["as_at_month", "eoi_id"]
+    rows = dated(records).select(*keys, *OPTIONAL)
+    months, crowded = measure_groups(rows, *keys)
+    is_crowded = is_among(crowded, *keys)
+    thinned = rows.where(~is_crowded).unionByName(rows.where(is_crowded).distinct())
+    dealt = in_ranges(thinned, *keys, sizes={month: count * len(_LEVELS) for month, count in months.items()})
+    by_cell = Window.partitionBy(*_EOI_IN_MONTH).orderBy(*OPTIONAL)
+    marked = dealt.withColumn("_is_first", F.row_number().over(by_cell) == F.rank().over(by_cell))
+    return marked.where("_is_first").drop("_is_first")
+
+
+def _to_all_levels(cells: DataFrame, chosen: Column) -> DataFrame:
+    """Copy the ``chosen`` cells to every level, with null for what it hides, and leave the others as they are.
+
+    Unlike grouping sets, this lets Spark remember how the rows are dealt out, which spares a shuffle.
+    """
+    copies = cells.withColumn("shown", F.explode(F.when(chosen, F.lit(_LEVELS)).otherwise(F.array("shown"))))
+    if_shown = {name: F.when(F.substring("shown", at, 1) == "Y", F.col(name)) for at, name in enumerate(OPTIONAL, 1)}
+    return copies.withColumns(if_shown)
+
+
 def _column_name(title: str) -> str:
     return title.strip().lower().replace(" ", "_")
