@@ -25,7 +25,7 @@ from visatide.plans.eoi import batch_export, cube, queries, store
 from visatide.plans.eoi.export import export_counts
 from visatide.plans.eoi.records import Selection, monthly_snapshots
 from visatide.plans.extracts.queries import read_extracts
-from visatide.plans.pool.queries import time_to_invitation
+from visatide.plans.pool.queries import queue_position, time_to_invitation
 from visatide.sources.tables import read_table
 
 # Deliberately dirty values, made up for these tests.
@@ -310,3 +310,18 @@ def test_subtotals_count_records_without_an_id_once_per_cell(spark, tables, monk
     counts = queries.eoi_subtotals(spark, tables.put("eoi_records", rows)).where("shown IN ('NYN', 'NNN')")
     expected = [("NYN", "75", 2), ("NYN", "", 1), ("NYN", None, 1), ("NNN", None, 4)]
     assert_same_rows(counts.select("shown", "points", "eoi_count"), expected)
+
+
+def test_ordinary_queues_are_ranked_with_one_shuffle_after_the_snapshots(spark, awkward_dir):
+    assert shuffle_count(queue_position(spark, awkward_dir)) == 2
+
+
+@pytest.mark.parametrize("rows_per_task, is_crowded", [(1000, True), (100_000, False)])
+def test_crowded_and_ordinary_queues_get_the_same_places(spark, tables, monkeypatch, rows_per_task, is_crowded):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", rows_per_task)
+    crowd = [{"eoi_id": n * 500 or None, "occupation": None, "points": str(60 + n % 7)} for n in range(300)]
+    leaving = [{"eoi_id": 500}, {"eoi_id": 1000, "eoi_status": "CLOSED"}, {"eoi_id": 1500, "points": None}]
+    numbered = [row | {"record_id": n} for n, row in enumerate(crowd + leaving, 5000)]
+    tables.put("eoi_records", awkward_records() + numbered + numbered[:20])
+    assert ("SortMergeJoin" in physical_plan(queue_position(spark, tables.path))) == is_crowded
+    assert_matches_sql(spark, tables.path, "queue_position")

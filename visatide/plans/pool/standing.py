queue_position: rank ordinary queues without a join

Symptom: queue_position wrote about 11 times its input to shuffles and read back about 15 times.
Evidence: On 0.05 GB, the 212 MB shuffle of snapshots was read twice, and a salted histogram of 3.0 million rows for 4.1 million waiting ones was shuffled three times to be joined back.
Fix: Ordinary queues are dealt out once and ranked by a window. Only crowded queues keep the histogram and its salted join; if there are any, the waiting EOIs are stored once in the shared folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1380 -> 824 s, shuffle 6.38 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.20 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 6343 -> 3877 s, shuffle 36.27 -> 16.55 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 7.18 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 570 -> 621 MB; with hot keys, at 1 GB of input CPU 1024 -> 865 s, shuffle 5.20 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.21 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 369 -> 151 MB.

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visatide.functions.months import first_day, month_number
 from visatide.functions.text import is_filled
 from visatide.operators.joins import SALT, join_nullable, salt_of_id
+from visatide.operators.sizing import RANGE, in_ranges, is_among, measure_groups
 from visatide.plans.eoi.cube import count_eois
 from visatide.plans.eoi.records import CLOSED, HOLD, INVITED, LODGED, SUBMITTED, dated, monthly_snapshots, points_score
+from visatide.workspace import settle
 
 _STATUS_COLUMNS = {"submitted": SUBMITTED, "invited": INVITED, "lodged": LODGED, "on_hold": HOLD, "closed": CLOSED}
 _PROFILE = ("occupation", "points", "nominated_state")
+_QUEUE = ("month", "visa_type", "occupation")
 
 
 def status_crosstab(records: DataFrame) -> DataFrame:
@@ -44,20 +47,22 @@ def points_cutoffs(records: DataFrame) -> DataFrame:
 def queue_positions(records: DataFrame) -> DataFrame:
     """Tell each waiting EOI how many rivals for its visa and occupation have more or equal points.
 
-    Queues are ranked on their histogram of scores, which is joined back with a salt, so no queue is ever sorted
-    or held in one task.
+    An ordinary queue is ranked whole in a task, so its rows move once. The months of a year go to the same task,
+    because an EOI's rows are alike and compress well together. No crowded queue is ever sorted or held in one task.
     """
-    queue = ["month", "visa_type", "occupation"]
-    waiting = _scored_snapshots(records, SUBMITTED, "visa_type", "occupation").withColumn(SALT, salt_of_id("eoi_id"))
-    histogram = waiting.groupBy(*queue, "points", SALT).count()
-
-    best_first = Window.partitionBy(*queue).orderBy(F.desc("points"))
-    ahead = F.sum("count").over(best_first.rangeBetween(Window.unboundedPreceding, -1))
-    equal = F.sum("count").over(best_first.rangeBetween(Window.currentRow, Window.currentRow))
-    everyone = F.sum("count").over(best_first.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    places = histogram.withColumns({"ahead": F.zeroifnull(ahead), "tied": equal - 1, "queue_size": everyone})
-
-    return join_nullable(waiting, places, [*queue, "points", SALT]).select(
+    year = F.floor(F.col("month") / 12)
+    monthly = dated(records).withColumn("month", month_number("as_at_month"))
+    years, crowded = measure_groups(monthly.withColumn("year", year), "year", *_QUEUE)
+    is_crowded = is_among(crowded, "year", *_QUEUE)
+
+    snapshots = _scored_snapshots(records, SUBMITTED, "visa_type", "occupation")
+    # Only crowded queues make the plan read the snapshots more than once.
+    waiting = (settle(snapshots) if crowded else snapshots).withColumn("year", year)
+    whole = in_ranges(waiting.where(~is_crowded), "year", "visa_type", "occupation", sizes=years)
+    # With the hash in front, a sort seldom has to compare the texts themselves.
+    places = _with_places(whole, F.lit(1), F.xxhash64(*_QUEUE), RANGE, *_QUEUE).drop(RANGE)
+
+    return places.unionByName(_with_places_by_histogram(waiting.where(is_crowded))).select(
         "eoi_id", first_day("month").alias("period"), "visa_type", "occupation", "points", "ahead", "tied", "queue_size"
     )
 
@@ -85,6 +90,23 @@ def frequent_profiles(records: DataFrame, least_share: float) -> DataFrame:
     return counts.where(F.col("approx_rows") > total * least_share)
 
 
+def _with_places(rows: DataFrame, eois: Column, *queue: Column | str) -> DataFrame:
+    """Add ``ahead``, ``tied`` and ``queue_size`` to rows that each stand for so many ``eois``."""
+    best_first = Window.partitionBy(*queue).orderBy(F.desc("points"))
+    ahead = F.sum(eois).over(best_first.rangeBetween(Window.unboundedPreceding, -1))
+    equal = F.sum(eois).over(best_first.rangeBetween(Window.currentRow, Window.currentRow))
+    everyone = F.sum(eois).over(best_first.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return rows.withColumns({"ahead": F.zeroifnull(ahead), "tied": equal - 1, "queue_size": everyone})
+
+
+def _with_places_by_histogram(waiting: DataFrame) -> DataFrame:
+    """Rank queues on their histogram of scores, which is joined back with a salt that spreads each over many tasks."""
+    salted = waiting.withColumn(SALT, salt_of_id("eoi_id"))
+    histogram = salted.groupBy(*_QUEUE, "points", SALT).count()
+    places = _with_places(histogram, F.col("count"), *_QUEUE).drop("count")
+    return join_nullable(salted, places, [*_QUEUE, "points", SALT]).drop(SALT)
+
+
 def _scored_snapshots(records: DataFrame, status: str, *columns: str) -> DataFrame:
     snapshots = monthly_snapshots(records, "eoi_status", "points", *columns).where(F.col("eoi_status") == status)
     return snapshots.withColumn("points", points_score()).where(F.isnotnull("points")).drop("eoi_status")
