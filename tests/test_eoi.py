@@ -325,3 +325,34 @@ def test_crowded_and_ordinary_queues_get_the_same_places(spark, tables, monkeypa
     tables.put("eoi_records", awkward_records() + numbered + numbered[:20])
     assert ("SortMergeJoin" in physical_plan(queue_position(spark, tables.path))) == is_crowded
     assert_matches_sql(spark, tables.path, "queue_position")
+
+
+def test_a_load_is_read_only_to_count_it_to_merge_it_and_to_set_rows_aside(spark, tables, out):
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    rows_read = spark.sparkContext.accumulator(0)
+    rows = [{}, {"as_at_month": "12/2025"}, {"as_at_month": None}]
+    records = read_table(spark, tables.put("eoi_records", rows), "eoi_records")
+    for loads in (1, 2):
+        store.apply_load(records.mapInArrow(counted, records.schema), out, str(loads))
+        assert rows_read.value == loads * 3 * len(rows)
+
+
+def test_a_merge_asks_the_reader_for_its_own_months(spark, tables, out, monkeypatch):
+    table = store.snapshot_table(spark, out)
+    monkeypatch.setattr(table, "replace", lambda rows: rows)
+    rows = store.snapshot_rows(read_table(spark, tables.put("eoi_records", [{}]), "eoi_records"))
+    assert "EqualTo(as_at_month,01/2026)" in physical_plan(store.merge_snapshots(table, rows))
+
+
+@pytest.mark.parametrize("first_months, second_months", [(BAD_MONTHS, ["01/0000"]), (["12/9999"], BAD_MONTHS)])
+def test_loads_may_lack_ids_or_any_valid_month(spark, tables, first_months, second_months):
+    first = [{"as_at_month": month, "loaded_at": datetime(2025, 6, 1)} for month in first_months]
+    second = [{"as_at_month": month} for month in second_months]
+    versions = [{"eoi_id": eoi_id, "points": points} for eoi_id in (None, 1) for points in ("75", "", None)]
+    rows = [row | version for row in first + second for version in versions]
+    numbered = [row | {"record_id": n} for n, row in enumerate(rows)]
+    assert_matches_sql(spark, tables.put("eoi_records", numbered * 2), "eoi_upsert")

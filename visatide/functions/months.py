eoi_upsert: plan each merge from one count by month

Symptom: eoi_upsert read more than ten times as many rows as its input has.
Evidence: On 0.05 GB (4.9 million rows), the two loads scanned the source nine times. Five of those scans only listed months, counted rows or sampled range bounds.
Fix: One count of a load by month now tells which months to read and where to cut the ranges. VersionedTable.partitions_of returns those counts, and merge_snapshots takes them as months.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 816 -> 776 s, shuffle 2.92 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.42 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3724 -> 3126 s, shuffle 17.47 -> 17.78 GB, spill 0.00 -> 0.00 GB, read 22.23 -> 14.47 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 843 -> 692 s, shuffle 2.73 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.26 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 201 -> 185 MB.

@@ -32,3 +32,9 @@ def parse_month(text: Column | str) -> Column:
 def month_folder(valid_month: Column | str) -> Column:
     """Write the month as ``YYYY-MM``, which sorts by date and is safe in a path."""
     return F.concat(F.substring(valid_month, 4, 4), F.lit("-"), F.substring(valid_month, 1, 2))
+
+
+def month_of_folder(folder: str) -> str:
+    """Turn ``YYYY-MM`` back into the month as it is stored."""
+    year, month = folder.split("-")
+    return f"{month}/{year}"

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visatide.functions.months import is_month, month_folder, parse_month
+from visatide.functions.months import is_month, month_folder, month_of_folder, parse_month
 from visatide.functions.text import empty_to_null, strip_column
 from visatide.operators.latest import latest_per_key
-from visatide.operators.sizing import in_ranges
+from visatide.operators.sizing import RANGE, in_ranges
 from visatide.plans.eoi.cube import count_eois
 from visatide.plans.eoi.periods import month_list
 from visatide.plans.eoi.records import ARRIVAL_ORDER, CELL_DIMENSIONS, EXPORT_DIMENSIONS, dated, points_score
@@ -55,17 +56,24 @@ def snapshot_rows(records: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMNS)
     return dated(records).select(*columns, month_folder("as_at_month").alias("month"))
 
 
-def merge_snapshots(table: VersionedTable, rows: DataFrame, months: Collection[str] | None = None) -> DataFrame:
+def merge_snapshots(table: VersionedTable, rows: DataFrame, months: Mapping[str, int] | None = None) -> DataFrame:
     """Merge ``snapshot_rows``. The newest arrival wins, so loads may repeat and come in any order.
 
-    A task gets a bounded range of months and EOIs, so it sorts few rows and writes to few folders.
+    A task gets a bounded range of months and EOIs, so it sorts few rows and writes to few folders. One count of the
+    rows by month tells both what to read and where to cut the ranges; a caller that has it can pass it as ``months``.
     """
     keys = ["month", "eoi_id"]
+    months = table.partitions_of(rows) if months is None else months
+    sizes = Counter(months)
+    if (stored := table.read(months)) is not None:
+        sizes.update(table.partitions_of(stored))
 
     def combine(both: DataFrame) -> DataFrame:
-        return latest_per_key(in_ranges(both, *keys), keys, ARRIVAL_ORDER)
+        return latest_per_key(in_ranges(both, *keys, sizes=sizes), [*keys, RANGE], ARRIVAL_ORDER).drop(RANGE)
 
-    return table.merge(rows, combine, months)
+    # This drops no row, but lets the reader skip the files that hold only other months.
+    in_months = F.col("as_at_month").isin([month_of_folder(month) for month in months])
+    return table.merge(rows.where(in_months), combine, months)
 
 
 def apply_load(load: DataFrame, store_dir: str, load_name: str) -> DataFrame:

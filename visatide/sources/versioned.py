@@ -40,9 +40,9 @@ class VersionedTable:
         rows = self.read(partitions)
         return like.limit(0) if rows is None else rows
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """List the partitions that these rows fall into."""
-        return [row[0] for row in rows.select(self._partition).distinct().collect()] if self._partition else [_WHOLE]
+    def partitions_of(self, rows: DataFrame) -> dict[str, int | None]:
+        """Count these rows by the partition that they fall into. A table that is not split leaves them uncounted."""
+        return dict(rows.groupBy(self._partition).count().collect()) if self._partition else {_WHOLE: None}
 
     def merge(
         self,

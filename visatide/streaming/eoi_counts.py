@@ -27,7 +27,7 @@ def update_counts(spark: SparkSession, landing_dir: str, store_dir: str) -> Data
         months = snapshots.partitions_of(batch)
         merge_snapshots(snapshots, batch, months)
         recounted = snapshots.read(months).groupBy("month", *_GROUP).agg(F.count("*").alias("eoi_count"))
-        untouched = counts.read_or_empty(recounted).where(~F.col("month").isin(months))
+        untouched = counts.read_or_empty(recounted).where(~F.col("month").isin(list(months)))
         counts.replace(untouched.unionByName(recounted).hint("rebalance"))
 
     drain(landed, store_dir, apply)
